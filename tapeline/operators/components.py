@@ -1,0 +1,73 @@
+"""Connected components of a graph whose edges are rows of ``high`` and ``low``, with high > low.
+
+The method is the alternation of large and small stars from Kiveris et al., "Connected Components
+in MapReduce and Beyond" (2014). A chain of n nodes takes about log n passes, and no pass adds
+to the number of edges.
+"""
+
+from __future__ import annotations
+
+import itertools
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tapeline.sources.scratch import materialize, new_scratch
+
+_SALTS = 1024
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that has an edge, with the lowest node of its ``component``."""
+    scratch = new_scratch(edges.sparkSession, "components")
+    for number in itertools.count():
+        if _is_all_stars(edges):
+            break
+        widened = materialize(_large_star(edges), scratch / f"large-{number}")
+        edges = materialize(_small_star(widened), scratch / f"small-{number}")
+    centres = edges.select("low", "low").distinct()
+    return edges.select("high", "low").union(centres).toDF("node", "component")
+
+
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge as two rows of ``node`` and ``neighbour``."""
+    pairs = [
+        F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
+        for node, neighbour in (("high", "low"), ("low", "high"))
+    ]
+    return edges.select(F.inline(F.array(*pairs)))
+
+
+def with_group_value(
+    rows: DataFrame, key: str, spread_by: str, aggregate: Callable[[Column], Column], value: Column
+) -> DataFrame:
+    """Add ``group_value``: the sum, minimum or maximum of a value over the rows with the same key.
+
+    The join back is salted by ``spread_by``, so the rows of a hub never meet in one task.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
+    parts = salted.groupBy(key, "salt").agg(aggregate(value).alias("group_value"))
+    whole = aggregate(F.col("group_value")).over(Window.partitionBy(key))
+    return salted.join(parts.withColumn("group_value", whole), [key, "salt"]).drop("salt")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's higher neighbours to the lowest among itself and its neighbours."""
+    links = with_group_value(both_ways(edges), "node", "neighbour", F.min, F.col("neighbour"))
+    upward = links.where(F.col("neighbour") > F.col("node"))
+    return upward.select(F.col("neighbour").alias("high"), F.least("node", "group_value").alias("low"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its lower neighbours to the lowest of them."""
+    links = with_group_value(edges, "high", "low", F.min, F.col("low"))
+    moved = F.when(F.col("low") == F.col("group_value"), F.col("high")).otherwise(F.col("low"))
+    return links.select(moved.alias("high"), F.col("group_value").alias("low")).distinct()
+
+
+def _is_all_stars(edges: DataFrame) -> bool:
+    """Whether every node with several neighbours is lower than all of them."""
+    nodes = both_ways(edges).groupBy("node")
+    degrees = nodes.agg(F.count("*").alias("degree"), F.min("neighbour").alias("lowest"))
+    return degrees.where("degree > 1 AND lowest < node").isEmpty()

@@ -1,0 +1,28 @@
+"""Control over how often Spark evaluates an expression or a DataFrame."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later filters will test.
+
+    Spark pushes a filter below ``withColumn`` by copying the column's expression into it, once
+    for each use. It can't push one below a generator, so the value is computed once per row.
+    Filters on other columns still reach the scan.
+    """
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for several actions. Lost blocks are simply computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,0 +1,170 @@
+"""Ordered work on groups that are too large for one task.
+
+A window over ``partitionBy(trader)`` sends all of a hot trader's rows to one task. ``Slices``
+instead cuts the rows, sorted by group and then by order, into ranges of about equal size. Windows
+run inside a slice. The few groups that a cut divides are put together again from one summary row
+per slice, so the rows themselves are shuffled only once.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from tapeline.operators.reuse import computed_once
+from tapeline.sources.scratch import broadcast_if_small, materialize
+
+SLICE = "_slice"
+# -1 if the row's group holds the slice's lower cut, else 1 if it holds the upper cut, else 0.
+EDGE = "_edge"
+
+ROWS_PER_SLICE = 2_000_000
+MAX_SLICES = 50_000
+_SLICES_PER_CORE = 4
+_SAMPLES_PER_SLICE = 20
+_CUTS_AS_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
+
+@dataclass(frozen=True, eq=False)
+class Measure:
+    """A column for ``Slices.accumulate``. Make one with the functions below.
+
+    ``aggregate`` runs over the rows of a slice and then over the slices; ``merge`` joins the two
+    results. ``within`` divides each group further, for this measure only.
+    """
+
+    name: str
+    value: Column
+    aggregate: Callable[[Column], Column]
+    merge: Callable[[Column, Column], Column]
+    frame_end: int = -1
+    within: tuple[str, ...] = ()
+
+    def over(self, value: Column, window: WindowSpec) -> Column:
+        frame = window.rowsBetween(Window.unboundedPreceding, self.frame_end)
+        return self.aggregate(value).over(frame)
+
+
+def sum_before(name: str, value: Column, within: Sequence[str] = ()) -> Measure:
+    """The sum over the group's earlier rows, 0 if there are none."""
+    return Measure(name, value, F.sum, _add, within=tuple(within))
+
+
+def rows_before(name: str) -> Measure:
+    """The row's number in its group, from 0."""
+    return sum_before(name, F.lit(1))
+
+
+def max_before(name: str, value: Column) -> Measure:
+    """The highest value among the group's earlier rows, null if there are none."""
+    return Measure(name, value, F.max, F.greatest)
+
+
+def group_sum(name: str, value: Column) -> Measure:
+    """The sum over the whole group."""
+    return Measure(name, value, F.sum, F.coalesce, frame_end=Window.unboundedFollowing)
+
+
+@dataclass(frozen=True, eq=False)
+class Slices:
+    """Rows with their ``SLICE`` and ``EDGE``, in groups by ``keys`` and sorted by ``order``."""
+
+    rows: DataFrame
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+
+    @classmethod
+    def cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
+        """Place the cuts by sampling. They only balance the work; no result depends on them.
+
+        The cuts become a constant of the plan, so a task that is run again slices as before.
+        ``rows`` is scanned several times, mostly for few columns, and so should be cheap to read.
+        """
+        point = F.struct(*keys, *order)
+        cuts, cut_count = _sampled_cuts(rows.select(point.alias("point")))
+
+        def step(passed: Column, stride: Column) -> Column:
+            is_passed = F.get(cuts, passed + stride - 1) <= point
+            return F.when(is_passed, passed + stride).otherwise(passed)
+
+        def divides_group(cut: Column) -> Column:
+            if not keys:
+                return cut.isNotNull()
+            return cut.isNotNull() & (cut.dropFields(*order) == F.struct(*keys))
+
+        # A binary search for the number of cuts at or before the row.
+        strides = F.lit([1 << bit for bit in range(max(cut_count, 1).bit_length())][::-1])
+        sliced = computed_once(rows, SLICE, F.aggregate(strides, F.lit(0), step))
+        edge = (
+            F.when(divides_group(F.get(cuts, F.col(SLICE) - 1)), -1)
+            .when(divides_group(F.get(cuts, F.col(SLICE))), 1)
+            .otherwise(0)
+        )
+        return cls(sliced.withColumn(EDGE, edge), tuple(keys), tuple(order))
+
+    def inside(self, *within: str) -> WindowSpec:
+        """The window over a group's rows in one slice."""
+        return Window.partitionBy(*self.keys, SLICE, EDGE, *within).orderBy(*self.order)
+
+    def across(self, *within: str) -> WindowSpec:
+        """The window over a group's summaries. It has at most ``MAX_SLICES`` rows."""
+        return Window.partitionBy(*self.keys, *within).orderBy(SLICE)
+
+    def summarize(self, rows: DataFrame, *totals: Column, within: Sequence[str] = ()) -> DataFrame:
+        """Aggregate each piece of each divided group. A slice has at most two such pieces."""
+        return rows.where(F.col(EDGE) != 0).groupBy(*self.keys, SLICE, EDGE, *within).agg(*totals)
+
+    def attach(self, rows: DataFrame, summaries: DataFrame) -> DataFrame:
+        """Give rows their piece's summary. There are at most twice ``MAX_SLICES`` to broadcast."""
+        return rows.join(F.broadcast(summaries), [SLICE, EDGE], "left")
+
+    def accumulate(self, *measures: Measure) -> DataFrame:
+        """The rows with a column for each measure, as one window per whole group would give."""
+        result = self.rows.repartition(*self.keys, SLICE, EDGE).withColumns(
+            {m.name: m.over(m.value, self.inside(*m.within)) for m in measures}
+        )
+        for within in dict.fromkeys(m.within for m in measures):
+            result = self._carry(result, [m for m in measures if m.within == within], within)
+        return result
+
+    def _carry(self, rows: DataFrame, measures: list[Measure], within: Sequence[str]) -> DataFrame:
+        """Complete measures taken inside slices with what the group's other slices hold."""
+        totals = [m.aggregate(m.value).alias(m.name) for m in measures]
+        carried = [m.over(F.col(m.name), self.across(*within)).alias(m.name) for m in measures]
+        summaries = self.summarize(self.rows, *totals, within=within).select(
+            SLICE, EDGE, *within, F.struct(*carried).alias("_carried")
+        )
+        if within:
+            # Nothing bounds the number of subgroups, so these summaries have to be measured.
+            subgroup = F.struct(*within)
+            summaries = materialize(summaries.withColumn("_subgroup", subgroup).drop(*within))
+            joined = rows.withColumn("_subgroup", subgroup).join(
+                broadcast_if_small(summaries), [SLICE, EDGE, "_subgroup"], "left"
+            )
+        else:
+            joined = self.attach(rows, summaries)
+        merged = {m.name: m.merge(F.col("_carried")[m.name], F.col(m.name)) for m in measures}
+        return joined.withColumns(merged).drop("_carried", "_subgroup")
+
+
+def _add(carried: Column, own: Column) -> Column:
+    return F.coalesce(carried, F.lit(0)) + F.coalesce(own, F.lit(0))
+
+
+def _sampled_cuts(points: DataFrame) -> tuple[Column, int]:
+    """A constant, sorted array of fewer than ``MAX_SLICES`` evenly spaced points, and its size."""
+    row_count = points.count()
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    slices = min(max(_SLICES_PER_CORE * cores, math.ceil(row_count / ROWS_PER_SLICE)), MAX_SLICES)
+    share = min(1.0, slices * _SAMPLES_PER_SLICE / max(row_count, 1))
+    sample = points.sample(share, seed=0).agg(F.sort_array(F.collect_list("point")).alias("points"))
+    spacing = F.ceil(F.size("points") / slices)
+    chosen = F.filter("points", lambda _, index: (index > 0) & (index % spacing == 0))
+    text, size = sample.select(F.to_json(chosen, _CUTS_AS_JSON), F.size(chosen)).first()
+    cuts = F.from_json(F.lit(text), ArrayType(points.schema["point"].dataType), _CUTS_AS_JSON)
+    return F.sort_array(cuts), size

@@ -1,0 +1,66 @@
+"""Scratch space in the shared folder that ``spark.checkpoint.dir`` names.
+
+Intermediate results are written there as Parquet. That cuts their lineage, survives the loss of
+executors, and tells Spark how large they really are.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tapeline.session import runs_locally
+from tapeline.sources.storage import Location, OwnFolder
+
+BROADCAST_FILE_BYTES = 8 << 20
+_BROADCAST_FILES = 1000
+
+
+def new_scratch(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new folder that stays, because a DataFrame handed to the caller will read from it."""
+    return OwnFolder.create(Location(spark, _shared_folder(spark)), purpose)
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession, purpose: str) -> Iterator[OwnFolder]:
+    """A new folder that is removed when the job has written its results elsewhere."""
+    folder = new_scratch(spark, purpose)
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
+def materialize(rows: DataFrame, at: Location | None = None) -> DataFrame:
+    """Compute rows once and read them back from shared storage."""
+    at = at or new_scratch(rows.sparkSession, "step") / "rows"
+    rows.write.parquet(at.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(at.path)
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark rows that come straight from files for broadcast, if those files are small.
+
+    Larger ones get a shuffle join, in which adaptive execution splits the hot keys.
+    """
+    files = stored.inputFiles()
+    if not 0 < len(files) <= _BROADCAST_FILES:
+        return stored
+    size = sum(Location(stored.sparkSession, unquote(uri)).size() for uri in files)
+    return F.broadcast(stored) if size <= BROADCAST_FILE_BYTES else stored
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not runs_locally(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tapeline-"))
+    return context.getCheckpointDir()

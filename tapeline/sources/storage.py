@@ -1,0 +1,103 @@
+"""Paths on the cluster's shared storage, reached through Hadoop's file system API."""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder on any file system that the session can reach."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    @property
+    def is_local(self) -> bool:
+        file_system, _ = self._open()
+        return file_system.getUri().getScheme() == "file"
+
+    def exists(self) -> bool:
+        file_system, path = self._open()
+        return file_system.exists(path)
+
+    def is_file(self) -> bool:
+        file_system, path = self._open()
+        return file_system.isFile(path)
+
+    def names(self) -> list[str]:
+        """The sorted names in a folder, without the hidden ones that Spark skips too."""
+        file_system, path = self._open()
+        listed = file_system.listStatus(path) if file_system.exists(path) else []
+        names = (status.getPath().getName() for status in listed)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def size(self) -> int:
+        """The bytes of a file, or of everything in a folder."""
+        file_system, path = self._open()
+        return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
+    def make_folder(self) -> None:
+        file_system, path = self._open()
+        file_system.mkdirs(path)
+
+    def read_text(self) -> str:
+        file_system, path = self._open()
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def modified_at(self) -> int:
+        """The modification time, in milliseconds since the epoch."""
+        file_system, path = self._open()
+        return file_system.getFileStatus(path).getModificationTime()
+
+    def touch(self, millis: int) -> None:
+        """Set the modification time, or fail if the file system ignores the request."""
+        file_system, path = self._open()
+        file_system.setTimes(path, millis, -1)
+        if self.modified_at() != millis:
+            raise OSError(f"the file system of {self.path} can't set modification times")
+
+    def _open(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+@dataclass(frozen=True)
+class OwnFolder(Location):
+    """A folder that this run made for itself. Nothing else is ever moved or removed."""
+
+    @classmethod
+    def create(cls, parent: Location, prefix: str) -> OwnFolder:
+        folder = cls(parent.spark, (parent / f"{prefix}-{uuid.uuid4().hex}").path)
+        folder.make_folder()
+        return folder
+
+    def publish_as(self, target: Location) -> OwnFolder:
+        """Give the folder its final name in one step, so readers see all its files or none."""
+        file_system, path = self._open()
+        _, target_path = target._open()
+        if file_system.exists(target_path) or not file_system.rename(path, target_path):
+            raise OSError(f"can't publish {self.path} as {target.path}")
+        return OwnFolder(self.spark, target.path)
+
+    def part(self, name: str) -> OwnFolder:
+        """A folder inside this one."""
+        return OwnFolder(self.spark, (self / name).path)
+
+    def remove(self) -> None:
+        file_system, path = self._open()
+        file_system.delete(path, True)

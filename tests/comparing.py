@@ -1,0 +1,62 @@
+"""Comparing rows from Spark with rows from DuckDB or plain Python, in any order."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable
+from datetime import datetime
+from pathlib import Path
+
+import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+Row = dict[str, object]
+
+
+def spark_rows(result: DataFrame | pa.Table) -> list[Row]:
+    """Rows as dicts, with timestamps as plain UTC whatever the zones of session and machine."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    return [_plain(row) for row in table.to_pylist()]
+
+
+def sql_rows(sql: str, data_dir: str) -> list[Row]:
+    with duckdb.connect() as connection:
+        for table in Path(data_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.read_parquet(str(files)).create_view(table.stem)
+        result = connection.sql(sql)
+        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+
+
+def assert_same_rows(actual: DataFrame | Iterable[Row], expected: DataFrame | Iterable[Row]) -> None:
+    """Doubles may differ in their last digits. All else must be equal, types included."""
+    actual, expected = (
+        sorted(spark_rows(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key)
+        for rows in (actual, expected)
+    )
+    for got, wanted in zip(actual, expected):
+        assert _same(got, wanted), f"got {got}, wanted {wanted}"
+    assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
+
+
+def _plain(value):
+    if isinstance(value, dict):
+        return {name: _plain(member) for name, member in value.items()}
+    return value.replace(tzinfo=None) if isinstance(value, datetime) else value
+
+
+def _sort_key(row: Row) -> tuple:
+    values = [row[name] for name in sorted(row)]
+    exact = [repr(value) for value in values if not isinstance(value, float)]
+    return exact, [f"{value:.9g}" for value in values if isinstance(value, float)]
+
+
+def _same(got, wanted) -> bool:
+    if type(got) is not type(wanted):
+        return False
+    if isinstance(got, dict):
+        return got.keys() == wanted.keys() and all(_same(got[name], wanted[name]) for name in got)
+    if isinstance(got, float):
+        return math.isclose(got, wanted, rel_tol=1e-12) or (math.isnan(got) and math.isnan(wanted))
+    return got == wanted
