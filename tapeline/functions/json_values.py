@@ -1,50 +1,41 @@
 """Strict reading of JSON text through Spark's variant type.
 
 A variant tells an absent field from a null one, and the number ``7`` from the text ``"7"``.
-``from_json`` with a typed schema does neither. The *members* of an object are a map from its
-field names to variants.
+``from_json`` with a typed schema does neither.
+
+Spark stops reading after the first JSON value, so two records run together on a line would pass
+for one. A text is therefore parsed *sealed*: as the first item of an array whose second item is
+the text's own hash. The hash only comes out in second place if the text is exactly one value.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MEMBERS = "map<string,variant>"
-
 
 def parse_sealed(text: Column) -> Column:
-    """Parse JSON text as the first item of an array whose second item is the text's own hash.
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text), F.lit("]")))
 
-    Spark stops reading after the first JSON value, so two records run together on a line would
-    pass for one. The hash only comes out in second place if the text is exactly one value.
-    """
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
 
-
-def unseal_members(sealed: Column, text: Column) -> Column:
-    """The members of what ``parse_sealed`` read, or null unless the text is one JSON object."""
+def is_one_object(sealed: Column, text: Column) -> Column:
+    """Whether the text that was sealed is a JSON object and nothing more."""
     is_whole = F.try_variant_get(sealed, "$[1]", "long") == F.xxhash64(text)
-    return F.when(is_whole, F.try_variant_get(sealed, "$[0]", _MEMBERS))
-
-
-def members_of(value: Column) -> Column:
-    """The members of a variant, or null if it isn't an object."""
-    return F.try_variant_get(value, "$", _MEMBERS)
+    return F.coalesce(is_whole & text.rlike(r"\A\s*\{"), F.lit(False))
 
 
-def string_of(value: Column) -> Column:
-    """The text of a variant, or null if it isn't a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def type_at(sealed: Column, path: Sequence[str]) -> Column:
+    """A field's type, like STRING, BIGINT or OBJECT<...>; VOID for null; SQL null if absent."""
+    return F.schema_of_variant(value_at(sealed, path, "variant"))
 
 
-def integer_of(value: Column, integer_type: str) -> Column:
-    """The value of a variant, or null if it isn't an integer literal that the type can hold."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(integer_type))
+def value_at(sealed: Column, path: Sequence[str], spark_type: str) -> Column:
+    """A field converted to a type, or null if that can't be done."""
+    return F.try_variant_get(sealed, ".".join(("$[0]", *path)), spark_type)
 
 
-def number_of(value: Column) -> Column:
-    """The value of a variant as a double, or null if it isn't a JSON number."""
-    is_convertible_non_number = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(~is_convertible_non_number, value.try_cast("double"))
+def string_at(sealed: Column, path: Sequence[str]) -> Column:
+    """A field's text, or null if it isn't a JSON string."""
+    return F.when(type_at(sealed, path) == "STRING", value_at(sealed, path, "string"))

@@ -59,12 +59,11 @@ def publish_feed(
         {
             "key": _senders_key(),
             "timestamp": F.col("sent_at"),
-            "error_message": records.error_message(),
             "failed_record": F.col("record"),
             "failed_at": iso_text("sent_at"),
         }
     )
-    return _publish(checked, records.fits(), ["seq"], encoder, topic, refused, commit)
+    return _publish(checked, F.col("fits"), ["seq"], encoder, topic, refused, commit)
 
 
 def republish_bronze(
@@ -98,18 +97,17 @@ def replay_reject_log(
         {
             "key": _senders_key(),
             "timestamp": F.current_timestamp(),
-            "error_message": records.error_message(),
             "traded_at": F.col("data.trade_timestamp"),
             "line_hash": F.xxhash64("line"),
         }
     )
     order = ["traded_at", "line_hash"]
-    return _publish(rows, records.fits(), order, encoder, topic, unrepaired, commit)
+    return _publish(rows, F.col("fits"), order, encoder, topic, unrepaired, commit)
 
 
 def _senders_key() -> Column:
     """The trader that the record itself names; the schema's default for one is no key."""
-    is_absent = F.array_contains("defaulted", "trader_id")
+    is_absent = F.find_in_set(F.lit("trader_id"), "defaulted") > 0
     return F.when(is_absent, UNKNOWN_KEY).otherwise(F.col("data.trader_id"))
 
 

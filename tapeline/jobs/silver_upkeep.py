@@ -5,17 +5,15 @@ Jobs that add to a table check it for their rows first, so run them while its st
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import parse_iso, utc_date
 from tapeline.operators import arrivals
-from tapeline.operators.reuse import cached
+from tapeline.operators.evaluation import cached
 from tapeline.operators.rules import FUTURE_TRADE, Rules, flatten
 from tapeline.schemas.layers import ARRIVAL_ORDER, EVENT_ORDER, POSITION, SILVER
-from tapeline.sources.scratch import materialize
+from tapeline.sources.scratch import broadcast_if_small, materialize, temporary_scratch
 from tapeline.sources.storage import Location
 from tapeline.sources.tables import Commit, Table
 from tapeline.sources.versioned import Partitioning, VersionedTable
@@ -32,11 +30,20 @@ def dated_silver_table(location: Location) -> VersionedTable:
 def compact(streamed: Table, dated: VersionedTable, file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite a stream's many small files as files of about ``file_bytes``, sorted by event time.
 
-    Files are ranges of time and not whole dates, so a busy day is written by many tasks.
+    Each date gets as many files as its share of the table's bytes calls for, and each file its
+    own task, so a busy day is written by many.
     """
-    files = max(1, math.ceil(streamed.location.size() / file_bytes))
-    ranges = streamed.read().repartitionByRange(files, *EVENT_ORDER)
-    dated.replace(ranges, sorted_by=EVENT_ORDER)
+    trades, day = streamed.read(), dated.partitioning.value.alias("day")
+    days, everything = trades.groupBy(day).count(), Window.partitionBy()
+    day_bytes = F.col("count") / F.sum("count").over(everything) * streamed.location.size()
+    sized = days.select("day", F.ceil(day_bytes / file_bytes).alias("files"))
+    numbered = sized.withColumn("end", F.sum("files").over(everything.orderBy("day")))
+    with temporary_scratch(streamed.spark, "compaction") as scratch:
+        plan = materialize(numbered, scratch / "plan")
+        (files,) = plan.agg(F.max("end")).first()
+        file = F.col("end") - 1 - F.pmod(F.xxhash64("trade_id"), F.col("files"))
+        placed = trades.select("*", day).join(broadcast_if_small(plan), "day")
+        dated.replace(placed.repartitionById(files or 1, file.cast("int")), sorted_by=EVENT_ORDER)
 
 
 def insert_new_trades(
@@ -96,4 +103,4 @@ def replay_future_trades(dead_letters: Table, silver: Table, clock: Column) -> D
 
 
 def _add_dead_letters(rejected: DataFrame, dead_letters: Table) -> None:
-    dead_letters.append(rejected.join(dead_letters.read(), list(POSITION), "left_anti"))
+    dead_letters.append(rejected.join(dead_letters.create().read(), list(POSITION), "left_anti"))

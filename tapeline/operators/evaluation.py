@@ -1,4 +1,4 @@
-"""Control over how often Spark evaluates an expression or a DataFrame."""
+"""Control over how, and how often, Spark evaluates an expression or a DataFrame."""
 
 from __future__ import annotations
 
@@ -19,6 +19,16 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def compiled_in_pieces(large: Column) -> Column:
+    """The same value, but kept out of whole-stage code generation.
+
+    That would put all of a large expression into one Java method, and the JVM only interprets a
+    method of over 8,000 bytes, several times slower. A projection that has a higher-order
+    function in it is compiled on its own instead, into many small methods.
+    """
+    return F.when(F.exists(F.array(F.lit(True)), lambda always: always), large)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for several actions. Lost blocks are simply computed again."""

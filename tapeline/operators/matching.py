@@ -7,44 +7,54 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import interval, micros, micros_between, period_number
+from tapeline.functions.times import micros, micros_between, period_number
 from tapeline.operators.components import both_ways, connected_components, with_group_value
+from tapeline.schemas.layers import PLACEHOLDER_TRADERS
 from tapeline.sources.scratch import materialize
 
 LOT = ["symbol", "exchange", "price", "quantity"]
+MATCH_INPUT = (*LOT, "side", "trade_id", "trader_id", "trade_timestamp")
 MATCH_GAP = timedelta(seconds=5)
-PLACEHOLDER_TRADERS = ("", "null")
+_GAPS_PER_SLOT = 4
 
 
-def matched_pairs(trades: DataFrame, max_gap: timedelta = MATCH_GAP) -> DataFrame:
+def matched_pairs(
+    trades: DataFrame, max_gap: timedelta = MATCH_GAP, is_new: Column | None = None
+) -> DataFrame:
     """One row for each buy and sell of the same lot at most ``max_gap`` apart.
 
-    The join key includes a time slot, so a popular lot is spread over its slots and each trade
-    meets only its neighbours in time. A buy's reach touches exactly two slots. On a stream with
-    a watermark, the time condition lets Spark forget the trades that the watermark has passed.
+    With ``is_new``, pairs of two trades that aren't new are left out. The join key includes a
+    time slot, so a popular lot is spread over its slots and each trade meets only its neighbours
+    in time. A buy near a slot's end also looks in the next slot.
     """
-    reach, slot_length = F.expr(f"INTERVAL '{interval(max_gap)}'"), 2 * max_gap
+    gap, time = micros(max_gap), F.col("time")
+
+    def slot_at(instant: Column) -> Column:
+        return F.floor(instant / (_GAPS_PER_SLOT * gap))
 
     def on_side(side: str) -> DataFrame:
-        rows = trades.where(F.col("side") == side)
-        return rows.select(*LOT, "trade_id", "trader_id", "trade_timestamp")
-
-    first_slot = period_number(F.col("trade_timestamp") - reach, slot_length)
-    buys = on_side("BUY").withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
-    sells = on_side("SELL").withColumn("slot", period_number("trade_timestamp", slot_length))
-    bought_at, sold_at = F.col("buy.trade_timestamp"), F.col("sell.trade_timestamp")
-    same = [F.col(f"buy.{name}") == F.col(f"sell.{name}") for name in (*LOT, "slot")]
-    in_reach = sold_at.between(bought_at - reach, bought_at + reach)
-    return buys.alias("buy").join(sells.alias("sell"), [*same, in_reach]).select(
-        F.col("buy.trade_id").alias("buy_trade_id"),
-        F.col("sell.trade_id").alias("sell_trade_id"),
-        F.col("buy.trader_id").alias("buyer_id"),
-        F.col("sell.trader_id").alias("seller_id"),
-        "buy.symbol",
-        "buy.quantity",
-        micros_between(bought_at, sold_at).alias("gap_micros"),
-        (F.col("buy.trader_id") == F.col("sell.trader_id")).alias("self_trade"),
-    )
+        return trades.where(F.col("side") == side).select(
+            *LOT,
+            "trade_id",
+            "trader_id",
+            F.unix_micros("trade_timestamp").alias("time"),
+            (F.lit(True) if is_new is None else is_new).alias("is_new"),
+        )
+
+    slots_in_reach = F.sequence(slot_at(time - gap), slot_at(time + gap))
+    buys = on_side("BUY").withColumn("slot", F.explode(slots_in_reach)).alias("buy")
+    sells = on_side("SELL").withColumn("slot", slot_at(time)).alias("sell")
+    pairs = buys.join(sells, [*LOT, "slot"]).where("buy.is_new OR sell.is_new")
+    return pairs.selectExpr(
+        "buy.trade_id AS buy_trade_id",
+        "sell.trade_id AS sell_trade_id",
+        "buy.trader_id AS buyer_id",
+        "sell.trader_id AS seller_id",
+        "symbol",
+        "quantity",
+        "sell.time - buy.time AS gap_micros",
+        "buy.trader_id = sell.trader_id AS self_trade",
+    ).where(F.abs("gap_micros") <= gap)
 
 
 def trader_links(trades: DataFrame, max_gap: timedelta = MATCH_GAP) -> DataFrame:

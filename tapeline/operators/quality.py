@@ -48,13 +48,13 @@ def outcome_counts(rows: DataFrame, period: str, **refusals: Column) -> DataFram
 def feed_funnel(feed: DataFrame, schema: Field, rules: Rules = Rules()) -> DataFrame:
     """Where each hour's raw records would end up, without publishing them."""
     checked = records.check_records(feed, schema)
-    trades = checked.select("data", "problems", F.col("sent_at").alias("ingestion_time"))
+    trades = checked.select("data", "fits", F.col("sent_at").alias("ingestion_time"))
     flagged = rules.flagged(flatten(trades))
     counts = outcome_counts(
         flagged.withColumn("hour_start", period_start("ingestion_time", HOUR)),
         "hour_start",
-        contract_rejects=~records.fits(),
-        rule_rejects=records.fits() & ~F.col("is_valid"),
+        contract_rejects=~F.col("fits"),
+        rule_rejects=F.col("fits") & ~F.col("is_valid"),
     )
     return counts.withColumnRenamed("rows", "record_count")
 

@@ -9,59 +9,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions import json_values
-from tapeline.operators.reuse import computed_once
+from tapeline.operators.evaluation import compiled_in_pieces, computed_once
 from tapeline.schemas.avro import Field, FieldPath
+from tapeline.schemas.layers import STRING, columns
+from tapeline.sources.scratch import spread_if_small
 
 _INTEGER_TEXT = r"\A-?[0-9]+\z"
 _DECIMAL_TEXT = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
 
-def with_members(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the members of the JSON object in a text column; null if it holds anything else."""
-    sealed = rows.withColumn("_sealed", json_values.parse_sealed(F.col(text)))
-    members = json_values.unseal_members(F.col("_sealed"), F.col(text))
-    return computed_once(sealed, name, members).drop("_sealed")
+def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add a text column parsed for ``json_values``; null unless it is exactly one JSON object."""
+    parsed = computed_once(rows, "_sealed", json_values.parse_sealed(F.col(text)))
+    sealed = F.col("_sealed")
+    checked = F.when(json_values.is_one_object(sealed, F.col(text)), sealed)
+    return computed_once(parsed, name, checked).drop("_sealed")
 
 
 def check_records(rows: DataFrame, schema: Field, repair: Collection[str] = ()) -> DataFrame:
-    """Check the JSON text in the column ``record``, and add three columns.
+    """Check the JSON text in the column ``record``, and add these columns:
 
-    - ``problems``: each field that breaks the schema, and how. A record fits if there are none.
-    - ``data``: the typed record, with defaults for absent fields. It counts only if it fits.
-    - ``defaulted``: the names of the fields that took their default.
+    - ``problems``: a struct that says for each field how it breaks the schema, if it does.
+    - ``fits``, and otherwise an ``error_message`` that names all the problems.
+    - ``data``: a fitting record as a typed struct, with defaults for its absent fields.
+    - ``defaulted``: the names of the fields that took their default, with commas between them.
 
     Unknown fields are ignored, and null is not the same as absent. Numeric text is no number,
-    except in the numeric fields that ``repair`` names.
+    except in the top-level fields that ``repair`` names.
     """
-    typed = with_members(rows, "record", _typed_name(()))
-    records = [((), schema), *((path, f) for path, f in schema.walk() if f.kind == "record")]
-    for parent, record in records:
-        fields = {(*parent, field.name): field for field in record.fields}
-        typed = typed.withColumns(
-            {_typed_name(p): _typed(p, f, ".".join(p) in repair) for p, f in fields.items()}
-        )
-
-    findings = [_finding("record", F.when(F.col(_typed_name(())).isNull(), "not_object"))]
-    findings += [_finding(".".join(path), _problem(path, field)) for path, field in schema.walk()]
-    problems = F.filter(F.array(*findings), lambda finding: finding["problem"].isNotNull())
-    defaulted = [F.when(_raw(path).isNull(), f.name) for path, f in schema.walk() if f.has_default]
-    return computed_once(typed, "problems", problems).select(
+    parsed, fields = F.col("_parsed"), list(schema.walk())
+    types = [json_values.type_at(parsed, path).alias(_dotted(path)) for path, _ in fields]
+    problems = [F.when(parsed.isNull(), "not_object").alias("record")]
+    problems += [_problem(p, field, _dotted(p) in repair).alias(_dotted(p)) for p, field in fields]
+    opened = with_json_object(spread_if_small(rows), "record", "_parsed")
+    typed = computed_once(opened, "_types", F.struct(*types))
+    examined = typed.withColumn("_problems", compiled_in_pieces(F.struct(*problems)))
+    judged = computed_once(examined, "problems", F.col("_problems"))
+
+    found = {name: F.col("problems")[name] for name in judged.schema["problems"].dataType.names}
+    fits = F.coalesce(*found.values()).isNull()
+    complaints = [F.concat(F.lit(f"{name}: "), problem) for name, problem in found.items()]
+    absent = [F.when(_type(path).isNull(), field.name) for path, field in fields if field.has_default]
+    # Parsing a fitting record a second time is quicker than converting its variants one by one.
+    written_type = columns(schema.spark_type, **dict.fromkeys(repair, STRING))
+    return judged.withColumn("_written", F.when(fits, F.from_json("record", written_type))).select(
         *rows.columns,
         "problems",
-        _value((), schema).alias("data"),
-        F.array_compact(F.array(*defaulted)).alias("defaulted"),
+        fits.alias("fits"),
+        F.when(~fits, F.concat_ws("; ", *complaints)).alias("error_message"),
+        _with_defaults(F.col("_written"), (), schema).alias("data"),
+        F.concat_ws(",", *absent).alias("defaulted"),
     )
 
 
-def fits() -> Column:
-    """Whether a row of ``check_records`` fits the schema."""
-    return F.size("problems") == 0
-
-
-def error_message() -> Column:
-    """The problems of a row of ``check_records`` as one line, or null if it fits."""
-    texts = F.transform("problems", lambda found: F.concat_ws(": ", found.field, found.problem))
-    return F.when(~fits(), F.array_join(texts, "; "))
+def problem_rows(checked: DataFrame, key: str) -> DataFrame:
+    """From ``check_records``, one row for each ``field`` that has a ``problem``."""
+    refused = checked.where(~F.col("fits")).select(key, "problems.*")
+    return refused.unpivot(key, None, "field", "problem").where(F.col("problem").isNotNull())
 
 
 def default_of(field: Field) -> Column:
@@ -69,64 +73,55 @@ def default_of(field: Field) -> Column:
     return F.parse_json(F.lit(json.dumps(field.default))).cast(field.spark_type)
 
 
-def _typed_name(path: FieldPath) -> str:
-    return "/".join(("_typed", *path))
+def _dotted(path: FieldPath) -> str:
+    return ".".join(path)
 
 
-def _raw(path: FieldPath) -> Column:
-    """A field's variant, which is SQL null only if the field is absent."""
-    return F.col(_typed_name(path[:-1]))[path[-1]]
+def _type(path: FieldPath) -> Column:
+    return F.col(f"_types.`{_dotted(path)}`")
 
 
-def _typed(path: FieldPath, field: Field, repair: bool) -> Column:
-    """A field's value if it has the declared type, else null. A record's value is its members."""
-    raw = _raw(path)
-    text = json_values.string_of(raw)
-    match field.kind:
-        case "record":
-            return json_values.members_of(raw)
-        case "string":
-            return text
-        case "enum":
-            return F.when(raw.cast("string").isin(*field.symbols), text)
-        case "double":
-            value, pattern = _signed_number(raw, path), _DECIMAL_TEXT
-        case _:
-            value, pattern = json_values.integer_of(raw, field.kind), _INTEGER_TEXT
-    if repair:
-        return F.coalesce(value, F.when(text.rlike(pattern), text.try_cast(field.kind)))
-    return value
-
+def _problem(path: FieldPath, field: Field, may_be_text: bool) -> Column:
+    parsed, json_type, parent = F.col("_parsed"), _type(path), path[:-1]
+    is_expected = _type(parent).startswith("OBJECT") if parent else parsed.isNotNull()
+    problem = (
+        F.when(json_type.isNull(), None if field.has_default else F.when(is_expected, "absent"))
+        .when(json_type == "VOID", None if field.nullable else "null_value")
+        .when(~_has_type(path, field, may_be_text), "wrong_type")
+    )
+    if field.kind != "enum":
+        return problem
+    is_symbol = json_values.value_at(parsed, path, "string").isin(*field.symbols)
+    return problem.when(~is_symbol, "not_in_enum")
 
-def _signed_number(raw: Column, path: FieldPath) -> Column:
-    """A number, with zeros read again from the text because a variant loses the sign of -0.0."""
-    number = json_values.number_of(raw)
-    literal = F.get_json_object("record", ".".join(("$", *path)))
-    return F.when(number == 0, literal.cast("double")).otherwise(number)
 
+def _has_type(path: FieldPath, field: Field, may_be_text: bool) -> Column:
+    parsed, json_type = F.col("_parsed"), _type(path)
 
-def _problem(path: FieldPath, field: Field) -> Column:
-    raw = _raw(path)
-    is_fine = F.col(_typed_name(path)).isNotNull() | F.col(_typed_name(path[:-1])).isNull()
-    problem = (
-        F.when(is_fine, None)
-        .when(raw.isNull(), None if field.has_default else "absent")
-        .when(F.is_variant_null(raw), None if field.nullable else "null_value")
-    )
-    if field.kind == "enum":
-        problem = problem.when(json_values.string_of(raw).isNotNull(), "not_in_enum")
-    return problem.otherwise("wrong_type")
+    def or_text_like(is_number: Column, pattern: str) -> Column:
+        if not may_be_text:
+            return is_number
+        return is_number | json_values.string_at(parsed, path).rlike(pattern).eqNullSafe(True)
 
+    match field.kind:
+        case "record":
+            return json_type.startswith("OBJECT")
+        case "string" | "enum":
+            return json_type == "STRING"
+        case "double":
+            return or_text_like(json_type.rlike("^(DECIMAL|BIGINT|DOUBLE)"), _DECIMAL_TEXT)
+    is_in_range = json_values.value_at(parsed, path, field.kind).isNotNull()
+    return or_text_like(json_type == "BIGINT", _INTEGER_TEXT) & is_in_range
 
-def _finding(field: str, problem: Column) -> Column:
-    return F.struct(F.lit(field).alias("field"), problem.alias("problem"))
 
+def _with_defaults(written: Column, path: FieldPath, field: Field) -> Column:
+    def member(child: Field) -> Column:
+        return _with_defaults(written[child.name], (*path, child.name), child).alias(child.name)
 
-def _value(path: FieldPath, field: Field) -> Column:
-    value = F.col(_typed_name(path))
     if field.kind == "record":
-        members = [_value((*path, f.name), f).alias(f.name) for f in field.fields]
-        value = F.when(value.isNotNull(), F.struct(*members))
+        value = F.when(written.isNotNull(), F.struct(*map(member, field.fields)))
+    else:
+        value = written.cast(field.spark_type.simpleString())
     if field.default is None:
         return value
-    return F.when(_raw(path).isNull(), default_of(field)).otherwise(value)
+    return F.when(_type(path).isNull(), default_of(field)).otherwise(value)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions import json_values
 from tapeline.functions.times import parse_iso, utc_date
-from tapeline.operators.records import with_members
+from tapeline.operators.records import with_json_object
 
 
 def error_summary(log: DataFrame) -> DataFrame:
@@ -15,11 +15,12 @@ def error_summary(log: DataFrame) -> DataFrame:
 
     Errors that differ only in their numbers are of one kind. A repeated row counts once.
     """
-    entries = with_members(log.distinct(), "line", "entry").select(
+    entry = F.col("entry")
+    entries = with_json_object(log.distinct(), "line", "entry").select(
         "log_file",
-        json_values.string_of(_member("error_message")).alias("error"),
-        json_values.string_of(_member("failed_at")).alias("failed_at"),
-        json_values.string_of(_refused_record()["trader_id"]).alias("trader_id"),
+        json_values.string_at(entry, ["error_message"]).alias("error"),
+        json_values.string_at(entry, ["failed_at"]).alias("failed_at"),
+        json_values.string_at(entry, ["failed_record", "trader_id"]).alias("trader_id"),
     )
     dated = entries.withColumn("date", utc_date(parse_iso(F.col("failed_at"))))
     is_usable = F.col("error").isNotNull() & F.col("date").isNotNull()
@@ -36,13 +37,6 @@ def error_summary(log: DataFrame) -> DataFrame:
 def refused_records(log: DataFrame) -> DataFrame:
     """Each distinct line with the first file that has it, and its ``record`` if it holds one."""
     lines = log.groupBy("line").agg(F.min("log_file").alias("log_file"))
-    record = F.when(_refused_record().isNotNull(), F.get_json_object("line", "$.failed_record"))
-    return with_members(lines, "line", "entry").select("log_file", "line", record.alias("record"))
-
-
-def _member(name: str) -> Column:
-    return F.col("entry")[name]
-
-
-def _refused_record() -> Column:
-    return json_values.members_of(_member("failed_record"))
+    has_record = json_values.type_at(F.col("entry"), ["failed_record"]).startswith("OBJECT")
+    record = F.when(has_record, F.get_json_object("line", "$.failed_record")).alias("record")
+    return with_json_object(lines, "line", "entry").select("log_file", "line", record)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapeline.functions.times import parse_iso
-from tapeline.operators.reuse import computed_once
-from tapeline.schemas.layers import EXCHANGES, SIDES
+from tapeline.operators.evaluation import computed_once
+from tapeline.schemas.layers import EXCHANGES, PLACEHOLDER_TRADERS, SIDES
 from tapeline.sources.scratch import broadcast_if_small
 
 FUTURE_TRADE = "future_trade_timestamp"
+REASON_SEPARATOR = ", "
 
 Lookup = Callable[[DataFrame], DataFrame]
 
@@ -60,7 +61,12 @@ STANDARD_RULES = (
 
 LISTING_RULES = (
     Rule("symbol_ok", "_is_listed", "unlisted_symbol"),
-    Rule("real_trader_ok", "trader_id NOT IN ('', 'null')", "placeholder_trader", "trader_id_ok"),
+    Rule(
+        "real_trader_ok",
+        f"trader_id NOT IN {PLACEHOLDER_TRADERS}",
+        "placeholder_trader",
+        requires="trader_id_ok",
+    ),
 )
 
 
@@ -84,12 +90,13 @@ class Rules:
         all_pass = " AND ".join(rule.name for rule in self.rules)
         return timed.selectExpr("*", *flags).withColumn("is_valid", F.expr(all_pass))
 
-    def failures(self) -> dict[str, Column]:
-        """For each reason, whether it applies to a row of ``flagged``."""
-        return {
-            rule.reason: F.expr(f"NOT {rule.name} AND {rule.requires or 'true'}")
+    def reasons(self) -> Column:
+        """All the reasons that apply to a row of ``flagged``, as one text; empty if it is valid."""
+        applying = [
+            F.when(F.expr(f"NOT {rule.name} AND {rule.requires or 'true'}"), rule.reason)
             for rule in self.rules
-        }
+        ]
+        return F.concat_ws(REASON_SEPARATOR, *applying)
 
     def valid(self, trades: DataFrame) -> DataFrame:
         """The trades that pass every rule, with ``trade_timestamp`` as a timestamp."""
@@ -98,9 +105,8 @@ class Rules:
 
     def rejected(self, trades: DataFrame) -> DataFrame:
         """The other trades, unchanged, with all their reasons in ``dlq_reason``."""
-        reasons = [F.when(applies, reason) for reason, applies in self.failures().items()]
         failed = self.flagged(trades).where("NOT is_valid")
-        return failed.select(*trades.columns, F.concat_ws(", ", *reasons).alias("dlq_reason"))
+        return failed.select(*trades.columns, self.reasons().alias("dlq_reason"))
 
 
 def with_listing_rules(rules: Rules, listed_symbols: DataFrame) -> Rules:

@@ -14,9 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
-from tapeline.operators.reuse import computed_once
+from tapeline.operators.evaluation import computed_once
 from tapeline.sources.scratch import broadcast_if_small, materialize
 
 SLICE = "_slice"
@@ -86,23 +86,23 @@ class Slices:
         ``rows`` is scanned several times, mostly for few columns, and so should be cheap to read.
         """
         point = F.struct(*keys, *order)
-        cuts, cut_count = _sampled_cuts(rows.select(point.alias("point")))
-
-        def step(passed: Column, stride: Column) -> Column:
-            is_passed = F.get(cuts, passed + stride - 1) <= point
-            return F.when(is_passed, passed + stride).otherwise(passed)
-
-        def divides_group(cut: Column) -> Column:
-            if not keys:
-                return cut.isNotNull()
-            return cut.isNotNull() & (cut.dropFields(*order) == F.struct(*keys))
-
-        # A binary search for the number of cuts at or before the row.
-        strides = F.lit([1 << bit for bit in range(max(cut_count, 1).bit_length())][::-1])
-        sliced = computed_once(rows, SLICE, F.aggregate(strides, F.lit(0), step))
+        point_type = rows.select(point.alias("point")).schema["point"].dataType
+        cuts = _sampled_cuts(rows, point, point_type)
+
+        # A binary search that generated code can run: each step halves with one level of cuts.
+        searching, passed = rows.withColumn("_passed", F.lit(0)), F.col("_passed")
+        for level in reversed(range(len(cuts).bit_length())):
+            middles = _constant(cuts[(1 << level) - 1 :: 2 << level], point_type)
+            is_beyond = (F.get(middles, passed) <= point).eqNullSafe(True)
+            searching = searching.withColumn("_passed", passed * 2 + is_beyond.cast("int"))
+        sliced = computed_once(searching, SLICE, passed).drop("_passed")
+        if not keys:
+            return cls(sliced.withColumn(EDGE, F.lit(-1)), (), tuple(order))
+
+        group, cut_groups = F.struct(*keys), _constant(cuts, point_type[: len(keys)])
         edge = (
-            F.when(divides_group(F.get(cuts, F.col(SLICE) - 1)), -1)
-            .when(divides_group(F.get(cuts, F.col(SLICE))), 1)
+            F.when(F.get(cut_groups, F.col(SLICE) - 1) == group, -1)
+            .when(F.get(cut_groups, F.col(SLICE)) == group, 1)
             .otherwise(0)
         )
         return cls(sliced.withColumn(EDGE, edge), tuple(keys), tuple(order))
@@ -156,15 +156,18 @@ def _add(carried: Column, own: Column) -> Column:
     return F.coalesce(carried, F.lit(0)) + F.coalesce(own, F.lit(0))
 
 
-def _sampled_cuts(points: DataFrame) -> tuple[Column, int]:
-    """A constant, sorted array of fewer than ``MAX_SLICES`` evenly spaced points, and its size."""
-    row_count = points.count()
-    cores = points.sparkSession.sparkContext.defaultParallelism
+def _sampled_cuts(rows: DataFrame, point: Column, point_type: StructType) -> list[str]:
+    """Fewer than ``MAX_SLICES`` evenly spaced points in rising order, each as JSON."""
+    row_count = rows.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     slices = min(max(_SLICES_PER_CORE * cores, math.ceil(row_count / ROWS_PER_SLICE)), MAX_SLICES)
     share = min(1.0, slices * _SAMPLES_PER_SLICE / max(row_count, 1))
-    sample = points.sample(share, seed=0).agg(F.sort_array(F.collect_list("point")).alias("points"))
-    spacing = F.ceil(F.size("points") / slices)
-    chosen = F.filter("points", lambda _, index: (index > 0) & (index % spacing == 0))
-    text, size = sample.select(F.to_json(chosen, _CUTS_AS_JSON), F.size(chosen)).first()
-    cuts = F.from_json(F.lit(text), ArrayType(points.schema["point"].dataType), _CUTS_AS_JSON)
-    return F.sort_array(cuts), size
+    text = F.to_json(point, _CUTS_AS_JSON)
+    sortable = F.struct(F.from_json(text, point_type, _CUTS_AS_JSON), text.alias("text"))
+    (sample,) = rows.sample(share, seed=0).agg(F.sort_array(F.collect_list(sortable)).text).first()
+    spacing = max(1, math.ceil(len(sample) / slices))
+    return sample[spacing::spacing]
+
+
+def _constant(cuts: Sequence[str], item_type: StructType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(item_type), _CUTS_AS_JSON)

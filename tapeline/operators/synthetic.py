@@ -7,15 +7,17 @@ from ``with_duplicates``, the operators work on streams too.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.draws import Draws
 from tapeline.functions.times import iso_text
+from tapeline.operators.evaluation import compiled_in_pieces
 from tapeline.operators.slices import Slices, rows_before, sum_before
 from tapeline.schemas.avro import Field, trade_schema
-from tapeline.schemas.layers import ARRIVAL_ORDER, EXCHANGES, LEAVES, SIDES
+from tapeline.schemas.layers import ARRIVAL_ORDER, EXCHANGES, FEED, LEAVES, SIDES
 
 # The shape of the stand-in feed. The brokers are made up.
 FIRST_TRADE_NUMBER = 100_000
@@ -44,6 +46,7 @@ DEFECTS = {
 BAD_TEXTS = {"trade_timestamp": "INVALID_TIMESTAMP", "symbol": "INVALID_XYZ"}
 
 MAX_SYMBOLS = 100_000
+_WITH_NULLS = {"ignoreNullFields": "false"}
 
 
 def symbol_choices(listed_symbols: DataFrame) -> list[str]:
@@ -54,6 +57,13 @@ def symbol_choices(listed_symbols: DataFrame) -> list[str]:
     return [row.symbol for row in rows]
 
 
+def even_slots(spark: SparkSession, numbers: range, per_second: float, until: datetime) -> DataFrame:
+    """A ``seq`` for each number, with a ``sent_at`` at an even pace that ends at ``until``."""
+    before_end = ((numbers.stop - 1 - F.col("id")) * 1e6 / per_second).cast("long")
+    sent_at = F.timestamp_micros(F.unix_micros(F.lit(until)) - before_end)
+    return spark.range(numbers.start, numbers.stop).select("id", sent_at).toDF("seq", "sent_at")
+
+
 def stand_in_trades(slots: DataFrame, symbols: Sequence[str], seed: int = 0) -> DataFrame:
     """A sound trade for each row with a unique ``seq`` and a ``sent_at``.
 
@@ -148,7 +158,27 @@ def as_defective_records(trades: DataFrame, draws: Draws) -> DataFrame:
     ]
     sound = F.struct(F.lit("none").alias("defect"), F.lit(None).cast("string").alias("field"))
     drawn = trades.select("*", F.inline(F.array(draws.by_chance("defect", outcomes, sound))))
-    return drawn.withColumn("record", _json_object(trade_schema()))
+    trade = F.col("_trade")
+    record = F.when(F.col("field").isNull(), F.to_json(trade, _WITH_NULLS))
+    for defect, (_, hit) in DEFECTS.items():
+        for name in hit:
+            applies = (F.col("defect") == defect) & (F.col("field") == name)
+            record = record.when(applies, F.to_json(_spoiled(trade, defect, name), _WITH_NULLS))
+    nested = _nested(trade_schema()).withField("trade_timestamp", iso_text("trade_timestamp"))
+    return drawn.withColumn("_trade", nested).withColumn("record", compiled_in_pieces(record)).drop("_trade")
+
+
+def faulty_feed(slots: DataFrame, symbols: Sequence[str], seed: int = 0) -> DataFrame:
+    """A raw feed with a record for each ``seq`` and ``sent_at``: skewed, late, repeated and flawed.
+
+    Defects come last, so two copies of a trade can have different ones.
+    """
+    draws = Draws("seq", seed)
+    sound = stand_in_trades(slots, symbols, seed).withColumns(
+        {"sent_at": F.col("trade_timestamp"), "ingestion_timestamp": iso_text("trade_timestamp")}
+    )
+    repeated = with_duplicates(with_delays(sound, draws), draws, order=["seq"], sent_at="sent_at")
+    return as_defective_records(repeated, draws).select(*FEED.names)
 
 
 def _price(draws: Draws, purpose: str) -> Column:
@@ -156,26 +186,17 @@ def _price(draws: Draws, purpose: str) -> Column:
     return draws.between(purpose, low * 100, high * 100) / 100
 
 
-def _json_object(record: Field) -> Column:
-    """JSON put together member by member, as no typed struct can lack or mistype a field."""
-    members = [F.concat(F.lit(f'"{f.name}":'), _json_value(f)) for f in record.fields]
-    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
-
+def _nested(field: Field) -> Column:
+    """The flat columns of a trade, laid out as its schema."""
+    if field.kind != "record":
+        return F.col(field.name)
+    return F.struct(*(_nested(member).alias(member.name) for member in field.fields))
 
-def _json_value(field: Field) -> Column:
-    """A field's JSON text after the row's defect, or SQL null to leave the field out."""
-    if field.kind == "record":
-        return _json_object(field)
 
-    def as_json(value: Column) -> Column:
-        return F.coalesce(F.to_json(value.cast("variant")), F.lit("null"))
-
-    value = iso_text(field.name) if field.name == "trade_timestamp" else F.col(field.name)
-    if not any(field.name in hit for _, hit in DEFECTS.values()):
-        return as_json(value)
-    bad_text = F.lit(BAD_TEXTS[field.name]) if field.name in BAD_TEXTS else value.cast("string")
-    return (
-        F.when(~F.col("field").eqNullSafe(field.name), as_json(value))
-        .when(F.col("defect") == "nulled", "null")
-        .when(F.col("defect") != "missing", as_json(bad_text))
-    )
+def _spoiled(trade: Column, defect: str, name: str) -> Column:
+    if defect == "missing":
+        return trade.dropFields(name)
+    if defect == "nulled":
+        return trade.withField(name, F.lit(None))
+    bad_text = F.lit(BAD_TEXTS[name]) if name in BAD_TEXTS else trade[name].cast("string")
+    return trade.withField(name, bad_text)

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.operators import lateness
-from tapeline.operators.rules import LISTING_RULES, Rules, flatten, with_listing_rules
+from tapeline.operators.rules import (
+    LISTING_RULES,
+    REASON_SEPARATOR,
+    Rules,
+    flatten,
+    with_listing_rules,
+)
 from tapeline.plans import shared_sql as sql
 from tapeline.plans.workspace import Workspace
 from tapeline.schemas import layers
@@ -89,7 +95,7 @@ def silver_extra_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     capture = Capture(spark, data_dir)
     rules = with_listing_rules(Rules(), capture.listed_symbols.read())
     # Added rules come last, so a row that lists one of them first has passed the standard ones.
-    first_reason = F.substring_index("dlq_reason", ", ", 1)
+    first_reason = F.substring_index("dlq_reason", REASON_SEPARATOR, 1)
     newly_refused = _dead_letters(capture.bronze, rules).where(
         first_reason.isin([rule.reason for rule in LISTING_RULES])
     )

@@ -44,3 +44,10 @@ def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     trades = Capture(spark, data_dir).silver.read()
     records = synthetic.as_defective_records(trades, Draws("trade_id"))
     return records.select("trade_id", "defect", "field", "record")
+
+
+def synthesize_faulty_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stand-in for the whole feed, at its pace: raw records with all the faults of a real one."""
+    capture = Capture(spark, data_dir)
+    symbols = synthetic.symbol_choices(capture.listed_symbols.read())
+    return synthetic.faulty_feed(capture.feed.read(), symbols)

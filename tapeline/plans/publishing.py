@@ -19,30 +19,22 @@ from tapeline.sources.tables import Table
 from tapeline.sources.topics import FolderTopic
 
 
-def published_feed(work: Workspace, feed: DataFrame) -> tuple[FolderTopic, Table]:
-    """Publish a feed to a new topic, and return that topic and the refused records."""
-    topic = FolderTopic(work / "topic", headers=publish.FEED_HEADERS)
-    refused = publish.refused_records_table(work / "refused")
-    publish.publish_feed(feed, topic, refused)
-    return topic, refused
-
-
 def publish_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that publishing the feed puts on the topic, one per record that fits."""
-    topic, _ = published_feed(Workspace(spark, "publish"), Capture(spark, data_dir).feed.read())
+    topic, _ = _published_feed(spark, data_dir)
     return topic.read().select("seq", *_key_and_value(), *layers.POSITION, "timestamp")
 
 
 def publish_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that publishing the feed refuses, with the error and the time."""
-    _, refused = published_feed(Workspace(spark, "publish"), Capture(spark, data_dir).feed.read())
+    _, refused = _published_feed(spark, data_dir)
     return refused.read()
 
 
 def contract_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row for each field of each record that breaks the schema, so senders know what to fix."""
     checked = records.check_records(Capture(spark, data_dir).feed.read(), trade_schema())
-    return checked.select("seq", F.inline("problems"))
+    return records.problem_rows(checked, "seq")
 
 
 _CHECKED_FEED = f"""
@@ -106,7 +98,7 @@ def contract_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitting records as typed trades, with the names of the fields that took a default."""
     checked = records.check_records(Capture(spark, data_dir).feed.read(), trade_schema())
     defaulted = F.array_join("defaulted", ",").alias("defaulted")
-    return flatten(checked.where(records.fits()).select("seq", "data", defaulted))
+    return flatten(checked.where("fits").select("seq", "data", defaulted))
 
 
 TYPED_RECORDS_SQL = f"WITH {_CHECKED_FEED} SELECT * FROM typed"
@@ -181,5 +173,14 @@ FROM dated GROUP BY ALL
 """
 
 
+def _published_feed(spark: SparkSession, data_dir: str) -> tuple[FolderTopic, Table]:
+    """Publish the feed to a new topic, and return that topic and the refused records."""
+    work = Workspace(spark, "publish")
+    topic = FolderTopic(work / "topic", headers=publish.FEED_HEADERS)
+    refused = publish.refused_records_table(work / "refused")
+    publish.publish_feed(Capture(spark, data_dir).feed.read(), topic, refused)
+    return topic, refused
+
+
 def _key_and_value() -> list[Column]:
     return [F.col("key").cast("string").alias("message_key"), hex_text("value").alias("value_hex")]

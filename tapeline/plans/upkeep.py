@@ -72,7 +72,7 @@ def silver_upsert_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of Silver after Bronze is merged into it, with what the merge did to each trade."""
     capture, work = Capture(spark, data_dir), Workspace(spark, "upsert")
     silver = silver_upkeep.dated_silver_table(work / "silver")
-    silver.replace(capture.silver.read())
+    silver.replace(capture.silver.read(), sorted_by=["trade_timestamp"])
     changes = silver_upkeep.merge_amendments(capture.bronze.read(), silver, work.lake.dead_letters)
     action = F.when(F.col("replaced_timestamp").isNull(), "inserted").otherwise("updated")
     merged = silver.read().join(changes.select("trade_id", action.alias("action")), "trade_id", "left")

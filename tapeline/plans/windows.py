@@ -7,14 +7,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeline.jobs.publish import FEED_HEADERS, refused_records_table
 from tapeline.operators import lateness
 from tapeline.operators.metrics import with_window_bounds
 from tapeline.plans import shared_sql as sql
-from tapeline.plans.publishing import published_feed
 from tapeline.plans.workspace import Workspace
 from tapeline.sources.capture import Capture
+from tapeline.sources.tables import Commit
+from tapeline.sources.topics import FolderTopic
 from tapeline.streaming import gold
-from tapeline.streaming.medallion import Lake, start_medallion
+from tapeline.streaming.medallion import Lake, start_from_feed, start_medallion
 from tapeline.streaming.replay import replay_daily
 from tapeline.streaming.subscription import subscribe
 
@@ -124,16 +126,13 @@ def medallion_topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medallion_feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold after publishing the raw feed and running all three layers on that topic.
-
-    ``seq`` travels along as a header, to decide between copies that were sent at the same time.
-    """
-    work = Workspace(spark, "feed-to-gold")
-    topic, _ = published_feed(work, Capture(spark, data_dir).feed.read())
-    lake = Lake.under(work.folder, headers=topic.headers)
+    """Gold after publishing the raw feed and running all three layers on that topic."""
+    feed, work = Capture(spark, data_dir).feed.read(), Workspace(spark, "feed-to-gold")
+    topic = FolderTopic(work / "topic", headers=FEED_HEADERS)
+    refused = refused_records_table(work / "refused")
+    lake = Lake.under(work.folder, headers=FEED_HEADERS)
     with work.run_once() as runner:
-        messages, order = subscribe(runner, topic), ("ingestion_time", "seq")
-        start_medallion(runner, messages, lake, clock=F.col("timestamp"), order=order)
+        start_from_feed(runner, feed, topic, refused, lake, Commit("feed"))
     return with_window_bounds(lake.gold.read())
 
 
@@ -186,7 +185,7 @@ HAVING window_start + INTERVAL 25 MINUTE <= (SELECT max(trade_timestamp) FROM li
 
 
 def matched_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The buys and sells of one lot within 5 seconds that a stream-to-stream join finds."""
+    """The buys and sells of one lot within 5 seconds that are found as Silver streams in."""
     work = Workspace(spark, "matches")
     matches = work.table("matches", gold.MATCHES)
     with work.run_once() as runner:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,13 +17,16 @@ from tapeline.streaming.runner import Runner
 class Workspace:
     def __init__(self, spark: SparkSession, purpose: str):
         self.folder = new_scratch(spark, purpose)
-        self.lake = Lake.under(self.folder)
+
+    @cached_property
+    def lake(self) -> Lake:
+        return Lake.under(self.folder)
 
     def __truediv__(self, name: str) -> Location:
         return self.folder / name
 
     def table(self, name: str, schema: StructType) -> Table:
-        return Table(self / name, schema)
+        return Table(self / name, schema).create()
 
     def run_once(self) -> Runner:
         """A runner that works off what is there. Each one resumes where the last one stopped."""

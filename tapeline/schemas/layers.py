@@ -8,6 +8,8 @@ from tapeline.schemas.avro import trade_schema
 
 SIDES = ("BUY", "SELL")
 EXCHANGES = ("NYSE", "NASDAQ", "BINANCE")
+# Trader ids that name nobody. The schema gives the text "null" to a record without a trader.
+PLACEHOLDER_TRADERS = ("", "null")
 
 # A message's place in the log. It identifies a Bronze row.
 POSITION = ("topic", "partition", "offset")

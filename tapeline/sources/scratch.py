@@ -19,6 +19,7 @@ from tapeline.sources.storage import Location, OwnFolder
 
 BROADCAST_FILE_BYTES = 8 << 20
 _BROADCAST_FILES = 1000
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def new_scratch(spark: SparkSession, purpose: str) -> OwnFolder:
@@ -48,11 +49,21 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
     Larger ones get a shuffle join, in which adaptive execution splits the hot keys.
     """
+    is_small = _has_few_files(stored, _BROADCAST_FILES, BROADCAST_FILE_BYTES)
+    return F.broadcast(stored) if is_small else stored
+
+
+def spread_if_small(stored: DataFrame) -> DataFrame:
+    """Deal rows out to all cores for costly work, if they come from too few files to occupy them."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    is_small = not stored.isStreaming and _has_few_files(stored, cores // 2, cores * _ROW_GROUP_BYTES)
+    return stored.repartition(cores) if is_small else stored
+
+
+def _has_few_files(stored: DataFrame, max_files: int, max_bytes: int) -> bool:
     files = stored.inputFiles()
-    if not 0 < len(files) <= _BROADCAST_FILES:
-        return stored
-    size = sum(Location(stored.sparkSession, unquote(uri)).size() for uri in files)
-    return F.broadcast(stored) if size <= BROADCAST_FILE_BYTES else stored
+    sizes = (Location(stored.sparkSession, unquote(uri)).size() for uri in files)
+    return 0 < len(files) <= max_files and sum(sizes) <= max_bytes
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -50,28 +50,36 @@ class Table:
     def spark(self) -> SparkSession:
         return self.location.spark
 
+    def create(self) -> Table:
+        """Make the table, empty, if there is none, so that readers can start before any write."""
+        if self.format == "delta":
+            empty = no_rows(self.spark, self.schema)
+            empty.write.format("delta").mode("ignore").save(self.location.path)
+        elif not self.location.exists():
+            self.location.make_folder()
+        return self
+
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
+        return not self.location.names()
+
     def read(self) -> DataFrame:
-        if not self.location.exists():
-            return no_rows(self.spark, self.schema)
         return self._configured(self.spark.read).load(self.location.path)
 
     def read_commit(self, commit: Commit) -> DataFrame:
         """The rows of one ``append`` to a Parquet or JSON table."""
         return replace(self, location=self.location / str(commit)).read()
 
-    def is_new(self) -> bool:
-        return not self.location.names()
-
     def read_stream(self, **options: str) -> DataFrame:
         reader = self._configured(self.spark.readStream).options(**options)
         path = self.location.path
         if self.location.is_file():
             # A file stream takes a folder or a pattern, so spell the file's name as a pattern.
-            return reader.load(f"{path[:-1]}[{path[-1]}]")
-        self._create()
+            path = f"{path[:-1]}[{path[-1]}]"
         return reader.load(path)
 
     def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
+        self.create()
         writer = stream.select(*self.schema.names).writeStream
         return writer.format(self.format).option("path", self.location.path)
 
@@ -96,14 +104,6 @@ class Table:
             return reader.format("delta")
         return reader.format(self.format).schema(self.schema).option("recursiveFileLookup", True)
 
-    def _create(self) -> None:
-        """Make an empty table if there is none, so that a reader can start before the writer."""
-        if self.format == "delta":
-            empty = no_rows(self.spark, self.schema)
-            empty.write.format("delta").mode("ignore").save(self.location.path)
-        elif not self.location.exists():
-            self.location.make_folder()
-
 
 @dataclass(frozen=True)
 class Console:

@@ -20,6 +20,7 @@ from tapeline.sources.storage import Location
 from tapeline.sources.tables import Commit, Table
 
 TRADES_TOPIC = "trades"
+TOPIC_PARTITIONS = 12
 _SENDERS_CLOCK = 0
 
 
@@ -32,7 +33,7 @@ class FolderTopic:
 
     location: Location
     name: str = TRADES_TOPIC
-    partitions: int = 12
+    partitions: int = TOPIC_PARTITIONS
     headers: StructType = field(default_factory=StructType)
 
     @property

@@ -14,29 +14,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapeline.functions.times import utc_date
-from tapeline.operators.reuse import cached
+from tapeline.functions.times import HOUR, period_number, utc_date
+from tapeline.operators.evaluation import cached
 from tapeline.sources.storage import Location, OwnFolder
 from tapeline.sources.tables import Commit, no_rows
 
 # A folder stays for this many further versions after it was replaced, for readers still at work.
 _GRACE_VERSIONS = 20
+_GRAINS_PER_BUCKET = 16
 
 
 @dataclass(frozen=True, eq=False)
 class Partitioning:
-    """How rows map to folders. ``value`` must have few values, such as dates or hash buckets."""
+    """How rows map to folders. ``value`` must have few values, such as dates or hash buckets.
+
+    Rows are shuffled by the finer ``grain`` before a write, so several tasks share one folder.
+    """
 
     name: str
     value: Column
+    grain: Column
 
     @classmethod
     def by_date(cls, name: str, instant: str) -> Partitioning:
-        return cls(name, utc_date(instant))
+        return cls(name, utc_date(instant), period_number(instant, HOUR))
 
     @classmethod
     def by_hash(cls, key: str, buckets: int) -> Partitioning:
-        return cls(f"bucket_of_{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)))
+        grain = F.pmod(F.xxhash64(key), F.lit(buckets * _GRAINS_PER_BUCKET))
+        return cls(f"bucket_of_{buckets}", grain % buckets, grain)
 
 
 @dataclass(frozen=True, eq=False)
@@ -90,7 +96,11 @@ class VersionedTable:
         versions = self.location.names()
         name = self.partitioning.name
         rows = rows.select(*self.schema.names).withColumn(name, self.partitioning.value)
-        rows = rows.sortWithinPartitions(name, *sorted_by) if sorted_by else rows.hint("rebalance", name)
+        if sorted_by:
+            rows = rows.sortWithinPartitions(name, *sorted_by)
+        else:
+            grained = rows.withColumn("_grain", self.partitioning.grain)
+            rows = grained.hint("rebalance", "_grain").drop("_grain")
         staged = OwnFolder.create(self.location, "_staged")
         rows.write.parquet(staged.path, mode="append", partitionBy=name)
         for value in self._newest(versions) if partitions is None else partitions:

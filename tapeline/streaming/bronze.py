@@ -20,7 +20,7 @@ from tapeline.sources.registry import Registry
 from tapeline.sources.storage import Location
 from tapeline.sources.tables import Console, Table
 from tapeline.sources.topics import Topic
-from tapeline.streaming.runner import Batch, Runner
+from tapeline.streaming.runner import Runner
 from tapeline.streaming.subscription import subscribe
 
 MESSAGES_PER_BATCH = 100
@@ -97,10 +97,5 @@ def start_raw_intake(
     runner: Runner, topic: Topic, intake: Table, max_messages: int = MESSAGES_PER_BATCH
 ) -> None:
     """Work off a topic in bounded batches, keeping each message whole with its batch's number."""
-
-    def store(batch: Batch) -> None:
-        number = F.lit(batch.commit.number).cast("long")
-        intake.append(batch.rows.withColumn("batch_id", number), batch.commit)
-
-    messages = subscribe(runner, topic, max_messages=max_messages)
-    runner.start_batches("intake", with_lineage(messages), store)
+    messages = with_lineage(subscribe(runner, topic, max_messages=max_messages))
+    runner.start_batches("intake", messages, lambda batch: batch.append_numbered_to(intake))

@@ -77,15 +77,12 @@ def start_gold_updates(
 ) -> None:
     """After each batch, emit the metrics that it changed, without waiting for windows to close."""
     changed = metrics.trader_windows(_watermarked(silver.read_stream(), delay), length)
-
-    def log(batch: Batch) -> None:
-        number = F.lit(batch.commit.number).cast("long")
-        updates.append(batch.rows.withColumn("batch_id", number), batch.commit)
-
     if isinstance(updates, Console):
         runner.start("gold-preview", changed, updates, mode="update")
     else:
-        runner.start_batches("gold-updates", changed, log, mode="update")
+        runner.start_batches(
+            "gold-updates", changed, lambda batch: batch.append_numbered_to(updates), mode="update"
+        )
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -129,9 +126,22 @@ def start_matching(
     max_gap: timedelta = matching.MATCH_GAP,
     delay: timedelta = WATERMARK_DELAY,
 ) -> None:
-    """Append each matching buy and sell once, as soon as the second of them arrives."""
-    trades = _watermarked(silver.read_stream(), delay)
-    runner.start("matches", matching.matched_pairs(trades, max_gap), matches)
+    """Append each matching buy and sell once, as soon as the second of them arrives.
+
+    Late trades are dropped, and a trade is forgotten once only a late one could match it.
+    """
+    trades = silver.read_stream().select(*matching.MATCH_INPUT)
+    waiting = Carryover(runner.checkpoints / "recent-trades", trades.schema, delay, reach=max_gap)
+
+    def match(batch: Batch) -> None:
+        if waiting.is_past(batch):
+            return
+        new = batch.rows.where(~batch.is_late()).withColumn("is_new", F.lit(True))
+        both = new.unionByName(waiting.received_by(batch).withColumn("is_new", F.lit(False)))
+        matches.append(matching.matched_pairs(both, max_gap, F.col("is_new")), batch.commit)
+        waiting.hand_on(both, batch)
+
+    runner.start_batches("matches", _watermarked(trades, delay), match)
 
 
 def _watermarked(trades: DataFrame, delay: timedelta) -> DataFrame:

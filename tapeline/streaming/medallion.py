@@ -7,17 +7,21 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapeline.operators.messages import Decoder
+from tapeline.jobs.publish import publish_feed
+from tapeline.operators.messages import Decoder, Encoder, FixedDecoder
 from tapeline.operators.metrics import WATERMARK_DELAY
 from tapeline.schemas import layers
 from tapeline.sources.storage import Location
-from tapeline.sources.tables import Table
+from tapeline.sources.tables import Commit, Table
+from tapeline.sources.topics import Topic
 from tapeline.streaming.bronze import start_bronze
 from tapeline.streaming.gold import start_gold
 from tapeline.streaming.runner import Runner
 from tapeline.streaming.silver import start_silver
+from tapeline.streaming.subscription import subscribe
 
 
 @dataclass(frozen=True)
@@ -34,17 +38,18 @@ class Lake:
     def under(
         cls, root: Location, table_format: str = "parquet", headers: StructType | None = None
     ) -> Lake:
-        """Each table in a folder of its name. The topic's ``headers`` are kept as more lineage."""
+        """Open or create each table in a folder of its name. ``headers`` become more lineage."""
+        extra = headers or StructType()
 
-        def table(name: str, schema: StructType) -> Table:
-            return Table(root / name, layers.columns(schema, headers or StructType()), table_format)
+        def table(name: str, *schemas: StructType) -> Table:
+            return Table(root / name, layers.columns(*schemas), table_format).create()
 
         return cls(
-            bronze=table("bronze", layers.BRONZE),
-            quarantine=table("quarantine", layers.QUARANTINE),
-            silver=table("silver", layers.SILVER),
-            dead_letters=table("dead_letters", layers.DEAD_LETTERS),
-            gold=Table(root / "gold", layers.GOLD, table_format),
+            bronze=table("bronze", layers.BRONZE, extra),
+            quarantine=table("quarantine", layers.QUARANTINE, extra),
+            silver=table("silver", layers.SILVER, extra),
+            dead_letters=table("dead_letters", layers.DEAD_LETTERS, extra),
+            gold=table("gold", layers.GOLD),
         )
 
 
@@ -64,3 +69,28 @@ def start_medallion(
     start_silver(runner, lake.bronze, lake.silver, lake.dead_letters, delay=delay, order=order)
     runner.catch_up()
     start_gold(runner, lake.silver, lake.gold, delay=delay)
+
+
+def start_from_feed(
+    runner: Runner,
+    feed: DataFrame,
+    topic: Topic,
+    refused: Table,
+    lake: Lake,
+    commit: Commit,
+    encoder: Encoder | None = None,
+) -> None:
+    """Publish a raw feed once, then run the chain as of the times at which it was sent.
+
+    Topic and lake must carry ``FEED_HEADERS``: ``seq`` decides between copies sent at one time.
+    """
+    encoder = encoder or Encoder()
+    publish_feed(feed, topic, refused, encoder, commit)
+    start_medallion(
+        runner,
+        subscribe(runner, topic),
+        lake,
+        decoder=FixedDecoder(encoder.schema),
+        clock=F.col("timestamp"),
+        order=("ingestion_time", "seq"),
+    )

@@ -7,6 +7,7 @@ import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,7 @@ class Batch:
     commit: Commit
     checkpoint: Location
 
+    @cached_property
     def watermark(self) -> Column | None:
         """The stream's watermark for this batch, or None if earlier batches haven't set one.
 
@@ -53,6 +55,15 @@ class Batch:
         millis = json.loads(entry.splitlines()[1])["batchWatermarkMs"]
         return F.timestamp_millis(F.lit(millis)) if millis else None
 
+    def is_late(self) -> Column:
+        """Whether a trade is at or behind the watermark."""
+        return F.lit(False) if self.watermark is None else F.col("trade_timestamp") <= self.watermark
+
+    def append_numbered_to(self, table: Table) -> None:
+        """Append the rows with this batch's number as ``batch_id``."""
+        number = F.lit(self.commit.number).cast("long")
+        table.append(self.rows.withColumn("batch_id", number), self.commit)
+
 
 class Runner:
     """Runs queries, each from a checkpoint of its own name below ``checkpoints``.

@@ -6,18 +6,18 @@ from collections.abc import Sequence
 from datetime import timedelta
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import interval, micros, micros_between, watermark_after
+from tapeline.functions.times import interval
 from tapeline.operators.arrivals import first_arrivals, unknown_trades
 from tapeline.operators.metrics import WATERMARK_DELAY
-from tapeline.operators.reuse import cached
+from tapeline.operators.evaluation import cached
 from tapeline.operators.rules import Rules, flatten
 from tapeline.schemas.layers import ARRIVAL_ORDER, POSITION, STRING, TIMESTAMP, columns
 from tapeline.sources.storage import Location
 from tapeline.sources.tables import Commit, Console, Table
-from tapeline.sources.versioned import Partitioning, VersionedTable
+from tapeline.streaming.carryover import Carryover
 from tapeline.streaming.runner import Batch, Runner
 
 _SALTS = 256
@@ -61,20 +61,19 @@ def start_silver(
     if dedup is Dedup.STATE_STORE:
         runner.start("silver", _any_copy_once(trades), silver)
         return
-    open_ids = open_ids_table(runner.checkpoints)
+    open_ids = open_ids_of(runner.checkpoints, delay)
+    for table in filter(None, (silver, late)):
+        table.create()
 
     def store(batch: Batch) -> None:
-        rows, watermark = batch.rows, batch.watermark()
-        if watermark is not None:
-            is_late = F.col("trade_timestamp") <= watermark
-            if late is not None:
-                late.append(rows.where(is_late).withColumn("watermark", watermark), batch.commit)
-            rows = rows.where(~is_late)
-        firsts = first_arrivals(rows, order)
+        if late is not None and batch.watermark is not None:
+            missed = batch.rows.where(batch.is_late()).withColumn("watermark", batch.watermark)
+            late.append(missed, batch.commit)
+        firsts = first_arrivals(batch.rows.where(~batch.is_late()), order)
         if dedup is Dedup.TABLE:
             append_unknown(firsts, silver, batch.commit)
-        else:
-            _append_unblocked(firsts, silver, open_ids, watermark, delay, batch.commit)
+        elif not open_ids.is_past(batch):
+            _append_unblocked(firsts, silver, open_ids, batch)
 
     runner.start_batches("silver", trades, store)
 
@@ -84,6 +83,7 @@ def start_dead_letters(
 ) -> None:
     """Stream every Bronze row that breaks a rule into a table that repair jobs can add to."""
     rejected = rules.rejected(flatten(bronze.read_stream()))
+    dead_letters.create()
     runner.start_batches(
         "dead-letters", rejected, lambda batch: dead_letters.append(batch.rows, batch.commit)
     )
@@ -106,33 +106,17 @@ def append_unknown(trades: DataFrame, silver: Table, commit: Commit | None = Non
         silver.append(unknown_trades(trades, silver.read()), commit)
 
 
-def open_ids_table(checkpoints: Location) -> VersionedTable:
+def open_ids_of(checkpoints: Location, delay: timedelta = WATERMARK_DELAY) -> Carryover:
     """The state of ``Dedup.BOUNDED``: the kept trades that still block their id."""
     schema = columns(trade_id=STRING, trade_timestamp=TIMESTAMP)
-    return VersionedTable(checkpoints / "open-ids", schema, Partitioning.by_hash("trade_id", 1))
+    return Carryover(checkpoints / "open-ids", schema, delay, reach=delay)
 
 
-def _append_unblocked(
-    trades: DataFrame,
-    silver: Table,
-    open_ids: VersionedTable,
-    watermark: Column | None,
-    delay: timedelta,
-    commit: Commit,
-) -> None:
-    """Append the trades whose id isn't blocked, then store the ids that the next batch needs."""
-    if open_ids.has(commit):
-        return
-
-    def blocks_at(mark: Column) -> Column:
-        return micros_between("trade_timestamp", mark) < micros(delay)
-
-    blocking = open_ids.read() if watermark is None else open_ids.read().where(blocks_at(watermark))
+def _append_unblocked(trades: DataFrame, silver: Table, open_ids: Carryover, batch: Batch) -> None:
+    blocking = open_ids.received_by(batch)
     with cached(trades.join(blocking, "trade_id", "left_anti")) as kept:
-        silver.append(kept, commit)
-        ids = blocking.unionByName(kept.select(*open_ids.schema.names))
-        next_watermark = ids.select(watermark_after(F.max("trade_timestamp"), delay)).scalar()
-        open_ids.replace(ids.where(blocks_at(next_watermark)), commit=commit)
+        silver.append(kept, batch.commit)
+        open_ids.hand_on(blocking.unionByName(kept.select(*blocking.columns)), batch)
 
 
 def _any_copy_once(trades: DataFrame) -> DataFrame:

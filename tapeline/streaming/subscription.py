@@ -23,7 +23,9 @@ from tapeline.streaming.runner import Batch, Runner
 
 Start = Literal["earliest", "latest"]
 
-MAX_SEGMENT_MESSAGES = 1_000_000
+# A batch has one segment per core, as far as their messages stay between these two numbers.
+SMALL_SEGMENT = 20_000
+LARGE_SEGMENT = 1_000_000
 # Each writing task leaves one segment partly filled; this keeps those few among the full ones.
 _SEGMENTS_PER_TASK = 4
 
@@ -56,8 +58,10 @@ def _from_latest(runner: Runner, topic: FolderTopic) -> DataFrame:
 
 def _limited(runner: Runner, messages: DataFrame, max_messages: int) -> DataFrame:
     """Copy new messages into segments, files of a known size, and stream a few of those at a time."""
-    segments = Table(runner.checkpoints / "segments", messages.schema)
-    per_batch = math.ceil(max_messages / MAX_SEGMENT_MESSAGES)
+    segments = Table(runner.checkpoints / "segments", messages.schema).create()
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    fewest, most = (math.ceil(max_messages / size) for size in (LARGE_SEGMENT, SMALL_SEGMENT))
+    per_batch = max(fewest, min(most, cores))
     size = max_messages // per_batch
     runner.start_batches("segmenting", messages, lambda batch: _cut(batch, segments, size))
     runner.catch_up()

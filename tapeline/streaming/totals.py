@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tapeline.functions import money
 from tapeline.operators import positions, sketches
 from tapeline.operators.metrics import window_start
-from tapeline.operators.rules import Rules, flatten
+from tapeline.operators.rules import REASON_SEPARATOR, Rules, flatten
 from tapeline.schemas.layers import BINARY, DATE, EVENT_ORDER, LONG, STRING, TIMESTAMP, columns
 from tapeline.sources.storage import Location
 from tapeline.sources.tables import Table
@@ -129,15 +129,18 @@ def start_reason_counts(
 ) -> None:
     """Count the rows that break each rule in each window of ingestion time."""
 
+    def summarize(rows: DataFrame) -> DataFrame:
+        reasons = F.array_remove(F.split("reasons", REASON_SEPARATOR), "")
+        reason = F.explode(F.array_append(reasons, F.lit(None))).alias("reason")
+        counts = rows.groupBy("window_start", "reasons").agg(F.count("*").alias("rows"))
+        return counts.select("window_start", reason, "rows")
+
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy("window_start", "reason").agg(F.sum("rows").alias("rows"))
 
-    reasons = F.array(*(F.when(applies, reason) for reason, applies in rules.failures().items()))
-    with_total = F.array_append(F.array_compact(reasons), F.lit(None))
-    tallies = rules.flagged(flatten(bronze.read_stream())).select(
-        window_start("ingestion_time"), F.explode(with_total).alias("reason"), F.lit(1).alias("rows")
-    )
-    _accumulate(runner, "reason-counts", tallies, table, merge, merge)
+    flagged = rules.flagged(flatten(bronze.read_stream()))
+    judged = flagged.select(window_start("ingestion_time"), rules.reasons().alias("reasons"))
+    _accumulate(runner, "reason-counts", judged, table, summarize, merge)
 
 
 def current_reason_shares(table: VersionedTable) -> DataFrame:
@@ -154,7 +157,8 @@ def current_reason_shares(table: VersionedTable) -> DataFrame:
 
 def key_counters_table(location: Location) -> VersionedTable:
     schema = columns(message_date=DATE, key=BINARY, count=LONG)
-    return VersionedTable(location, schema, Partitioning("date", F.col("message_date")))
+    day = F.col("message_date")
+    return VersionedTable(location, schema, Partitioning("date", day, grain=day))
 
 
 def start_key_counters(runner: Runner, messages: DataFrame, table: VersionedTable) -> None:
