@@ -97,8 +97,7 @@ SCHEMA_PROBLEMS_SQL = f"WITH {_CHECKED_FEED} SELECT * FROM problems"
 def contract_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitting records as typed trades, with the names of the fields that took a default."""
     checked = records.check_records(Capture(spark, data_dir).feed.read(), trade_schema())
-    defaulted = F.array_join("defaulted", ",").alias("defaulted")
-    return flatten(checked.where("fits").select("seq", "data", defaulted))
+    return flatten(checked.where("fits").select("seq", "data", "defaulted"))
 
 
 TYPED_RECORDS_SQL = f"WITH {_CHECKED_FEED} SELECT * FROM typed"
