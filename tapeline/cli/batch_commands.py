@@ -34,7 +34,8 @@ def generate(given: Options) -> None:
     """Make a raw feed with skewed, late, repeated and flawed trades, for load tests."""
     args = given.args
     numbers = range(args.first_seq, args.first_seq + args.records)
-    slots = synthetic.even_slots(given.spark, numbers, args.per_second, args.until or datetime.now(UTC))
+    until = args.until or datetime.now(UTC)
+    slots = synthetic.even_slots(given.spark, numbers, args.per_second, until)
     feed = synthetic.faulty_feed(slots, synthetic.symbol_choices(given.symbols()), args.seed)
     given.table("feed", layers.FEED, "parquet").append(feed)
 
@@ -89,6 +90,22 @@ def replay_rejects(given: Options) -> None:
     )
 
 
+@COMMANDS.add(
+    path("--refused", "the folder in which publish kept the records that it refused"),
+    path("--unrepaired", "the folder for records that still don't fit"),
+    opt.PUBLISHING,
+)
+def replay_refused(given: Options) -> None:
+    """Repair the records that publish refused for numbers sent as text, and publish them."""
+    publishing.replay_refused_records(
+        publishing.refused_records_table(given.location("refused")).read(),
+        given.topic(publishing.FEED_HEADERS),
+        publishing.refused_records_table(given.location("unrepaired")),
+        given.encoder(),
+        given.args.commit,
+    )
+
+
 @COMMANDS.add(opt.BRONZE, opt.SILVER, opt.DEAD_LETTERS, opt.LISTING, opt.FORMAT)
 def catch_up(given: Options) -> None:
     """Add the trades of Bronze that Silver lacks, without a checkpoint."""
@@ -112,7 +129,7 @@ def retry_future(given: Options) -> None:
 @COMMANDS.add(
     opt.SILVER,
     _DATED_SILVER,
-    option("--file-mb", "target file size", type=int, default=silver_upkeep.TARGET_FILE_BYTES >> 20),
+    option("--file-mb", "size of a file", type=int, default=silver_upkeep.TARGET_FILE_BYTES >> 20),
     opt.FORMAT,
 )
 def compact(given: Options) -> None:
@@ -137,7 +154,11 @@ def backfill(given: Options) -> None:
     gold_upkeep.backfill(given.bronze().read(), gold, given.rules())
 
 
-@COMMANDS.add(_DATED_SILVER, _DATED_GOLD, option("--dates", "to check; all if not given", nargs="+"))
+@COMMANDS.add(
+    _DATED_SILVER,
+    _DATED_GOLD,
+    option("--dates", "the trade dates to check; all if not given", nargs="+"),
+)
 def restate(given: Options) -> None:
     """Correct a backfilled Gold table after trades were amended."""
     silver = silver_upkeep.dated_silver_table(given.location("dated_silver"))

@@ -77,7 +77,7 @@ TOPIC = together(
     ),
     option("--topic", "the topic's name", default=TRADES_TOPIC),
     option("--partitions", "of a topic folder", type=int, default=TOPIC_PARTITIONS),
-    option("--kafka-option", "for the connector", nargs=2, metavar=("KEY", "VALUE"), action="append"),
+    option("--kafka-option", "a connector's key and value", nargs=2, action="append"),
 )
 SUBSCRIPTION = together(
     TOPIC,
@@ -163,7 +163,8 @@ class Command:
         return self.run.__name__.replace("_", "-")
 
     def add_to(self, subparsers) -> None:
-        parser = subparsers.add_parser(self.name, help=self.run.__doc__, description=self.run.__doc__)
+        purpose = self.run.__doc__
+        parser = subparsers.add_parser(self.name, help=purpose, description=purpose)
         parser.set_defaults(command=self)
         self.options(parser)
 

@@ -20,7 +20,8 @@ from tapeline.streaming.silver import Dedup, start_null_audit, start_silver
 
 COMMANDS = Commands()
 
-_REPLAY = option("--replay", "use each message's own time as its ingestion time", action="store_true")
+_REPLAY = option("--replay", "take a message's own time as its ingestion time", action="store_true")
+_BUCKETS = option("--buckets", "of the table, for good", type=int, default=totals.TRADER_BUCKETS)
 
 
 @COMMANDS.add(
@@ -197,7 +198,9 @@ def gold_live(given: Options) -> None:
     """Show the trader metrics that each batch changes, open windows included."""
     args, sink = given.args, given.table("updates", gold_jobs.GOLD_UPDATES) or Console()
     with given.runner() as runner:
-        gold_jobs.start_gold_updates(runner, given.silver(), sink, length=args.window, delay=args.delay)
+        gold_jobs.start_gold_updates(
+            runner, given.silver(), sink, length=args.window, delay=args.delay
+        )
 
 
 @COMMANDS.add(
@@ -245,18 +248,18 @@ def matches(given: Options) -> None:
         gold_jobs.start_matching(runner, given.silver(), table, max_gap=args.gap, delay=args.delay)
 
 
-@COMMANDS.add(opt.SILVER, path("--positions", "the table of positions"), opt.STREAM)
+@COMMANDS.add(opt.SILVER, path("--positions", "the table of positions"), _BUCKETS, opt.STREAM)
 def positions(given: Options) -> None:
     """Keep each trader's position and cash flow per symbol up to date."""
-    table = totals.positions_table(given.location("positions"))
+    table = totals.positions_table(given.location("positions"), given.args.buckets)
     with given.runner() as runner:
         totals.start_positions(runner, given.silver(), table)
 
 
-@COMMANDS.add(opt.SILVER, path("--traders", "the trader dimension"), opt.STREAM)
+@COMMANDS.add(opt.SILVER, path("--traders", "the trader dimension"), _BUCKETS, opt.STREAM)
 def traders(given: Options) -> None:
     """Keep one current row per trader."""
-    table = totals.traders_table(given.location("traders"))
+    table = totals.traders_table(given.location("traders"), given.args.buckets)
     with given.runner() as runner:
         totals.start_traders(runner, given.silver(), table)
 

@@ -36,7 +36,7 @@ class Draws:
     def by_chance(
         self, purpose: str, outcomes: Iterable[tuple[float, Column]], otherwise: Column
     ) -> Column:
-        """One of the ``(chance, value)`` outcomes, or ``otherwise`` with the chance that is left."""
+        """One of the ``(chance, value)`` outcomes, or ``otherwise`` with the chance left over."""
         draw = self.below(purpose, _RESOLUTION)
         result, reached = F.when(F.lit(False), otherwise), 0
         for chance, value in outcomes:

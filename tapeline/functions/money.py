@@ -1,48 +1,74 @@
-"""Sums of money that don't depend on the order in which Spark adds them.
+"""Sums of money that are exact, and so don't depend on the order in which Spark adds them.
 
-Prices are added as decimals with six places. A price of a trillion or more is valid but has no
-such digits and could overflow a decimal, which would stop a stream for good. Those prices are
-added as doubles on the side. An *amount* is the struct of both sums: ``exact`` and ``excess``.
+Prices count with six decimal places. Spark adds wide decimals as big integers, which more than
+doubles the cost of a Gold row. An *amount* is therefore a struct of three longs, ``millions``,
+``units`` and ``millionths``, that are added separately and only put together for the result.
+
+A price of a trillion or more is valid, but its millionths don't fit a long, and an overflow would
+stop a stream for good. Such prices are added as doubles on the side, in the amount's ``excess``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tapeline.schemas.layers import DOUBLE, columns
+from tapeline.schemas.layers import DOUBLE, LONG, columns
+
+AMOUNT = columns(millions=LONG, units=LONG, millionths=LONG, excess=DOUBLE)
 
 EXACT_PRICE_LIMIT = 1e12
+# Below this price, a double holds every whole number of millionths with room to spare.
+_QUICK_PRICE_LIMIT = 1e9
+_MILLION = 1_000_000
+
+
+def in_millionths(price: Column) -> Column:
+    """A price in whole millionths, rounded half up; null from ``EXACT_PRICE_LIMIT`` on.
+
+    The cast to a decimal goes through text, so it is left to the prices that need rounding.
+    """
+    scaled = F.rint(price * _MILLION)
+    is_round = (price < _QUICK_PRICE_LIMIT) & (scaled / _MILLION == price)
+    rounded = (price.cast("decimal(18,6)") * _MILLION).cast("long")
+    return F.when(is_round, scaled.cast("long")).when(price < EXACT_PRICE_LIMIT, rounded)
+
 
-AMOUNT = columns(exact=T.DecimalType(38, 6), excess=DOUBLE)
+def priced(trades: DataFrame) -> DataFrame:
+    """Add the column ``price_millionths``, which ``sum_prices`` and ``sum_values`` read."""
+    return trades.withColumn("price_millionths", in_millionths(F.col("price")))
 
 
-def exact_price(price: Column) -> Column:
-    """A price as a decimal with six places, or null if it is too large for that."""
-    return F.when(price < EXACT_PRICE_LIMIT, price.cast("decimal(18,6)"))
+def sum_prices() -> Column:
+    """Aggregate the prices of ``priced`` trades into an amount."""
+    return _summed(*_price_parts())
 
 
-def sum_amount(price: Column, units: Column | None = None) -> Column:
-    """Aggregate prices, each times its ``units`` (a 32-bit count) if given, into an amount."""
-    exact, excess = exact_price(price), F.when(price >= EXACT_PRICE_LIMIT, price)
-    if units is not None:
-        exact, excess = exact * units, excess * units
-    return _amount(F.sum(exact), F.sum(excess))
+def sum_values(quantity: Column) -> Column:
+    """Aggregate the prices of ``priced`` trades, each times a 32-bit quantity, into an amount."""
+    millions, units, millionths, excess = (part * quantity for part in _price_parts())
+    return _summed(
+        millions + _whole_millions(units),
+        units % _MILLION + _whole_millions(millionths),
+        millionths % _MILLION,
+        excess,
+    )
 
 
 def merge_amounts(amount: Column) -> Column:
     """Aggregate amounts into one."""
-    return _amount(F.sum(amount["exact"]), F.sum(amount["excess"]))
+    return _summed(*(amount[name] for name in AMOUNT.names))
 
 
 def unrounded(amount: Column) -> Column:
-    return amount["exact"].cast("double") + amount["excess"]
+    return _exact(amount).cast("double") + amount["excess"]
 
 
 def to_cents(amount: Column) -> Column:
     """An amount as a double, rounded half up to two places."""
-    return F.round(amount["exact"], 2).cast("double") + amount["excess"]
+    return F.round(_exact(amount), 2).cast("double") + amount["excess"]
 
 
 def mean_to_cents(amount: Column, count: Column) -> Column:
@@ -50,12 +76,27 @@ def mean_to_cents(amount: Column, count: Column) -> Column:
 
     Whole-number division keeps this exact, where a decimal quotient would be rounded twice.
     """
-    cents = F.call_function("div", amount["exact"] * 200 + count, count * 2)
+    cents = F.call_function("div", _exact(amount) * 200 + count, count * 2)
     return cents / 100 + amount["excess"] / count
 
 
-def _amount(exact: Column, excess: Column) -> Column:
-    return F.struct(
-        F.coalesce(exact, F.lit(0)).cast(AMOUNT["exact"].dataType).alias("exact"),
-        F.coalesce(excess, F.lit(0.0)).alias("excess"),
-    )
+def _price_parts() -> list[Column]:
+    """A trade's price as the fields of an amount."""
+    price = F.col("price_millionths")
+    units = _whole_millions(price)
+    excess = F.when(price.isNull(), F.col("price"))
+    return [_whole_millions(units), units % _MILLION, price % _MILLION, excess]
+
+
+def _whole_millions(number: Column) -> Column:
+    return F.call_function("div", number, F.lit(_MILLION))
+
+
+def _summed(*parts: Column) -> Column:
+    sums = (F.coalesce(F.sum(part), F.lit(0)) for part in parts)
+    return F.struct(*(total.alias(name) for total, name in zip(sums, AMOUNT.names)))
+
+
+def _exact(amount: Column) -> Column:
+    whole = amount["millions"].cast("decimal(19,0)") * _MILLION + amount["units"]
+    return whole + amount["millionths"] * F.lit(Decimal("0.000001"))

@@ -44,7 +44,7 @@ def restate(
         trades = trades.where(utc_date("trade_timestamp").isin(*map(date.fromisoformat, dates)))
     old = gold.read(dates).select(*GOLD_KEY, F.struct(*METRICS).alias("old"))
     new = trader_windows(trades).select(*GOLD_KEY, F.struct(*METRICS).alias("new"))
-    change = F.expr("CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END")
+    change = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     differing = old.join(new, GOLD_KEY, "full").where("old IS DISTINCT FROM new")
     changes = materialize(differing.select(*GOLD_KEY, change.alias("change"), "new.*"))
     gold.merge(changes, _apply)

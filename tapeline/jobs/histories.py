@@ -26,8 +26,14 @@ from tapeline.sources.versioned import Partitioning, VersionedTable
 
 _VALIDITY = columns(version_no=INT, valid_from=TIMESTAMP, valid_to=TIMESTAMP, is_current=BOOLEAN)
 _TRADE_VERSION = columns(
-    LINEAGE, trade_id=STRING, trader_id=STRING, price=DOUBLE, quantity=INT, trade_timestamp=TIMESTAMP
+    LINEAGE,
+    trade_id=STRING,
+    trader_id=STRING,
+    price=DOUBLE,
+    quantity=INT,
+    trade_timestamp=TIMESTAMP,
 )
+_BROKER_PERIOD = columns(trader_id=STRING, broker=STRING, first_trade_id=STRING, trade_count=LONG)
 
 
 def trade_history_table(location: Location) -> VersionedTable:
@@ -36,7 +42,7 @@ def trade_history_table(location: Location) -> VersionedTable:
 
 
 def broker_history_table(location: Location) -> VersionedTable:
-    schema = columns(_VALIDITY, trader_id=STRING, broker=STRING, first_trade_id=STRING, trade_count=LONG)
+    schema = columns(_BROKER_PERIOD, _VALIDITY)
     return VersionedTable(location, schema, Partitioning.by_date("opened_on", "valid_from"))
 
 
@@ -61,7 +67,9 @@ def load_trade_history(bronze: DataFrame, history: VersionedTable, rules: Rules
         history.merge(changes.select(*history.schema.names), _replace_versions)
 
 
-def load_broker_history(new_trades: DataFrame, all_trades: DataFrame, history: VersionedTable):
+def load_broker_history(
+    new_trades: DataFrame, all_trades: DataFrame, history: VersionedTable
+) -> None:
     """Update which broker each trader used when. ``all_trades`` includes the new ones.
 
     A late trade can split or shift old periods. So each trader with news is rewound to the last
@@ -75,10 +83,11 @@ def load_broker_history(new_trades: DataFrame, all_trades: DataFrame, history: V
         found = _rewind_points(_with_broker(new_trades), history.read())
         rewinds = broadcast_if_small(materialize(found, scratch / "rewinds"))
         sequence, resume_at = F.struct(*EVENT_ORDER), F.col("resume_at")
+        step = F.when(sequence == resume_at, F.col("resume_no")).otherwise(1)
         redone = (
             trades.join(rewinds, "trader_id")
             .where(resume_at.isNull() | (sequence >= resume_at))
-            .select(*trades.columns, F.when(sequence == resume_at, F.col("resume_no")).otherwise(1).alias("step"))
+            .select(*trades.columns, step.alias("step"))
         )
         periods = materialize(_broker_periods(redone), scratch / "periods")
 
@@ -116,7 +125,7 @@ def _rewind_points(new_trades: DataFrame, stored: DataFrame) -> DataFrame:
     """
     earliest = new_trades.groupBy("trader_id").agg(F.min("trade_timestamp").alias("earliest"))
     began_before = F.col("valid_from") < F.col("earliest")
-    opening = F.struct(F.col("valid_from").alias("trade_timestamp"), F.col("first_trade_id").alias("trade_id"))
+    opening = F.expr("struct(valid_from AS trade_timestamp, first_trade_id AS trade_id)")
     return (
         earliest.join(stored, "trader_id", "left")
         .groupBy("trader_id")

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import iso_text
+from tapeline.functions.times import iso_text, parse_iso
 from tapeline.operators import records, reject_logs
 from tapeline.operators.messages import Encoder
 from tapeline.schemas import layers
 from tapeline.schemas.layers import INT, LONG, STRING, columns
-from tapeline.sources.scratch import materialize, temporary_scratch
+from tapeline.sources.scratch import materialize_measured, temporary_scratch
 from tapeline.sources.storage import Location
 from tapeline.sources.tables import Commit, Table
 from tapeline.sources.topics import Topic
@@ -49,13 +49,15 @@ def publish_feed(
     refused: Table,
     encoder: Encoder | None = None,
     commit: Commit | None = None,
+    repair: Collection[str] = (),
 ) -> Receipt:
     """Publish the raw records that fit the schema, in ``seq`` order, and keep the others.
 
-    Give a ``commit`` to make it safe to run the job again after a failure.
+    Give a ``commit`` to make it safe to run the job again after a failure. The numeric fields
+    that ``repair`` names may also come as text.
     """
     encoder = encoder or Encoder()
-    checked = records.check_records(feed, encoder.schema).withColumns(
+    checked = records.check_records(feed, encoder.schema, repair).withColumns(
         {
             "key": _senders_key(),
             "timestamp": F.col("sent_at"),
@@ -66,6 +68,23 @@ def publish_feed(
     return _publish(checked, F.col("fits"), ["seq"], encoder, topic, refused, commit)
 
 
+def replay_refused_records(
+    refused: DataFrame,
+    topic: Topic,
+    unrepaired: Table,
+    encoder: Encoder | None = None,
+    commit: Commit | None = None,
+) -> Receipt:
+    """Publish the dead letters of ``publish_feed`` that fit once numeric text counts as a number.
+
+    They keep their ``seq`` and the time at which they were first sent.
+    """
+    feed = refused.select("seq", "failed_record", parse_iso(F.col("failed_at")))
+    return publish_feed(
+        feed.toDF(*layers.FEED.names), topic, unrepaired, encoder, commit, REPAIRABLE_FIELDS
+    )
+
+
 def republish_bronze(
     bronze: DataFrame,
     topic: Topic,
@@ -73,7 +92,7 @@ def republish_bronze(
     encoder: Encoder | None = None,
     commit: Commit | None = None,
 ) -> Receipt:
-    """Encode Bronze rows again, in arrival order. Rows that the schema can't hold are set aside."""
+    """Encode Bronze rows again, in arrival order. Those the schema can't hold are set aside."""
     encoder = encoder or Encoder()
     sources = {f"source_{name}": F.col(name) for name in layers.POSITION}
     rows = bronze.withColumns(
@@ -92,7 +111,8 @@ def replay_reject_log(
 ) -> Receipt:
     """Publish the refused records that fit once numbers sent as text are read as numbers."""
     encoder = encoder or Encoder()
-    checked = records.check_records(reject_logs.refused_records(log), encoder.schema, REPAIRABLE_FIELDS)
+    refused = reject_logs.refused_records(log)
+    checked = records.check_records(refused, encoder.schema, REPAIRABLE_FIELDS)
     rows = checked.withColumns(
         {
             "key": _senders_key(),
@@ -130,10 +150,9 @@ def _publish(
         F.when(~accept, F.struct(*refused.schema.names)).alias("refusal"),
     )
     with temporary_scratch(rows.sparkSession, "publish") as scratch:
-        stored = materialize(sorted_out, scratch / "sorted")
+        tallies = [F.count_if("accepted"), F.count("refusal")]
+        stored, counts = materialize_measured(sorted_out, tallies, scratch / "sorted")
         refused.append(stored.where("NOT accepted").select("refusal.*"), commit)
         topic.publish(stored.where("accepted").drop("accepted", "refusal"), order, commit)
-        counts = stored.agg(F.count_if("accepted"), F.count_if(~F.col("accepted"))).first()
-    receipt = Receipt(*counts)
-    logger.info("topic %s: %d delivered, %d refused", topic.name, receipt.delivered, receipt.refused)
-    return receipt
+    logger.info("topic %s: %d delivered, %d refused", topic.name, *counts)
+    return Receipt(*counts)

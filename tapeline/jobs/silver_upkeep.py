@@ -13,7 +13,12 @@ from tapeline.operators import arrivals
 from tapeline.operators.evaluation import cached
 from tapeline.operators.rules import FUTURE_TRADE, Rules, flatten
 from tapeline.schemas.layers import ARRIVAL_ORDER, EVENT_ORDER, POSITION, SILVER
-from tapeline.sources.scratch import broadcast_if_small, materialize, temporary_scratch
+from tapeline.sources.scratch import (
+    broadcast_if_small,
+    materialize,
+    materialize_measured,
+    temporary_scratch,
+)
 from tapeline.sources.storage import Location
 from tapeline.sources.tables import Commit, Table
 from tapeline.sources.versioned import Partitioning, VersionedTable
@@ -39,8 +44,7 @@ def compact(streamed: Table, dated: VersionedTable, file_bytes: int = TARGET_FIL
     sized = days.select("day", F.ceil(day_bytes / file_bytes).alias("files"))
     numbered = sized.withColumn("end", F.sum("files").over(everything.orderBy("day")))
     with temporary_scratch(streamed.spark, "compaction") as scratch:
-        plan = materialize(numbered, scratch / "plan")
-        (files,) = plan.agg(F.max("end")).first()
+        plan, (files,) = materialize_measured(numbered, [F.max("end")], scratch / "plan")
         file = F.col("end") - 1 - F.pmod(F.xxhash64("trade_id"), F.col("files"))
         placed = trades.select("*", day).join(broadcast_if_small(plan), "day")
         dated.replace(placed.repartitionById(files or 1, file.cast("int")), sorted_by=EVENT_ORDER)
@@ -61,13 +65,14 @@ def merge_amendments(
 ) -> DataFrame:
     """Let the last arrival of each trade win, and return the rows that were inserted or updated.
 
-    Only the dates that gain or lose a row are rewritten.
+    Only the dates that gain or lose a row are rewritten, and only the changes are shuffled.
     """
     trades = flatten(bronze)
     _add_dead_letters(rules.rejected(trades), dead_letters)
     changes = find_amendments(rules.valid(trades), silver.read())
     if dates := touched_dates(changes):
-        silver.replace(arrivals.amended(silver.read(dates), changes), dates)
+        kept = arrivals.unamended(silver.read(dates), changes)
+        silver.replace(kept.unionByName(silver.gathered(changes)), dates, sorted_by=EVENT_ORDER)
     return changes
 
 
@@ -80,7 +85,8 @@ def find_amendments(valid_trades: DataFrame, stored: DataFrame) -> DataFrame:
 def touched_dates(changes: DataFrame) -> set[str]:
     """The ISO dates that amendments move trades to, and those that they move them from."""
     both = F.array(utc_date("trade_timestamp"), utc_date("replaced_timestamp"))
-    return {day.isoformat() for (day,) in changes.select(F.explode(both)).distinct().collect() if day}
+    days = changes.select(F.explode(F.array_compact(both))).distinct()
+    return {day.isoformat() for (day,) in days.collect()}
 
 
 def replay_future_trades(dead_letters: Table, silver: Table, clock: Column) -> DataFrame:

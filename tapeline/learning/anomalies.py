@@ -9,7 +9,7 @@ from tapeline.operators.metrics import METRICS
 
 # A trader's habits count as much as the market's once the trader has this many windows.
 PRIOR_WINDOWS = 8
-# No metric is taken to vary by less than about a tenth, or a steady trader's every move would alarm.
+# Every metric is taken to vary by a tenth at least, or a steady trader's every move would alarm.
 MIN_DEVIATION = 0.1
 REVIEW_SCORE = 4.0
 
@@ -20,7 +20,9 @@ def learn_habits(gold: DataFrame) -> DataFrame:
     The metrics span many orders of magnitude, which is why their logarithms are compared.
     """
     moments = [
-        F.avg(_logged(name) ** power).alias(f"{name}_{power}") for name in METRICS for power in (1, 2)
+        F.avg(_logged(name) ** power).alias(f"{name}_{power}")
+        for name in METRICS
+        for power in (1, 2)
     ]
     return gold.groupBy("trader_id").agg(F.count("*").alias("windows"), *moments)
 
@@ -35,9 +37,11 @@ def score_windows(gold: DataFrame, habits: DataFrame) -> DataFrame:
     market = habits.select(F.struct(*(F.avg(name).alias(name) for name in moments))).scalar()
     known = gold.join(habits, "trader_id", "left").fillna(0, ["windows", *moments])
     own_weight = F.col("windows") / (F.col("windows") + PRIOR_WINDOWS)
-    usual = known.withColumn("market", market).withColumns(
-        {name: own_weight * F.col(name) + (1 - own_weight) * F.col("market")[name] for name in moments}
-    )
+    blended = {
+        name: own_weight * F.col(name) + (1 - own_weight) * F.col("market")[name]
+        for name in moments
+    }
+    usual = known.withColumn("market", market).withColumns(blended)
 
     def surprise(name: str) -> Column:
         mean, square = F.col(f"{name}_1"), F.col(f"{name}_2")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.times import DAY, period_number, seconds
 from tapeline.operators.metrics import WINDOW
 from tapeline.operators.rules import only_listed
-from tapeline.sources.scratch import materialize
+from tapeline.sources.scratch import materialize_measured
 
 SLOTS_PER_DAY = DAY // WINDOW
 _CELL = ["symbol", "slot"]
@@ -48,8 +48,9 @@ def daily_rhythm(counts: DataFrame, symbols: DataFrame) -> DataFrame:
 
 def forecast_newest_day(trades: DataFrame, listed_symbols: DataFrame) -> DataFrame:
     """The newest day's ``actual_count`` beside a forecast made from the earlier days alone."""
-    counts = materialize(only_listed(slot_counts(trades), listed_symbols))
-    target = F.lit(counts.agg(F.max("day")).first()[0]).cast("long")
+    listed = only_listed(slot_counts(trades), listed_symbols)
+    counts, (newest_day,) = materialize_measured(listed, [F.max("day")])
+    target = F.lit(newest_day).cast("long")
     forecast = daily_rhythm(counts.where(F.col("day") < target), listed_symbols)
     start = F.timestamp_seconds(target * seconds(DAY) + F.col("slot") * seconds(WINDOW))
     compared = forecast.join(counts.where(F.col("day") == target), _CELL, "left")

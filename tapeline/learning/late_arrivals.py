@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import micros, micros_between
 from tapeline.operators.metrics import WATERMARK_DELAY
-from tapeline.sources.scratch import materialize, temporary_scratch
+from tapeline.sources.scratch import materialize_measured, temporary_scratch
 
 TRAITS = ["source", "broker", "exchange", "side", "quantity_digits"]
 
-_HASHED_FEATURES = 1 << 14
+_FEATURES = 1 << 14
 # The weight of the penalty, in trades. It keeps rare values from getting extreme coefficients.
 _PENALTY = 2.0
 
@@ -40,13 +40,14 @@ class LatenessModel:
     def fit(cls, trades: DataFrame, delay: timedelta = WATERMARK_DELAY) -> LatenessModel:
         """Trades are read once and counted by their traits; the fit iterates over those counts."""
         label = arrives_late(delay).cast("double").alias("label")
+        counted = _with_traits(trades).groupBy(*TRAITS, label).count()
         with temporary_scratch(trades.sparkSession, "lateness") as scratch:
-            kinds = materialize(_with_traits(trades).groupBy(*TRAITS, label).count(), scratch / "kinds")
-            total, late = kinds.selectExpr("sum(count)", "sum(count * label)").first()
+            sums = [F.sum("count"), F.sum(F.col("count") * F.col("label"))]
+            kinds, (total, late) = materialize_measured(counted, sums, scratch / "kinds")
             if not total or late in (0, total):
                 return cls(late / total if total else 0.0)
             learner = LogisticRegression(
-                weightCol="count", regParam=_PENALTY / total, standardization=False, tol=1e-5
+                weightCol="count", regParam=_PENALTY / total, standardization=False, tol=1e-4
             )
             return cls(late / total, learner.fit(_with_features(kinds)))
 
@@ -55,7 +56,8 @@ class LatenessModel:
         if self.regression is None:
             return trades.withColumn("late_chance", F.lit(self.late_share))
         scored = self.regression.transform(_with_features(_with_traits(trades)))
-        return scored.select(*trades.columns, vector_to_array("probability")[1].alias("late_chance"))
+        late_chance = vector_to_array("probability")[1].alias("late_chance")
+        return scored.select(*trades.columns, late_chance)
 
 
 def _with_traits(trades: DataFrame) -> DataFrame:
@@ -65,5 +67,5 @@ def _with_traits(trades: DataFrame) -> DataFrame:
 def _with_features(rows: DataFrame) -> DataFrame:
     # As JSON, a null trait is a value of its own, where the hasher would skip it.
     texts = {f"{name}_text": F.to_json(F.array(name)) for name in TRAITS}
-    hasher = FeatureHasher(inputCols=list(texts), outputCol="features", numFeatures=_HASHED_FEATURES)
+    hasher = FeatureHasher(numFeatures=_FEATURES, inputCols=list(texts), outputCol="features")
     return hasher.transform(rows.withColumns(texts))

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.sources.scratch import materialize
+from tapeline.sources.scratch import materialize_measured
 
 FEATURES = ("log_trades", "mean_log_quantity", "buy_share")
 
@@ -33,10 +33,8 @@ def segment_traders(trades: DataFrame, segments: int = 4, seed: int = 0) -> Data
     are costly. So the starts are tried on a grid that summarizes the traders in a fixed number of
     cells, and only the best is then refined on the traders themselves.
     """
-    traders = materialize(trader_features(trades))
-    ranges = traders.select(
-        *(F.struct(F.min(name), F.max(name), F.stddev_pop(name)) for name in FEATURES)
-    ).first()
+    measures = [F.array(F.min(name), F.max(name), F.stddev_pop(name)) for name in FEATURES]
+    traders, ranges = materialize_measured(trader_features(trades), measures)
     if ranges[0][0] is None:
         return traders.withColumn("segment", F.lit(0))
     point, cell = [], []
@@ -64,16 +62,17 @@ def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
 def _refined(
     traders: DataFrame, point: list[Column], centres: list[list[float]], segments: int
 ) -> list[list[float]]:
-    """Lloyd's steps over all traders. A segment without traders restarts at the worst-served one."""
+    """Lloyd's steps over all traders. An empty segment restarts at the worst-served trader."""
     last_cost = float("inf")
     for _ in range(_MAX_STEPS):
-        assigned = traders.select(F.array(*point).alias("point"), _nearest(point, centres).alias("to"))
+        assigned = traders.withColumns({"point": F.array(*point), "to": _nearest(point, centres)})
         groups = assigned.groupBy("to.segment").agg(
             F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(point)))).alias("mean"),
             F.sum("to.distance").alias("cost"),
             F.max(F.struct("to.distance", "point")).alias("furthest"),
         ).collect()
-        cost, furthest = sum(group.cost for group in groups), max(group.furthest for group in groups)
+        cost = sum(group.cost for group in groups)
+        furthest = max(group.furthest for group in groups)
         can_add = len(groups) < segments and furthest.distance > 10 ** (-2 * _PLACES)
         if not can_add and cost >= last_cost * (1 - _ENOUGH_GAIN):
             break

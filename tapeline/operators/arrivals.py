@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.schemas.layers import ARRIVAL_ORDER
+from tapeline.sources.scratch import broadcast_if_small, materialize
 
 BROADCAST_ID_BYTES = 32 << 20
 _BYTES_AROUND_AN_ID = 48
@@ -15,12 +16,12 @@ _BYTES_AROUND_AN_ID = 48
 
 def first_arrivals(trades: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """Each trade's first row in ``order``."""
-    return _one_per_trade(trades, order, F.min)
+    return _one_per_trade(trades, order, F.asc)
 
 
 def last_arrivals(trades: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """Each trade's last row in ``order``."""
-    return _one_per_trade(trades, order, F.max)
+    return _one_per_trade(trades, order, F.desc)
 
 
 def narrowed_to(stored: DataFrame, news: DataFrame) -> DataFrame:
@@ -55,16 +56,27 @@ def amendments(latest: DataFrame, stored: DataFrame) -> DataFrame:
     return compared.where(F.col("held").isNull() | (arrival > F.col("held"))).drop("held")
 
 
+def unamended(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored trades that ``amendments`` leave alone. If few are replaced, none is shuffled."""
+    replaced = changes.where(F.col("replaced_timestamp").isNotNull()).select("trade_id")
+    return stored.join(broadcast_if_small(materialize(replaced)), "trade_id", "left_anti")
+
+
 def amended(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Stored trades after their ``amendments``."""
-    untouched = stored.join(changes, "trade_id", "left_anti")
-    return untouched.unionByName(changes.select(*stored.columns))
+    return unamended(stored, changes).unionByName(changes.select(*stored.columns))
 
 
 def _one_per_trade(
-    trades: DataFrame, order: Sequence[str], pick: Callable[[Column], Column]
+    trades: DataFrame, order: Sequence[str], direction: Callable[[str], Column]
 ) -> DataFrame:
-    """Pick by aggregation, so each task passes on one copy of even the most repeated trade."""
-    others = [name for name in trades.columns if name != "trade_id" and name not in order]
-    picked = trades.groupBy("trade_id").agg(pick(F.struct(*order, *others)).alias("row"))
-    return picked.select("trade_id", "row.*").select(*trades.columns)
+    """Keep the row that ranks first for its trade id.
+
+    Spark applies a limit on ``row_number`` before the shuffle too, so each task passes on only
+    one copy of even the most repeated trade. The id's hash leads the sort key because sorting
+    looks at eight bytes first, and those are much the same in all ids.
+    """
+    copies = Window.partitionBy("_id_hash", "trade_id").orderBy(*map(direction, order))
+    hashed = trades.withColumn("_id_hash", F.xxhash64("trade_id"))
+    ranked = hashed.withColumn("_place", F.row_number().over(copies))
+    return ranked.where(F.col("_place") == 1).select(*trades.columns)

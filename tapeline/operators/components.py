@@ -2,14 +2,18 @@
 
 The method is the alternation of large and small stars from Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014). A chain of n nodes takes about log n passes, and no pass adds
-to the number of edges.
+to the number of edges. Between passes, each task also merges the edges that it happens to hold,
+which saves most of them.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,12 +26,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge, with the lowest node of its ``component``."""
     scratch = new_scratch(edges.sparkSession, "components")
     for number in itertools.count():
-        if _is_all_stars(edges):
+        stars = materialize(_merged_by_batch(edges), scratch / f"stars-{number}")
+        if _is_all_stars(stars):
             break
-        widened = materialize(_large_star(edges), scratch / f"large-{number}")
-        edges = materialize(_small_star(widened), scratch / f"small-{number}")
-    centres = edges.select("low", "low").distinct()
-    return edges.select("high", "low").union(centres).toDF("node", "component")
+        edges = _small_star(materialize(_large_star(stars), scratch / f"large-{number}"))
+    centres = stars.select("low", "low").distinct()
+    return stars.union(centres).toDF("node", "component")
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -52,11 +56,32 @@ def with_group_value(
     return salted.join(parts.withColumn("group_value", whole), [key, "salt"]).drop("salt")
 
 
+def _merged_by_batch(edges: DataFrame) -> DataFrame:
+    """Within each Arrow batch, link every node straight to the lowest that it is connected to."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays(batch.columns)
+            nodes = pc.unique(ends).sort()
+            high, low = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+            lowest = np.arange(len(nodes))
+            while (lowest[high] != lowest[low]).any():
+                lower, higher = np.sort([lowest[high], lowest[low]], axis=0)
+                np.minimum.at(lowest, higher, lower)
+                while (lowest[lowest] != lowest).any():
+                    lowest = lowest[lowest]
+            linked = np.flatnonzero(lowest != np.arange(len(nodes)))
+            yield pa.record_batch([nodes.take(linked), nodes.take(lowest[linked])], batch.schema)
+
+    pairs = edges.select("high", "low")
+    return pairs.mapInArrow(merge, pairs.schema)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest among itself and its neighbours."""
     links = with_group_value(both_ways(edges), "node", "neighbour", F.min, F.col("neighbour"))
     upward = links.where(F.col("neighbour") > F.col("node"))
-    return upward.select(F.col("neighbour").alias("high"), F.least("node", "group_value").alias("low"))
+    return upward.select("neighbour", F.least("node", "group_value")).toDF("high", "low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -25,8 +25,10 @@ def delivery_date() -> Column:
 
 
 def daily_watermarks(rows: DataFrame, event_time: Column, delay: timedelta) -> DataFrame:
-    """The ``watermark`` of each daily run, a row per day: null at first, then behind the latest
-    event time of the runs before."""
+    """The ``watermark`` of each daily run, as one row per day.
+
+    The first run has none. Each later one trails the latest event time of the runs before it.
+    """
     latest = rows.groupBy(delivery_date()).agg(F.max(event_time).alias("latest"))
     earlier_days = Window.orderBy("delivery_date").rowsBetween(Window.unboundedPreceding, -1)
     watermark = watermark_after(F.max("latest").over(earlier_days), delay).alias("watermark")
@@ -58,16 +60,16 @@ def daily_accounts(
 
 
 def window_losses(trades: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
-    """The Gold rows that a daily Gold run leaves short, as trades came after their window closed."""
+    """The Gold rows that daily runs leave short, as trades came after their window closed."""
     watermarks = daily_watermarks(trades, F.col("trade_timestamp"), delay)
     rows = trades.select("*", delivery_date(), window_start()).join(watermarks, "delivery_date")
     is_lost = (micros_between("window_start", "watermark") >= micros(WINDOW)).eqNullSafe(True)
-    lost_value = money.sum_amount(F.when(is_lost, F.col("price")), F.col("quantity"))
-    losses = rows.groupBy("window_start", "trader_id").agg(
+    lost_quantity = F.when(is_lost, F.col("quantity"))
+    losses = money.priced(rows).groupBy("window_start", "trader_id").agg(
         F.count_if(~is_lost).alias("streamed_count"),
         F.count_if(is_lost).alias("lost_count"),
-        F.sum(F.when(is_lost, F.col("quantity"))).alias("lost_quantity"),
-        money.to_cents(lost_value).alias("lost_value"),
+        F.sum(lost_quantity).alias("lost_quantity"),
+        money.to_cents(money.sum_values(lost_quantity)).alias("lost_value"),
     )
     return losses.where(F.col("lost_count") > 0)
 

@@ -27,16 +27,16 @@ def window_start(instant: str = "trade_timestamp") -> Column:
 
 
 def traded_value() -> Column:
-    """Aggregate price times quantity into an amount."""
-    return money.sum_amount(F.col("price"), F.col("quantity"))
+    """Aggregate price times quantity of ``money.priced`` trades into an amount."""
+    return money.sum_values(F.col("quantity"))
 
 
 def metric_sums() -> list[Column]:
-    """Aggregate trades into sums. Buys and sells both add."""
+    """Aggregate ``money.priced`` trades into sums. Buys and sells both add."""
     return [
         F.sum("quantity").alias("total_quantity"),
         F.count("*").alias("trade_count"),
-        money.sum_amount(F.col("price")).alias("price_sum"),
+        money.sum_prices().alias("price_sum"),
         traded_value().alias("value_sum"),
     ]
 
@@ -69,7 +69,7 @@ def trader_windows(
     Every task adds up its own trades before the shuffle, which takes care of hot traders.
     """
     window = F.window("trade_timestamp", interval(length), interval(slide or length))
-    sums = trades.groupBy(window, "trader_id").agg(*metric_sums())
+    sums = money.priced(trades).groupBy(window, "trader_id").agg(*metric_sums())
     return sums.select("window", "trader_id", *final_metrics())
 
 
@@ -81,7 +81,8 @@ def with_window_bounds(rows: DataFrame) -> DataFrame:
 
 def sessions(trades: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each trader's spells of activity. A pause longer than ``gap`` ends one."""
-    grouped = trades.groupBy("trader_id", F.session_window("trade_timestamp", interval(gap)))
+    session = F.session_window("trade_timestamp", interval(gap))
+    grouped = money.priced(trades).groupBy("trader_id", session)
     return grouped.agg(
         F.min("trade_timestamp").alias("first_trade_at"),
         F.max("trade_timestamp").alias("last_trade_at"),
@@ -93,7 +94,7 @@ def sessions(trades: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
 def candles(trades: DataFrame, length: timedelta = WINDOW) -> DataFrame:
     """Each symbol's open, high, low, close, volume and volume-weighted price per window."""
-    grouped = trades.groupBy(F.window("trade_timestamp", interval(length)), "symbol")
+    grouped = money.priced(trades).groupBy(F.window("trade_timestamp", interval(length)), "symbol")
     sequence = F.struct(*EVENT_ORDER)
     rows = grouped.agg(
         F.min_by("price", sequence).alias("open_price"),

@@ -60,9 +60,9 @@ def fifo_profits(trades: DataFrame) -> DataFrame:
         return F.greatest(F.least(matched - F.col(before), units_on(side)), F.lit(0)).cast("int")
 
     units = matched_units("SELL", "sold_before") - matched_units("BUY", "bought_before")
-    return rows.groupBy(*HOLDING).agg(
+    return money.priced(rows).groupBy(*HOLDING).agg(
         F.max(matched).alias("matched_quantity"),
-        money.unrounded(money.sum_amount(F.col("price"), units)).alias("realized_profit"),
+        money.unrounded(money.sum_values(units)).alias("realized_profit"),
         F.sum(position_change()).alias("open_quantity"),
     )
 

@@ -8,10 +8,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.money import exact_price
+from tapeline.functions.money import in_millionths
 from tapeline.functions.times import utc_date
 from tapeline.operators.slices import Slices, group_sum, sum_before
-from tapeline.sources.scratch import broadcast_if_small, materialize, new_scratch
+from tapeline.sources.scratch import (
+    broadcast_if_small,
+    materialize,
+    materialize_measured,
+    new_scratch,
+)
 
 SYMBOL_DAY = ["symbol", "trade_date"]
 
@@ -33,15 +38,21 @@ def off_market_trades(trades: DataFrame, percent: int = 10, min_trades: int = 3)
 
     A day with fewer than ``min_trades`` trades in the symbol has no usual price.
     """
-    medians = materialize(median_prices(trades).where(F.col("trade_count") >= min_trades))
-
-    def strays(price: Column, median: Column) -> Column:
-        return F.abs(price - median) * 100 > median * percent
-
-    price, median = F.col("price"), F.col("median_price")
-    is_off = F.coalesce(strays(exact_price(price), exact_price(median)), strays(price, median))
-    priced = _dated(trades).join(broadcast_if_small(medians), SYMBOL_DAY)
-    return priced.where(is_off).select("trade_id", *SYMBOL_DAY, "price", "median_price")
+    price, median, exact_median = F.col("price"), F.col("median_price"), F.col("exact_median")
+    leeway = F.floor(exact_median.cast("decimal(19)") * percent / 100).cast("long")
+    medians = (
+        median_prices(trades)
+        .where(F.col("trade_count") >= min_trades)
+        .withColumn("exact_median", in_millionths(median))
+        .withColumn("leeway", leeway)
+    )
+    is_off = F.coalesce(
+        F.abs(in_millionths(price) - exact_median) > F.col("leeway"),
+        # Prices too large to have millionths are compared as they are.
+        F.abs(price - median) * 100 > median * percent,
+    )
+    compared = _dated(trades).join(broadcast_if_small(materialize(medians)), SYMBOL_DAY)
+    return compared.where(is_off).select("trade_id", *SYMBOL_DAY, "price", "median_price")
 
 
 def clipped_bands(trades: DataFrame, deviations: float = 3, max_passes: int = 10) -> DataFrame:
@@ -64,11 +75,13 @@ def clipped_bands(trades: DataFrame, deviations: float = 3, max_passes: int = 10
         remaining = counts.join(broadcast_if_small(unsettled), SYMBOL_DAY).where(
             F.col("price").between(F.col("keep_from"), F.col("keep_to"))
         )
-        bands = materialize(_next_bands(remaining, deviations), scratch / f"pass-{passes}")
         shrinks = F.expr("keep_from > low_price OR keep_to < high_price") & (passes < max_passes)
+        bands, (shrinking,) = materialize_measured(
+            _next_bands(remaining, deviations), [F.count_if(shrinks)], scratch / f"pass-{passes}"
+        )
         settled.append(bands.where(~shrinks).withColumn("rounds", F.lit(passes)))
         unsettled = bands.where(shrinks)
-        if unsettled.isEmpty():
+        if not shrinking:
             break
     return reduce(DataFrame.union, settled).select(
         *SYMBOL_DAY,

@@ -49,7 +49,7 @@ def check_records(rows: DataFrame, schema: Field, repair: Collection[str] = ())
     found = {name: F.col("problems")[name] for name in judged.schema["problems"].dataType.names}
     fits = F.coalesce(*found.values()).isNull()
     complaints = [F.concat(F.lit(f"{name}: "), problem) for name, problem in found.items()]
-    absent = [F.when(_type(path).isNull(), field.name) for path, field in fields if field.has_default]
+    absent = [F.when(_type(p).isNull(), field.name) for p, field in fields if field.has_default]
     # Parsing a fitting record a second time is quicker than converting its variants one by one.
     written_type = columns(schema.spark_type, **dict.fromkeys(repair, STRING))
     return judged.withColumn("_written", F.when(fits, F.from_json("record", written_type))).select(

@@ -14,7 +14,8 @@ ALL = "ALL"
 
 def trader_days(trades: DataFrame) -> DataFrame:
     """Each trader's metrics per UTC day, with the day's busiest window by quantity."""
-    windows = trades.groupBy(metrics.window_start(), "trader_id").agg(*metrics.metric_sums())
+    per_window = money.priced(trades).groupBy(metrics.window_start(), "trader_id")
+    windows = per_window.agg(*metrics.metric_sums())
     busiest_first = F.struct(-F.col("total_quantity"), "window_start")
     days = windows.groupBy(utc_date("window_start").alias("trade_date"), "trader_id").agg(
         *metrics.merged_metric_sums(),
@@ -32,7 +33,7 @@ def top_traders(trades: DataFrame, places: int = 5) -> DataFrame:
     Spark applies a limit on ``row_number`` before the shuffle too, so no task gets all the
     traders of a window.
     """
-    values = trades.groupBy(metrics.window_start(), "trader_id").agg(
+    values = money.priced(trades).groupBy(metrics.window_start(), "trader_id").agg(
         money.to_cents(metrics.traded_value()).alias("total_trade_value")
     )
     ranking = Window.partitionBy("window_start").orderBy(F.desc("total_trade_value"), "trader_id")
@@ -53,14 +54,15 @@ def venue_days(trades: DataFrame) -> DataFrame:
     Trades are added up per trader first, so only those sums are copied for the four groupings.
     """
     day = utc_date("trade_timestamp").alias("trade_date")
-    per_trader = trades.groupBy(day, "exchange", "side", "trader_id").agg(*metrics.metric_sums())
+    per_trader = money.priced(trades).groupBy(day, "exchange", "side", "trader_id")
+    sums = per_trader.agg(*metrics.metric_sums())
     groupings = [
         ["trade_date", "exchange", "side"],
         ["trade_date", "exchange"],
         ["trade_date", "side"],
         ["trade_date"],
     ]
-    totals = per_trader.groupingSets(groupings, "trade_date", "exchange", "side").agg(
+    totals = sums.groupingSets(groupings, "trade_date", "exchange", "side").agg(
         *metrics.merged_metric_sums(), F.count_distinct("trader_id").alias("trader_count")
     )
     return totals.select(

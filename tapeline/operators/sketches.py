@@ -87,7 +87,9 @@ def merged_key_counters(counters: DataFrame, size: int = HEAVY_KEY_COUNTERS) ->
     return top.select("message_date", "key", reduced.alias("count")).where(F.col("count") > 0)
 
 
-def heavy_keys(counters: DataFrame, share: float = 0.01, size: int = HEAVY_KEY_COUNTERS) -> DataFrame:
+def heavy_keys(
+    counters: DataFrame, share: float = 0.01, size: int = HEAVY_KEY_COUNTERS
+) -> DataFrame:
     """From merged counters, every key that has or may have ``share`` of its day's messages."""
     day_messages = F.max("count").over(Window.partitionBy("message_date"))
     rows = counters.select(

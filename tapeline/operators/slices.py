@@ -23,7 +23,9 @@ SLICE = "_slice"
 # -1 if the row's group holds the slice's lower cut, else 1 if it holds the upper cut, else 0.
 EDGE = "_edge"
 
-ROWS_PER_SLICE = 2_000_000
+# There are a few slices per core, as far as their rows stay between these two numbers.
+SMALL_SLICE = 20_000
+LARGE_SLICE = 2_000_000
 MAX_SLICES = 50_000
 _SLICES_PER_CORE = 4
 _SAMPLES_PER_SLICE = 20
@@ -77,6 +79,7 @@ class Slices:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    has_cuts: bool = True
 
     @classmethod
     def cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
@@ -88,6 +91,9 @@ class Slices:
         point = F.struct(*keys, *order)
         point_type = rows.select(point.alias("point")).schema["point"].dataType
         cuts = _sampled_cuts(rows, point, point_type)
+        if not cuts:
+            whole = rows.withColumns({SLICE: F.lit(0), EDGE: F.lit(0)})
+            return cls(whole, tuple(keys), tuple(order), has_cuts=False)
 
         # A binary search that generated code can run: each step halves with one level of cuts.
         searching, passed = rows.withColumn("_passed", F.lit(0)), F.col("_passed")
@@ -128,6 +134,9 @@ class Slices:
         result = self.rows.repartition(*self.keys, SLICE, EDGE).withColumns(
             {m.name: m.over(m.value, self.inside(*m.within)) for m in measures}
         )
+        if not self.has_cuts:
+            nothing = F.lit(None)
+            return result.withColumns({m.name: m.merge(nothing, F.col(m.name)) for m in measures})
         for within in dict.fromkeys(m.within for m in measures):
             result = self._carry(result, [m for m in measures if m.within == within], within)
         return result
@@ -160,8 +169,11 @@ def _sampled_cuts(rows: DataFrame, point: Column, point_type: StructType) -> lis
     """Fewer than ``MAX_SLICES`` evenly spaced points in rising order, each as JSON."""
     row_count = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    slices = min(max(_SLICES_PER_CORE * cores, math.ceil(row_count / ROWS_PER_SLICE)), MAX_SLICES)
-    share = min(1.0, slices * _SAMPLES_PER_SLICE / max(row_count, 1))
+    fewest, most = (math.ceil(row_count / size) for size in (LARGE_SLICE, SMALL_SLICE))
+    slices = min(max(fewest, min(most, _SLICES_PER_CORE * cores)), MAX_SLICES)
+    if slices <= 1:
+        return []
+    share = min(1.0, slices * _SAMPLES_PER_SLICE / row_count)
     text = F.to_json(point, _CUTS_AS_JSON)
     sortable = F.struct(F.from_json(text, point_type, _CUTS_AS_JSON), text.alias("text"))
     (sample,) = rows.sample(share, seed=0).agg(F.sort_array(F.collect_list(sortable)).text).first()

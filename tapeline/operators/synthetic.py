@@ -57,7 +57,9 @@ def symbol_choices(listed_symbols: DataFrame) -> list[str]:
     return [row.symbol for row in rows]
 
 
-def even_slots(spark: SparkSession, numbers: range, per_second: float, until: datetime) -> DataFrame:
+def even_slots(
+    spark: SparkSession, numbers: range, per_second: float, until: datetime
+) -> DataFrame:
     """A ``seq`` for each number, with a ``sent_at`` at an even pace that ends at ``until``."""
     before_end = ((numbers.stop - 1 - F.col("id")) * 1e6 / per_second).cast("long")
     sent_at = F.timestamp_micros(F.unix_micros(F.lit(until)) - before_end)
@@ -129,7 +131,8 @@ def with_duplicates(
     numbered = Slices.cut(drawn, [], order).accumulate(
         rows_before("_row"), sum_before("_originals", is_original.cast("int"))
     )
-    steps_back = draws.below("original", F.greatest(F.least(originals, F.lit(COPY_REACH)), F.lit(1)))
+    within_reach = F.greatest(F.least(originals, F.lit(COPY_REACH)), F.lit(1))
+    steps_back = draws.below("original", within_reach)
     linked = numbered.withColumns(
         {
             "_number": F.when(is_original, originals + 1).otherwise(originals - steps_back),
@@ -165,7 +168,8 @@ def as_defective_records(trades: DataFrame, draws: Draws) -> DataFrame:
             applies = (F.col("defect") == defect) & (F.col("field") == name)
             record = record.when(applies, F.to_json(_spoiled(trade, defect, name), _WITH_NULLS))
     nested = _nested(trade_schema()).withField("trade_timestamp", iso_text("trade_timestamp"))
-    return drawn.withColumn("_trade", nested).withColumn("record", compiled_in_pieces(record)).drop("_trade")
+    written = drawn.withColumn("_trade", nested).withColumn("record", compiled_in_pieces(record))
+    return written.drop("_trade")
 
 
 def faulty_feed(slots: DataFrame, symbols: Sequence[str], seed: int = 0) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tapeline.functions import frames
 from tapeline.functions.times import HOUR, micros, period_start
 from tapeline.operators.slices import Slices, max_before
+from tapeline.schemas.layers import POSITION
 from tapeline.sources.scratch import broadcast_if_small
 
 PARTITION = ["topic", "partition"]
@@ -73,7 +75,8 @@ def hot_keys(rows: DataFrame, key: str, min_percent: float = 1) -> DataFrame:
 
 def offset_gaps(bronze: DataFrame) -> DataFrame:
     """Each run of offsets that is missing between two stored rows of a partition."""
-    slices = Slices.cut(bronze.select(*PARTITION, "offset", "ingestion_time"), PARTITION, ["offset"])
+    positions = bronze.select(*PARTITION, "offset", "ingestion_time")
+    slices = Slices.cut(positions, PARTITION, ["offset"])
     offset, previous = F.col("offset"), F.col("previous")
     resumed = slices.accumulate(max_before("previous", offset)).where(offset > previous + 1)
     return resumed.select(
@@ -85,6 +88,41 @@ def offset_gaps(bronze: DataFrame) -> DataFrame:
     )
 
 
+def layer_balances(
+    messages: DataFrame,
+    bronze: DataFrame,
+    quarantine: DataFrame,
+    silver: DataFrame,
+    dead_letters: DataFrame,
+) -> DataFrame:
+    """Per partition, how many of the topic's messages each table of the chain holds.
+
+    ``dropped_rows`` are the Bronze rows that Silver found repeated or late. ``is_balanced`` says
+    that each message is in Bronze or the quarantine exactly once. Counts alone would miss a lost
+    message beside a doubled one, so a checksum of the offsets must agree too.
+    """
+    tables = {
+        "message_count": messages,
+        "bronze_rows": bronze,
+        "quarantined_rows": quarantine,
+        "silver_rows": silver,
+        "dead_letter_rows": dead_letters,
+    }
+    labelled = (rows.select(*POSITION, F.lit(name).alias("table")) for name, rows in tables.items())
+    table = F.col("table")
+    is_ingested = table.isin("message_count", "bronze_rows", "quarantined_rows")
+    counts = reduce(DataFrame.union, labelled).groupBy(*PARTITION).agg(
+        *(F.count_if(table == name).alias(name) for name in tables),
+        F.bit_xor(F.when(is_ingested, F.xxhash64("offset")).otherwise(0)).alias("checksum"),
+    )
+    return counts.selectExpr(
+        *PARTITION,
+        *tables,
+        "bronze_rows - silver_rows - dead_letter_rows AS dropped_rows",
+        "message_count = bronze_rows + quarantined_rows AND checksum = 0 AS is_balanced",
+    )
+
+
 def backlog(bronze: DataFrame, step: timedelta = BACKLOG_STEP) -> DataFrame:
     """Per partition and multiple of ``step``, the messages that were sent but not yet stored.
 
@@ -93,8 +131,8 @@ def backlog(bronze: DataFrame, step: timedelta = BACKLOG_STEP) -> DataFrame:
     """
 
     def next_mark(instant: str) -> Column:
-        time = F.unix_micros(instant)
-        return F.call_function("div", time + F.pmod(-time, F.lit(micros(step))), F.lit(micros(step)))
+        time, length = F.unix_micros(instant), F.lit(micros(step))
+        return F.call_function("div", time + F.pmod(-time, length), length)
 
     def added_up(rows: DataFrame, *keys: Column | str) -> DataFrame:
         return rows.groupBy(*PARTITION, *keys).agg(

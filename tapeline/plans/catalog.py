@@ -21,11 +21,12 @@ from tapeline.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (publishing, ingestion, cleaning, windows, upkeep, traders, monitoring, load_data, models)
+_CHAIN = (publishing, ingestion, cleaning, windows)
+_AROUND_THE_CHAIN = (upkeep, traders, monitoring, load_data, models)
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in _MODULES
+    for module in (*_CHAIN, *_AROUND_THE_CHAIN)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_") and inspect.getfullargspec(function).args == ["spark", "data_dir"]
 }

@@ -69,7 +69,7 @@ FIRST_VALID_TRADES_SQL = f"WITH {sql.BRONZE} SELECT * FROM firsts"
 
 
 def silver_state_store_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trade ids in Silver when Spark's state store does the deduplicating: each valid id once."""
+    """The trade ids in Silver when Spark's state store deduplicates: each valid id once."""
     work = Workspace(spark, "silver-state-store")
     _run_silver(work, Capture(spark, data_dir).bronze, work.lake.silver, dedup=Dedup.STATE_STORE)
     return work.lake.silver.read().select("trade_id")
@@ -79,7 +79,7 @@ VALID_TRADE_IDS_SQL = f"WITH {sql.BRONZE} SELECT DISTINCT trade_id FROM valid"
 
 
 def silver_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dead-letter table after streaming Bronze: every row that breaks a rule, with its reasons."""
+    """The dead-letter table after streaming Bronze: each row that breaks a rule, and why."""
     return _dead_letters(Capture(spark, data_dir).bronze, Rules())
 
 
@@ -131,7 +131,7 @@ FROM flat WHERE trader_id IS NULL
 
 
 def silver_restart_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver after one run a day from the checkpoint, where the watermark and the ids carry over."""
+    """Silver after one run a day from the checkpoint. The watermark and the ids carry over."""
     work = Workspace(spark, "silver-daily")
     _replay_silver(work, Capture(spark, data_dir).bronze)
     return work.lake.silver.read().select(*_TRADE, lateness.delivery_date())

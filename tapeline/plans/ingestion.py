@@ -54,10 +54,11 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     capture, work = Capture(spark, data_dir), Workspace(spark, "evolution")
     registry = capture.registry()
     evolved = bronze.evolved_table(work / "evolved", registry)
+    quarantine = work.lake.quarantine
     with work.run_once() as runner:
         messages = subscribe(runner, capture.topic)
         bronze.start_evolved_bronze(
-            runner, messages, registry, capture.bronze, trade_schema(), evolved, work.lake.quarantine
+            runner, messages, registry, capture.bronze, trade_schema(), evolved, quarantine
         )
     shown = ["trade_id", "price", "quantity", "exchange", "source", "region", "currency", "fee"]
     return flatten(evolved.read()).select("origin", *POSITION, *shown)
@@ -85,7 +86,8 @@ def bronze_start_at_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries.release("rest")
     run_job()
     run_job()
-    stored, quarantined = (t.read().select(*POSITION) for t in (work.lake.bronze, work.lake.quarantine))
+    stored = work.lake.bronze.read().select(*POSITION)
+    quarantined = work.lake.quarantine.read().select(*POSITION)
     return stored.union(quarantined).groupBy("partition").agg(
         F.count("*").alias("message_count"),
         F.min("offset").alias("first_offset"),

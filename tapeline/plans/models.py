@@ -32,6 +32,7 @@ def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trader_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest day's Gold rows, each scored against its trader's habits on the earlier days."""
-    earlier, newest = split_off_newest_day(Capture(spark, data_dir).silver.read(), "trade_timestamp")
+    trades = Capture(spark, data_dir).silver.read()
+    earlier, newest = split_off_newest_day(trades, "trade_timestamp")
     habits = materialize(anomalies.learn_habits(trader_windows(earlier)))
     return with_window_bounds(anomalies.score_windows(trader_windows(newest), habits))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapeline.operators import lateness, quality, sketches, topic_health
 from tapeline.operators.rules import Rules, flatten
@@ -10,6 +11,8 @@ from tapeline.plans import shared_sql as sql
 from tapeline.plans.workspace import Workspace
 from tapeline.sources.capture import Capture
 from tapeline.streaming import totals
+from tapeline.streaming.bronze import start_bronze
+from tapeline.streaming.silver import start_silver
 from tapeline.streaming.subscription import subscribe
 
 
@@ -118,7 +121,8 @@ HOT_TRADERS_SQL = """
 WITH counts AS (
     SELECT data.trader_id, count(*) AS row_count, sum(count(*)) OVER () AS total
     FROM bronze_trades GROUP BY 1)
-SELECT trader_id, row_count, row_count / total AS share, (row_number() OVER ranking)::INT AS key_rank,
+SELECT trader_id, row_count, row_count / total AS share,
+       (row_number() OVER ranking)::INT AS key_rank,
        sum(row_count) OVER ranking / total AS cumulative_share
 FROM counts WHERE row_count * 100 >= total
 WINDOW ranking AS (ORDER BY row_count DESC, trader_id NULLS LAST)
@@ -192,6 +196,19 @@ FROM flat QUALIFY missing_count > 0
 """
 
 
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each partition's messages are after Bronze and Silver have run, and if any is lost."""
+    topic, work = Capture(spark, data_dir).topic, Workspace(spark, "reconciliation")
+    lake = work.lake
+    with work.run_once() as runner:
+        messages = subscribe(runner, topic)
+        start_bronze(runner, messages, lake.bronze, lake.quarantine, clock=F.col("timestamp"))
+        runner.catch_up()
+        start_silver(runner, lake.bronze, lake.silver, lake.dead_letters)
+    tables = (topic, lake.bronze, lake.quarantine, lake.silver, lake.dead_letters)
+    return topic_health.layer_balances(*(table.read() for table in tables))
+
+
 def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far Bronze lagged behind each partition every 5 minutes, which shows stops and stalls."""
     return topic_health.backlog(Capture(spark, data_dir).bronze.read())

@@ -15,7 +15,7 @@ from tapeline.plans.workspace import Workspace
 from tapeline.schemas import layers
 from tapeline.schemas.avro import trade_schema
 from tapeline.sources.capture import Capture
-from tapeline.sources.tables import Table
+from tapeline.sources.tables import Commit, Table
 from tapeline.sources.topics import FolderTopic
 
 
@@ -31,6 +31,16 @@ def publish_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return refused.read()
 
 
+def publish_repaired_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that a replay adds to the topic, by repairing what publishing had refused."""
+    topic, refused = _published_feed(spark, data_dir)
+    unrepaired = publish.refused_records_table(Workspace(spark, "repair") / "unrepaired")
+    replay = Commit("replay")
+    publish.replay_refused_records(refused.read(), topic, unrepaired, commit=replay)
+    added = topic.table.read_commit(replay)
+    return added.select("seq", *_key_and_value(), *layers.POSITION, "timestamp")
+
+
 def contract_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row for each field of each record that breaks the schema, so senders know what to fix."""
     checked = records.check_records(Capture(spark, data_dir).feed.read(), trade_schema())
@@ -40,7 +50,7 @@ def contract_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 _CHECKED_FEED = f"""
 objects AS (
     SELECT seq, {sql.in_utc("sent_at")},
-           CASE WHEN json_valid(record) AND regexp_matches(record, '^\\s*[{{]') THEN record END AS doc
+           CASE WHEN {sql.is_json_object("record")} THEN record END AS doc
     FROM trade_feed),
 declared(field, kind, optional, nullable, symbols) AS (VALUES
     ('trade_id', 'text', false, false, NULL),
@@ -156,7 +166,7 @@ def _json_string(path: str) -> str:
 
 ERROR_SUMMARY_SQL = f"""
 WITH entries AS (
-    SELECT log_file, CASE WHEN json_valid(line) THEN line END AS doc,
+    SELECT log_file, CASE WHEN {sql.is_json_object("line")} THEN line END AS doc,
            {_json_string("error_message")} AS error, {_json_string("failed_at")} AS failed_at,
            {_json_string("failed_record.trader_id")} AS trader_id
     FROM (SELECT DISTINCT * FROM reject_log)),

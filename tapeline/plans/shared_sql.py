@@ -14,6 +14,13 @@ def readable_time(text: str) -> str:
     return f"(try_cast({local} AS TIMESTAMP) - to_minutes({offset}))"
 
 
+def is_json_object(text: str) -> str:
+    """DuckDB's parser also takes NaN, Infinity and trailing commas, none of which is JSON."""
+    unquoted = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '""', 'g')"""
+    is_lenient = rf"regexp_matches({unquoted}, '(?i)nan|inf|,\s*[]}}]')"
+    return rf"json_valid({text}) AND regexp_matches({text}, '^\s*[{{]') AND NOT {is_lenient}"
+
+
 ARRIVAL = 'ingestion_time, kafka_timestamp, topic, "partition", "offset"'
 POSITION = 'topic, "partition", "offset"'
 WINDOW_START = "time_bucket(INTERVAL 15 MINUTE, trade_timestamp)"

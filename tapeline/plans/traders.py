@@ -207,7 +207,7 @@ QUALIFY count(*) OVER day >= 3
 
 
 def price_band_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A plausible price band per listed symbol and day, from removing outliers until none is left."""
+    """A plausible price band per listed symbol and day, by removing outliers again and again."""
     return prices.clipped_bands(_listed_trades(Capture(spark, data_dir)))
 
 

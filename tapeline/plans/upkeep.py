@@ -75,7 +75,8 @@ def silver_upsert_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     silver.replace(capture.silver.read(), sorted_by=["trade_timestamp"])
     changes = silver_upkeep.merge_amendments(capture.bronze.read(), silver, work.lake.dead_letters)
     action = F.when(F.col("replaced_timestamp").isNull(), "inserted").otherwise("updated")
-    merged = silver.read().join(changes.select("trade_id", action.alias("action")), "trade_id", "left")
+    actions = changes.select("trade_id", action.alias("action"))
+    merged = silver.read().join(actions, "trade_id", "left")
     shown = ["trade_id", "trader_id", "symbol", "price", "quantity", "trade_timestamp", "side"]
     return merged.select(*shown, "ingestion_time", "action").fillna({"action": "unchanged"})
 

@@ -31,7 +31,7 @@ windowed AS (
 
 
 def gold_trader_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Gold table after streaming Silver: four metrics per trader and closed 15-minute window."""
+    """Gold after streaming Silver: four metrics per trader and closed 15-minute window."""
     work = Workspace(spark, "gold")
     with work.run_once() as runner:
         gold.start_gold(runner, Capture(spark, data_dir).silver, work.lake.gold)
@@ -83,7 +83,7 @@ FROM windowed WHERE NOT is_lost AND {_IS_CLOSED} GROUP BY window_start, trader_i
 
 
 def gold_live_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last metrics that daily runs in update mode emit for each group, open windows included."""
+    """The last metrics that daily runs in update mode emit for each group, open windows too."""
     work = Workspace(spark, "gold-updates")
     updates = work.table("updates", gold.GOLD_UPDATES)
     replay_daily(

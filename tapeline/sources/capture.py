@@ -1,4 +1,4 @@
-"""A capture: one folder with the input tables of the ready-made queries, each as ``<name>.parquet``."""
+"""A capture: a folder with the ready-made queries' input tables, each as ``<name>.parquet``."""
 
 from __future__ import annotations
 

@@ -22,7 +22,7 @@ class Registry:
 
     @classmethod
     def load(cls, table: DataFrame, subject: str = TRADE_SUBJECT) -> Registry:
-        """Read the registry once, at a job's start. Schemas shape the plan, so they can't be joined."""
+        """Read the registry at a job's start. Schemas shape the plan, so they can't be joined."""
         rows = table.take(MAX_SCHEMAS + 1)
         if len(rows) > MAX_SCHEMAS:
             raise ValueError(f"over {MAX_SCHEMAS} schemas; filter the registry to this topic's")

@@ -7,11 +7,11 @@ executors, and tells Spark how large they really are.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.session import runs_locally
@@ -44,6 +44,16 @@ def materialize(rows: DataFrame, at: Location | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(at.path)
 
 
+def materialize_measured(
+    rows: DataFrame, aggregates: Sequence[Column], at: Location | None = None
+) -> tuple[DataFrame, list]:
+    """``materialize``, and the values of some aggregates over all the rows, taken on the way."""
+    observation = Observation()
+    named = {f"aggregate_{number}": aggregate for number, aggregate in enumerate(aggregates)}
+    stored = materialize(rows.observe(observation, *(a.alias(n) for n, a in named.items())), at)
+    return stored, [observation.get[name] for name in named]
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark rows that come straight from files for broadcast, if those files are small.
 
@@ -54,10 +64,11 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 
 def spread_if_small(stored: DataFrame) -> DataFrame:
-    """Deal rows out to all cores for costly work, if they come from too few files to occupy them."""
+    """Deal rows out to all cores for costly work, if their files are too few to occupy them."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    is_small = not stored.isStreaming and _has_few_files(stored, cores // 2, cores * _ROW_GROUP_BYTES)
-    return stored.repartition(cores) if is_small else stored
+    if stored.isStreaming or not _has_few_files(stored, cores // 2, cores * _ROW_GROUP_BYTES):
+        return stored
+    return stored.repartition(cores)
 
 
 def _has_few_files(stored: DataFrame, max_files: int, max_bytes: int) -> bool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -37,10 +38,11 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in a folder, without the hidden ones that Spark skips too."""
-        file_system, path = self._open()
-        listed = file_system.listStatus(path) if file_system.exists(path) else []
-        names = (status.getPath().getName() for status in listed)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._visible_names())
+
+    def is_empty(self) -> bool:
+        """Whether a folder has no ``names``. This stops at the first, however many there are."""
+        return next(self._visible_names(), None) is None
 
     def size(self) -> int:
         """The bytes of a file, or of everything in a folder."""
@@ -71,6 +73,12 @@ class Location:
         if self.modified_at() != millis:
             raise OSError(f"the file system of {self.path} can't set modification times")
 
+    def _visible_names(self) -> Iterator[str]:
+        file_system, path = self._open()
+        listed = file_system.listStatus(path) if file_system.exists(path) else []
+        names = (status.getPath().getName() for status in listed)
+        return (name for name in names if not name.startswith(("_", ".")))
+
     def _open(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

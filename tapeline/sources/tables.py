@@ -61,7 +61,7 @@ class Table:
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self.location.names()
+        return self.location.is_empty()
 
     def read(self) -> DataFrame:
         return self._configured(self.spark.read).load(self.location.path)
@@ -84,7 +84,7 @@ class Table:
         return writer.format(self.format).option("path", self.location.path)
 
     def append(self, rows: DataFrame, commit: Commit | None = None) -> None:
-        """Add rows, all or none. Nothing is read or written if the table already has the commit."""
+        """Add rows, all or none. Nothing is read or written if the table has the commit already."""
         commit = commit or Commit.unique()
         writer = rows.select(*self.schema.names).write.format(self.format).mode("append")
         if self.format == "delta":

@@ -50,7 +50,9 @@ class FolderTopic:
         """For each partition with messages, the offset that its next message will get."""
         return self.read().groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
 
-    def publish(self, outgoing: DataFrame, order: Sequence[str], commit: Commit | None = None):
+    def publish(
+        self, outgoing: DataFrame, order: Sequence[str], commit: Commit | None = None
+    ) -> None:
         """Append messages. Equal keys share a partition, whose offsets count on in ``order``.
 
         One key may fill most of a partition, so a partition is numbered slice by slice.
@@ -87,7 +89,9 @@ class KafkaTopic:
         options = self.source_options(start, max_messages)
         return self.unpacked(self.spark.readStream.format("kafka").options(**options).load())
 
-    def publish(self, outgoing: DataFrame, order: Sequence[str], commit: Commit | None = None):
+    def publish(
+        self, outgoing: DataFrame, order: Sequence[str], commit: Commit | None = None
+    ) -> None:
         """Send messages and wait for all replicas.
 
         Each task sends its own rows in ``order``. Spark's Kafka sink delivers at least once and

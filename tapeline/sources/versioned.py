@@ -59,7 +59,7 @@ class VersionedTable:
         return self.location.spark
 
     def is_new(self) -> bool:
-        return not self.location.names()
+        return self.location.is_empty()
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong to."""
@@ -80,6 +80,11 @@ class VersionedTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows for files of even size: large partitions are split, small ones joined."""
+        grained = rows.select(*self.schema.names, self.partitioning.grain.alias("_grain"))
+        return grained.hint("rebalance", "_grain").drop("_grain")
+
     def replace(
         self,
         rows: DataFrame,
@@ -90,19 +95,16 @@ class VersionedTable:
     ) -> None:
         """Make ``rows`` the whole content of the given partitions, by default of the table.
 
-        Spark splits large partitions and gathers small ones into files of even size. With
-        ``sorted_by``, the rows instead stay in their tasks and are sorted there.
+        The rows are ``gathered`` first. With ``sorted_by``, they instead stay in their tasks and
+        are sorted there.
         """
         versions = self.location.names()
         name = self.partitioning.name
-        rows = rows.select(*self.schema.names).withColumn(name, self.partitioning.value)
-        if sorted_by:
-            rows = rows.sortWithinPartitions(name, *sorted_by)
-        else:
-            grained = rows.withColumn("_grain", self.partitioning.grain)
-            rows = grained.hint("rebalance", "_grain").drop("_grain")
+        rows = rows.select(*self.schema.names) if sorted_by else self.gathered(rows)
+        placed = rows.withColumn(name, self.partitioning.value)
         staged = OwnFolder.create(self.location, "_staged")
-        rows.write.parquet(staged.path, mode="append", partitionBy=name)
+        writer = placed.sortWithinPartitions(name, *sorted_by).write
+        writer.parquet(staged.path, mode="append", partitionBy=name)
         for value in self._newest(versions) if partitions is None else partitions:
             # An empty folder hides the older rows of a partition that has none left.
             (staged / self._folder_name(value)).make_folder()
@@ -137,17 +139,17 @@ class VersionedTable:
 
     def _newest(self, versions: Sequence[str]) -> dict[str, str]:
         """For each partition, the last of these versions that has it."""
-        newest = {}
+        newest, expected = {}, self.partitioning.name
         for version in versions:
             for folder in (self.location / version).names():
                 name, _, value = folder.partition("=")
-                if name != self.partitioning.name:
-                    raise ValueError(f"{self.location.path} isn't partitioned by {self.partitioning.name}")
+                if name != expected:
+                    raise ValueError(f"{self.location.path} isn't partitioned by {expected}")
                 newest[value] = version
         return newest
 
     def _retire_own_versions(self, versions: Sequence[str]) -> None:
-        """Remove versions that this run wrote and has long replaced, so a stream doesn't pile up."""
+        """Remove versions that this run wrote and has long replaced, so they don't pile up."""
         old = versions[:-_GRACE_VERSIONS]
         unused = set(old) - set(self._newest(old).values())
         for version in [version for version in self._written if version.name in unused]:

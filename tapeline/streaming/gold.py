@@ -6,12 +6,24 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapeline.functions.times import interval
 from tapeline.operators import matching, metrics
 from tapeline.operators.metrics import WATERMARK_DELAY, WINDOW
 from tapeline.operators.rules import only_listed
-from tapeline.schemas.layers import BOOLEAN, DOUBLE, GOLD, INT, LONG, STRING, TIMESTAMP, columns
+from tapeline.schemas.layers import (
+    BOOLEAN,
+    DOUBLE,
+    GOLD,
+    INT,
+    LONG,
+    SILVER,
+    STRING,
+    TIMESTAMP,
+    columns,
+)
+from tapeline.sources.storage import Location
 from tapeline.sources.tables import Console, Table
 from tapeline.streaming.carryover import Carryover
 from tapeline.streaming.runner import Batch, Runner
@@ -102,7 +114,8 @@ def start_sessions(
     delay: timedelta = WATERMARK_DELAY,
 ) -> None:
     """Append each session once, when the watermark shows that no trade can extend it."""
-    runner.start("sessions", metrics.sessions(_watermarked(silver.read_stream(), delay), gap), sessions)
+    trades = _watermarked(silver.read_stream(), delay)
+    runner.start("sessions", metrics.sessions(trades, gap), sessions)
 
 
 def start_candles(
@@ -132,7 +145,7 @@ def start_matching(
     Late trades are dropped, and a trade is forgotten once only a late one could match it.
     """
     trades = silver.read_stream().select(*matching.MATCH_INPUT)
-    waiting = Carryover(runner.checkpoints / "recent-trades", trades.schema, delay, reach=max_gap)
+    waiting = recent_trades_of(runner.checkpoints, max_gap, delay)
 
     def match(batch: Batch) -> None:
         if waiting.is_past(batch):
@@ -145,5 +158,15 @@ def start_matching(
     runner.start_batches("matches", _watermarked(trades, delay), match)
 
 
+def recent_trades_of(
+    checkpoints: Location,
+    max_gap: timedelta = matching.MATCH_GAP,
+    delay: timedelta = WATERMARK_DELAY,
+) -> Carryover:
+    """The state of ``start_matching``: the trades that a later one could still match."""
+    schema = StructType([SILVER[name] for name in matching.MATCH_INPUT])
+    return Carryover(checkpoints / "recent-trades", schema, delay, reach=max_gap)
+
+
 def _watermarked(trades: DataFrame, delay: timedelta) -> DataFrame:
     return trades.withWatermark("trade_timestamp", interval(delay))

@@ -63,7 +63,7 @@ def start_medallion(
     delay: timedelta = WATERMARK_DELAY,
     order: Sequence[str] = layers.ARRIVAL_ORDER,
 ) -> None:
-    """Start the five queries of the three layers. In a single run, each layer waits for the last."""
+    """Start the five queries of the three layers. In a single run, the layers take turns."""
     start_bronze(runner, messages, lake.bronze, lake.quarantine, decoder=decoder, clock=clock)
     runner.catch_up()
     start_silver(runner, lake.bronze, lake.silver, lake.dead_letters, delay=delay, order=order)

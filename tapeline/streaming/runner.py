@@ -57,7 +57,9 @@ class Batch:
 
     def is_late(self) -> Column:
         """Whether a trade is at or behind the watermark."""
-        return F.lit(False) if self.watermark is None else F.col("trade_timestamp") <= self.watermark
+        if self.watermark is None:
+            return F.lit(False)
+        return F.col("trade_timestamp") <= self.watermark
 
     def append_numbered_to(self, table: Table) -> None:
         """Append the rows with this batch's number as ``batch_id``."""
@@ -94,7 +96,9 @@ class Runner:
         finally:
             self.stop()
 
-    def start(self, name: str, stream: DataFrame, sink: Table | Console, mode: str = "append"):
+    def start(
+        self, name: str, stream: DataFrame, sink: Table | Console, mode: str = "append"
+    ) -> None:
         """Write a stream to a sink of its own."""
         self._start(name, sink.stream_writer(stream).outputMode(mode))
 

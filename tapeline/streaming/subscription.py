@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.schemas.layers import INT, LONG, columns
-from tapeline.sources.scratch import broadcast_if_small, materialize, temporary_scratch
+from tapeline.sources.scratch import broadcast_if_small, materialize_measured, temporary_scratch
 from tapeline.sources.storage import OwnFolder
 from tapeline.sources.tables import Commit, Table
 from tapeline.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -57,7 +57,7 @@ def _from_latest(runner: Runner, topic: FolderTopic) -> DataFrame:
 
 
 def _limited(runner: Runner, messages: DataFrame, max_messages: int) -> DataFrame:
-    """Copy new messages into segments, files of a known size, and stream a few of those at a time."""
+    """Copy new messages into segments, files of a known size, and stream a few at a time."""
     segments = Table(runner.checkpoints / "segments", messages.schema).create()
     cores = messages.sparkSession.sparkContext.defaultParallelism
     fewest, most = (math.ceil(max_messages / size) for size in (LARGE_SEGMENT, SMALL_SEGMENT))
@@ -77,8 +77,7 @@ def _cut(batch: Batch, segments: Table, size: int) -> None:
         measured = batch.rows.groupBy("partition").agg(
             F.min("offset").alias("first"), F.max("offset").alias("last"), F.count("*").alias("n")
         )
-        spans = materialize(measured, scratch / "spans")
-        (total,) = spans.agg(F.sum("n")).first()
+        spans, (total,) = materialize_measured(measured, [F.sum("n")], scratch / "spans")
         if not total:
             return
         order = [F.expr("(offset - first) / (last - first + 1)"), "partition", "offset"]

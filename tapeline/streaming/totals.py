@@ -44,10 +44,10 @@ def start_positions(runner: Runner, silver: Table, table: VersionedTable) -> Non
     """Keep what each trader has bought, sold and been paid in each symbol."""
 
     def summarize(trades: DataFrame) -> DataFrame:
-        return trades.groupBy(*positions.HOLDING).agg(
+        return money.priced(trades).groupBy(*positions.HOLDING).agg(
             F.sum(positions.units_on("BUY")).alias("bought"),
             F.sum(positions.units_on("SELL")).alias("sold"),
-            money.sum_amount(F.col("price"), -positions.position_change()).alias("cash"),
+            money.sum_values(-positions.position_change()).alias("cash"),
             F.max("trade_timestamp").alias("last_trade_at"),
         )
 
@@ -162,13 +162,18 @@ def key_counters_table(location: Location) -> VersionedTable:
 
 
 def start_key_counters(runner: Runner, messages: DataFrame, table: VersionedTable) -> None:
-    """Keep a fixed number of counters per day, from which ``sketches.heavy_keys`` finds hot keys."""
+    """Keep a fixed number of counters per day, for ``sketches.heavy_keys`` to find hot keys in."""
     keys = messages.select("timestamp", "key")
     _accumulate(runner, "keys", keys, table, sketches.key_counters, sketches.merged_key_counters)
 
 
 def _accumulate(
-    runner: Runner, name: str, stream: DataFrame, table: VersionedTable, summarize: Step, merge: Step
+    runner: Runner,
+    name: str,
+    stream: DataFrame,
+    table: VersionedTable,
+    summarize: Step,
+    merge: Step,
 ) -> None:
     def store(batch: Batch) -> None:
         summary = summarize(batch.rows)

@@ -1,0 +1,36 @@
+"""Connected components, against a plain search."""
+
+from __future__ import annotations
+
+import random
+
+import pytest
+
+from tapeline.operators.components import connected_components
+from tapeline.schemas.layers import STRING, columns
+from tapeline.session import applied_settings
+from tests.support.rows import frame
+
+
+def searched(edges: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    groups = {node: {node} for edge in edges for node in edge}
+    for one, other in edges:
+        joined = groups[one] | groups[other]
+        groups.update(dict.fromkeys(joined, joined))
+    return sorted((node, min(group)) for node, group in groups.items())
+
+
+@pytest.mark.parametrize("edges_per_batch", [3, 10_000])
+def test_a_long_chain_a_hub_and_a_tangle(spark, edges_per_batch):
+    generator = random.Random(0)
+    chain = generator.sample([f"chain {n}" for n in range(100)], 100)
+    pairs = [*zip(chain, chain[1:]), *(("the hub", f"spoke {n}") for n in range(100))]
+    pairs += [generator.sample([f"tangle {n}" for n in range(150)], 2) for _ in range(90)]
+    edges = sorted({(max(pair), min(pair)) for pair in pairs})
+    generator.shuffle(edges)
+    rows = [{"high": high, "low": low} for high, low in edges]
+    batching = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_batch)}
+    graph = frame(spark, rows, columns(high=STRING, low=STRING))
+    with applied_settings(spark, batching):
+        found = connected_components(graph).collect()
+    assert sorted(map(tuple, found)) == searched(edges)

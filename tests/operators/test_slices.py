@@ -1,0 +1,80 @@
+"""Sliced work gives what one window per group would, wherever the cuts fall."""
+
+from __future__ import annotations
+
+import itertools
+import random
+
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from tapeline.operators import slices
+from tapeline.operators.history import versions
+from tapeline.operators.slices import SLICE, Slices
+from tapeline.schemas.layers import LONG, STRING, columns
+from tests.support import by_hand
+from tests.support.comparing import assert_same_rows, spark_rows
+from tests.support.rows import frame
+
+SCHEMA = columns(key=STRING, time=LONG, kind=STRING, value=LONG)
+
+
+@pytest.fixture(params=[1, 7, 60], ids=lambda count: f"{count} slices")
+def rows(request, spark, monkeypatch):
+    """600 rows, half of them with one key. ``kind`` comes in runs, some longer than a slice."""
+    for size in ("SMALL_SLICE", "LARGE_SLICE"):
+        monkeypatch.setattr(slices, size, 600 // request.param)
+    generator, kind, made = random.Random(request.param), "a", []
+    for time in range(600):
+        if generator.random() < (0.3 if time % 200 < 60 else 0):
+            kind = generator.choice(["a", "b", None])
+        key = generator.choice(["hot"] * 6 + [None, "", 'q"\\', "🦉", f"rare {time % 40}", "z"])
+        made.append({"key": key, "time": time, "kind": kind, "value": generator.randint(-9, 9)})
+    generator.shuffle(made)
+    return frame(spark, made, SCHEMA)
+
+
+@pytest.mark.parametrize("keys", [["key"], []], ids=["by key", "one group"])
+def test_measures_match_plain_windows(rows, keys):
+    def earlier(*within: str):
+        window = Window.partitionBy(*keys, *within).orderBy("time")
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    value = F.col("value")
+    expected = rows.withColumns(
+        {
+            "number": F.count("*").over(earlier()),
+            "sum": F.coalesce(F.sum(value).over(earlier()), F.lit(0)),
+            "kind_sum": F.coalesce(F.sum(value).over(earlier("kind")), F.lit(0)),
+            "max": F.max(value).over(earlier()),
+            "total": F.sum(value).over(Window.partitionBy(*keys)),
+        }
+    )
+    sliced = Slices.cut(rows, keys, ["time"]).accumulate(
+        slices.rows_before("number"),
+        slices.sum_before("sum", value),
+        slices.sum_before("kind_sum", value, within=["kind"]),
+        slices.max_before("max", value),
+        slices.group_sum("total", value),
+    )
+    assert_same_rows(sliced.select(*expected.columns), expected)
+
+
+def test_versions_match_a_walk_through_each_history(rows):
+    expected = []
+    in_order = sorted(spark_rows(rows), key=lambda row: row["time"])
+    for history in by_hand.grouped(in_order, lambda row: row["key"]).values():
+        runs = [list(run) for _, run in itertools.groupby(history, lambda row: row["kind"])]
+        ends = [run[0]["time"] for run in runs[1:]] + [None]
+        for number, (run, end) in enumerate(zip(runs, ends), start=1):
+            validity = {"valid_from": run[0]["time"], "valid_to": end, "is_current": end is None}
+            expected.append(run[0] | validity | {"version_no": number, "row_count": len(run)})
+    assert_same_rows(versions(rows, "key", ["time"], ["kind"]), expected)
+
+
+def test_a_hot_key_is_spread_over_many_slices(spark):
+    key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 1000)
+    rows = spark.range(60_000).withColumn("key", key)
+    sizes = Slices.cut(rows, ["key"], ["id"]).rows.groupBy(SLICE).count()
+    assert sizes.agg(F.max("count")).first()[0] < 60_000 / 6

@@ -29,7 +29,8 @@ def grouped(rows: Iterable[dict], key: Callable[[dict], object]) -> dict[object,
 
 
 def flat(record: dict) -> dict:
-    return {name: value for name, value in record.items() if name != "metadata"} | record["metadata"]
+    top = {name: value for name, value in record.items() if name != "metadata"}
+    return top | record["metadata"]
 
 
 def varint(number: int) -> bytes:
@@ -166,14 +167,20 @@ def window_start(instant: datetime) -> datetime:
     return instant - (instant - datetime(1970, 1, 1)) % WINDOW
 
 
+def is_valid(trade: dict, ingested: datetime) -> bool:
+    """Whether a decoded trade passes the standard rules."""
+    time = event_time(trade["trade_timestamp"])
+    is_known = "UNKNOWN" not in (trade["side"], trade["exchange"])
+    is_positive = 0 < trade["price"] < math.inf and (trade["quantity"] or 0) > 0
+    return is_known and is_positive and time is not None and time <= ingested
+
+
 def closed_gold(arrivals: Iterable[tuple[dict, datetime]]) -> list[dict]:
     """The closed Gold rows for decoded trades and their ingestion times, in arrival order."""
     kept = {}
     for trade, ingested in arrivals:
-        time = event_time(trade["trade_timestamp"])
-        is_known = "UNKNOWN" not in (trade["side"], trade["exchange"])
-        is_positive = 0 < trade["price"] < math.inf and (trade["quantity"] or 0) > 0
-        if is_known and is_positive and time and time <= ingested:
+        if is_valid(trade, ingested):
+            time = event_time(trade["trade_timestamp"])
             kept.setdefault(trade["trade_id"], trade | {"time": time})
 
     def cents(amount: Fraction) -> float:
@@ -211,7 +218,8 @@ def average_cost(trades: list[dict]) -> dict:
         elif abs(after) > abs(position):
             cost = (cost * abs(position) + price * quantity) / abs(after)
         position = after
-    return {"net_quantity": position, "average_cost": cost if position else None, "flip_count": flips}
+    final_cost = cost if position else None
+    return {"net_quantity": position, "average_cost": final_cost, "flip_count": flips}
 
 
 def clipped_band(prices: list[float]) -> dict:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 Row = dict[str, object]
+Rows = DataFrame | Iterable[Row]
 
 
 def spark_rows(result: DataFrame | pa.Table) -> list[Row]:
@@ -29,7 +30,7 @@ def sql_rows(sql: str, data_dir: str) -> list[Row]:
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Row], expected: DataFrame | Iterable[Row]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Doubles may differ in their last digits. All else must be equal, types included."""
     actual, expected = (
         sorted(spark_rows(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key)

@@ -1,0 +1,20 @@
+"""Catching what the console sink prints, which happens in the JVM and so escapes pytest."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+@contextmanager
+def jvm_output(spark: SparkSession) -> Iterator:
+    """A Java buffer with what the queries started inside the block print."""
+    console = getattr(getattr(spark._jvm.scala, "Console$"), "MODULE$")
+    printed, before = spark._jvm.java.io.ByteArrayOutputStream(), console.out()
+    console.setOutDirect(spark._jvm.java.io.PrintStream(printed))
+    try:
+        yield printed
+    finally:
+        console.setOutDirect(before)

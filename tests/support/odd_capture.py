@@ -55,12 +55,13 @@ ODD_NUMBER_TEXTS = ["12", "007", "-3", "12.5", "12.", ".5", " 12", "12\n", "1e3"
 
 def write_odd_capture(folder: Path, seed: int = 0, size: int = 900) -> str:
     maker = _Maker(random.Random(seed))
+    log_rows = [maker.log_row() for _ in range(size // 3)]
     tables = {
         "trade_feed": [maker.feed_row(seq) for seq in range(0, 3 * size, 3)],
         "topic_messages": [maker.message() for _ in range(size)],
         "bronze_trades": [maker.bronze_row() for _ in range(size)],
         "silver_trades": [maker.silver_row(f"ID{number}") for number in range(0, 2 * size, 2)],
-        "reject_log": maker.random.choices([maker.log_row() for _ in range(size // 3)], k=size // 2),
+        "reject_log": maker.random.choices(log_rows, k=size // 2),
     }
     return _write(folder, tables)
 
@@ -80,11 +81,12 @@ def registry_rows() -> list[dict]:
     types = {field["name"]: field["type"] for field in third["fields"]}
     types["quantity"][1] = "long"
     types["exchange"]["symbols"].append("OTC")
-    types["metadata"]["fields"].append({"name": "region", "type": "string", "default": "unassigned"})
+    region = {"name": "region", "type": "string", "default": "unassigned"}
+    types["metadata"]["fields"].append(region)
     versions = [(1, by_hand.TRADE_SCHEMA), (4_000_000_000, second), (3, third)]
     return [
-        {"schema_id": id_, "subject": "trades-value", "version": n, "schema_json": json.dumps(schema)}
-        for n, (id_, schema) in enumerate(versions, start=1)
+        {"schema_id": id_, "subject": "trades-value", "version": n, "schema_json": json.dumps(avro)}
+        for n, (id_, avro) in enumerate(versions, start=1)
     ]
 
 
@@ -177,18 +179,21 @@ class _Maker:
         if self.rarely(0.15):
             cut = value[: self.random.randrange(len(value))]
             damaged = [None, b"", value[:5], cut, b"\x01" + value[1:], b"\x00\xff" + value[2:]]
-            value = self.pick([*damaged, value[:5] + b"\xff" * 20, value[:5] + b"\x01", value + b"!"])
+            damaged += [value[:5] + b"\xff" * 20, value[:5] + b"\x01", value + b"!"]
+            value = self.pick(damaged)
         key = None if self.rarely() else self.pick([record["trader_id"].encode()] * 9 + [b"\xff"])
         return message(value, key=key, timestamp=sent, **self.position())
 
     def record(self, sent: datetime) -> str | None:
         members = {name: json.dumps(value) for name, value in self.typed_trade(sent).items()}
-        members |= {n: self.pick(ODD_JSON_VALUES) for n in [*members, "Price"] if self.rarely(0.025)}
+        names = [*members, "Price"]
+        members |= {name: self.pick(ODD_JSON_VALUES) for name in names if self.rarely(0.025)}
         present = [f'"{name}": {text}' for name, text in members.items() if not self.rarely(0.025)]
         text = "{" + ", ".join(self.random.sample(present, len(present))) + "}"
         if not self.rarely(0.1):
             return text
-        broken = [text[:-1], text + text, f"{text},1", f"{text}]", f"[{text}]", text.replace('"', "'")]
+        broken = [text[:-1], text + text, f"{text},1", f"{text}]", f"[{text}]"]
+        broken.append(text.replace('"', "'"))
         return self.pick([None, "", "null", "17", json.dumps(text), f" \n{text}\t", *broken])
 
     def feed_row(self, seq: int) -> dict:
@@ -199,8 +204,9 @@ class _Maker:
         sent = self.moment()
         texts = {n: self.pick(ODD_NUMBER_TEXTS) for n in ("price", "quantity") if self.rarely(0.5)}
         record = (by_hand.json_object(self.record(sent)) or {}) | texts
+        errors = ["no price", f"bad value {self.random.random()}", "٣", "", 7]
         entry = {
-            "error_message": self.pick(["no price", f"bad value {self.random.random()}", "٣", "", 7]),
+            "error_message": self.pick(errors),
             "failed_record": json.dumps(record) if self.rarely() else record,
             "failed_at": self.pick(ODD_TIMES) if self.rarely(0.2) else sent.isoformat(),
         }
