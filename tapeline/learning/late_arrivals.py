@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import timedelta
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +16,22 @@ from tapeline.functions.times import micros, micros_between
 from tapeline.operators.metrics import WATERMARK_DELAY
 from tapeline.sources.scratch import materialize_measured, temporary_scratch
 
-TRAITS = ["source", "broker", "exchange", "side", "quantity_digits"]
+# What the model knows of a trade, as SQL expressions.
+TRAITS = {
+    "source": "source",
+    "broker": "broker",
+    "exchange": "exchange",
+    "side": "side",
+    "quantity_digits": "length(string(quantity))",
+}
 
-_FEATURES = 1 << 14
+_BUCKETS_PER_TRAIT = 4096
 # The weight of the penalty, in trades. It keeps rare values from getting extreme coefficients.
 _PENALTY = 2.0
 
 
 def arrives_late(delay: timedelta = WATERMARK_DELAY) -> Column:
+    """Whether a trade was sent at least ``delay`` after it happened."""
     return micros_between("trade_timestamp", "kafka_timestamp") >= micros(delay)
 
 
@@ -30,17 +39,19 @@ def arrives_late(delay: timedelta = WATERMARK_DELAY) -> Column:
 class LatenessModel:
     """A logistic regression on a trade's traits, or a flat chance if there was nothing to learn.
 
-    Traits are hashed, so the model has a fixed size and scores null and unseen values too.
+    Each trait is hashed into buckets, so the model has a fixed size and scores null and unseen
+    values too. ``weights`` holds the log-odds that each bucket of each trait adds.
     """
 
     late_share: float
-    regression: LogisticRegressionModel | None = None
+    intercept: float = 0.0
+    weights: Mapping[str, Sequence[float]] = field(default_factory=dict, repr=False)
 
     @classmethod
     def fit(cls, trades: DataFrame, delay: timedelta = WATERMARK_DELAY) -> LatenessModel:
         """Trades are read once and counted by their traits; the fit iterates over those counts."""
         label = arrives_late(delay).cast("double").alias("label")
-        counted = _with_traits(trades).groupBy(*TRAITS, label).count()
+        counted = trades.groupBy(*(_bucket(name).alias(name) for name in TRAITS), label).count()
         with temporary_scratch(trades.sparkSession, "lateness") as scratch:
             sums = [F.sum("count"), F.sum(F.col("count") * F.col("label"))]
             kinds, (total, late) = materialize_measured(counted, sums, scratch / "kinds")
@@ -49,23 +60,31 @@ class LatenessModel:
             learner = LogisticRegression(
                 weightCol="count", regParam=_PENALTY / total, standardization=False, tol=1e-4
             )
-            return cls(late / total, learner.fit(_with_features(kinds)))
+            regression = learner.fit(_with_features(kinds))
+        weights = regression.coefficients.toArray().reshape(len(TRAITS), -1).tolist()
+        return cls(late / total, regression.intercept, dict(zip(TRAITS, weights)))
 
     def score(self, trades: DataFrame) -> DataFrame:
-        """Add ``late_chance``."""
-        if self.regression is None:
+        """Add ``late_chance``. It is a plain column expression, so it works on streams too."""
+        if not self.weights:
             return trades.withColumn("late_chance", F.lit(self.late_share))
-        scored = self.regression.transform(_with_features(_with_traits(trades)))
-        late_chance = vector_to_array("probability")[1].alias("late_chance")
-        return scored.select(*trades.columns, late_chance)
-
-
-def _with_traits(trades: DataFrame) -> DataFrame:
-    return trades.withColumn("quantity_digits", F.length(F.col("quantity").cast("string")))
-
-
-def _with_features(rows: DataFrame) -> DataFrame:
-    # As JSON, a null trait is a value of its own, where the hasher would skip it.
-    texts = {f"{name}_text": F.to_json(F.array(name)) for name in TRAITS}
-    hasher = FeatureHasher(numFeatures=_FEATURES, inputCols=list(texts), outputCol="features")
-    return hasher.transform(rows.withColumns(texts))
+        log_odds = self.intercept + sum(
+            F.get(F.from_json(F.lit(json.dumps(weights)), "array<double>"), _bucket(name))
+            for name, weights in self.weights.items()
+        )
+        return trades.withColumn("late_chance", 1 / (1 + F.exp(-log_odds)))
+
+
+def _bucket(trait: str) -> Column:
+    return F.pmod(F.xxhash64(F.expr(TRAITS[trait])), F.lit(_BUCKETS_PER_TRAIT)).cast("int")
+
+
+def _with_features(kinds: DataFrame) -> DataFrame:
+    """One feature per bucket. The number of buckets is declared, as training may not fill all."""
+    declared = {"ml_attr": {"type": "nominal", "num_vals": _BUCKETS_PER_TRAIT}}
+    buckets = [F.col(name).alias(name, metadata=declared) for name in TRAITS]
+    rows = kinds.select(*buckets, "label", "count")
+    vectors = [f"{name}_vector" for name in TRAITS]
+    encoder = OneHotEncoder(inputCols=list(TRAITS), outputCols=vectors, dropLast=False)
+    encoded = encoder.fit(rows).transform(rows)
+    return VectorAssembler(inputCols=vectors, outputCol="features").transform(encoded)
