@@ -17,9 +17,9 @@ from tapeline.operators.rules import Rules, with_listing_rules
 from tapeline.schemas import layers
 from tapeline.schemas.avro import Field, trade_schema
 from tapeline.sources.registry import Registry, load_schema_file
-from tapeline.sources.storage import Location
 from tapeline.sources.tables import Commit, Table
 from tapeline.sources.topics import TOPIC_PARTITIONS, TRADES_TOPIC, FolderTopic, KafkaTopic, Topic
+from tapeline.storage import Location
 from tapeline.streaming.runner import TRIGGER_INTERVAL, Runner
 from tapeline.streaming.subscription import subscribe
 

@@ -12,10 +12,10 @@ from tapeline.functions.times import utc_date
 from tapeline.operators.arrivals import first_arrivals
 from tapeline.operators.metrics import METRICS, trader_windows
 from tapeline.operators.rules import Rules, flatten
+from tapeline.scaling.scratch import materialize
 from tapeline.schemas.layers import ARRIVAL_ORDER, GOLD
-from tapeline.sources.scratch import materialize
-from tapeline.sources.storage import Location
 from tapeline.sources.versioned import Partitioning, VersionedTable
+from tapeline.storage import Location
 
 GOLD_KEY = ["window", "trader_id"]
 # All that Gold needs of a trade, and so all that has to be shuffled to choose among its copies.

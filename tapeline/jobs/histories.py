@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tapeline.operators.history import versions
 from tapeline.operators.quality import AMENDABLE
 from tapeline.operators.rules import Rules, flatten
+from tapeline.scaling.scratch import broadcast_if_small, materialize, temporary_scratch
 from tapeline.schemas.layers import (
     ARRIVAL_ORDER,
     BOOLEAN,
@@ -20,9 +21,8 @@ from tapeline.schemas.layers import (
     TIMESTAMP,
     columns,
 )
-from tapeline.sources.scratch import broadcast_if_small, materialize, temporary_scratch
-from tapeline.sources.storage import Location
 from tapeline.sources.versioned import Partitioning, VersionedTable
+from tapeline.storage import Location
 
 _VALIDITY = columns(version_no=INT, valid_from=TIMESTAMP, valid_to=TIMESTAMP, is_current=BOOLEAN)
 _TRADE_VERSION = columns(

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from tapeline.functions.times import iso_text, parse_iso
 from tapeline.operators import records, reject_logs
 from tapeline.operators.messages import Encoder
+from tapeline.scaling.scratch import materialize_measured, temporary_scratch
 from tapeline.schemas import layers
 from tapeline.schemas.layers import INT, LONG, STRING, columns
-from tapeline.sources.scratch import materialize_measured, temporary_scratch
-from tapeline.sources.storage import Location
 from tapeline.sources.tables import Commit, Table
 from tapeline.sources.topics import Topic
+from tapeline.storage import Location
 
 logger = logging.getLogger(__name__)
 

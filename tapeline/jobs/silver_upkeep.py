@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import parse_iso, utc_date
 from tapeline.operators import arrivals
-from tapeline.operators.evaluation import cached
 from tapeline.operators.rules import FUTURE_TRADE, Rules, flatten
-from tapeline.schemas.layers import ARRIVAL_ORDER, EVENT_ORDER, POSITION, SILVER
-from tapeline.sources.scratch import (
+from tapeline.scaling.evaluation import cached
+from tapeline.scaling.scratch import (
     broadcast_if_small,
     materialize,
     materialize_measured,
     temporary_scratch,
 )
-from tapeline.sources.storage import Location
+from tapeline.schemas.layers import ARRIVAL_ORDER, EVENT_ORDER, POSITION, SILVER
 from tapeline.sources.tables import Commit, Table
 from tapeline.sources.versioned import Partitioning, VersionedTable
+from tapeline.storage import Location
 from tapeline.streaming.silver import append_unknown
 
 TARGET_FILE_BYTES = 256 << 20

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.times import DAY, period_number, seconds
 from tapeline.operators.metrics import WINDOW
 from tapeline.operators.rules import only_listed
-from tapeline.sources.scratch import materialize_measured
+from tapeline.scaling.scratch import materialize_measured
 
 SLOTS_PER_DAY = DAY // WINDOW
 _CELL = ["symbol", "slot"]

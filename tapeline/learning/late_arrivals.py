@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import micros, micros_between
 from tapeline.operators.metrics import WATERMARK_DELAY
-from tapeline.sources.scratch import materialize_measured, temporary_scratch
+from tapeline.scaling.scratch import materialize_measured, temporary_scratch
 
 # What the model knows of a trade, as SQL expressions.
 TRAITS = {

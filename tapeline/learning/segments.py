@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.sources.scratch import materialize_measured
+from tapeline.scaling.scratch import materialize_measured
 
 FEATURES = ("log_trades", "mean_log_quantity", "buy_share")
 

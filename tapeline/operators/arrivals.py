@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapeline.scaling.scratch import broadcast_if_small, materialize
 from tapeline.schemas.layers import ARRIVAL_ORDER
-from tapeline.sources.scratch import broadcast_if_small, materialize
 
 BROADCAST_ID_BYTES = 32 << 20
 _BYTES_AROUND_AN_ID = 48

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import micros, micros_between, period_number
-from tapeline.operators.components import both_ways, connected_components, with_group_value
+from tapeline.scaling.components import both_ways, connected_components, with_group_value
+from tapeline.scaling.scratch import materialize
 from tapeline.schemas.layers import PLACEHOLDER_TRADERS
-from tapeline.sources.scratch import materialize
 
 LOT = ["symbol", "exchange", "price", "quantity"]
 MATCH_INPUT = (*LOT, "side", "trade_id", "trader_id", "trade_timestamp")

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions import avro_binary, frames
-from tapeline.operators.evaluation import computed_once
 from tapeline.operators.records import default_of
+from tapeline.scaling.evaluation import computed_once
 from tapeline.schemas.avro import Field, trade_schema
 from tapeline.schemas.layers import POSITION
 

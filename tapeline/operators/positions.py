@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions import money
-from tapeline.operators.slices import EDGE, SLICE, Slices, group_sum, sum_before
+from tapeline.scaling.slices import EDGE, SLICE, Slices, group_sum, sum_before
 from tapeline.schemas.layers import EVENT_ORDER
 
 HOLDING = ("trader_id", "symbol")

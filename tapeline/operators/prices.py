@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.money import in_millionths
 from tapeline.functions.times import utc_date
-from tapeline.operators.slices import Slices, group_sum, sum_before
-from tapeline.sources.scratch import (
+from tapeline.scaling.scratch import (
     broadcast_if_small,
     materialize,
     materialize_measured,
     new_scratch,
 )
+from tapeline.scaling.slices import Slices, group_sum, sum_before
 
 SYMBOL_DAY = ["symbol", "trade_date"]
 

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions import json_values
-from tapeline.operators.evaluation import compiled_in_pieces, computed_once
+from tapeline.scaling.evaluation import compiled_in_pieces, computed_once
+from tapeline.scaling.scratch import spread_if_small
 from tapeline.schemas.avro import Field, FieldPath
 from tapeline.schemas.layers import STRING, columns
-from tapeline.sources.scratch import spread_if_small
 
 _INTEGER_TEXT = r"\A-?[0-9]+\z"
 _DECIMAL_TEXT = r"\A-?[0-9]+(?:\.[0-9]+)?\z"

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapeline.functions.times import parse_iso
-from tapeline.operators.evaluation import computed_once
+from tapeline.scaling.evaluation import computed_once
+from tapeline.scaling.scratch import broadcast_if_small
 from tapeline.schemas.layers import EXCHANGES, PLACEHOLDER_TRADERS, SIDES
-from tapeline.sources.scratch import broadcast_if_small
 
 FUTURE_TRADE = "future_trade_timestamp"
 REASON_SEPARATOR = ", "

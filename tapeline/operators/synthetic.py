@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.draws import Draws
 from tapeline.functions.times import iso_text
-from tapeline.operators.evaluation import compiled_in_pieces
-from tapeline.operators.slices import Slices, rows_before, sum_before
+from tapeline.scaling.evaluation import compiled_in_pieces
+from tapeline.scaling.slices import Slices, rows_before, sum_before
 from tapeline.schemas.avro import Field, trade_schema
 from tapeline.schemas.layers import ARRIVAL_ORDER, EXCHANGES, FEED, LEAVES, SIDES
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tapeline.functions import frames
 from tapeline.functions.times import HOUR, micros, period_start
-from tapeline.operators.slices import Slices, max_before
+from tapeline.scaling.scratch import broadcast_if_small
+from tapeline.scaling.slices import Slices, max_before
 from tapeline.schemas.layers import POSITION
-from tapeline.sources.scratch import broadcast_if_small
 
 PARTITION = ["topic", "partition"]
 BACKLOG_STEP = timedelta(minutes=5)

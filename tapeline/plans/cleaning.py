@@ -21,8 +21,8 @@ from tapeline.plans.workspace import Workspace
 from tapeline.schemas import layers
 from tapeline.schemas.layers import POSITION
 from tapeline.sources.capture import Capture
-from tapeline.sources.storage import OwnFolder
 from tapeline.sources.tables import Commit, Table
+from tapeline.storage import OwnFolder
 from tapeline.streaming.replay import replay_daily
 from tapeline.streaming.runner import Runner
 from tapeline.streaming.silver import Dedup, start_dead_letters, start_null_audit, start_silver

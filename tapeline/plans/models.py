@@ -8,8 +8,8 @@ from tapeline.learning import anomalies, forecast, segments
 from tapeline.learning.late_arrivals import LatenessModel, arrives_late
 from tapeline.operators.days import split_off_newest_day
 from tapeline.operators.metrics import trader_windows, with_window_bounds
+from tapeline.scaling.scratch import materialize
 from tapeline.sources.capture import Capture
-from tapeline.sources.scratch import materialize
 
 
 def trader_segments(spark: SparkSession, data_dir: str) -> DataFrame:

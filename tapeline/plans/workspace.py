@@ -7,9 +7,9 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from tapeline.sources.scratch import new_scratch
-from tapeline.sources.storage import Location
+from tapeline.scaling.scratch import new_scratch
 from tapeline.sources.tables import Table
+from tapeline.storage import Location
 from tapeline.streaming.medallion import Lake
 from tapeline.streaming.runner import Runner
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.sources.scratch import materialize, new_scratch
+from tapeline.scaling.scratch import materialize, new_scratch
 
 _SALTS = 1024
 

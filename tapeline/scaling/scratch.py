@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.session import runs_locally
-from tapeline.sources.storage import Location, OwnFolder
+from tapeline.storage import Location, OwnFolder
 
 BROADCAST_FILE_BYTES = 8 << 20
 _BROADCAST_FILES = 1000

@@ -7,9 +7,9 @@ from pyspark.sql.types import StructType
 
 from tapeline.schemas import layers
 from tapeline.sources.registry import Registry
-from tapeline.sources.storage import Location
 from tapeline.sources.tables import Table
 from tapeline.sources.topics import FolderTopic
+from tapeline.storage import Location
 
 
 class Capture:

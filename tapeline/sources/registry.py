@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tapeline.schemas.avro import Field, parse_schema
-from tapeline.sources.storage import Location
+from tapeline.storage import Location
 
 TRADE_SUBJECT = "trades-value"
 MAX_SCHEMAS = 10_000

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tapeline.sources.storage import Location, OwnFolder
+from tapeline.storage import Location, OwnFolder
 
 
 @dataclass(frozen=True)

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapeline.operators.slices import Slices, rows_before
+from tapeline.scaling.scratch import broadcast_if_small, materialize, temporary_scratch
+from tapeline.scaling.slices import Slices, rows_before
 from tapeline.schemas.layers import MESSAGES, columns
-from tapeline.sources.scratch import broadcast_if_small, materialize, temporary_scratch
-from tapeline.sources.storage import Location
 from tapeline.sources.tables import Commit, Table
+from tapeline.storage import Location
 
 TRADES_TOPIC = "trades"
 TOPIC_PARTITIONS = 12

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapeline.functions.times import HOUR, period_number, utc_date
-from tapeline.operators.evaluation import cached
-from tapeline.sources.storage import Location, OwnFolder
+from tapeline.scaling.evaluation import cached
 from tapeline.sources.tables import Commit, no_rows
+from tapeline.storage import Location, OwnFolder
 
 # A folder stays for this many further versions after it was replaced, for readers still at work.
 _GRACE_VERSIONS = 20

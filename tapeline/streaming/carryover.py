@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapeline.functions.times import micros, micros_between, watermark_after
-from tapeline.sources.storage import Location
 from tapeline.sources.versioned import Partitioning, VersionedTable
+from tapeline.storage import Location
 from tapeline.streaming.runner import Batch
 
 

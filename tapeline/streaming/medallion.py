@@ -14,9 +14,9 @@ from tapeline.jobs.publish import publish_feed
 from tapeline.operators.messages import Decoder, Encoder, FixedDecoder
 from tapeline.operators.metrics import WATERMARK_DELAY
 from tapeline.schemas import layers
-from tapeline.sources.storage import Location
 from tapeline.sources.tables import Commit, Table
 from tapeline.sources.topics import Topic
+from tapeline.storage import Location
 from tapeline.streaming.bronze import start_bronze
 from tapeline.streaming.gold import start_gold
 from tapeline.streaming.runner import Runner

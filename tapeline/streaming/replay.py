@@ -11,8 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 
 from tapeline.operators.lateness import delivery_date
-from tapeline.sources.storage import Location, OwnFolder
 from tapeline.sources.tables import Table
+from tapeline.storage import Location, OwnFolder
 from tapeline.streaming.runner import Runner
 
 

@@ -15,8 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapeline.functions.times import interval
 from tapeline.session import applied_settings, runs_locally
-from tapeline.sources.storage import Location
 from tapeline.sources.tables import Commit, Console, Table
+from tapeline.storage import Location
 
 TRIGGER_INTERVAL = timedelta(seconds=10)
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import interval
 from tapeline.operators.arrivals import first_arrivals, unknown_trades
-from tapeline.operators.evaluation import cached
 from tapeline.operators.metrics import WATERMARK_DELAY
 from tapeline.operators.rules import Rules, flatten
+from tapeline.scaling.evaluation import cached
 from tapeline.schemas.layers import ARRIVAL_ORDER, POSITION, STRING, TIMESTAMP, columns
-from tapeline.sources.storage import Location
 from tapeline.sources.tables import Commit, Console, Table
+from tapeline.storage import Location
 from tapeline.streaming.carryover import Carryover
 from tapeline.streaming.runner import Batch, Runner
 

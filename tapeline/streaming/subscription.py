@@ -14,11 +14,11 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.scaling.scratch import broadcast_if_small, materialize_measured, temporary_scratch
 from tapeline.schemas.layers import INT, LONG, columns
-from tapeline.sources.scratch import broadcast_if_small, materialize_measured, temporary_scratch
-from tapeline.sources.storage import OwnFolder
 from tapeline.sources.tables import Commit, Table
 from tapeline.sources.topics import FolderTopic, KafkaTopic, Topic
+from tapeline.storage import OwnFolder
 from tapeline.streaming.runner import Batch, Runner
 
 Start = Literal["earliest", "latest"]

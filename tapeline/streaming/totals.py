@@ -17,9 +17,9 @@ from tapeline.operators import positions, sketches
 from tapeline.operators.metrics import window_start
 from tapeline.operators.rules import REASON_SEPARATOR, Rules, flatten
 from tapeline.schemas.layers import BINARY, DATE, EVENT_ORDER, LONG, STRING, TIMESTAMP, columns
-from tapeline.sources.storage import Location
 from tapeline.sources.tables import Table
 from tapeline.sources.versioned import Partitioning, VersionedTable
+from tapeline.storage import Location
 from tapeline.streaming.runner import Batch, Runner
 
 TRADER_BUCKETS = 8

@@ -7,9 +7,9 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tapeline.operators import slices
+from tapeline.scaling import slices
 from tapeline.session import create_session
-from tapeline.sources.storage import Location
+from tapeline.storage import Location
 from tapeline.streaming.medallion import Lake
 from tapeline.streaming.runner import Runner
 

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from tapeline.operators.components import connected_components
+from tapeline.scaling.components import connected_components
 from tapeline.schemas.layers import STRING, columns
 from tapeline.session import applied_settings
 from tests.support.rows import frame

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tapeline.operators import slices
 from tapeline.operators.history import versions
-from tapeline.operators.slices import SLICE, Slices
+from tapeline.scaling import slices
+from tapeline.scaling.slices import SLICE, Slices
 from tapeline.schemas.layers import LONG, STRING, columns
 from tests.support import by_hand
 from tests.support.comparing import assert_same_rows, spark_rows

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tapeline.scaling import scratch
 from tapeline.schemas.layers import LONG, columns
-from tapeline.sources import scratch, versioned
+from tapeline.sources import versioned
 from tapeline.sources.tables import Commit, Table
 from tapeline.sources.versioned import Partitioning, VersionedTable
 from tests.support.crashes import failing_on

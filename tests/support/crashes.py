@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.sources.storage import Location
+from tapeline.storage import Location
 
 
 def forget_last_commit(checkpoint: Location) -> None:

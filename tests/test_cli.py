@@ -11,7 +11,7 @@ import pytest
 from tapeline import cli
 from tapeline.jobs.gold_upkeep import dated_gold_table
 from tapeline.schemas import layers
-from tapeline.sources.storage import Location
+from tapeline.storage import Location
 from tests.support.comparing import assert_same_rows
 from tests.support.console import jvm_output
 from tests.support.odd_capture import write_empty_capture
