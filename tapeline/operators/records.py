@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,14 @@ from tapeline.schemas.layers import STRING, columns
 _INTEGER_TEXT = r"\A-?[0-9]+\z"
 _DECIMAL_TEXT = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
+# Spellings of JSON values that certainly fit a type: no escapes, no exponents, few enough digits.
+_PLAIN_VALUES = {
+    "string": r'"[^"\\\x00-\x1f]*+"',
+    "int": r"-?(?:0|[1-9][0-9]{0,8})",
+    "long": r"-?(?:0|[1-9][0-9]{0,17})",
+    "double": r"-?(?:0|[1-9][0-9]{0,17})(?:\.[0-9]{1,17})?",
+}
+
 
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add a text column parsed for ``json_values``; null unless it is exactly one JSON object."""
@@ -37,20 +46,12 @@ def check_records(rows: DataFrame, schema: Field, repair: Collection[str] = ())
     Unknown fields are ignored, and null is not the same as absent. Numeric text is no number,
     except in the top-level fields that ``repair`` names.
     """
-    parsed, fields = F.col("_parsed"), list(schema.walk())
-    types = [json_values.type_at(parsed, path).alias(_dotted(path)) for path, _ in fields]
-    problems = [F.when(parsed.isNull(), "not_object").alias("record")]
-    problems += [_problem(p, field, _dotted(p) in repair).alias(_dotted(p)) for p, field in fields]
-    opened = with_json_object(spread_if_small(rows), "record", "_parsed")
-    typed = computed_once(opened, "_types", F.struct(*types))
-    examined = typed.withColumn("_problems", compiled_in_pieces(F.struct(*problems)))
-    judged = computed_once(examined, "problems", F.col("_problems"))
-
+    judged = _with_problems(spread_if_small(rows), schema, repair)
     found = {name: F.col("problems")[name] for name in judged.schema["problems"].dataType.names}
     fits = F.coalesce(*found.values()).isNull()
     complaints = [F.concat(F.lit(f"{name}: "), problem) for name, problem in found.items()]
-    absent = [F.when(_type(p).isNull(), field.name) for p, field in fields if field.has_default]
-    # Parsing a fitting record a second time is quicker than converting its variants one by one.
+    absent = [F.when(_is_absent(p), field.name) for p, field in schema.walk() if field.has_default]
+    # Parsing a fitting record into its types is quicker than converting its variants one by one.
     written_type = columns(schema.spark_type, **dict.fromkeys(repair, STRING))
     return judged.withColumn("_written", F.when(fits, F.from_json("record", written_type))).select(
         *rows.columns,
@@ -73,6 +74,40 @@ def default_of(field: Field) -> Column:
     return F.parse_json(F.lit(json.dumps(field.default))).cast(field.spark_type)
 
 
+def _with_problems(rows: DataFrame, schema: Field, repair: Collection[str]) -> DataFrame:
+    """Add ``problems``, and the helper columns ``_is_plain``, ``_parsed`` and ``_types``.
+
+    Most records are written plainly, and one pattern shows that they fit. Only the others are
+    taken apart field by field, which costs ten times as much.
+    """
+    record, is_plain, parsed = F.col("record"), F.col("_is_plain"), F.col("_parsed")
+    fields = list(schema.walk())
+    types = [json_values.type_at(parsed, path).alias(_dotted(path)) for path, _ in fields]
+    problems = [F.when(parsed.isNull(), "not_object").alias("record")]
+    problems += [_problem(p, field, _dotted(p) in repair).alias(_dotted(p)) for p, field in fields]
+
+    looks_plain = record.rlike(rf"\A{_plain_spelling(schema)}\z").eqNullSafe(True)
+    screened = computed_once(rows, "_is_plain", looks_plain)
+    doubtful = screened.withColumn("_doubtful", F.when(~is_plain, record))
+    opened = with_json_object(doubtful, "_doubtful", "_parsed")
+    typed = computed_once(opened, "_types", F.when(parsed.isNotNull(), F.struct(*types)))
+    verdict = compiled_in_pieces(F.when(~is_plain, F.struct(*problems)))
+    return computed_once(typed.withColumn("_problems", verdict), "problems", F.col("_problems"))
+
+
+def _plain_spelling(field: Field) -> str:
+    """A regular expression for a fitting value with all of its fields, in the schema's order."""
+    match field.kind:
+        case "record":
+            members = (f'"{re.escape(m.name)}": ?{_plain_spelling(m)}' for m in field.fields)
+            value = r"\{" + ", ?".join(members) + r"\}"
+        case "enum":
+            value = '"(?:' + "|".join(map(re.escape, field.symbols)) + ')"'
+        case kind:
+            value = _PLAIN_VALUES[kind]
+    return f"(?:{value}|null)" if field.nullable else value
+
+
 def _dotted(path: FieldPath) -> str:
     return ".".join(path)
 
@@ -81,6 +116,10 @@ def _type(path: FieldPath) -> Column:
     return F.col(f"_types.`{_dotted(path)}`")
 
 
+def _is_absent(path: FieldPath) -> Column:
+    return ~F.col("_is_plain") & _type(path).isNull()
+
+
 def _problem(path: FieldPath, field: Field, may_be_text: bool) -> Column:
     parsed, json_type, parent = F.col("_parsed"), _type(path), path[:-1]
     is_expected = _type(parent).startswith("OBJECT") if parent else parsed.isNotNull()
@@ -124,4 +163,4 @@ def _with_defaults(written: Column, path: FieldPath, field: Field) -> Column:
         value = written.cast(field.spark_type.simpleString())
     if field.default is None:
         return value
-    return F.when(_type(path).isNull(), default_of(field)).otherwise(value)
+    return F.when(_is_absent(path), default_of(field)).otherwise(value)

@@ -7,6 +7,7 @@ import json
 from tapeline.operators.records import check_records, problem_rows
 from tapeline.schemas.avro import parse_schema, trade_schema
 from tapeline.schemas.layers import LONG, STRING, columns
+from tests.support.comparing import assert_same_rows
 from tests.support.rows import frame, trade
 
 SOUND = json.dumps(trade())
@@ -64,3 +65,18 @@ def test_types_and_defaults_come_from_the_schema(spark):
         ((1, None), ""),
     ]
     assert rows[2].error_message == "lots: absent; fee: wrong_type"
+
+
+def test_the_shortcut_for_plain_records_changes_no_verdict(spark):
+    numbers = ["0", "-0", "01", "1.", ".5", "+1", "999999999", "2147483648", "1.10", "1e2", "null"]
+    texts = ['""', '"é🦉"', '"a\\"b"', '"a\\x"', '"a\tb"', '"NYSE"', '"NYSE "', "null"]
+    spellings = {"100.5": numbers, "10": numbers, '"Elm"': texts, '"NYSE"': texts, '"T1"': texts}
+    records = [
+        SOUND.replace(f": {usual},", f":{value},")
+        for usual, values in spellings.items()
+        for value in values
+    ]
+    # A leading space means nothing in JSON, but sends a record the long way.
+    short, long = (checked(spark, [lead + record for record in records]) for lead in ("", " "))
+    verdict = ["seq", "fits", "error_message", "data", "defaulted"]
+    assert_same_rows(short.select(*verdict), long.select(*verdict))
