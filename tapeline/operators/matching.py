@@ -7,9 +7,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import micros, micros_between, period_number
+from tapeline.functions.times import micros, period_number
 from tapeline.scaling.components import both_ways, connected_components, with_group_value
 from tapeline.scaling.scratch import materialize
+from tapeline.scaling.tiles import Tiles
 from tapeline.schemas.layers import PLACEHOLDER_TRADERS
 
 LOT = ["symbol", "exchange", "price", "quantity"]
@@ -23,64 +24,47 @@ def matched_pairs(
 ) -> DataFrame:
     """One row for each buy and sell of the same lot at most ``max_gap`` apart.
 
-    With ``is_new``, pairs of two trades that aren't new are left out. The join key includes a
-    time slot, so a popular lot is spread over its slots and each trade meets only its neighbours
-    in time. A buy near a slot's end also looks in the next slot.
+    With ``is_new``, pairs of two trades that aren't new are left out.
     """
-    gap, time = micros(max_gap), F.col("time")
-
-    def slot_at(instant: Column) -> Column:
-        return F.floor(instant / (_GAPS_PER_SLOT * gap))
-
-    def on_side(side: str) -> DataFrame:
-        return trades.where(F.col("side") == side).select(
-            *LOT,
-            "trade_id",
-            "trader_id",
-            F.unix_micros("trade_timestamp").alias("time"),
-            (F.lit(True) if is_new is None else is_new).alias("is_new"),
-        )
-
-    slots_in_reach = F.sequence(slot_at(time - gap), slot_at(time + gap))
-    buys = on_side("BUY").withColumn("slot", F.explode(slots_in_reach)).alias("buy")
-    sells = on_side("SELL").withColumn("slot", slot_at(time)).alias("sell")
-    pairs = buys.join(sells, [*LOT, "slot"]).where("buy.is_new OR sell.is_new")
-    return pairs.selectExpr(
-        "buy.trade_id AS buy_trade_id",
-        "sell.trade_id AS sell_trade_id",
-        "buy.trader_id AS buyer_id",
-        "sell.trader_id AS seller_id",
+    time = F.unix_micros("trade_timestamp")
+    moments = trades.select(
+        *LOT,
+        "side",
+        "trade_id",
+        "trader_id",
+        time.alias("first"),
+        time.alias("last"),
+        (F.lit(True) if is_new is None else is_new).alias("is_new"),
+    )
+    pairs = _close_spells(moments, _crowded_slots(trades, max_gap), max_gap, longest=timedelta(0))
+    return pairs.where("buy_is_new OR sell_is_new").selectExpr(
+        "buy_trade_id",
+        "sell_trade_id",
+        "buy_trader_id AS buyer_id",
+        "sell_trader_id AS seller_id",
         "symbol",
         "quantity",
-        "sell.time - buy.time AS gap_micros",
-        "buy.trader_id = sell.trader_id AS self_trade",
-    ).where(F.abs("gap_micros") <= gap)
+        "sell_first - buy_first AS gap_micros",
+        "buy_trader_id = sell_trader_id AS self_trade",
+    )
 
 
 def trader_links(trades: DataFrame, max_gap: timedelta = MATCH_GAP) -> DataFrame:
     """Each two different, real traders with a matching buy and sell, once, as ``high`` and ``low``.
 
-    Trades are never paired here. They are reduced to a first and last time per trader, lot and
-    slot of ``max_gap``. Opposite sides in one slot always match, and in neighbouring slots they
-    match if the last of one is close enough to the first of the next.
+    Trades are never paired here. A trader's trades of one lot and side within one period of
+    ``max_gap`` shrink to a single spell first. Spells that short hold a match exactly if they
+    overlap or their nearest ends are close enough.
     """
     real = trades.where(~F.col("trader_id").isin(*PLACEHOLDER_TRADERS))
-    slot = period_number("trade_timestamp", max_gap).alias("slot")
-    spells = real.groupBy(*LOT, slot, (F.col("side") == "BUY").alias("buys"), "trader_id")
-    earlier = spells.agg(F.max("trade_timestamp").alias("last_at")).select(
-        *LOT,
-        F.explode(F.array("slot", F.col("slot") + 1)).alias("slot"),
-        (~F.col("buys")).alias("buys"),
-        F.col("trader_id").alias("partner_id"),
-        "last_at",
+    time, period = F.unix_micros("trade_timestamp"), period_number("trade_timestamp", max_gap)
+    spells = real.groupBy(*LOT, "side", "trader_id", period.alias("period")).agg(
+        F.min(time).alias("first"), F.max(time).alias("last")
     )
-    later = spells.agg(F.min("trade_timestamp").alias("first_at"))
-    matches = later.join(earlier, [*LOT, "slot", "buys"]).where(
-        (micros_between("last_at", "first_at") <= micros(max_gap))
-        & (F.col("trader_id") != F.col("partner_id"))
-    )
-    both = ("trader_id", "partner_id")
-    return matches.select(F.greatest(*both).alias("high"), F.least(*both).alias("low")).distinct()
+    pairs = _close_spells(spells, _crowded_slots(real, max_gap), max_gap, longest=max_gap)
+    both = ("buy_trader_id", "sell_trader_id")
+    links = pairs.select(F.greatest(*both).alias("high"), F.least(*both).alias("low"))
+    return links.where(F.col("high") != F.col("low")).distinct()
 
 
 def trader_rings(trades: DataFrame, max_gap: timedelta = MATCH_GAP) -> DataFrame:
@@ -94,3 +78,35 @@ def trader_rings(trades: DataFrame, max_gap: timedelta = MATCH_GAP) -> DataFrame
         F.col("group_value").alias("ring_size"),
         "partner_count",
     )
+
+
+def _close_spells(
+    spells: DataFrame, tiles: Tiles, max_gap: timedelta, longest: timedelta
+) -> DataFrame:
+    """Join buying and selling spells of one lot that come within ``max_gap`` of each other.
+
+    A spell lasts from ``first`` to ``last``, in microseconds, and no longer than ``longest``. Its
+    columns get the prefix ``buy_`` or ``sell_``. The join key includes a time slot, so a popular
+    lot is spread over its slots and a spell meets only its neighbours in time: a sell lies in the
+    slot in which it begins, and a buy looks in the one or two slots in which a partner can.
+    """
+    gap, first, last = micros(max_gap), F.col("first"), F.col("last")
+
+    def on_side(side: str, slot: Column) -> DataFrame:
+        own = [name for name in spells.columns if name not in (*LOT, "side")]
+        prefixed = [F.col(name).alias(f"{side.lower()}_{name}") for name in own]
+        return spells.where(F.col("side") == side).select(*LOT, slot.alias("slot"), *prefixed)
+
+    in_reach = F.sequence(_slot(first - gap - micros(longest), max_gap), _slot(last + gap, max_gap))
+    pairs = tiles.join(on_side("BUY", F.explode(in_reach)), on_side("SELL", _slot(first, max_gap)))
+    return pairs.where(F.expr("greatest(sell_first - buy_last, buy_first - sell_last)") <= gap)
+
+
+def _crowded_slots(trades: DataFrame, max_gap: timedelta) -> Tiles:
+    """Find the bursts of one lot that are too much for a task even within a slot."""
+    slotted = trades.withColumn("slot", _slot(F.unix_micros("trade_timestamp"), max_gap))
+    return Tiles.measure(slotted, ["slot", *LOT], is_left=F.col("side") == "BUY")
+
+
+def _slot(time: Column, max_gap: timedelta) -> Column:
+    return F.floor(time / (_GAPS_PER_SLOT * micros(max_gap)))
