@@ -49,7 +49,7 @@ def _opening(row: Column, time: Column) -> Column:
 def _runs_inside(slices: Slices, state: Column, step: Column) -> DataFrame:
     """The opening rows of each slice, numbered as if the slice were a whole history."""
     inside = slices.inside()
-    marked = slices.rows.withColumns(
+    marked = slices.shuffled().withColumns(
         {
             "_state": state,
             "_opens": ~state.eqNullSafe(F.lag(state).over(inside)),

@@ -1,9 +1,13 @@
 """Ordered work on groups that are too large for one task.
 
 A window over ``partitionBy(trader)`` sends all of a hot trader's rows to one task. ``Slices``
-instead cuts the rows, sorted by group and then by order, into ranges of about equal size. Windows
-run inside a slice. The few groups that a cut divides are put together again from one summary row
-per slice, so the rows themselves are shuffled only once.
+instead cuts the rows, sorted by group and then by order, into ranges of about equal size. Each
+slice gets a task of its own, and windows run inside it. The few groups that a cut divides are put
+together again from one summary row per slice, so the rows themselves are shuffled only once.
+
+    slice    |        0        |        1        |        2        |
+    group    | a a b c c c c c | c c c c c c c c | c c c d d e f f |
+    edge     | 0 0 0 1 1 1 1 1 |       -1        |  -1   0 0 0 0 0 |
 """
 
 from __future__ import annotations
@@ -79,7 +83,7 @@ class Slices:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    has_cuts: bool = True
+    count: int
 
     @classmethod
     def cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
@@ -93,17 +97,18 @@ class Slices:
         cuts = _sampled_cuts(rows, point, point_type)
         if not cuts:
             whole = rows.withColumns({SLICE: F.lit(0), EDGE: F.lit(0)})
-            return cls(whole, tuple(keys), tuple(order), has_cuts=False)
+            return cls(whole, tuple(keys), tuple(order), count=1)
 
         # A binary search that generated code can run: each step halves with one level of cuts.
-        searching, passed = rows.withColumn("_passed", F.lit(0)), F.col("_passed")
+        searching = rows.withColumns({"_point": point, "_passed": F.lit(0)})
+        passed, count = F.col("_passed"), len(cuts) + 1
         for level in reversed(range(len(cuts).bit_length())):
             middles = _constant(cuts[(1 << level) - 1 :: 2 << level], point_type)
-            is_beyond = (F.get(middles, passed) <= point).eqNullSafe(True)
+            is_beyond = (F.get(middles, passed) <= F.col("_point")).eqNullSafe(True)
             searching = searching.withColumn("_passed", passed * 2 + is_beyond.cast("int"))
-        sliced = computed_once(searching, SLICE, passed).drop("_passed")
+        sliced = computed_once(searching, SLICE, passed).drop("_point", "_passed")
         if not keys:
-            return cls(sliced.withColumn(EDGE, F.lit(-1)), (), tuple(order))
+            return cls(sliced.withColumn(EDGE, F.lit(-1)), (), tuple(order), count)
 
         group, cut_groups = F.struct(*keys), _constant(cuts, point_type[: len(keys)])
         edge = (
@@ -111,7 +116,11 @@ class Slices:
             .when(F.get(cut_groups, F.col(SLICE)) == group, 1)
             .otherwise(0)
         )
-        return cls(sliced.withColumn(EDGE, edge), tuple(keys), tuple(order))
+        return cls(sliced.withColumn(EDGE, edge), tuple(keys), tuple(order), count)
+
+    def shuffled(self) -> DataFrame:
+        """The rows with each slice in a task of its own, ready for ``inside`` windows."""
+        return self.rows.repartitionById(self.count, SLICE)
 
     def inside(self, *within: str) -> WindowSpec:
         """The window over a group's rows in one slice."""
@@ -131,10 +140,10 @@ class Slices:
 
     def accumulate(self, *measures: Measure) -> DataFrame:
         """The rows with a column for each measure, as one window per whole group would give."""
-        result = self.rows.repartition(*self.keys, SLICE, EDGE).withColumns(
+        result = self.shuffled().withColumns(
             {m.name: m.over(m.value, self.inside(*m.within)) for m in measures}
         )
-        if not self.has_cuts:
+        if self.count == 1:
             nothing = F.lit(None)
             return result.withColumns({m.name: m.merge(nothing, F.col(m.name)) for m in measures})
         for within in dict.fromkeys(m.within for m in measures):

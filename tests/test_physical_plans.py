@@ -69,4 +69,6 @@ def test_matching_joins_on_a_time_slot(capture):
 
 def test_no_window_spans_a_whole_trader(spark, data_dir):
     plan = plan_of(traders.fifo_realized_profit(spark, data_dir))
-    assert re.search(r"hashpartitioning\(trader_id#\d+, symbol#\d+, _slice#\d+, _edge#\d+", plan)
+    by_slice = r"windowspecdefinition\(trader_id#\d+, symbol#\d+, _slice#\d+, _edge#\d+"
+    assert re.search(by_slice, plan)
+    assert re.search(r"direct_shuffle_partition_id\(_slice#\d+\)", plan)
