@@ -37,18 +37,14 @@ def generate(given: Options) -> None:
     until = args.until or datetime.now(UTC)
     slots = synthetic.even_slots(given.spark, numbers, args.per_second, until)
     feed = synthetic.faulty_feed(slots, synthetic.symbol_choices(given.symbols()), args.seed)
-    given.table("feed", layers.FEED, "parquet").append(feed)
+    given.feed().append(feed)
 
 
-@COMMANDS.add(
-    path("--feed", "a Parquet table of raw records"),
-    path("--refused", "the folder for records that don't fit the schema"),
-    opt.PUBLISHING,
-)
+@COMMANDS.add(opt.FEED, opt.REFUSED, opt.PUBLISHING)
 def publish(given: Options) -> None:
     """Check raw records against the schema, and publish those that fit."""
     publishing.publish_feed(
-        given.table("feed", layers.FEED, "parquet").read(),
+        given.feed().read(),
         given.topic(publishing.FEED_HEADERS),
         publishing.refused_records_table(given.location("refused")),
         given.encoder(),

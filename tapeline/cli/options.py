@@ -60,6 +60,8 @@ def one_of(*options: Option) -> Option:
 
 
 FORMAT = option("--format", "of the layer tables", choices=["parquet", "delta"], default="parquet")
+FEED = path("--feed", "a Parquet table of raw records")
+REFUSED = path("--refused", "the folder for records that don't fit the schema")
 BRONZE = path("--bronze", "the Bronze table")
 SILVER = path("--silver", "the Silver table")
 DEAD_LETTERS = path("--dead-letters", "the table of rows that break a rule")
@@ -84,10 +86,10 @@ SUBSCRIPTION = together(
     option("--start", "of the first run", choices=["earliest", "latest"], default="latest"),
     option("--max-messages", "in one batch", type=int),
 )
+ENCODING = together(SCHEMA_FILE, option("--schema-id", "to put in the frames", type=int, default=1))
 PUBLISHING = together(
     TOPIC,
-    SCHEMA_FILE,
-    option("--schema-id", "to put in the frames", type=int, default=1),
+    ENCODING,
     option("--commit", "a name for this load, so that running it again adds nothing", type=Commit),
 )
 STREAM = together(
@@ -113,6 +115,9 @@ class Options:
         location = self.location(name)
         return location and Table(location, schema, table_format or self.args.format)
 
+    def feed(self) -> Table:
+        return self.table("feed", layers.FEED, "parquet")
+
     def bronze(self) -> Table:
         return self.table("bronze", layers.BRONZE)
 

@@ -16,12 +16,35 @@ from tapeline.streaming import bronze as bronze_jobs
 from tapeline.streaming import gold as gold_jobs
 from tapeline.streaming import totals
 from tapeline.streaming.medallion import Lake, start_from_feed, start_medallion
-from tapeline.streaming.silver import Dedup, start_null_audit, start_silver
+from tapeline.streaming.publisher import start_publisher
+from tapeline.streaming.seen_ids import Dedup
+from tapeline.streaming.silver import start_null_audit, start_silver
 
 COMMANDS = Commands()
 
 _REPLAY = option("--replay", "take a message's own time as its ingestion time", action="store_true")
 _BUCKETS = option("--buckets", "of the table, for good", type=int, default=totals.TRADER_BUCKETS)
+_DEDUP = option(
+    "--dedup",
+    "where Silver remembers ids: in its table (best for scheduled runs), in the state store (best "
+    "for a job that is always on), or bounded by the watermark",
+    type=Dedup,
+    choices=Dedup,
+    default=Dedup.TABLE,
+)
+
+
+@COMMANDS.add(opt.FEED, opt.REFUSED, opt.TOPIC, opt.ENCODING, opt.STREAM)
+def publisher(given: Options) -> None:
+    """Follow a folder of raw records, and publish those that fit the schema as they come."""
+    with given.runner() as runner:
+        start_publisher(
+            runner,
+            given.feed(),
+            given.topic(publish.FEED_HEADERS),
+            publish.refused_records_table(given.location("refused")),
+            given.encoder(),
+        )
 
 
 @COMMANDS.add(
@@ -54,7 +77,7 @@ def bronze(given: Options) -> None:
     opt.SILVER,
     opt.DEAD_LETTERS,
     path("--late", "keep the trades that the watermark drops in this table", required=False),
-    option("--dedup", "where ids are remembered", type=Dedup, choices=Dedup, default=Dedup.TABLE),
+    _DEDUP,
     opt.LISTING,
     opt.DELAY,
     opt.STREAM,
@@ -96,6 +119,8 @@ def gold(given: Options) -> None:
     path("--lake", "the folder for the tables of all layers"),
     opt.SCHEMA_FILE,
     _REPLAY,
+    _DEDUP,
+    opt.LISTING,
     opt.DELAY,
     opt.STREAM,
 )
@@ -108,13 +133,15 @@ def medallion(given: Options) -> None:
             Lake.under(given.location("lake"), given.args.format),
             decoder=FixedDecoder(given.schema()),
             clock=F.col("timestamp") if given.args.replay else None,
+            rules=given.rules(),
             delay=given.args.delay,
+            dedup=given.args.dedup,
         )
 
 
 @COMMANDS.add(
-    path("--feed", "a Parquet table of raw records"),
-    path("--refused", "the folder for records that don't fit the schema"),
+    opt.FEED,
+    opt.REFUSED,
     path("--lake", "the folder for the tables of all layers"),
     option("--commit", "a name for this load, so a rerun adds nothing", type=Commit, required=True),
     opt.TOPIC,
@@ -126,7 +153,7 @@ def feed_to_gold(given: Options) -> None:
     with given.runner() as runner:
         start_from_feed(
             runner,
-            given.table("feed", layers.FEED, "parquet").read(),
+            given.feed().read(),
             given.topic(publish.FEED_HEADERS),
             publish.refused_records_table(given.location("refused")),
             Lake.under(given.location("lake"), given.args.format, publish.FEED_HEADERS),

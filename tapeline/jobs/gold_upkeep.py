@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import utc_date
 from tapeline.operators.arrivals import first_arrivals
-from tapeline.operators.metrics import METRICS, trader_windows
+from tapeline.operators.metrics import METRIC_INPUT, METRICS, trader_windows
 from tapeline.operators.rules import Rules, flatten
 from tapeline.scaling.scratch import materialize
 from tapeline.schemas.layers import ARRIVAL_ORDER, GOLD
@@ -19,7 +19,7 @@ from tapeline.storage import Location
 
 GOLD_KEY = ["window", "trader_id"]
 # All that Gold needs of a trade, and so all that has to be shuffled to choose among its copies.
-GOLD_INPUT = ("trade_id", "trader_id", "price", "quantity", "trade_timestamp", *ARRIVAL_ORDER)
+GOLD_INPUT = ("trade_id", *METRIC_INPUT, *ARRIVAL_ORDER)
 
 
 def dated_gold_table(location: Location) -> VersionedTable:

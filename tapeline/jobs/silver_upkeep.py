@@ -22,7 +22,6 @@ from tapeline.schemas.layers import ARRIVAL_ORDER, EVENT_ORDER, POSITION, SILVER
 from tapeline.sources.tables import Commit, Table
 from tapeline.sources.versioned import Partitioning, VersionedTable
 from tapeline.storage import Location
-from tapeline.streaming.silver import append_unknown
 
 TARGET_FILE_BYTES = 256 << 20
 
@@ -50,6 +49,15 @@ def compact(streamed: Table, dated: VersionedTable, file_bytes: int = TARGET_FIL
         dated.replace(placed.repartitionById(files or 1, file.cast("int")), sorted_by=EVENT_ORDER)
 
 
+def append_unknown(trades: DataFrame, silver: Table, commit: Commit | None = None) -> None:
+    """Append those of some distinct trades that Silver doesn't hold."""
+    if silver.is_new():
+        silver.append(trades, commit)
+        return
+    with cached(trades):
+        silver.append(arrivals.unknown_trades(trades, silver.read()), commit)
+
+
 def insert_new_trades(
     bronze: DataFrame, silver: Table, dead_letters: Table, rules: Rules = Rules()
 ) -> Commit:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeline.scaling.scratch import broadcast_if_small, materialize
@@ -16,12 +16,22 @@ _BYTES_AROUND_AN_ID = 48
 
 def first_arrivals(trades: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """Each trade's first row in ``order``."""
-    return _one_per_trade(trades, order, F.asc)
+    return _top_ranks(trades, list(map(F.asc, order))).select(*trades.columns)
 
 
 def last_arrivals(trades: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """Each trade's last row in ``order``."""
-    return _one_per_trade(trades, order, F.desc)
+    return _top_ranks(trades, list(map(F.desc, order))).select(*trades.columns)
+
+
+def first_arrivals_of_marked(rows: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """``first_arrivals`` of only those trades for which ``rows`` also holds one row ``is_mark``.
+
+    The mark ranks ahead of its trade's rows, so this takes one shuffle where a join would add two.
+    """
+    ranked = _top_ranks(rows, [F.desc("is_mark"), *map(F.asc, order)], places=2)
+    marked = ranked.withColumn("_has_mark", F.max("is_mark").over(_same_trade()))
+    return marked.where("_has_mark AND NOT is_mark").select(*rows.columns).drop("is_mark")
 
 
 def narrowed_to(stored: DataFrame, news: DataFrame) -> DataFrame:
@@ -67,16 +77,17 @@ def amended(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return unamended(stored, changes).unionByName(changes.select(*stored.columns))
 
 
-def _one_per_trade(
-    trades: DataFrame, order: Sequence[str], direction: Callable[[str], Column]
-) -> DataFrame:
-    """Keep the row that ranks first for its trade id.
+def _top_ranks(trades: DataFrame, ranking: Sequence[Column], places: int = 1) -> DataFrame:
+    """Keep the rows that take the first ``places`` among those with their trade id.
 
     Spark applies a limit on ``row_number`` before the shuffle too, so each task passes on only
-    one copy of even the most repeated trade. The id's hash leads the sort key because sorting
-    looks at eight bytes first, and those are much the same in all ids.
+    that many copies of even the most repeated trade.
     """
-    copies = Window.partitionBy("_id_hash", "trade_id").orderBy(*map(direction, order))
     hashed = trades.withColumn("_id_hash", F.xxhash64("trade_id"))
-    ranked = hashed.withColumn("_place", F.row_number().over(copies))
-    return ranked.where(F.col("_place") == 1).select(*trades.columns)
+    ranked = hashed.withColumn("_place", F.row_number().over(_same_trade().orderBy(*ranking)))
+    return ranked.where(F.col("_place") <= places)
+
+
+def _same_trade() -> WindowSpec:
+    """The hash leads because sorting looks at eight bytes first, which most ids have in common."""
+    return Window.partitionBy("_id_hash", "trade_id")

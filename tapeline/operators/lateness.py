@@ -19,6 +19,11 @@ from tapeline.scaling.slices import Slices, max_before
 CANDIDATE_DELAY_MINUTES = (1, 2, 5, 10, 15, 30, 60)
 
 
+def is_late(watermark: Column | None) -> Column:
+    """Whether a trade is at or behind a watermark. Without a watermark, none is."""
+    return F.lit(False) if watermark is None else F.col("trade_timestamp") <= watermark
+
+
 def delivery_date() -> Column:
     """The daily run that takes in a row."""
     return utc_date("ingestion_time").alias("delivery_date")

@@ -19,6 +19,7 @@ WINDOW = timedelta(minutes=15)
 WATERMARK_DELAY = timedelta(minutes=10)
 SESSION_GAP = timedelta(minutes=10)
 
+METRIC_INPUT = ("trader_id", "price", "quantity", "trade_timestamp")
 METRICS = ("total_quantity", "trade_count", "avg_price", "total_trade_value")
 
 

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +18,12 @@ from tapeline.plans.workspace import Workspace
 from tapeline.schemas import layers
 from tapeline.schemas.layers import POSITION
 from tapeline.sources.capture import Capture
-from tapeline.sources.tables import Commit, Table
-from tapeline.storage import OwnFolder
+from tapeline.sources.tables import Table
+from tapeline.streaming.drills import crash_and_recover
 from tapeline.streaming.replay import replay_daily
 from tapeline.streaming.runner import Runner
-from tapeline.streaming.silver import Dedup, start_dead_letters, start_null_audit, start_silver
+from tapeline.streaming.seen_ids import Dedup
+from tapeline.streaming.silver import start_dead_letters, start_null_audit, start_silver
 
 _TRADE = ("trade_id", "trader_id", "price", "quantity", "trade_timestamp", *POSITION)
 _TRADE_SQL = f"trade_id, trader_id, price, quantity, trade_timestamp, {sql.POSITION}, delivery_date"
@@ -144,6 +142,13 @@ QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY {sql.ARRIVAL}) = 1
 """
 
 
+def silver_state_store_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after the same daily runs with the ids in Spark's state store: the same rows."""
+    work = Workspace(spark, "silver-daily-state")
+    _replay_silver(work, Capture(spark, data_dir).bronze, dedup=Dedup.STATE_STORE)
+    return work.lake.silver.read().select(*_TRADE, lateness.delivery_date())
+
+
 def silver_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after daily runs that forget an id once the watermark has passed it."""
     work = Workspace(spark, "silver-bounded")
@@ -207,28 +212,11 @@ FROM outcomes JOIN marks USING (delivery_date) GROUP BY ALL
 """
 
 
-class _PlannedCrash(RuntimeError):
-    pass
-
-
-@dataclass(frozen=True)
-class _CrashingTable(Table):
-    """A table whose writer dies when a batch's files are written but not yet published."""
-
-    def _publish(self, staged: OwnFolder, commit: Commit) -> None:
-        raise _PlannedCrash(f"leaving {staged.path} unfinished")
-
-
 def silver_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: what both outputs hold after Silver dies in mid-batch and is restarted."""
     bronze, work = Capture(spark, data_dir).bronze, Workspace(spark, "crash-drill")
     silver = work.lake.silver
-    try:
-        _run_silver(work, bronze, _CrashingTable(silver.location, silver.schema))
-    except StreamingQueryException as error:
-        if _PlannedCrash.__name__ not in str(error):
-            raise
-    _run_silver(work, bronze, silver)
+    crash_and_recover(lambda output: _run_silver(work, bronze, output), silver)
     kept = silver.read().select(F.lit("silver").alias("output"), *POSITION)
     refused = work.lake.dead_letters.read().select(F.lit("dead_letters"), *POSITION)
     return kept.union(refused).groupBy("output", "topic", "partition").agg(

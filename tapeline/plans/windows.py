@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tapeline.jobs.publish import FEED_HEADERS, refused_records_table
 from tapeline.operators import lateness
-from tapeline.operators.metrics import with_window_bounds
+from tapeline.operators.metrics import METRIC_INPUT, with_window_bounds
 from tapeline.plans import shared_sql as sql
 from tapeline.plans.workspace import Workspace
 from tapeline.sources.capture import Capture
@@ -68,7 +68,7 @@ def gold_restart_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after one run a day: open windows carry over, and trades for closed ones are dropped."""
     work = Workspace(spark, "gold-daily")
     replay_daily(
-        Capture(spark, data_dir).silver,
+        Capture(spark, data_dir).silver.narrowed(*METRIC_INPUT),
         work.folder,
         lambda runner, landed: gold.start_gold(runner, landed, work.lake.gold),
     )
@@ -87,7 +87,7 @@ def gold_live_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "gold-updates")
     updates = work.table("updates", gold.GOLD_UPDATES)
     replay_daily(
-        Capture(spark, data_dir).silver,
+        Capture(spark, data_dir).silver.narrowed(*METRIC_INPUT),
         work.folder,
         lambda runner, landed: gold.start_gold_updates(runner, landed, updates),
     )

@@ -40,7 +40,9 @@ def temporary_scratch(spark: SparkSession, purpose: str) -> Iterator[OwnFolder]:
 def materialize(rows: DataFrame, at: Location | None = None) -> DataFrame:
     """Compute rows once and read them back from shared storage."""
     at = at or new_scratch(rows.sparkSession, "step") / "rows"
-    rows.write.parquet(at.path)
+    if at.exists():
+        raise FileExistsError(at.path)
+    at.write(rows)
     return rows.sparkSession.read.schema(rows.schema).parquet(at.path)
 
 

@@ -1,4 +1,4 @@
-"""Spark sessions for the command line, and settings that hold for a single job."""
+"""Spark sessions for the command line, and defaults that hold only while a job needs them."""
 
 from __future__ import annotations
 
@@ -7,14 +7,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Unlike the default INT96, this type has statistics, so time filters can skip row groups.
+# Defaults for every write, also in a session that the caller made.
+WRITE_DEFAULTS = {
+    # Twice as quick as INT96, and it has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even if the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+SESSION_SETTINGS = WRITE_DEFAULTS | {
+    "spark.sql.session.timeZone": "UTC",
+    # Noting the Python line of every column expression slows the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def create_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session. The master, memory and connector packages are left to ``spark-submit``."""
@@ -23,20 +29,18 @@ def create_session(name: str, settings: Mapping[str, str] | None = None) -> Spar
 
 
 def runs_locally(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager
-def applied_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the caller's session, and put them back afterwards."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+def applied_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, use these values for the settings that the session leaves unset."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in unset:
+            spark.conf.set(key, defaults[key])
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in unset:
+            spark.conf.unset(key)

@@ -59,6 +59,10 @@ class Table:
             self.location.make_folder()
         return self
 
+    def narrowed(self, *names: str) -> Table:
+        """The same table for a reader that needs only some of its columns."""
+        return replace(self, schema=StructType([self.schema[name] for name in names]))
+
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
         return self.location.is_empty()
@@ -86,17 +90,18 @@ class Table:
     def append(self, rows: DataFrame, commit: Commit | None = None) -> None:
         """Add rows, all or none. Nothing is read or written if the table has the commit already."""
         commit = commit or Commit.unique()
-        writer = rows.select(*self.schema.names).write.format(self.format).mode("append")
+        rows = rows.select(*self.schema.names)
         if self.format == "delta":
-            writer.save(self.location.path, txnAppId=commit.writer, txnVersion=commit.number)
+            self.location.write(rows, self.format, txnAppId=commit.writer, txnVersion=commit.number)
         elif (self.location / "_spark_metadata").exists():
             raise ValueError(f"{self.location.path} belongs to a stream's file sink")
         elif not (self.location / str(commit)).exists():
             staged = OwnFolder.create(self.location, "_staged")
-            writer.save(staged.path, ignoreNullFields=False)
-            self._publish(staged, commit)
+            staged.write(rows, self.format, ignoreNullFields=False)
+            self.publish(staged, commit)
 
-    def _publish(self, staged: OwnFolder, commit: Commit) -> None:
+    def publish(self, staged: OwnFolder, commit: Commit) -> None:
+        """The last step of an ``append``: make its written files visible."""
         staged.publish_as(self.location / str(commit))
 
     def _configured(self, reader):

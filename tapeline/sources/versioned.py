@@ -103,8 +103,7 @@ class VersionedTable:
         rows = rows.select(*self.schema.names) if sorted_by else self.gathered(rows)
         placed = rows.withColumn(name, self.partitioning.value)
         staged = OwnFolder.create(self.location, "_staged")
-        writer = placed.sortWithinPartitions(name, *sorted_by).write
-        writer.parquet(staged.path, mode="append", partitionBy=name)
+        staged.write(placed.sortWithinPartitions(name, *sorted_by), partitionBy=name)
         for value in self._newest(versions) if partitions is None else partitions:
             # An empty folder hides the older rows of a partition that has none left.
             (staged / self._folder_name(value)).make_folder()

@@ -6,7 +6,9 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tapeline.session import WRITE_DEFAULTS, applied_defaults
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,11 @@ class Location:
         file_system, path = self._open()
         file_system.mkdirs(path)
 
+    def write(self, rows: DataFrame, file_format: str = "parquet", **options) -> None:
+        """Add rows to this folder. ``options`` are those of Spark's ``DataFrameWriter.save``."""
+        with applied_defaults(rows.sparkSession, WRITE_DEFAULTS):
+            rows.write.save(self.path, file_format, mode="append", **options)
+
     def read_text(self) -> str:
         file_system, path = self._open()
         stream = file_system.open(path)

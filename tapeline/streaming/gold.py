@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tapeline.functions.times import interval
 from tapeline.operators import matching, metrics
+from tapeline.operators.lateness import is_late
 from tapeline.operators.metrics import WATERMARK_DELAY, WINDOW
 from tapeline.operators.rules import only_listed
 from tapeline.schemas.layers import (
@@ -150,7 +151,7 @@ def start_matching(
     def match(batch: Batch) -> None:
         if waiting.is_past(batch):
             return
-        new = batch.rows.where(~batch.is_late()).withColumn("is_new", F.lit(True))
+        new = batch.rows.where(~is_late(batch.watermark)).withColumn("is_new", F.lit(True))
         both = new.unionByName(waiting.received_by(batch).withColumn("is_new", F.lit(False)))
         matches.append(matching.matched_pairs(both, max_gap, F.col("is_new")), batch.commit)
         waiting.hand_on(both, batch)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tapeline.jobs.publish import publish_feed
 from tapeline.operators.messages import Decoder, Encoder, FixedDecoder
 from tapeline.operators.metrics import WATERMARK_DELAY
+from tapeline.operators.rules import Rules
 from tapeline.schemas import layers
 from tapeline.sources.tables import Commit, Table
 from tapeline.sources.topics import Topic
@@ -20,6 +21,7 @@ from tapeline.storage import Location
 from tapeline.streaming.bronze import start_bronze
 from tapeline.streaming.gold import start_gold
 from tapeline.streaming.runner import Runner
+from tapeline.streaming.seen_ids import Dedup
 from tapeline.streaming.silver import start_silver
 from tapeline.streaming.subscription import subscribe
 
@@ -60,13 +62,24 @@ def start_medallion(
     *,
     decoder: Decoder | None = None,
     clock: Column | None = None,
+    rules: Rules = Rules(),
     delay: timedelta = WATERMARK_DELAY,
+    dedup: Dedup = Dedup.TABLE,
     order: Sequence[str] = layers.ARRIVAL_ORDER,
 ) -> None:
     """Start the five queries of the three layers. In a single run, the layers take turns."""
     start_bronze(runner, messages, lake.bronze, lake.quarantine, decoder=decoder, clock=clock)
     runner.catch_up()
-    start_silver(runner, lake.bronze, lake.silver, lake.dead_letters, delay=delay, order=order)
+    start_silver(
+        runner,
+        lake.bronze,
+        lake.silver,
+        lake.dead_letters,
+        rules=rules,
+        delay=delay,
+        dedup=dedup,
+        order=order,
+    )
     runner.catch_up()
     start_gold(runner, lake.silver, lake.gold, delay=delay)
 

@@ -26,7 +26,7 @@ class Deliveries:
         self._landing = landing.location
         self._waiting = OwnFolder.create(landing.location, "_waiting")
         labelled = rows.select(*landing.schema.names, label.alias("label"))
-        labelled.write.parquet(self._waiting.path, mode="append", partitionBy="label")
+        self._waiting.write(labelled, partitionBy="label")
         self.labels = [name.removeprefix("label=") for name in self._waiting.names()]
 
     def release(self, label: str) -> None:

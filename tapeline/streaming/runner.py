@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapeline.functions.times import interval
-from tapeline.session import applied_settings, runs_locally
+from tapeline.session import WRITE_DEFAULTS, applied_defaults, runs_locally
 from tapeline.sources.tables import Commit, Console, Table
 from tapeline.storage import Location
+from tapeline.streaming.progress import ProgressLog
 
 TRIGGER_INTERVAL = timedelta(seconds=10)
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 # Defaults for the queries started here. Whatever the session sets itself wins.
-STREAM_DEFAULTS = {
+STREAM_DEFAULTS = WRITE_DEFAULTS | {
     # Keep state off the heap, and upload only what a batch changed.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -47,25 +48,29 @@ class Batch:
 
     @cached_property
     def watermark(self) -> Column | None:
-        """The stream's watermark for this batch, or None if earlier batches haven't set one.
+        """The watermark that all earlier batches have led to, or None if they have set none."""
+        return self._watermark_of(self.commit.number)
 
-        Spark doesn't hand it to ``foreachBatch``, but records it with the batch's offsets.
-        """
-        entry = (self.checkpoint / f"offsets/{self.commit.number}").read_text()
-        millis = json.loads(entry.splitlines()[1])["batchWatermarkMs"]
-        return F.timestamp_millis(F.lit(millis)) if millis else None
+    @cached_property
+    def previous_watermark(self) -> Column | None:
+        """The watermark of the batch before. Spark's stateful operators drop rows by this one.
 
-    def is_late(self) -> Column:
-        """Whether a trade is at or behind the watermark."""
-        if self.watermark is None:
-            return F.lit(False)
-        return F.col("trade_timestamp") <= self.watermark
+        The two differ only if that batch had rows: whenever a stateful stream runs dry, Spark
+        adds an empty batch.
+        """
+        return self._watermark_of(self.commit.number - 1) if self.commit.number else None
 
     def append_numbered_to(self, table: Table) -> None:
         """Append the rows with this batch's number as ``batch_id``."""
         number = F.lit(self.commit.number).cast("long")
         table.append(self.rows.withColumn("batch_id", number), self.commit)
 
+    def _watermark_of(self, number: int) -> Column | None:
+        """Spark doesn't hand the watermark to ``foreachBatch``, but notes it with the offsets."""
+        entry = (self.checkpoint / f"offsets/{number}").read_text()
+        millis = json.loads(entry.splitlines()[1])["batchWatermarkMs"]
+        return F.timestamp_millis(F.lit(millis)) if millis else None
+
 
 class Runner:
     """Runs queries, each from a checkpoint of its own name below ``checkpoints``.
@@ -85,6 +90,7 @@ class Runner:
         self.once = once
         self.trigger_interval = trigger_interval
         self.queries: list[StreamingQuery] = []
+        self._progress = ProgressLog()
 
     def __enter__(self) -> Runner:
         return self
@@ -125,6 +131,7 @@ class Runner:
             self._wait()
 
     def stop(self) -> None:
+        """Stop all queries. A batch that is cut short is run again at the next start."""
         for query in self.queries:
             query.stop()
 
@@ -136,19 +143,21 @@ class Runner:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval(self.trigger_interval))
-        with applied_settings(self.checkpoints.spark, self._settings()):
+        with applied_defaults(self.checkpoints.spark, self._defaults()):
             self.queries.append(writer.start())
 
-    def _settings(self) -> dict[str, str]:
+    def _defaults(self) -> dict[str, str]:
         spark = self.checkpoints.spark
         defaults = STREAM_DEFAULTS | (_LOCAL_DISK_DEFAULTS if self.checkpoints.is_local else {})
         if runs_locally(spark):
             # Each shuffle partition gets a state store, and one machine has no use for 200.
             defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        return defaults
 
     def _wait(self) -> None:
         """Wait for all queries in turns, so that the failure of any one is raised promptly."""
         running = self.queries
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+            for query in self.queries:
+                self._progress.update(query)

@@ -4,35 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
-from enum import StrEnum
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import interval
-from tapeline.operators.arrivals import first_arrivals, unknown_trades
+from tapeline.operators.lateness import is_late
 from tapeline.operators.metrics import WATERMARK_DELAY
 from tapeline.operators.rules import Rules, flatten
-from tapeline.scaling.evaluation import cached
-from tapeline.schemas.layers import ARRIVAL_ORDER, POSITION, STRING, TIMESTAMP, columns
-from tapeline.sources.tables import Commit, Console, Table
-from tapeline.storage import Location
-from tapeline.streaming.carryover import Carryover
+from tapeline.schemas.layers import ARRIVAL_ORDER
+from tapeline.sources.tables import Console, Table
 from tapeline.streaming.runner import Batch, Runner
-
-_SALTS = 256
-
-
-class Dedup(StrEnum):
-    """How the job remembers the trade ids that it has kept."""
-
-    # In the Silver table itself, so never forgetting one, nor missing one that a repair job added.
-    TABLE = "table"
-    # Until the watermark has passed them. The cost of a batch doesn't grow, but an id can return.
-    BOUNDED = "bounded"
-    # In Spark's state store, for ever. A batch never reads Silver, which suits short triggers on
-    # a large table, but of the copies within one batch any may win, not just the first.
-    STATE_STORE = "state-store"
+from tapeline.streaming.seen_ids import Dedup, open_seen_ids
 
 
 def start_silver(
@@ -51,31 +32,21 @@ def start_silver(
 
     Validation comes first, so an invalid row neither moves the watermark nor claims an id. Valid
     rows at or behind the watermark are dropped, or kept in ``late``. Of the others, each trade's
-    first in ``order`` wins.
+    first in ``order`` wins. See ``seen_ids`` for the choice of ``dedup``.
     """
-    if late is not None and dedup is Dedup.STATE_STORE:
-        raise ValueError("the state store drops late trades before they can be kept")
-    start_dead_letters(runner, bronze, dead_letters, rules)
-    valid = rules.valid(flatten(bronze.read_stream()))
-    trades = valid.withWatermark("trade_timestamp", interval(delay))
-    if dedup is Dedup.STATE_STORE:
-        runner.start("silver", _any_copy_once(trades), silver)
-        return
-    open_ids = open_ids_of(runner.checkpoints, delay)
-    for table in filter(None, (silver, late)):
-        table.create()
+    seen = open_seen_ids(dedup, silver, runner.checkpoints, delay, order)
+    if late is not None:
+        late.create()
 
     def store(batch: Batch) -> None:
-        if late is not None and batch.watermark is not None:
-            missed = batch.rows.where(batch.is_late()).withColumn("watermark", batch.watermark)
+        watermark = seen.watermark(batch)
+        if late is not None and watermark is not None:
+            missed = batch.rows.where(is_late(watermark)).withColumn("watermark", watermark)
             late.append(missed, batch.commit)
-        firsts = first_arrivals(batch.rows.where(~batch.is_late()), order)
-        if dedup is Dedup.TABLE:
-            append_unknown(firsts, silver, batch.commit)
-        elif not open_ids.is_past(batch):
-            _append_unblocked(firsts, silver, open_ids, batch)
+        seen.append_new(batch.rows.where(~is_late(watermark)), batch)
 
-    runner.start_batches("silver", trades, store)
+    start_dead_letters(runner, bronze, dead_letters, rules)
+    runner.start_batches("silver", seen.stream(rules.valid(flatten(bronze.read_stream()))), store)
 
 
 def start_dead_letters(
@@ -95,32 +66,3 @@ def start_null_audit(
     """Show each Bronze row in which a leaf is null, once, as it arrives."""
     missing = flatten(bronze.read_stream()).where(F.col(column).isNull())
     runner.start(f"null-{column}", missing, findings)
-
-
-def append_unknown(trades: DataFrame, silver: Table, commit: Commit | None = None) -> None:
-    """Append those of some distinct trades that Silver doesn't hold."""
-    if silver.is_new():
-        silver.append(trades, commit)
-        return
-    with cached(trades):
-        silver.append(unknown_trades(trades, silver.read()), commit)
-
-
-def open_ids_of(checkpoints: Location, delay: timedelta = WATERMARK_DELAY) -> Carryover:
-    """The state of ``Dedup.BOUNDED``: the kept trades that still block their id."""
-    schema = columns(trade_id=STRING, trade_timestamp=TIMESTAMP)
-    return Carryover(checkpoints / "open-ids", schema, delay, reach=delay)
-
-
-def _append_unblocked(trades: DataFrame, silver: Table, open_ids: Carryover, batch: Batch) -> None:
-    blocking = open_ids.received_by(batch)
-    with cached(trades.join(blocking, "trade_id", "left_anti")) as kept:
-        silver.append(kept, batch.commit)
-        open_ids.hand_on(blocking.unionByName(kept.select(*blocking.columns)), batch)
-
-
-def _any_copy_once(trades: DataFrame) -> DataFrame:
-    """Deduplicate in two steps, the first of them salted, so that no task gets all of a hot id."""
-    salted = trades.withColumn("salt", F.pmod(F.xxhash64(*POSITION), F.lit(_SALTS)))
-    thinned = salted.dropDuplicatesWithinWatermark(["trade_id", "salt"])
-    return thinned.dropDuplicates(["trade_id"]).drop("salt")

@@ -88,7 +88,7 @@ def _cut(batch: Batch, segments: Table, size: int) -> None:
             .select(*segments.schema.names)
         )
         staged = OwnFolder.create(segments.location, "_staged")
-        ordered.write.option("maxRecordsPerFile", size).parquet(staged.path, mode="append")
+        staged.write(ordered, maxRecordsPerFile=size)
     # A file source takes the oldest files first.
     for name in sorted(staged.names(), key=_task_and_file_number):
         time.sleep(0.001)

@@ -19,6 +19,7 @@ STATED = {
     cleaning.silver_extra_rules: cleaning.UNLISTED_OR_ANONYMOUS_SQL,
     cleaning.null_trader_audit: cleaning.ROWS_WITHOUT_TRADER_SQL,
     cleaning.silver_restart_daily: cleaning.DAILY_SILVER_SQL,
+    cleaning.silver_state_store_daily: cleaning.DAILY_SILVER_SQL,
     cleaning.silver_bounded_dedup: cleaning.BOUNDED_DEDUP_SQL,
     cleaning.late_trade_quarantine: cleaning.LATE_TRADES_SQL,
     cleaning.silver_row_accounting: cleaning.DAILY_ACCOUNTS_SQL,

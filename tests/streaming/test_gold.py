@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from datetime import timedelta
 
@@ -42,6 +43,16 @@ def test_a_window_is_written_once_when_the_watermark_reaches_its_end(folder, lak
     assert arrive("10:14", "10:16", "10:40") == [(at("10:00"), 2), (at("10:15"), 3)]
 
 
+def test_each_batch_is_logged_once_with_what_the_watermark_dropped(lake, run_once, caplog):
+    caplog.set_level(logging.INFO, "tapeline.streaming.progress")
+    for clock in ("12:00", "10:00"):
+        deliver(lake.silver, silver_row(clock=clock))
+        run_once(gold.start_gold, lake.silver, lake.gold)
+    lines = [line for line in caplog.messages if line.startswith("gold-")]
+    assert [line.split()[2] for line in lines] == ["0:", "1:", "2:"]
+    assert lines[2].endswith("1 in state, 1 dropped by the watermark")
+
+
 def test_updates_hold_only_the_groups_that_changed(folder, lake, run_once):
     updates = Table(folder / "updates", gold.GOLD_UPDATES)
     for traders in (["T1", "T2"], ["T1"]):

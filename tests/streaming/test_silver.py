@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tapeline.schemas import layers
+from tapeline.session import applied_defaults
 from tapeline.sources.tables import Table
-from tapeline.streaming.silver import Dedup, open_ids_of, start_silver
+from tapeline.streaming.seen_ids import Dedup, open_ids_of
+from tapeline.streaming.silver import start_silver
 from tests.support.comparing import spark_rows
 from tests.support.crashes import forget_last_commit
 from tests.support.rows import at, bronze_row, deliver
@@ -39,11 +41,12 @@ def test_the_watermark_and_the_ids_outlive_a_stop(lake, arrive, dedup):
     assert reasons == ["future_trade_timestamp", "invalid_price_value"]
 
 
-def test_the_first_arrival_wins_wherever_it_lies_in_the_batch(lake, arrive):
+@pytest.mark.parametrize("dedup", Dedup)
+def test_the_first_arrival_wins_wherever_it_lies_in_the_batch(lake, arrive, dedup):
     copies = [bronze_row("A", f"10:{minute}") for minute in range(10, 40)]
     for part in (copies[20:], copies[:10]):
         deliver(lake.bronze, *reversed(part))
-    arrive(*copies[10:20])
+    arrive(*copies[10:20], dedup=dedup)
     assert trades(lake.silver) == [("A", "10:10")]
 
 
@@ -56,7 +59,7 @@ def test_bounded_state_forgets_an_id_that_the_watermark_has_passed(folder, lake,
     assert trades(lake.silver) == [("A", "10:00"), ("A", "10:21"), ("B", "10:01"), ("C", "10:20")]
 
 
-@pytest.mark.parametrize("dedup", [Dedup.TABLE, Dedup.BOUNDED])
+@pytest.mark.parametrize("dedup", Dedup)
 def test_a_batch_run_again_adds_nothing_and_still_moves_the_watermark(folder, lake, arrive, dedup):
     late = Table(folder / "late", layers.LATE_TRADES)
     arrive(bronze_row("A", "10:00"), dedup=dedup, late=late)
@@ -69,3 +72,19 @@ def test_a_batch_run_again_adds_nothing_and_still_moves_the_watermark(folder, la
     marks = {row["trade_id"]: row["watermark"] for row in spark_rows(late.read())}
     assert (marks, late.read().count()) == ({"C": at("09:50"), "D": at("10:50")}, 2)
     assert lake.dead_letters.read().count() == 1
+
+
+def test_a_job_cant_switch_to_a_memory_that_lacks_its_ids(arrive):
+    arrive(bronze_row("A"), dedup=Dedup.TABLE)
+    with pytest.raises(ValueError, match="dedup 'table'"):
+        arrive(bronze_row("A"), dedup=Dedup.STATE_STORE)
+
+
+def test_no_id_is_claimed_by_a_dropped_row_when_batches_follow_at_once(spark, folder, lake, arrive):
+    late = Table(folder / "late", layers.LATE_TRADES)
+    batches = [[("A", "10:00")], [("B", "11:00")], [("C", "10:30"), ("D", "09:00")]]
+    with applied_defaults(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        for batch in [*batches, [("C", "11:00"), ("D", "11:00")]]:
+            arrive(*(bronze_row(*given) for given in batch), dedup=Dedup.STATE_STORE, late=late)
+    assert trades(lake.silver) == [("A", "10:00"), ("B", "11:00"), ("C", "10:30"), ("D", "11:00")]
+    assert trades(late) == [("D", "09:00")]
