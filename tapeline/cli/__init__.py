@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tapeline.cli import batch_commands, stream_commands
 from tapeline.cli.options import Options
+from tapeline.scaling.scratch import scratch_scope
 from tapeline.session import create_session
 
 
@@ -26,4 +27,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tapeline").setLevel(logging.INFO)
     spark = spark or create_session(f"tapeline {args.command.name}")
-    args.command.run(Options(spark, args))
+    with scratch_scope():
+        args.command.run(Options(spark, args))

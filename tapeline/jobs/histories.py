@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tapeline.operators.history import versions
 from tapeline.operators.quality import AMENDABLE
 from tapeline.operators.rules import Rules, flatten
-from tapeline.scaling.scratch import broadcast_if_small, materialize, temporary_scratch
+from tapeline.scaling.scratch import materialize, scratch_scope
+from tapeline.scaling.sizing import broadcast_if_small
 from tapeline.schemas.layers import (
     ARRIVAL_ORDER,
     BOOLEAN,
@@ -46,6 +47,7 @@ def broker_history_table(location: Location) -> VersionedTable:
     return VersionedTable(location, schema, Partitioning.by_date("opened_on", "valid_from"))
 
 
+@scratch_scope()
 def load_trade_history(bronze: DataFrame, history: VersionedTable, rules: Rules = Rules()) -> None:
     """Close the versions that new Bronze rows supersede, and add theirs.
 
@@ -57,16 +59,16 @@ def load_trade_history(bronze: DataFrame, history: VersionedTable, rules: Rules
     if not history.is_new():
         is_known = arrival <= stored.select(F.max(arrival)).scalar()
         trades = trades.where(~is_known.eqNullSafe(True))
-    with temporary_scratch(history.spark, "trade-history") as scratch:
-        rows = materialize(trades, scratch / "new").withColumn("step", F.lit(1))
-        if not history.is_new():
-            reopened = stored.where("is_current").join(rows, "trade_id", "left_semi")
-            steps = reopened.select(*_TRADE_VERSION.names, F.col("version_no").alias("step"))
-            rows = materialize(steps, scratch / "reopened").unionByName(rows)
-        changes = versions(rows, "trade_id", ARRIVAL_ORDER, AMENDABLE, F.col("step"))
-        history.merge(changes.select(*history.schema.names), _replace_versions)
+    rows = materialize(trades).withColumn("step", F.lit(1))
+    if not history.is_new():
+        reopened = stored.where("is_current").join(rows, "trade_id", "left_semi")
+        steps = reopened.select(*_TRADE_VERSION.names, F.col("version_no").alias("step"))
+        rows = materialize(steps).unionByName(rows)
+    changes = versions(rows, "trade_id", ARRIVAL_ORDER, AMENDABLE, F.col("step"))
+    history.merge(changes.select(*history.schema.names), _replace_versions)
 
 
+@scratch_scope()
 def load_broker_history(
     new_trades: DataFrame, all_trades: DataFrame, history: VersionedTable
 ) -> None:
@@ -79,25 +81,24 @@ def load_broker_history(
     if history.is_new():
         history.replace(_broker_periods(trades.withColumn("step", F.lit(1))))
         return
-    with temporary_scratch(history.spark, "broker-history") as scratch:
-        found = _rewind_points(_with_broker(new_trades), history.read())
-        rewinds = broadcast_if_small(materialize(found, scratch / "rewinds"))
-        sequence, resume_at = F.struct(*EVENT_ORDER), F.col("resume_at")
-        step = F.when(sequence == resume_at, F.col("resume_no")).otherwise(1)
-        redone = (
-            trades.join(rewinds, "trader_id")
-            .where(resume_at.isNull() | (sequence >= resume_at))
-            .select(*trades.columns, step.alias("step"))
-        )
-        periods = materialize(_broker_periods(redone), scratch / "periods")
+    found = _rewind_points(_with_broker(new_trades), history.read())
+    rewinds = broadcast_if_small(materialize(found))
+    sequence, resume_at = F.struct(*EVENT_ORDER), F.col("resume_at")
+    step = F.when(sequence == resume_at, F.col("resume_no")).otherwise(1)
+    redone = (
+        trades.join(rewinds, "trader_id")
+        .where(resume_at.isNull() | (sequence >= resume_at))
+        .select(*trades.columns, step.alias("step"))
+    )
+    periods = materialize(_broker_periods(redone))
 
-        def stored(partitions: set[str] | None, outdated: bool) -> DataFrame:
-            marked = history.read(partitions).join(rewinds, "trader_id", "left")
-            is_outdated = F.expr("version_no >= resume_no").eqNullSafe(True)
-            return marked.where(is_outdated == outdated).select(*periods.columns)
+    def stored(partitions: set[str] | None, outdated: bool) -> DataFrame:
+        marked = history.read(partitions).join(rewinds, "trader_id", "left")
+        is_outdated = F.expr("version_no >= resume_no").eqNullSafe(True)
+        return marked.where(is_outdated == outdated).select(*periods.columns)
 
-        if dates := history.partitions_of(periods.union(stored(None, outdated=True))):
-            history.replace(periods.union(stored(dates, outdated=False)), dates)
+    if dates := history.partitions_of(periods.union(stored(None, outdated=True))):
+        history.replace(periods.union(stored(dates, outdated=False)), dates)
 
 
 def _replace_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:

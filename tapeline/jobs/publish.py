@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tapeline.functions.times import iso_text, parse_iso
 from tapeline.operators import records, reject_logs
 from tapeline.operators.messages import Encoder
-from tapeline.scaling.scratch import materialize_measured, temporary_scratch
+from tapeline.scaling.scratch import materialize_measured, scratch_scope
+from tapeline.scaling.sizing import spread_over_cores
 from tapeline.schemas import layers
 from tapeline.schemas.layers import INT, LONG, STRING, columns
 from tapeline.sources.tables import Commit, Table
@@ -95,7 +96,7 @@ def republish_bronze(
     """Encode Bronze rows again, in arrival order. Those the schema can't hold are set aside."""
     encoder = encoder or Encoder()
     sources = {f"source_{name}": F.col(name) for name in layers.POSITION}
-    rows = bronze.withColumns(
+    rows = spread_over_cores(bronze).withColumns(
         {"key": F.col("data.trader_id"), "timestamp": F.col("kafka_timestamp"), **sources}
     )
     order = ["ingestion_time", "timestamp", *sources]
@@ -131,6 +132,7 @@ def _senders_key() -> Column:
     return F.when(is_absent, UNKNOWN_KEY).otherwise(F.col("data.trader_id"))
 
 
+@scratch_scope()
 def _publish(
     rows: DataFrame,
     accept: Column,
@@ -149,10 +151,9 @@ def _publish(
         accept.alias("accepted"),
         F.when(~accept, F.struct(*refused.schema.names)).alias("refusal"),
     )
-    with temporary_scratch(rows.sparkSession, "publish") as scratch:
-        tallies = [F.count_if("accepted"), F.count("refusal")]
-        stored, counts = materialize_measured(sorted_out, tallies, scratch / "sorted")
-        refused.append(stored.where("NOT accepted").select("refusal.*"), commit)
-        topic.publish(stored.where("accepted").drop("accepted", "refusal"), order, commit)
+    tallies = [F.count_if("accepted"), F.count("refusal")]
+    stored, counts = materialize_measured(sorted_out, tallies)
+    refused.append(stored.where("NOT accepted").select("refusal.*"), commit)
+    topic.publish(stored.where("accepted").drop("accepted", "refusal"), order, commit)
     logger.info("topic %s: %d delivered, %d refused", topic.name, *counts)
     return Receipt(*counts)

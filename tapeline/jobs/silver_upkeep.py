@@ -5,19 +5,16 @@ Jobs that add to a table check it for their rows first, so run them while its st
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import parse_iso, utc_date
 from tapeline.operators import arrivals
 from tapeline.operators.rules import FUTURE_TRADE, Rules, flatten
-from tapeline.scaling.evaluation import cached
-from tapeline.scaling.scratch import (
-    broadcast_if_small,
-    materialize,
-    materialize_measured,
-    temporary_scratch,
-)
+from tapeline.scaling.scratch import materialize, materialize_measured, scratch_scope
+from tapeline.scaling.sizing import broadcast_if_small
 from tapeline.schemas.layers import ARRIVAL_ORDER, EVENT_ORDER, POSITION, SILVER
 from tapeline.sources.tables import Commit, Table
 from tapeline.sources.versioned import Partitioning, VersionedTable
@@ -31,6 +28,7 @@ def dated_silver_table(location: Location) -> VersionedTable:
     return VersionedTable(location, SILVER, Partitioning.by_date("trade_date", "trade_timestamp"))
 
 
+@scratch_scope()
 def compact(streamed: Table, dated: VersionedTable, file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite a stream's many small files as files of about ``file_bytes``, sorted by event time.
 
@@ -42,20 +40,23 @@ def compact(streamed: Table, dated: VersionedTable, file_bytes: int = TARGET_FIL
     day_bytes = F.col("count") / F.sum("count").over(everything) * streamed.location.size()
     sized = days.select("day", F.ceil(day_bytes / file_bytes).alias("files"))
     numbered = sized.withColumn("end", F.sum("files").over(everything.orderBy("day")))
-    with temporary_scratch(streamed.spark, "compaction") as scratch:
-        plan, (files,) = materialize_measured(numbered, [F.max("end")], scratch / "plan")
-        file = F.col("end") - 1 - F.pmod(F.xxhash64("trade_id"), F.col("files"))
-        placed = trades.select("*", day).join(broadcast_if_small(plan), "day")
-        dated.replace(placed.repartitionById(files or 1, file.cast("int")), sorted_by=EVENT_ORDER)
-
-
-def append_unknown(trades: DataFrame, silver: Table, commit: Commit | None = None) -> None:
-    """Append those of some distinct trades that Silver doesn't hold."""
+    plan, (files,) = materialize_measured(numbered, [F.max("end")])
+    file = F.col("end") - 1 - F.pmod(F.xxhash64("trade_id"), F.col("files"))
+    placed = trades.select("*", day).join(broadcast_if_small(plan), "day")
+    dated.replace(placed.repartitionById(files or 1, file.cast("int")), sorted_by=EVENT_ORDER)
+
+
+def append_unknown(
+    valid_trades: DataFrame,
+    silver: Table,
+    commit: Commit | None = None,
+    order: Sequence[str] = ARRIVAL_ORDER,
+) -> None:
+    """Append the first arrival of each of these trades that Silver doesn't hold."""
     if silver.is_new():
-        silver.append(trades, commit)
-        return
-    with cached(trades):
-        silver.append(arrivals.unknown_trades(trades, silver.read()), commit)
+        silver.append(arrivals.first_arrivals(valid_trades, order), commit)
+    else:
+        silver.append(arrivals.unknown_first_arrivals(valid_trades, silver.read(), order), commit)
 
 
 def insert_new_trades(
@@ -64,7 +65,7 @@ def insert_new_trades(
     """Catch Silver up without a checkpoint: add each trade that it lacks, as it first arrived."""
     trades, commit = flatten(bronze), Commit.unique()
     _add_dead_letters(rules.rejected(trades), dead_letters)
-    append_unknown(arrivals.first_arrivals(rules.valid(trades)), silver, commit)
+    append_unknown(rules.valid(trades), silver, commit)
     return commit
 
 
@@ -86,8 +87,7 @@ def merge_amendments(
 
 def find_amendments(valid_trades: DataFrame, stored: DataFrame) -> DataFrame:
     """The new rows that insert a trade or beat its stored row, computed once for several uses."""
-    with cached(arrivals.last_arrivals(valid_trades)) as latest:
-        return materialize(arrivals.amendments(latest, stored))
+    return materialize(arrivals.amendments(valid_trades, stored))
 
 
 def touched_dates(changes: DataFrame) -> set[str]:
@@ -106,12 +106,11 @@ def replay_future_trades(dead_letters: Table, silver: Table, clock: Column) -> D
     trades = refused.withColumn("trade_timestamp", parse_iso(F.col("trade_timestamp")))
     is_due = F.col("trade_timestamp") <= clock
     due = trades.where(is_due).select("trade_id", *ARRIVAL_ORDER)
-    with cached(arrivals.first_arrivals(due)) as firsts:
-        recovered = arrivals.unknown_trades(firsts, silver.read())
-        marks = recovered.select(*POSITION, F.lit("recovered").alias("outcome"))
-        outcome = F.coalesce("outcome", F.when(is_due, "duplicate").otherwise("still_future"))
-        marked = trades.join(marks, list(POSITION), "left").withColumn("outcome", outcome)
-        outcomes = materialize(marked)
+    recovered = arrivals.unknown_first_arrivals(due, silver.read())
+    marks = recovered.select(*POSITION, F.lit("recovered").alias("outcome"))
+    outcome = F.coalesce("outcome", F.when(is_due, "duplicate").otherwise("still_future"))
+    marked = trades.join(marks, list(POSITION), "left")
+    outcomes = materialize(marked.withColumn("outcome", outcome))
     silver.append(outcomes.where(F.col("outcome") == "recovered"))
     return outcomes
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import micros, micros_between
 from tapeline.operators.metrics import WATERMARK_DELAY
-from tapeline.scaling.scratch import materialize_measured, temporary_scratch
+from tapeline.scaling.scratch import materialize_measured, scratch_scope
 
 # What the model knows of a trade, as SQL expressions.
 TRAITS = {
@@ -48,19 +48,19 @@ class LatenessModel:
     weights: Mapping[str, Sequence[float]] = field(default_factory=dict, repr=False)
 
     @classmethod
+    @scratch_scope()
     def fit(cls, trades: DataFrame, delay: timedelta = WATERMARK_DELAY) -> LatenessModel:
         """Trades are read once and counted by their traits; the fit iterates over those counts."""
         label = arrives_late(delay).cast("double").alias("label")
         counted = trades.groupBy(*(_bucket(name).alias(name) for name in TRAITS), label).count()
-        with temporary_scratch(trades.sparkSession, "lateness") as scratch:
-            sums = [F.sum("count"), F.sum(F.col("count") * F.col("label"))]
-            kinds, (total, late) = materialize_measured(counted, sums, scratch / "kinds")
-            if not total or late in (0, total):
-                return cls(late / total if total else 0.0)
-            learner = LogisticRegression(
-                weightCol="count", regParam=_PENALTY / total, standardization=False, tol=1e-4
-            )
-            regression = learner.fit(_with_features(kinds))
+        sums = [F.sum("count"), F.sum(F.col("count") * F.col("label"))]
+        kinds, (total, late) = materialize_measured(counted, sums)
+        if not total or late in (0, total):
+            return cls(late / total if total else 0.0)
+        learner = LogisticRegression(
+            weightCol="count", regParam=_PENALTY / total, standardization=False, tol=1e-4
+        )
+        regression = learner.fit(_with_features(kinds))
         weights = regression.coefficients.toArray().reshape(len(TRAITS), -1).tolist()
         return cls(late / total, regression.intercept, dict(zip(TRAITS, weights)))
 

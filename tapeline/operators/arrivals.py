@@ -1,69 +1,73 @@
-"""Choosing one among the rows that share a trade id."""
+"""Choosing one among the rows that share a trade id.
+
+Everything here ranks a trade's rows and keeps the first one or two. Spark applies such a limit
+before the shuffle too, so each task passes on only that many copies of even the most repeated
+trade. What is already known of a trade takes part in the same ranking as a *marker*: one narrow
+row that comes first. That saves a join, and with it a second shuffle of the wide rows.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapeline.scaling.scratch import broadcast_if_small, materialize
+from tapeline.scaling.scratch import materialize
+from tapeline.scaling.sizing import broadcast_if_small
 from tapeline.schemas.layers import ARRIVAL_ORDER
 
-BROADCAST_ID_BYTES = 32 << 20
+BROADCAST_ID_BYTES = 8 << 20
 _BYTES_AROUND_AN_ID = 48
+_IS_MARKER = "_is_marker"
 
 
 def first_arrivals(trades: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """Each trade's first row in ``order``."""
-    return _top_ranks(trades, list(map(F.asc, order))).select(*trades.columns)
-
-
-def last_arrivals(trades: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """Each trade's last row in ``order``."""
-    return _top_ranks(trades, list(map(F.desc, order))).select(*trades.columns)
-
+    return _top_ranks(trades, _ranking(map(F.asc, order)), places=1).select(*trades.columns)
 
-def first_arrivals_of_marked(rows: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """``first_arrivals`` of only those trades for which ``rows`` also holds one row ``is_mark``.
-
-    The mark ranks ahead of its trade's rows, so this takes one shuffle where a join would add two.
-    """
-    ranked = _top_ranks(rows, [F.desc("is_mark"), *map(F.asc, order)], places=2)
-    marked = ranked.withColumn("_has_mark", F.max("is_mark").over(_same_trade()))
-    return marked.where("_has_mark AND NOT is_mark").select(*rows.columns).drop("is_mark")
 
+def with_markers(trades: DataFrame, markers: DataFrame) -> DataFrame:
+    """Trades and markers in one table. A trade has one marker at most, with some of its columns."""
+    return trades.withColumn(_IS_MARKER, F.lit(False)).unionByName(
+        markers.withColumn(_IS_MARKER, F.lit(True)), allowMissingColumns=True
+    )
 
-def narrowed_to(stored: DataFrame, news: DataFrame) -> DataFrame:
-    """A large table cut down, without a shuffle, towards the trade ids of some new rows.
 
-    The ids' range is pushed into the scan, which skips old files when ids rise over time. If the
-    ids are measured to be few, they also filter the scan directly. ``news`` should be cached.
-    """
-    size = F.sum(F.octet_length("trade_id") + _BYTES_AROUND_AN_ID)
-    lowest, highest, id_bytes = news.agg(F.min("trade_id"), F.max("trade_id"), size).first()
-    in_range = stored.where(F.col("trade_id").between(lowest, highest))
-    if id_bytes is None or id_bytes > BROADCAST_ID_BYTES:
-        return in_range
-    return in_range.join(F.broadcast(news.select("trade_id")), "trade_id", "left_semi")
+def marked_first_arrivals(rows: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """From rows ``with_markers``, the first arrival of each trade that has a marker."""
+    ranking = _ranking([F.desc(_IS_MARKER), *map(F.asc, order)])
+    ranked = _top_ranks(rows, ranking, places=2)
+    marked = ranked.withColumn("_follows_marker", F.lag(_IS_MARKER).over(ranking))
+    return marked.where("_follows_marker").select(*rows.columns).drop(_IS_MARKER)
 
 
-def unknown_trades(news: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new rows whose trade id isn't stored yet. ``news`` should be cached."""
-    return news.join(narrowed_to(stored.select("trade_id"), news), "trade_id", "left_anti")
+def unknown_first_arrivals(
+    news: DataFrame, stored: DataFrame, order: Sequence[str] = ARRIVAL_ORDER
+) -> DataFrame:
+    """The first arrival of each trade of ``news`` whose id isn't stored yet."""
+    rows = with_markers(news, _narrowed_to(stored.select("trade_id"), news))
+    firsts = _top_ranks(rows, _ranking([F.desc(_IS_MARKER), *map(F.asc, order)]), places=1)
+    return firsts.where(~F.col(_IS_MARKER)).select(*news.columns)
 
 
-def amendments(latest: DataFrame, stored: DataFrame) -> DataFrame:
-    """Of each trade's ``latest`` new row, those that arrived after the stored one or have none.
+def amendments(news: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each trade's last new row, if it arrived after the stored one or if none is stored.
 
-    They gain the stored row's event time as ``replaced_timestamp``. ``latest`` should be cached.
+    The rows gain the stored row's event time as ``replaced_timestamp``, null for a new trade.
     """
-    arrival = F.struct(*ARRIVAL_ORDER)
-    held = narrowed_to(stored, latest).select(
-        "trade_id", arrival.alias("held"), F.col("trade_timestamp").alias("replaced_timestamp")
+    held = _narrowed_to(stored.select("trade_id", "trade_timestamp", *ARRIVAL_ORDER), news)
+    ranking = _ranking([F.desc(_IS_MARKER), *map(F.desc, ARRIVAL_ORDER)])
+    is_marker, arrival = F.col(_IS_MARKER), F.struct(*ARRIVAL_ORDER)
+    compared = _top_ranks(with_markers(news, held), ranking, places=2).withColumns(
+        {
+            "_held_arrival": F.lag(F.when(is_marker, arrival)).over(ranking),
+            "replaced_timestamp": F.lag("trade_timestamp").over(ranking),
+        }
     )
-    compared = latest.join(held, "trade_id", "left")
-    return compared.where(F.col("held").isNull() | (arrival > F.col("held"))).drop("held")
+    is_new_trade = (F.col("_place") == 1) & ~is_marker
+    winners = compared.where(is_new_trade | (arrival > F.col("_held_arrival")))
+    return winners.select(*news.columns, "replaced_timestamp")
 
 
 def unamended(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -77,17 +81,26 @@ def amended(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return unamended(stored, changes).unionByName(changes.select(*stored.columns))
 
 
-def _top_ranks(trades: DataFrame, ranking: Sequence[Column], places: int = 1) -> DataFrame:
-    """Keep the rows that take the first ``places`` among those with their trade id.
+def _narrowed_to(stored: DataFrame, news: DataFrame) -> DataFrame:
+    """A large table cut down, without a shuffle, towards the trade ids of some new rows.
 
-    Spark applies a limit on ``row_number`` before the shuffle too, so each task passes on only
-    that many copies of even the most repeated trade.
+    The ids' range is pushed into the scan, which skips old files when ids rise over time. If the
+    ids are measured to be few, they are also broadcast and filter the scan directly.
     """
-    hashed = trades.withColumn("_id_hash", F.xxhash64("trade_id"))
-    ranked = hashed.withColumn("_place", F.row_number().over(_same_trade().orderBy(*ranking)))
-    return ranked.where(F.col("_place") <= places)
+    size = F.sum(F.octet_length("trade_id") + _BYTES_AROUND_AN_ID)
+    lowest, highest, id_bytes = news.agg(F.min("trade_id"), F.max("trade_id"), size).first()
+    in_range = stored.where(F.col("trade_id").between(lowest, highest))
+    if id_bytes is None or id_bytes > BROADCAST_ID_BYTES:
+        return in_range
+    return in_range.join(F.broadcast(news.select("trade_id")), "trade_id", "left_semi")
 
 
-def _same_trade() -> WindowSpec:
-    """The hash leads because sorting looks at eight bytes first, which most ids have in common."""
-    return Window.partitionBy("_id_hash", "trade_id")
+def _ranking(order: Iterable[Column]) -> WindowSpec:
+    """The id's hash leads, because sorting looks at eight bytes first and most ids share those."""
+    return Window.partitionBy("_id_hash", "trade_id").orderBy(*order)
+
+
+def _top_ranks(rows: DataFrame, ranking: WindowSpec, places: int) -> DataFrame:
+    hashed = rows.withColumn("_id_hash", F.xxhash64("trade_id"))
+    ranked = hashed.withColumn("_place", F.row_number().over(ranking))
+    return ranked.where(F.col("_place") <= places)

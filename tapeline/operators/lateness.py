@@ -13,7 +13,8 @@ from tapeline.functions.times import micros, micros_between, utc_date, watermark
 from tapeline.operators.metrics import WATERMARK_DELAY, WINDOW, window_start
 from tapeline.operators.quality import outcome_counts
 from tapeline.operators.rules import Rules
-from tapeline.scaling.scratch import broadcast_if_small, materialize
+from tapeline.scaling.scratch import materialize
+from tapeline.scaling.sizing import broadcast_if_small
 from tapeline.scaling.slices import Slices, max_before
 
 CANDIDATE_DELAY_MINUTES = (1, 2, 5, 10, 15, 30, 60)

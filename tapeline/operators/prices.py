@@ -10,12 +10,8 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.money import in_millionths
 from tapeline.functions.times import utc_date
-from tapeline.scaling.scratch import (
-    broadcast_if_small,
-    materialize,
-    materialize_measured,
-    new_scratch,
-)
+from tapeline.scaling.scratch import materialize, materialize_measured
+from tapeline.scaling.sizing import broadcast_if_small
 from tapeline.scaling.slices import Slices, group_sum, sum_before
 
 SYMBOL_DAY = ["symbol", "trade_date"]
@@ -62,22 +58,21 @@ def clipped_bands(trades: DataFrame, deviations: float = 3, max_passes: int = 10
     remains is always an interval, so a pass stores only its ends, one row per group, and groups
     that lost nothing take no further part. ``rounds`` counts the passes that removed something.
     """
-    scratch = new_scratch(trades.sparkSession, "price-bands")
-    counts = materialize(_price_counts(trades), scratch / "counts")
+    counts = materialize(_price_counts(trades))
     whole = counts.groupBy(*SYMBOL_DAY).agg(
         F.sum("count").alias("trade_count"),
         F.min("price").alias("keep_from"),
         F.max("price").alias("keep_to"),
         _commonest_price().alias("origin"),
     )
-    unsettled, settled = materialize(whole, scratch / "whole"), []
+    unsettled, settled = materialize(whole), []
     for passes in range(max_passes + 1):
         remaining = counts.join(broadcast_if_small(unsettled), SYMBOL_DAY).where(
             F.col("price").between(F.col("keep_from"), F.col("keep_to"))
         )
         shrinks = F.expr("keep_from > low_price OR keep_to < high_price") & (passes < max_passes)
         bands, (shrinking,) = materialize_measured(
-            _next_bands(remaining, deviations), [F.count_if(shrinks)], scratch / f"pass-{passes}"
+            _next_bands(remaining, deviations), [F.count_if(shrinks)]
         )
         settled.append(bands.where(~shrinks).withColumn("rounds", F.lit(passes)))
         unsettled = bands.where(shrinks)

@@ -98,8 +98,9 @@ def copy_counts(trades: DataFrame, rules: Rules = Rules()) -> DataFrame:
     row: of equal rows, of rows that differ only by amendment, and of the id. So an id's rows are
     never joined to its first or gathered in one task.
     """
-    identity = [name for name in LEAVES.names if name not in AMENDABLE]
-    valid = rules.flagged(trades).where("is_valid")
+    # These aggregations sort, which is quicker by a hash than by ids that all begin alike.
+    identity = ["id_hash", *(name for name in LEAVES.names if name not in AMENDABLE)]
+    valid = rules.flagged(trades).where("is_valid").withColumn("id_hash", F.xxhash64("trade_id"))
     equal = valid.groupBy(*identity, *AMENDABLE).agg(
         F.count("*").alias("rows"),
         F.min(F.struct(*ARRIVAL_ORDER)).alias("first"),
@@ -111,7 +112,7 @@ def copy_counts(trades: DataFrame, rules: Rules = Rules()) -> DataFrame:
         F.max("last_seen").alias("last_seen"),
     ]
     alike = equal.groupBy(*identity).agg(*merged, F.min_by("rows", "first").alias("equal"))
-    ids = alike.groupBy("trade_id").agg(
+    ids = alike.groupBy("id_hash", "trade_id").agg(
         *merged, F.min_by("equal", "first").alias("equal"), F.min_by("rows", "first").alias("alike")
     )
     return ids.where(F.col("rows") > 1).select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions import json_values
 from tapeline.scaling.evaluation import compiled_in_pieces, computed_once
-from tapeline.scaling.scratch import spread_if_small
+from tapeline.scaling.sizing import spread_over_cores
 from tapeline.schemas.avro import Field, FieldPath
 from tapeline.schemas.layers import STRING, columns
 
@@ -46,7 +46,7 @@ def check_records(rows: DataFrame, schema: Field, repair: Collection[str] = ())
     Unknown fields are ignored, and null is not the same as absent. Numeric text is no number,
     except in the top-level fields that ``repair`` names.
     """
-    judged = _with_problems(spread_if_small(rows), schema, repair)
+    judged = _with_problems(spread_over_cores(rows), schema, repair)
     found = {name: F.col("problems")[name] for name in judged.schema["problems"].dataType.names}
     fits = F.coalesce(*found.values()).isNull()
     complaints = [F.concat(F.lit(f"{name}: "), problem) for name, problem in found.items()]

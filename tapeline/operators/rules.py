@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tapeline.functions.times import parse_iso
 from tapeline.scaling.evaluation import computed_once
-from tapeline.scaling.scratch import broadcast_if_small
+from tapeline.scaling.sizing import broadcast_if_small
 from tapeline.schemas.layers import EXCHANGES, PLACEHOLDER_TRADERS, SIDES
 
 FUTURE_TRADE = "future_trade_timestamp"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions import frames
 from tapeline.functions.times import HOUR, micros, period_start
-from tapeline.scaling.scratch import broadcast_if_small
+from tapeline.scaling.sizing import broadcast_if_small
 from tapeline.scaling.slices import Slices, max_before
 from tapeline.schemas.layers import POSITION
 

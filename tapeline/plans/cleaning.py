@@ -246,7 +246,7 @@ def _replay_silver(work: Workspace, bronze: Table, **options) -> None:
     def start(runner: Runner, landed: Table) -> None:
         start_silver(runner, landed, work.lake.silver, work.lake.dead_letters, **options)
 
-    replay_daily(bronze, work.folder, start)
+    replay_daily(bronze, work.checkpoints, start)
 
 
 def _dead_letters(bronze: Table, rules: Rules) -> DataFrame:

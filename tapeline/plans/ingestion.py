@@ -12,7 +12,8 @@ from tapeline.functions.times import utc_date
 from tapeline.operators.rules import flatten
 from tapeline.plans import shared_sql as sql
 from tapeline.plans.workspace import Workspace
-from tapeline.scaling.scratch import broadcast_if_small, materialize
+from tapeline.scaling.scratch import materialize
+from tapeline.scaling.sizing import broadcast_if_small
 from tapeline.schemas.avro import trade_schema
 from tapeline.schemas.layers import INT, LONG, POSITION, columns
 from tapeline.sources.capture import Capture

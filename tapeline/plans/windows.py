@@ -68,9 +68,10 @@ def gold_restart_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after one run a day: open windows carry over, and trades for closed ones are dropped."""
     work = Workspace(spark, "gold-daily")
     replay_daily(
-        Capture(spark, data_dir).silver.narrowed(*METRIC_INPUT),
-        work.folder,
+        Capture(spark, data_dir).silver,
+        work.checkpoints,
         lambda runner, landed: gold.start_gold(runner, landed, work.lake.gold),
+        needed=METRIC_INPUT,
     )
     return with_window_bounds(work.lake.gold.read())
 
@@ -87,9 +88,10 @@ def gold_live_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "gold-updates")
     updates = work.table("updates", gold.GOLD_UPDATES)
     replay_daily(
-        Capture(spark, data_dir).silver.narrowed(*METRIC_INPUT),
-        work.folder,
+        Capture(spark, data_dir).silver,
+        work.checkpoints,
         lambda runner, landed: gold.start_gold_updates(runner, landed, updates),
+        needed=METRIC_INPUT,
     )
     return with_window_bounds(gold.latest_updates(updates.read()))
 

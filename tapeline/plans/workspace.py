@@ -15,8 +15,11 @@ from tapeline.streaming.runner import Runner
 
 
 class Workspace:
+    """A scratch folder in which a query runs a job. The query's result reads from it."""
+
     def __init__(self, spark: SparkSession, purpose: str):
         self.folder = new_scratch(spark, purpose)
+        self.checkpoints = self.folder / "checkpoints"
 
     @cached_property
     def lake(self) -> Lake:
@@ -30,4 +33,4 @@ class Workspace:
 
     def run_once(self) -> Runner:
         """A runner that works off what is there. Each one resumes where the last one stopped."""
-        return Runner(self / "checkpoints", once=True)
+        return Runner(self.checkpoints, once=True)

@@ -8,7 +8,6 @@ which saves most of them.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,19 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.scaling.scratch import materialize, new_scratch
+from tapeline.scaling.scratch import materialize
 
 _SALTS = 1024
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge, with the lowest node of its ``component``."""
-    scratch = new_scratch(edges.sparkSession, "components")
-    for number in itertools.count():
-        stars = materialize(_merged_by_batch(edges), scratch / f"stars-{number}")
+    while True:
+        stars = materialize(_merged_by_batch(edges))
         if _is_all_stars(stars):
             break
-        edges = _small_star(materialize(_large_star(stars), scratch / f"large-{number}"))
+        edges = _small_star(materialize(_large_star(stars)))
     centres = stars.select("low", "low").distinct()
     return stars.union(centres).toDF("node", "component")
 

@@ -8,75 +8,53 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from urllib.parse import unquote
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from tapeline.session import runs_locally
 from tapeline.storage import Location, OwnFolder
 
-BROADCAST_FILE_BYTES = 8 << 20
-_BROADCAST_FILES = 1000
-_ROW_GROUP_BYTES = 128 << 20
+_innermost_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def new_scratch(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder that stays, because a DataFrame handed to the caller will read from it."""
-    return OwnFolder.create(Location(spark, _shared_folder(spark)), purpose)
+    """A new folder, named after its purpose.
 
-
-@contextmanager
-def temporary_scratch(spark: SparkSession, purpose: str) -> Iterator[OwnFolder]:
-    """A new folder that is removed when the job has written its results elsewhere."""
-    folder = new_scratch(spark, purpose)
-    try:
-        yield folder
-    finally:
-        folder.remove()
-
-
-def materialize(rows: DataFrame, at: Location | None = None) -> DataFrame:
-    """Compute rows once and read them back from shared storage."""
-    at = at or new_scratch(rows.sparkSession, "step") / "rows"
-    if at.exists():
-        raise FileExistsError(at.path)
-    at.write(rows)
-    return rows.sparkSession.read.schema(rows.schema).parquet(at.path)
-
-
-def materialize_measured(
-    rows: DataFrame, aggregates: Sequence[Column], at: Location | None = None
-) -> tuple[DataFrame, list]:
-    """``materialize``, and the values of some aggregates over all the rows, taken on the way."""
-    observation = Observation()
-    named = {f"aggregate_{number}": aggregate for number, aggregate in enumerate(aggregates)}
-    stored = materialize(rows.observe(observation, *(a.alias(n) for n, a in named.items())), at)
-    return stored, [observation.get[name] for name in named]
+    It goes when the ``scratch_scope`` around this call ends. Without such a scope it stays, as a
+    DataFrame that was handed to the caller may still read from it.
+    """
+    folder = OwnFolder.create(Location(spark, _shared_folder(spark)), purpose)
+    if scope := _innermost_scope.get():
+        scope.callback(folder.remove)
+    return folder
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark rows that come straight from files for broadcast, if those files are small.
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end of the block, remove the scratch folders that were made inside it.
 
-    Larger ones get a shuffle join, in which adaptive execution splits the hot keys.
+    Use it, also as a decorator, around work that writes all of its results elsewhere.
     """
-    is_small = _has_few_files(stored, _BROADCAST_FILES, BROADCAST_FILE_BYTES)
-    return F.broadcast(stored) if is_small else stored
+    with ExitStack() as scope:
+        scope.callback(_innermost_scope.reset, _innermost_scope.set(scope))
+        yield
 
 
-def spread_if_small(stored: DataFrame) -> DataFrame:
-    """Deal rows out to all cores for costly work, if their files are too few to occupy them."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    if stored.isStreaming or not _has_few_files(stored, cores // 2, cores * _ROW_GROUP_BYTES):
-        return stored
-    return stored.repartition(cores)
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and read them back from a ``new_scratch`` folder."""
+    folder = new_scratch(rows.sparkSession, "step")
+    folder.write(rows)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
-def _has_few_files(stored: DataFrame, max_files: int, max_bytes: int) -> bool:
-    files = stored.inputFiles()
-    sizes = (Location(stored.sparkSession, unquote(uri)).size() for uri in files)
-    return 0 < len(files) <= max_files and sum(sizes) <= max_bytes
+def materialize_measured(rows: DataFrame, aggregates: Sequence[Column]) -> tuple[DataFrame, list]:
+    """``materialize``, and the values of some aggregates over all the rows, taken on the way."""
+    observation = Observation()
+    named = {f"aggregate_{number}": aggregate for number, aggregate in enumerate(aggregates)}
+    stored = materialize(rows.observe(observation, *(a.alias(n) for n, a in named.items())))
+    return stored, [observation.get[name] for name in named]
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tapeline.scaling.evaluation import computed_once
-from tapeline.scaling.scratch import broadcast_if_small, materialize
+from tapeline.scaling.scratch import materialize
+from tapeline.scaling.sizing import broadcast_if_small
 
 SLICE = "_slice"
 # -1 if the row's group holds the slice's lower cut, else 1 if it holds the upper cut, else 0.

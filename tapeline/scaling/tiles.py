@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.scaling.scratch import broadcast_if_small, materialize_measured
+from tapeline.scaling.scratch import materialize_measured
+from tapeline.scaling.sizing import broadcast_if_small
 
 TILE = "_tile"
 ROWS_PER_PIECE = 2000

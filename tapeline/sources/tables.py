@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tapeline.scaling.sizing import spread_over_cores
 from tapeline.storage import Location, OwnFolder
 
 
@@ -59,10 +60,6 @@ class Table:
             self.location.make_folder()
         return self
 
-    def narrowed(self, *names: str) -> Table:
-        """The same table for a reader that needs only some of its columns."""
-        return replace(self, schema=StructType([self.schema[name] for name in names]))
-
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
         return self.location.is_empty()
@@ -74,13 +71,18 @@ class Table:
         """The rows of one ``append`` to a Parquet or JSON table."""
         return replace(self, location=self.location / str(commit)).read()
 
-    def read_stream(self, **options: str) -> DataFrame:
+    def read_stream(self, *, spread: bool = False, **options: str) -> DataFrame:
+        """The table's rows as they are added. ``options`` go to Spark's source.
+
+        With ``spread``, a table that is a single file is shared among the cores for costly work.
+        """
         reader = self._configured(self.spark.readStream).options(**options)
         path = self.location.path
-        if self.location.is_file():
-            # A file stream takes a folder or a pattern, so spell the file's name as a pattern.
-            path = f"{path[:-1]}[{path[-1]}]"
-        return reader.load(path)
+        if not self.location.is_file():
+            return reader.load(path)
+        # A file stream takes a folder or a pattern, so spell the file's name as a pattern.
+        stream = reader.load(f"{path[:-1]}[{path[-1]}]")
+        return spread_over_cores(stream, self.read()) if spread else stream
 
     def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
         self.create()

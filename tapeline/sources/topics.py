@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapeline.scaling.scratch import broadcast_if_small, materialize, temporary_scratch
+from tapeline.scaling.scratch import materialize, scratch_scope
+from tapeline.scaling.sizing import broadcast_if_small
 from tapeline.scaling.slices import Slices, rows_before
 from tapeline.schemas.layers import MESSAGES, columns
 from tapeline.sources.tables import Commit, Table
@@ -44,12 +45,13 @@ class FolderTopic:
         return self.table.read().where(F.col("topic") == self.name)
 
     def read_stream(self) -> DataFrame:
-        return self.table.read_stream().where(F.col("topic") == self.name)
+        return self.table.read_stream(spread=True).where(F.col("topic") == self.name)
 
     def end_offsets(self) -> DataFrame:
         """For each partition with messages, the offset that its next message will get."""
         return self.read().groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
 
+    @scratch_scope()
     def publish(
         self, outgoing: DataFrame, order: Sequence[str], commit: Commit | None = None
     ) -> None:
@@ -65,11 +67,10 @@ class FolderTopic:
         if self.table.is_new():
             self.table.append(messages, commit)
             return
-        with temporary_scratch(self.location.spark, "publish") as scratch:
-            ends = broadcast_if_small(materialize(self.end_offsets(), scratch / "end_offsets"))
-            offset = F.col("offset") + F.coalesce("end_offset", F.lit(0))
-            continued = messages.join(ends, "partition", "left").withColumn("offset", offset)
-            self.table.append(continued, commit)
+        ends = broadcast_if_small(materialize(self.end_offsets()))
+        offset = F.col("offset") + F.coalesce("end_offset", F.lit(0))
+        continued = messages.join(ends, "partition", "left").withColumn("offset", offset)
+        self.table.append(continued, commit)
 
 
 @dataclass(frozen=True)

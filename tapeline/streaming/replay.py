@@ -6,11 +6,13 @@ replay shows what it would have done on a schedule, and fills its tables and che
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
 
 from tapeline.operators.lateness import delivery_date
+from tapeline.scaling.scratch import new_scratch, scratch_scope
 from tapeline.sources.tables import Table
 from tapeline.storage import Location, OwnFolder
 from tapeline.streaming.runner import Runner
@@ -35,13 +37,21 @@ class Deliveries:
             self._waiting.part(f"label={label}").publish_as(self._landing / label)
 
 
+@scratch_scope()
 def replay_daily(
-    source: Table, folder: Location, start_job: Callable[[Runner, Table], None]
+    source: Table,
+    checkpoints: Location,
+    start_job: Callable[[Runner, Table], None],
+    needed: Sequence[str] | None = None,
 ) -> None:
-    """Run a job once for each UTC date of ``ingestion_time``, each time from its checkpoints."""
-    landing = Table(folder / "landing", source.schema)
+    """Run a job once for each UTC date of ``ingestion_time``, each time from its checkpoints.
+
+    The job reads a scratch copy of the source, which has only the ``needed`` columns if given.
+    """
+    schema = StructType([source.schema[name] for name in needed or source.schema.names])
+    landing = Table(new_scratch(source.spark, "landing"), schema)
     days = Deliveries(source.read(), delivery_date(), landing)
     for day in days.labels:
         days.release(day)
-        with Runner(folder / "checkpoints", once=True) as runner:
+        with Runner(checkpoints, once=True) as runner:
             start_job(runner, landing)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapeline.functions.times import interval
+from tapeline.scaling.scratch import scratch_scope
 from tapeline.session import WRITE_DEFAULTS, applied_defaults, runs_locally
 from tapeline.sources.tables import Commit, Console, Table
 from tapeline.storage import Location
@@ -115,6 +116,7 @@ class Runner:
         checkpoint = self.checkpoints / name
         begun_before = set((checkpoint / "offsets").names())
 
+        @scratch_scope()
         def on_batch(rows: DataFrame, number: int) -> None:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(Batch(rows, Commit(query_id, number), checkpoint))

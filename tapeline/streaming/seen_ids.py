@@ -14,11 +14,10 @@ from enum import StrEnum
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tapeline.functions.times import interval
 from tapeline.jobs.silver_upkeep import append_unknown
-from tapeline.operators.arrivals import first_arrivals, first_arrivals_of_marked
+from tapeline.operators.arrivals import first_arrivals, marked_first_arrivals, with_markers
 from tapeline.operators.metrics import WATERMARK_DELAY
 from tapeline.scaling.evaluation import cached
 from tapeline.schemas.layers import STRING, TIMESTAMP, columns
@@ -68,7 +67,7 @@ class IdsInTable(SeenIds):
     """
 
     def append_new(self, on_time: DataFrame, batch: Batch) -> None:
-        append_unknown(first_arrivals(on_time, self.order), self.silver, batch.commit)
+        append_unknown(on_time, self.silver, batch.commit, self.order)
 
 
 class IdsInStateStore(SeenIds):
@@ -81,15 +80,13 @@ class IdsInStateStore(SeenIds):
 
     def stream(self, valid: DataFrame) -> DataFrame:
         new_ids = super().stream(_thinned_ids(valid)).dropDuplicates(["trade_id"])
-        marks = new_ids.withColumn("is_mark", F.lit(True))
-        rows = valid.withColumn("is_mark", F.lit(False))
-        return rows.unionByName(marks, allowMissingColumns=True)
+        return with_markers(valid, new_ids)
 
     def watermark(self, batch: Batch) -> Column | None:
         return batch.previous_watermark
 
     def append_new(self, on_time: DataFrame, batch: Batch) -> None:
-        self.silver.append(first_arrivals_of_marked(on_time, self.order), batch.commit)
+        self.silver.append(marked_first_arrivals(on_time, self.order), batch.commit)
 
 
 class RecentIds(SeenIds):

@@ -46,7 +46,8 @@ def start_silver(
         seen.append_new(batch.rows.where(~is_late(watermark)), batch)
 
     start_dead_letters(runner, bronze, dead_letters, rules)
-    runner.start_batches("silver", seen.stream(rules.valid(flatten(bronze.read_stream()))), store)
+    valid = rules.valid(flatten(bronze.read_stream(spread=True)))
+    runner.start_batches("silver", seen.stream(valid), store)
 
 
 def start_dead_letters(

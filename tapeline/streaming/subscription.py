@@ -14,7 +14,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.scaling.scratch import broadcast_if_small, materialize_measured, temporary_scratch
+from tapeline.scaling.scratch import materialize_measured, scratch_scope
+from tapeline.scaling.sizing import broadcast_if_small
 from tapeline.schemas.layers import INT, LONG, columns
 from tapeline.sources.tables import Commit, Table
 from tapeline.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -68,27 +69,27 @@ def _limited(runner: Runner, messages: DataFrame, max_messages: int) -> DataFram
     return segments.read_stream(maxFilesPerTrigger=str(per_batch))
 
 
+@scratch_scope()
 def _cut(batch: Batch, segments: Table, size: int) -> None:
     """Write a batch as segments that advance through all partitions at the same relative pace."""
     target = segments.location / str(batch.commit)
     if target.exists():
         return
-    with temporary_scratch(segments.spark, "segmenting") as scratch:
-        measured = batch.rows.groupBy("partition").agg(
-            F.min("offset").alias("first"), F.max("offset").alias("last"), F.count("*").alias("n")
-        )
-        spans, (total,) = materialize_measured(measured, [F.sum("n")], scratch / "spans")
-        if not total:
-            return
-        order = [F.expr("(offset - first) / (last - first + 1)"), "partition", "offset"]
-        ordered = (
-            batch.rows.join(broadcast_if_small(spans), "partition")
-            .repartitionByRange(max(1, total // (size * _SEGMENTS_PER_TASK)), *order)
-            .sortWithinPartitions(*order)
-            .select(*segments.schema.names)
-        )
-        staged = OwnFolder.create(segments.location, "_staged")
-        staged.write(ordered, maxRecordsPerFile=size)
+    measured = batch.rows.groupBy("partition").agg(
+        F.min("offset").alias("first"), F.max("offset").alias("last"), F.count("*").alias("n")
+    )
+    spans, (total,) = materialize_measured(measured, [F.sum("n")])
+    if not total:
+        return
+    order = [F.expr("(offset - first) / (last - first + 1)"), "partition", "offset"]
+    ordered = (
+        batch.rows.join(broadcast_if_small(spans), "partition")
+        .repartitionByRange(max(1, total // (size * _SEGMENTS_PER_TASK)), *order)
+        .sortWithinPartitions(*order)
+        .select(*segments.schema.names)
+    )
+    staged = OwnFolder.create(segments.location, "_staged")
+    staged.write(ordered, maxRecordsPerFile=size)
     # A file source takes the oldest files first.
     for name in sorted(staged.names(), key=_task_and_file_number):
         time.sleep(0.001)

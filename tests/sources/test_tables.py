@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tapeline.scaling import scratch
 from tapeline.schemas.layers import LONG, columns
 from tapeline.sources import versioned
 from tapeline.sources.tables import Commit, Table
@@ -83,18 +82,3 @@ def test_a_run_removes_only_its_own_replaced_versions(spark, by_tens, monkeypatc
     numbers = [int(name.partition("-")[0]) for name in by_tens.location.names()]
     assert numbers == [0, 1, 4, 5]
     assert ids(by_tens.read()) == [3, 10]
-
-
-def test_scratch_lies_in_the_folder_that_the_session_names(spark):
-    with scratch.temporary_scratch(spark, "test") as made:
-        assert made.path.startswith(spark.conf.get("spark.checkpoint.dir"))
-        assert ids(scratch.materialize(spark.range(2), made / "rows")) == [0, 1]
-    assert not made.exists()
-
-
-def test_only_rows_measured_to_be_small_are_broadcast(spark, monkeypatch):
-    stored, computed = scratch.materialize(spark.range(1000)), spark.range(3)
-    assert scratch.broadcast_if_small(stored) is not stored
-    assert scratch.broadcast_if_small(computed) is computed
-    monkeypatch.setattr(scratch, "BROADCAST_FILE_BYTES", 100)
-    assert scratch.broadcast_if_small(stored) is stored
