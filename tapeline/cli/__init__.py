@@ -15,6 +15,7 @@ from tapeline.session import create_session
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser with every command and its options."""
     parser = argparse.ArgumentParser(prog="tapeline", description="Trade-event jobs on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in (*stream_commands.COMMANDS, *batch_commands.COMMANDS):
@@ -23,6 +24,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the command that ``argv`` names, in the given session or a new one."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tapeline").setLevel(logging.INFO)

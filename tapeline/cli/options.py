@@ -42,20 +42,24 @@ def instant(text: str) -> datetime:
 
 
 def option(flag: str, description: str, **settings) -> Option:
+    """An option for any command. ``settings`` are those of ``add_argument``."""
     if "default" in settings:
         description += " (default: %(default)s)"
     return lambda parser: parser.add_argument(flag, help=description, **settings)
 
 
 def path(flag: str, description: str, required: bool = True) -> Option:
+    """An option that names a file or folder."""
     return option(flag, description, metavar="PATH", required=required)
 
 
 def together(*options: Option) -> Option:
+    """Several options as one."""
     return lambda parser: [add(parser) for add in options]
 
 
 def one_of(*options: Option) -> Option:
+    """Options of which exactly one must be given."""
     return lambda parser: together(*options)(parser.add_mutually_exclusive_group(required=True))
 
 
@@ -108,10 +112,12 @@ class Options:
     args: argparse.Namespace
 
     def location(self, name: str) -> Location | None:
+        """The place that a path option names."""
         given = getattr(self.args, name)
         return Location(self.spark, given) if given else None
 
     def table(self, name: str, schema: StructType, table_format: str | None = None) -> Table | None:
+        """The table that a path option names, in the format of ``--format`` by default."""
         location = self.location(name)
         return location and Table(location, schema, table_format or self.args.format)
 
@@ -131,12 +137,14 @@ class Options:
         return self.table("symbols", layers.LISTED_SYMBOLS, "parquet").read()
 
     def rules(self) -> Rules:
+        """The standard rules, and the listing rules too if ``--symbols`` is given."""
         return with_listing_rules(Rules(), self.symbols()) if self.args.symbols else Rules()
 
     def registry(self) -> Registry:
         return Registry.load(self.table("registry", layers.REGISTRY, "parquet").read())
 
     def schema(self) -> Field:
+        """The schema in ``--schema-file``, or the built-in one."""
         file = self.location("schema_file")
         return load_schema_file(file) if file else trade_schema()
 
@@ -144,6 +152,7 @@ class Options:
         return Encoder(self.schema(), self.args.schema_id)
 
     def topic(self, headers: StructType | None = None) -> Topic:
+        """The topic on ``--kafka`` or in ``--topic-folder``."""
         args, headers = self.args, headers or StructType()
         if args.kafka:
             settings = dict(args.kafka_option or [])
@@ -151,6 +160,7 @@ class Options:
         return FolderTopic(self.location("topic_folder"), args.topic, args.partitions, headers)
 
     def messages(self, runner: Runner) -> DataFrame:
+        """The topic as a stream, under ``--start`` and ``--max-messages``."""
         return subscribe(runner, self.topic(), self.args.start, self.args.max_messages)
 
     def runner(self) -> Runner:
@@ -160,6 +170,8 @@ class Options:
 
 @dataclass(frozen=True)
 class Command:
+    """A subcommand: the function that runs it, and its options."""
+
     run: Callable[[Options], None]
     options: Option
 
@@ -184,6 +196,8 @@ class Commands:
         return iter(self._commands)
 
     def add(self, *options: Option) -> Callable:
+        """Decorate a function to make it a command with these options."""
+
         def register(run: Callable[[Options], None]) -> Callable[[Options], None]:
             self._commands.append(Command(run, together(*options)))
             return run

@@ -31,6 +31,7 @@ class Draws:
         return (self.below(purpose, high - low + 1) + low).cast("int")
 
     def one_of(self, purpose: str, options: Sequence[str]) -> Column:
+        """One of the options, each as likely as the others."""
         return F.get(F.lit(list(options)), self.between(purpose, 0, len(options) - 1))
 
     def by_chance(

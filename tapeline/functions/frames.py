@@ -10,6 +10,7 @@ FRAME_BYTES = 5
 
 
 def framed(schema_id: int, body: Column) -> Column:
+    """A message's value: the frame for this schema, then the body."""
     return F.concat(F.lit(MAGIC + schema_id.to_bytes(4, "big")), body)
 
 
@@ -35,6 +36,7 @@ def frame_fault(value: Column, is_registered: Column) -> Column:
 
 
 def hex_text(data: Column | str) -> Column:
+    """Bytes as lower-case hex digits."""
     return F.lower(F.hex(data))
 
 

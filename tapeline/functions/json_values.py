@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 
 def parse_sealed(text: Column) -> Column:
+    """The variant that the other functions here take; null if the text is no JSON."""
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text), F.lit("]")))
 
 

@@ -63,6 +63,7 @@ def merge_amounts(amount: Column) -> Column:
 
 
 def unrounded(amount: Column) -> Column:
+    """An amount as the nearest double."""
     return _exact(amount).cast("double") + amount["excess"]
 
 

@@ -16,10 +16,12 @@ _ANY_TIME = _UP_TO_MINUTES + r"(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 
 
 def seconds(duration: timedelta) -> int:
+    """A duration in whole seconds."""
     return duration // timedelta(seconds=1)
 
 
 def micros(duration: timedelta) -> int:
+    """A duration in microseconds."""
     return duration // timedelta(microseconds=1)
 
 
@@ -61,10 +63,12 @@ def period_start(instant: Column | str, length: timedelta) -> Column:
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The date on which the instant falls in UTC."""
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
+    """The time from one instant to another, negative if ``later`` is in fact earlier."""
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 

@@ -23,6 +23,7 @@ GOLD_INPUT = ("trade_id", *METRIC_INPUT, *ARRIVAL_ORDER)
 
 
 def dated_gold_table(location: Location) -> VersionedTable:
+    """Gold with one folder per trade date: what ``backfill`` writes and ``restate`` corrects."""
     return VersionedTable(location, GOLD, Partitioning.by_date("trade_date", "window.start"))
 
 

@@ -38,11 +38,13 @@ _BROKER_PERIOD = columns(trader_id=STRING, broker=STRING, first_trade_id=STRING,
 
 
 def trade_history_table(location: Location) -> VersionedTable:
+    """Each version of each trade, with the lineage of the row that opened it."""
     schema = columns(_TRADE_VERSION, _VALIDITY)
     return VersionedTable(location, schema, Partitioning.by_date("opened_on", "valid_from"))
 
 
 def broker_history_table(location: Location) -> VersionedTable:
+    """Each unbroken run of one trader's trades through one broker."""
     schema = columns(_BROKER_PERIOD, _VALIDITY)
     return VersionedTable(location, schema, Partitioning.by_date("opened_on", "valid_from"))
 

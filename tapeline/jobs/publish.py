@@ -35,6 +35,8 @@ UNREPAIRED_LINES = columns(layers.REJECT_LOG, error_message=STRING)
 
 @dataclass(frozen=True)
 class Receipt:
+    """How many rows of a load went onto the topic, and how many were kept back."""
+
     delivered: int
     refused: int
 

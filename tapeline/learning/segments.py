@@ -19,6 +19,7 @@ _PLACES = 9
 
 
 def trader_features(trades: DataFrame) -> DataFrame:
+    """One row per trader with the ``FEATURES``, unscaled."""
     return trades.groupBy("trader_id").agg(
         F.log(F.count("*")).alias("log_trades"),
         F.avg(F.log("quantity")).alias("mean_log_quantity"),

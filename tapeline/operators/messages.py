@@ -25,6 +25,7 @@ class Encoder:
     schema_id: int = 1
 
     def value(self, data: Column) -> Column:
+        """The framed message for a struct that the schema ``can_hold``."""
         return frames.framed(self.schema_id, avro_binary.encode(data, self.schema))
 
     def can_hold(self, data: Column) -> Column:
@@ -42,9 +43,11 @@ class FixedDecoder:
     schema: Field = field(default_factory=trade_schema)
 
     def data(self, value: Column) -> Column:
+        """The trade in a message's value, or null if the value has a ``fault``."""
         return avro_binary.decode(frames.body_of(value), F.lit(0), {0: self.schema}, self.schema)
 
     def fault(self, value: Column) -> Column:
+        """Why a value can't be decoded: null_value, no_body or bad_body. Null if it can."""
         is_sound = avro_binary.is_decodable(frames.body_of(value), F.lit(0), {0: self.schema})
         return (
             F.when(value.isNull(), "null_value")
@@ -65,6 +68,7 @@ class RegistryDecoder:
     fill_defaults: bool = False
 
     def data(self, value: Column) -> Column:
+        """The trade in a message's value, or null if the value has a ``fault``."""
         writer_id = frames.schema_id_of(value)
         data = avro_binary.decode(frames.body_of(value), writer_id, self.writers, self.schema)
         if not self.fill_defaults:
@@ -77,6 +81,7 @@ class RegistryDecoder:
         )
 
     def fault(self, value: Column) -> Column:
+        """Why a value can't be decoded: a fault of its frame, or bad_body. Null if it can."""
         writer_id = frames.schema_id_of(value)
         is_sound = avro_binary.is_decodable(frames.body_of(value), writer_id, self.writers)
         frame_fault = frames.frame_fault(value, writer_id.isin(list(self.writers)))

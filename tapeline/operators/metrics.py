@@ -24,6 +24,7 @@ METRICS = ("total_quantity", "trade_count", "avg_price", "total_trade_value")
 
 
 def window_start(instant: str = "trade_timestamp") -> Column:
+    """The start of the Gold window that holds an instant."""
     return period_start(instant, WINDOW).alias("window_start")
 
 
@@ -95,7 +96,7 @@ def sessions(trades: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
 def candles(trades: DataFrame, length: timedelta = WINDOW) -> DataFrame:
     """Each symbol's open, high, low, close, volume and volume-weighted price per window."""
-    grouped = money.priced(trades).groupBy(F.window("trade_timestamp", interval(length)), "symbol")
+    grouped = trades.groupBy(F.window("trade_timestamp", interval(length)), "symbol")
     sequence = F.struct(*EVENT_ORDER)
     rows = grouped.agg(
         F.min_by("price", sequence).alias("open_price"),
@@ -104,6 +105,6 @@ def candles(trades: DataFrame, length: timedelta = WINDOW) -> DataFrame:
         F.max_by("price", sequence).alias("close_price"),
         F.sum("quantity").alias("volume"),
         F.count("*").alias("trade_count"),
-        (money.unrounded(traded_value()) / F.sum("quantity")).alias("vwap"),
+        (F.sum(F.col("price") * F.col("quantity")) / F.sum("quantity")).alias("vwap"),
     )
     return with_window_bounds(rows).drop("window_end")

@@ -20,10 +20,12 @@ def units_on(side: str) -> Column:
 
 
 def position_change() -> Column:
+    """A trade's quantity, negative for a sell."""
     return units_on("BUY") - units_on("SELL")
 
 
 def with_symbol(trades: DataFrame) -> DataFrame:
+    """The trades that name a symbol. The others belong to no position."""
     return trades.where(F.col("symbol").isNotNull())
 
 

@@ -123,6 +123,7 @@ def flatten(bronze: DataFrame) -> DataFrame:
 
 
 def only_listed(trades: DataFrame, listed_symbols: DataFrame) -> DataFrame:
+    """The rows whose symbol is listed, compared exactly."""
     return trades.join(broadcast_if_small(listed_symbols), "symbol", "left_semi")
 
 

@@ -2,6 +2,7 @@
 
 
 def in_utc(*names: str) -> str:
+    """Select timestamp columns as plain UTC, whatever the connection's time zone."""
     return ", ".join(f'make_timestamp(epoch_us("{name}")) AS "{name}"' for name in names)
 
 

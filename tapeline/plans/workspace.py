@@ -23,12 +23,14 @@ class Workspace:
 
     @cached_property
     def lake(self) -> Lake:
+        """The tables of the chain, empty at first."""
         return Lake.under(self.folder)
 
     def __truediv__(self, name: str) -> Location:
         return self.folder / name
 
     def table(self, name: str, schema: StructType) -> Table:
+        """A further table, empty at first."""
         return Table(self / name, schema).create()
 
     def run_once(self) -> Runner:

@@ -57,17 +57,22 @@ def with_group_value(
 def _merged_by_batch(edges: DataFrame) -> DataFrame:
     """Within each Arrow batch, link every node straight to the lowest that it is connected to."""
 
+    def lowest_connected(high: np.ndarray, low: np.ndarray, node_count: int) -> np.ndarray:
+        lowest = np.arange(node_count)
+        while (lowest[high] != lowest[low]).any():
+            # Hang the higher end's tree under the lower end's, then flatten all trees again.
+            lower, higher = np.sort([lowest[high], lowest[low]], axis=0)
+            np.minimum.at(lowest, higher, lower)
+            while (lowest[lowest] != lowest).any():
+                lowest = lowest[lowest]
+        return lowest
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = pa.concat_arrays(batch.columns)
             nodes = pc.unique(ends).sort()
             high, low = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-            lowest = np.arange(len(nodes))
-            while (lowest[high] != lowest[low]).any():
-                lower, higher = np.sort([lowest[high], lowest[low]], axis=0)
-                np.minimum.at(lowest, higher, lower)
-                while (lowest[lowest] != lowest).any():
-                    lowest = lowest[lowest]
+            lowest = lowest_connected(high, low, len(nodes))
             linked = np.flatnonzero(lowest != np.arange(len(nodes)))
             yield pa.record_batch([nodes.take(linked), nodes.take(lowest[linked])], batch.schema)
 

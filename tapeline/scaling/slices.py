@@ -53,6 +53,7 @@ class Measure:
     within: tuple[str, ...] = ()
 
     def over(self, value: Column, window: WindowSpec) -> Column:
+        """Aggregate a value over those rows of a window that the measure covers."""
         frame = window.rowsBetween(Window.unboundedPreceding, self.frame_end)
         return self.aggregate(value).over(frame)
 

@@ -41,6 +41,7 @@ class Field:
 
     @property
     def spark_type(self) -> T.DataType:
+        """The column type that holds the field. An enum becomes its symbol's text."""
         if self.kind == "record":
             return T.StructType([T.StructField(f.name, f.spark_type) for f in self.fields])
         return T.StringType() if self.kind == "enum" else PRIMITIVE_TYPES[self.kind]

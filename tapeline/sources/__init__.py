@@ -1 +1 @@
-"""Where rows live: tables, topics, the schema registry and shared scratch space."""
+"""Where rows live: tables, topics and the schema registry."""

@@ -29,4 +29,5 @@ class Capture:
         self.topic = FolderTopic(self.messages.location)
 
     def registry(self) -> Registry:
+        """The capture's schemas, parsed."""
         return Registry.load(self.schemas.read())

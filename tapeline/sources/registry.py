@@ -34,4 +34,5 @@ class Registry:
 
 
 def load_schema_file(file: Location) -> Field:
+    """The record schema in an ``.avsc`` file."""
     return parse_schema(file.read_text())

@@ -31,6 +31,7 @@ class Commit:
 
     @classmethod
     def unique(cls) -> Commit:
+        """A name for a write that is never going to be retried under it."""
         return cls(uuid.uuid4().hex)
 
 
@@ -65,6 +66,7 @@ class Table:
         return self.location.is_empty()
 
     def read(self) -> DataFrame:
+        """The rows of all finished writes."""
         return self._configured(self.spark.read).load(self.location.path)
 
     def read_commit(self, commit: Commit) -> DataFrame:
@@ -85,6 +87,7 @@ class Table:
         return spread_over_cores(stream, self.read()) if spread else stream
 
     def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
+        """Spark's own exactly-once sink for this table."""
         self.create()
         writer = stream.select(*self.schema.names).writeStream
         return writer.format(self.format).option("path", self.location.path)

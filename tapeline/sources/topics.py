@@ -39,12 +39,15 @@ class FolderTopic:
 
     @property
     def table(self) -> Table:
+        """The whole folder, with the messages of other topics too."""
         return Table(self.location, columns(MESSAGES, self.headers))
 
     def read(self) -> DataFrame:
+        """All the messages that the topic holds now."""
         return self.table.read().where(F.col("topic") == self.name)
 
     def read_stream(self) -> DataFrame:
+        """The topic from its beginning. ``subscribe`` adds a starting point and a limit."""
         return self.table.read_stream(spread=True).where(F.col("topic") == self.name)
 
     def end_offsets(self) -> DataFrame:
@@ -87,6 +90,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read_stream(self, start: str = "earliest", max_messages: int | None = None) -> DataFrame:
+        """Subscribe, from ``start`` at the first run and with at most ``max_messages`` a batch."""
         options = self.source_options(start, max_messages)
         return self.unpacked(self.spark.readStream.format("kafka").options(**options).load())
 
@@ -102,6 +106,7 @@ class KafkaTopic:
         writer.options(**self.sink_options()).save()
 
     def source_options(self, start: str, max_messages: int | None) -> dict[str, str]:
+        """The options for Spark's Kafka source."""
         options = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.name,
@@ -115,6 +120,7 @@ class KafkaTopic:
         return options | dict(self.options)
 
     def sink_options(self) -> dict[str, str]:
+        """The options for Spark's Kafka sink."""
         options = {"kafka.bootstrap.servers": self.bootstrap_servers, "kafka.acks": "all"}
         return options | {"topic": self.name} | dict(self.options)
 

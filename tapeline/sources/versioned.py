@@ -37,10 +37,12 @@ class Partitioning:
 
     @classmethod
     def by_date(cls, name: str, instant: str) -> Partitioning:
+        """One folder per UTC date of a time column."""
         return cls(name, utc_date(instant), period_number(instant, HOUR))
 
     @classmethod
     def by_hash(cls, key: str, buckets: int) -> Partitioning:
+        """A fixed number of folders. It is part of their name, so it can't change unnoticed."""
         grain = F.pmod(F.xxhash64(key), F.lit(buckets * _GRAINS_PER_BUCKET))
         return cls(f"bucket_of_{buckets}", grain % buckets, grain)
 
@@ -59,6 +61,7 @@ class VersionedTable:
         return self.location.spark
 
     def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
         return self.location.is_empty()
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
@@ -67,6 +70,7 @@ class VersionedTable:
         return {value for (value,) in values.collect()}
 
     def has(self, commit: Commit) -> bool:
+        """Whether a write of this name has taken effect."""
         return any(name.partition("-")[2] == str(commit) for name in self.location.names())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:

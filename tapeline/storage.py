@@ -27,6 +27,7 @@ class Location:
 
     @property
     def is_local(self) -> bool:
+        """Whether the path is on this machine's own disk."""
         file_system, _ = self._open()
         return file_system.getUri().getScheme() == "file"
 
@@ -61,6 +62,7 @@ class Location:
             rows.write.save(self.path, file_format, mode="append", **options)
 
     def read_text(self) -> str:
+        """The whole of a small UTF-8 file, such as a schema."""
         file_system, path = self._open()
         stream = file_system.open(path)
         try:
@@ -97,6 +99,7 @@ class OwnFolder(Location):
 
     @classmethod
     def create(cls, parent: Location, prefix: str) -> OwnFolder:
+        """Make a folder in ``parent`` under a name that nothing else has."""
         folder = cls(parent.spark, (parent / f"{prefix}-{uuid.uuid4().hex}").path)
         folder.make_folder()
         return folder
@@ -114,5 +117,6 @@ class OwnFolder(Location):
         return OwnFolder(self.spark, (self / name).path)
 
     def remove(self) -> None:
+        """Delete the folder with all that is in it."""
         file_system, path = self._open()
         file_system.delete(path, True)

@@ -32,6 +32,7 @@ class Carryover:
         return self.table.has(batch.commit)
 
     def received_by(self, batch: Batch) -> DataFrame:
+        """The trades that earlier batches left and that this batch can still need."""
         rows = self.table.read()
         return rows if batch.watermark is None else rows.where(self._in_reach(batch.watermark))
 

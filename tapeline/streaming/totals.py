@@ -29,6 +29,7 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 def positions_table(location: Location, buckets: int = TRADER_BUCKETS) -> VersionedTable:
+    """One row per trader and symbol. Cash is kept as an exact amount, so no error builds up."""
     schema = columns(
         trader_id=STRING,
         symbol=STRING,
@@ -66,6 +67,7 @@ def start_positions(runner: Runner, silver: Table, table: VersionedTable) -> Non
 
 
 def current_positions(table: VersionedTable) -> DataFrame:
+    """The positions table for readers, with the net quantity and the cash as a plain number."""
     return table.read().select(
         *positions.HOLDING,
         "bought",
@@ -115,6 +117,7 @@ def start_traders(runner: Runner, silver: Table, table: VersionedTable) -> None:
 
 
 def current_traders(table: VersionedTable) -> DataFrame:
+    """The trader dimension for readers, with plain values."""
     return table.read().withColumns({name: F.col(name)["value"] for name in PROFILE_FIELDS})
 
 
@@ -144,6 +147,7 @@ def start_reason_counts(
 
 
 def current_reason_shares(table: VersionedTable) -> DataFrame:
+    """Per window and reason, the rows that failed and their share of the window's rows."""
     window_rows = F.max("rows").over(Window.partitionBy("window_start"))
     shares = table.read().select(
         "window_start",
@@ -156,6 +160,7 @@ def current_reason_shares(table: VersionedTable) -> DataFrame:
 
 
 def key_counters_table(location: Location) -> VersionedTable:
+    """Each day's counters. The row with a null key counts all the day's keyed messages."""
     schema = columns(message_date=DATE, key=BINARY, count=LONG)
     day = F.col("message_date")
     return VersionedTable(location, schema, Partitioning("date", day, grain=day))
