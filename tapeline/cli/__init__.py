@@ -8,17 +8,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tapeline.cli import batch_commands, stream_commands
+from tapeline.cli import batch_commands, query_commands, stream_commands
 from tapeline.cli.options import Options
 from tapeline.scaling.scratch import scratch_scope
-from tapeline.session import create_session
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser with every command and its options."""
     parser = argparse.ArgumentParser(prog="tapeline", description="Trade-event jobs on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (*stream_commands.COMMANDS, *batch_commands.COMMANDS):
+    for command in (*stream_commands.COMMANDS, *batch_commands.COMMANDS, *query_commands.COMMANDS):
         command.add_to(subparsers)
     return parser
 
@@ -28,6 +27,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tapeline").setLevel(logging.INFO)
-    spark = spark or create_session(f"tapeline {args.command.name}")
     with scratch_scope():
-        args.command.run(Options(spark, args))
+        args.command.run(Options(args, spark))

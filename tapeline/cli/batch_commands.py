@@ -1,4 +1,4 @@
-"""The commands that run batch jobs and ready-made queries."""
+"""The commands that run batch jobs."""
 
 from __future__ import annotations
 
@@ -10,8 +10,8 @@ from tapeline.cli import options as opt
 from tapeline.cli.options import Commands, Options, instant, option, path
 from tapeline.jobs import gold_upkeep, histories, silver_upkeep
 from tapeline.jobs import publish as publishing
+from tapeline.learning import anomalies
 from tapeline.operators import synthetic
-from tapeline.plans.catalog import QUERIES
 from tapeline.schemas import layers
 
 COMMANDS = Commands()
@@ -23,7 +23,7 @@ _HISTORY = path("--history", "the history table")
 
 @COMMANDS.add(
     path("--feed", "the Parquet table of raw records to add to"),
-    opt.SYMBOLS,
+    path("--symbols", "a Parquet table of symbols to use instead of made-up ones", required=False),
     option("--records", "how many to make", type=int, required=True),
     option("--first-seq", "the number of the first", type=int, default=0),
     option("--per-second", "the pace of the feed", type=float, default=100),
@@ -36,8 +36,8 @@ def generate(given: Options) -> None:
     numbers = range(args.first_seq, args.first_seq + args.records)
     until = args.until or datetime.now(UTC)
     slots = synthetic.even_slots(given.spark, numbers, args.per_second, until)
-    feed = synthetic.faulty_feed(slots, synthetic.symbol_choices(given.symbols()), args.seed)
-    given.feed().append(feed)
+    symbols = synthetic.symbol_choices(given.symbols()) if args.symbols else synthetic.SYMBOLS
+    given.feed().append(synthetic.faulty_feed(slots, symbols, args.seed))
 
 
 @COMMANDS.add(opt.FEED, opt.REFUSED, opt.PUBLISHING)
@@ -186,15 +186,7 @@ def broker_history(given: Options) -> None:
     histories.load_broker_history(news, trades, history)
 
 
-@COMMANDS.add(
-    option("name", "one of: %(choices)s", choices=sorted(QUERIES), metavar="NAME"),
-    path("--data-dir", "the folder with the input tables"),
-    path("--output", "write the result here as Parquet instead of printing it", required=False),
-)
-def query(given: Options) -> None:
-    """Run one of the ready-made queries."""
-    result = QUERIES[given.args.name](given.spark, given.args.data_dir)
-    if given.args.output:
-        result.write.parquet(given.args.output)
-    else:
-        result.show(truncate=False)
+@COMMANDS.add(opt.GOLD, path("--habits", "a new folder for the traders' habits"), opt.FORMAT)
+def learn_habits(given: Options) -> None:
+    """Learn each trader's usual metrics from Gold, for the command score-gold."""
+    anomalies.learn_habits(given.table("gold", layers.GOLD).read()).write.parquet(given.args.habits)

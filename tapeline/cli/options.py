@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +17,7 @@ from tapeline.operators.metrics import WATERMARK_DELAY, WINDOW
 from tapeline.operators.rules import Rules, with_listing_rules
 from tapeline.schemas import layers
 from tapeline.schemas.avro import Field, trade_schema
+from tapeline.session import create_session
 from tapeline.sources.registry import Registry, load_schema_file
 from tapeline.sources.tables import Commit, Table
 from tapeline.sources.topics import TOPIC_PARTITIONS, TRADES_TOPIC, FolderTopic, KafkaTopic, Topic
@@ -68,6 +70,7 @@ FEED = path("--feed", "a Parquet table of raw records")
 REFUSED = path("--refused", "the folder for records that don't fit the schema")
 BRONZE = path("--bronze", "the Bronze table")
 SILVER = path("--silver", "the Silver table")
+GOLD = path("--gold", "the Gold table")
 DEAD_LETTERS = path("--dead-letters", "the table of rows that break a rule")
 SYMBOLS = path("--symbols", "a Parquet table of the listed symbols")
 LISTING = path("--symbols", "also refuse stand-in traders, and symbols not in this table", False)
@@ -104,12 +107,17 @@ STREAM = together(
 )
 
 
-@dataclass(frozen=True)
 class Options:
     """Parsed arguments, as the objects that jobs take. An option that wasn't given is None."""
 
-    spark: SparkSession
-    args: argparse.Namespace
+    def __init__(self, args: argparse.Namespace, spark: SparkSession | None = None):
+        self.args = args
+        self._given_spark = spark
+
+    @cached_property
+    def spark(self) -> SparkSession:
+        """The caller's session, or one that is started when a command first needs it."""
+        return self._given_spark or create_session(f"tapeline {self.args.command.name}")
 
     def location(self, name: str) -> Location | None:
         """The place that a path option names."""

@@ -14,7 +14,7 @@ from tapeline.schemas import layers
 from tapeline.sources.tables import Commit, Console
 from tapeline.streaming import bronze as bronze_jobs
 from tapeline.streaming import gold as gold_jobs
-from tapeline.streaming import totals
+from tapeline.streaming import monitors, totals
 from tapeline.streaming.medallion import Lake, start_from_feed, start_medallion
 from tapeline.streaming.publisher import start_publisher
 from tapeline.streaming.seen_ids import Dedup
@@ -99,7 +99,7 @@ def silver(given: Options) -> None:
 
 @COMMANDS.add(
     opt.SILVER,
-    path("--gold", "the Gold table"),
+    opt.GOLD,
     opt.LENGTH,
     option("--slide", "time between the starts of overlapping windows", type=duration),
     opt.DELAY,
@@ -305,3 +305,25 @@ def count_keys(given: Options) -> None:
     table = totals.key_counters_table(given.location("counters"))
     with given.runner() as runner:
         totals.start_key_counters(runner, given.messages(runner), table)
+
+
+@COMMANDS.add(opt.SILVER, path("--sketches", "the table of sketches"), opt.STREAM)
+def sketch_traders(given: Options) -> None:
+    """Store small summaries of each window's traders, to estimate active traders from."""
+    table = given.table("sketches", monitors.TRADER_SKETCHES)
+    with given.runner() as runner:
+        monitors.start_trader_sketches(runner, given.silver(), table)
+
+
+@COMMANDS.add(
+    opt.GOLD,
+    path("--habits", "what the command learn-habits wrote"),
+    path("--scored", "the table of scored Gold rows"),
+    opt.STREAM,
+)
+def score_gold(given: Options) -> None:
+    """Score how unusual each new Gold row is for its trader."""
+    habits = given.spark.read.parquet(given.args.habits)
+    scored = given.table("scored", monitors.SCORED_GOLD)
+    with given.runner() as runner:
+        monitors.start_anomaly_scores(runner, given.table("gold", layers.GOLD), habits, scored)

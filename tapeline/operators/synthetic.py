@@ -19,13 +19,14 @@ from tapeline.scaling.slices import Slices, rows_before, sum_before
 from tapeline.schemas.avro import Field, trade_schema
 from tapeline.schemas.layers import ARRIVAL_ORDER, EXCHANGES, FEED, LEAVES, SIDES
 
-# The shape of the stand-in feed. The brokers are made up.
+# The shape of the stand-in feed. The symbols and brokers are made up.
 FIRST_TRADE_NUMBER = 100_000
 TRADERS = 1000
 HOT_TRADERS = 10
 HOT_SHARE = 0.7
 PRICE_RANGE = (100, 1000)
 QUANTITY_RANGE = (1, 1000)
+SYMBOLS = tuple(f"SYM{number:02d}" for number in range(1, 51))
 BROKERS = ("Alderwick", "Brambleforth", "Cindervale", "Dunmarrow")
 CHANNELS = ("mobile", "web", "api")
 

@@ -30,3 +30,8 @@ QUERIES: dict[str, Query] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_") and inspect.getfullargspec(function).args == ["spark", "data_dir"]
 }
+
+
+def purpose_of(query: Query) -> str:
+    """What a query returns, in one line."""
+    return query.__doc__.splitlines()[0]

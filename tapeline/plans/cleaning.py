@@ -17,7 +17,7 @@ from tapeline.plans import shared_sql as sql
 from tapeline.plans.workspace import Workspace
 from tapeline.schemas import layers
 from tapeline.schemas.layers import POSITION
-from tapeline.sources.capture import Capture
+from tapeline.sources.capture import Capture, DataDir
 from tapeline.sources.tables import Table
 from tapeline.streaming.drills import crash_and_recover
 from tapeline.streaming.replay import replay_daily
@@ -31,7 +31,7 @@ _DAILY_RUNS = f"""{sql.BRONZE}, {sql.delivered("valid", "flat")},
 on_time AS (SELECT * FROM delivered WHERE watermark IS NULL OR trade_timestamp > watermark)"""
 
 
-def validation_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_flags(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For every Bronze row, which of the standard rules it passes."""
     rules = Rules()
     flagged = rules.flagged(flatten(Capture(spark, data_dir).bronze.read()))
@@ -56,7 +56,7 @@ FROM flagged
 """
 
 
-def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_clean(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The Silver table after streaming all of Bronze at once: each trade's first valid row."""
     work = Workspace(spark, "silver")
     _run_silver(work, Capture(spark, data_dir).bronze, work.lake.silver)
@@ -66,7 +66,7 @@ def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 FIRST_VALID_TRADES_SQL = f"WITH {sql.BRONZE} SELECT * FROM firsts"
 
 
-def silver_state_store_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_state_store_ids(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The trade ids in Silver when Spark's state store deduplicates: each valid id once."""
     work = Workspace(spark, "silver-state-store")
     _run_silver(work, Capture(spark, data_dir).bronze, work.lake.silver, dedup=Dedup.STATE_STORE)
@@ -76,7 +76,7 @@ def silver_state_store_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 VALID_TRADE_IDS_SQL = f"WITH {sql.BRONZE} SELECT DISTINCT trade_id FROM valid"
 
 
-def silver_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_dead_letters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The dead-letter table after streaming Bronze: each row that breaks a rule, and why."""
     return _dead_letters(Capture(spark, data_dir).bronze, Rules())
 
@@ -88,7 +88,7 @@ FROM flagged WHERE NOT is_valid
 """
 
 
-def silver_extra_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_extra_rules(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The rows that become dead letters only once symbols must be listed and traders real."""
     capture = Capture(spark, data_dir)
     rules = with_listing_rules(Rules(), capture.listed_symbols.read())
@@ -110,7 +110,7 @@ WHERE trader_id IN ('', 'null') OR (symbol IN (SELECT symbol FROM listed_symbols
 """
 
 
-def null_trader_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_trader_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The rows without a trader that a watch on the Bronze stream finds."""
     work = Workspace(spark, "null-audit")
     findings = work.table("findings", layers.columns(layers.LEAVES, layers.LINEAGE))
@@ -128,7 +128,7 @@ FROM flat WHERE trader_id IS NULL
 """
 
 
-def silver_restart_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_restart_daily(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Silver after one run a day from the checkpoint. The watermark and the ids carry over."""
     work = Workspace(spark, "silver-daily")
     _replay_silver(work, Capture(spark, data_dir).bronze)
@@ -142,14 +142,14 @@ QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY {sql.ARRIVAL}) = 1
 """
 
 
-def silver_state_store_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_state_store_daily(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Silver after the same daily runs with the ids in Spark's state store: the same rows."""
     work = Workspace(spark, "silver-daily-state")
     _replay_silver(work, Capture(spark, data_dir).bronze, dedup=Dedup.STATE_STORE)
     return work.lake.silver.read().select(*_TRADE, lateness.delivery_date())
 
 
-def silver_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_bounded_dedup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Silver after daily runs that forget an id once the watermark has passed it."""
     work = Workspace(spark, "silver-bounded")
     _replay_silver(work, Capture(spark, data_dir).bronze, dedup=Dedup.BOUNDED)
@@ -173,7 +173,7 @@ SELECT {_TRADE_SQL} FROM daily_firsts JOIN chain USING (trade_id, delivery_date)
 """
 
 
-def late_trade_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_trade_quarantine(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The valid trades that daily runs find behind their watermark, kept instead of vanishing."""
     work = Workspace(spark, "silver-late")
     late = work.table("late", layers.LATE_TRADES)
@@ -187,7 +187,7 @@ SELECT {_TRADE_SQL}, watermark FROM delivered WHERE trade_timestamp <= watermark
 """
 
 
-def silver_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_row_accounting(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Where the rows of each daily run go. The four outcomes add up to the input."""
     return lateness.daily_accounts(flatten(Capture(spark, data_dir).bronze.read()))
 
@@ -212,7 +212,7 @@ FROM outcomes JOIN marks USING (delivery_date) GROUP BY ALL
 """
 
 
-def silver_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_crash_recovery(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A recovery drill: what both outputs hold after Silver dies in mid-batch and is restarted."""
     bronze, work = Capture(spark, data_dir).bronze, Workspace(spark, "crash-drill")
     silver = work.lake.silver

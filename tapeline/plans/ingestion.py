@@ -16,7 +16,7 @@ from tapeline.scaling.scratch import materialize
 from tapeline.scaling.sizing import broadcast_if_small
 from tapeline.schemas.avro import trade_schema
 from tapeline.schemas.layers import INT, LONG, POSITION, columns
-from tapeline.sources.capture import Capture
+from tapeline.sources.capture import Capture, DataDir
 from tapeline.sources.topics import FolderTopic
 from tapeline.streaming import bronze
 from tapeline.streaming.medallion import Lake
@@ -26,19 +26,19 @@ from tapeline.streaming.subscription import subscribe
 BACKLOG_BATCHES = 10
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The Bronze table after streaming the topic from its beginning, flattened."""
     return flatten(_ingested(spark, data_dir).bronze.read()).drop("ingestion_time")
 
 
-def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_quarantine(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The messages that the same job can't decode, with their raw bytes and the reason."""
     raw = [hex_text(name).alias(f"{name}_hex") for name in ("key", "value")]
     quarantined = _ingested(spark, data_dir).quarantine.read()
     return quarantined.select(*POSITION, "kafka_timestamp", *raw, "reason")
 
 
-def topic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_tail(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each readable message as its sender wrote it; fields that its version lacks are null."""
     capture, work = Capture(spark, data_dir), Workspace(spark, "tail")
     registry = capture.registry()
@@ -50,7 +50,7 @@ def topic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten(shown.read())
 
 
-def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_schema_evolution(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Bronze under the newest schema: its old rows, then the topic's messages of every version."""
     capture, work = Capture(spark, data_dir), Workspace(spark, "evolution")
     registry = capture.registry()
@@ -65,7 +65,7 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten(evolved.read()).select("origin", *POSITION, *shown)
 
 
-def bronze_start_at_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_start_at_latest(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What Bronze takes in, per partition, if it first starts at the end of the topic's first day.
 
     The job skips that backlog and stops. The rest arrives while it is down, and two restarts
@@ -110,7 +110,7 @@ FROM marked WHERE backlog_end IS NULL OR "offset" > backlog_end GROUP BY ALL
 """
 
 
-def rate_limited_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_limited_ingest(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The batch that takes in each message, if a batch may hold about a tenth of the backlog."""
     topic, work = Capture(spark, data_dir).topic, Workspace(spark, "rate-limit")
     limit = max(bronze.MESSAGES_PER_BATCH, math.ceil(topic.read().count() / BACKLOG_BATCHES))
@@ -121,7 +121,7 @@ def rate_limited_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.read().select("partition", "offset", "kafka_timestamp", value_bytes, "batch_id")
 
 
-def _ingested(spark: SparkSession, data_dir: str) -> Lake:
+def _ingested(spark: SparkSession, data_dir: DataDir) -> Lake:
     work = Workspace(spark, "bronze")
     with work.run_once() as runner:
         messages = subscribe(runner, Capture(spark, data_dir).topic)

@@ -7,24 +7,24 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.draws import Draws
 from tapeline.operators import synthetic
-from tapeline.sources.capture import Capture
+from tapeline.sources.capture import Capture, DataDir
 
 
-def synthesize_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def synthesize_trades(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """One sound stand-in trade for each record of the feed, at the time that it was sent."""
     capture = Capture(spark, data_dir)
     symbols = synthetic.symbol_choices(capture.listed_symbols.read())
     return synthetic.stand_in_trades(capture.feed.read(), symbols)
 
 
-def skew_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def skew_keys(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Silver's trades with new traders, ten of whom get 70% of the rows."""
     new_trader = synthetic.skewed_trader(Draws("trade_id")).alias("trader_id")
     old_trader = F.col("trader_id").alias("old_trader_id")
     return Capture(spark, data_dir).silver.read().select("trade_id", old_trader, new_trader)
 
 
-def inject_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def inject_lateness(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Silver's trades with 40% of their event times moved back, by seconds or minutes."""
     trades = Capture(spark, data_dir).silver.read()
     marked = trades.withColumn("old_timestamp", F.col("trade_timestamp"))
@@ -32,21 +32,21 @@ def inject_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return delayed.select("trade_id", "old_timestamp", "delay_seconds", "trade_timestamp")
 
 
-def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def inject_duplicates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Silver's trades with a tenth replaced by copies. ``slot_id`` names the replaced trade."""
     slots = Capture(spark, data_dir).silver.read().withColumn("slot_id", F.col("trade_id"))
     shown = ["trade_id", "trader_id", "symbol", "price", "quantity", "trade_timestamp"]
     return synthetic.with_duplicates(slots, Draws("slot_id")).select("slot_id", "kind", *shown)
 
 
-def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+def inject_defects(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Silver's trades as raw JSON records, a tenth of them with one defect."""
     trades = Capture(spark, data_dir).silver.read()
     records = synthetic.as_defective_records(trades, Draws("trade_id"))
     return records.select("trade_id", "defect", "field", "record")
 
 
-def synthesize_faulty_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def synthesize_faulty_feed(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A stand-in for the whole feed, at its pace: raw records with all the faults of a real one."""
     capture = Capture(spark, data_dir)
     symbols = synthetic.symbol_choices(capture.listed_symbols.read())

@@ -9,28 +9,28 @@ from tapeline.learning.late_arrivals import LatenessModel, arrives_late
 from tapeline.operators.days import split_off_newest_day
 from tapeline.operators.metrics import trader_windows, with_window_bounds
 from tapeline.scaling.scratch import materialize
-from tapeline.sources.capture import Capture
+from tapeline.sources.capture import Capture, DataDir
 
 
-def trader_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def trader_segments(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Four segments of traders, by how often, how large and on which side they trade."""
     return segments.segment_traders(Capture(spark, data_dir).silver.read())
 
 
-def late_arrival_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_model(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For each trade of the newest day, whether it came late and the chance that was predicted."""
     earlier, newest = split_off_newest_day(Capture(spark, data_dir).silver.read(), "ingestion_time")
     scored = LatenessModel.fit(earlier).score(newest)
     return scored.select("trade_id", arrives_late().alias("is_late"), "late_chance")
 
 
-def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_forecast(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The newest day's trades per listed symbol and window, actual and forecast."""
     capture = Capture(spark, data_dir)
     return forecast.forecast_newest_day(capture.silver.read(), capture.listed_symbols.read())
 
 
-def trader_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def trader_anomaly_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The newest day's Gold rows, each scored against its trader's habits on the earlier days."""
     trades = Capture(spark, data_dir).silver.read()
     earlier, newest = split_off_newest_day(trades, "trade_timestamp")

@@ -9,14 +9,14 @@ from tapeline.operators import lateness, quality, sketches, topic_health
 from tapeline.operators.rules import Rules, flatten
 from tapeline.plans import shared_sql as sql
 from tapeline.plans.workspace import Workspace
-from tapeline.sources.capture import Capture
+from tapeline.sources.capture import Capture, DataDir
 from tapeline.streaming import totals
 from tapeline.streaming.bronze import start_bronze
 from tapeline.streaming.silver import start_silver
 from tapeline.streaming.subscription import subscribe
 
 
-def dead_letter_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_reason_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many streamed Bronze rows break each rule in each 15 minutes of ingestion."""
     work = Workspace(spark, "reason-counts")
     table = totals.reasons_table(work / "reasons")
@@ -37,7 +37,7 @@ FROM (SELECT *, unnest(reasons) AS reason FROM windowed) GROUP BY window_start,
 """
 
 
-def source_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_quality_scorecard(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Channels and brokers compared by their invalid, repeated and delayed rows, with subtotals."""
     return quality.sender_scorecard(_flat_bronze(spark, data_dir))
 
@@ -58,7 +58,7 @@ FROM ranked GROUP BY ROLLUP (source, broker) HAVING row_count > 0
 """
 
 
-def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What deduplication throws away: exact copies, amendments and other trades under one id."""
     return quality.copy_counts(_flat_bronze(spark, data_dir))
 
@@ -82,12 +82,12 @@ FROM compared GROUP BY trade_id HAVING count(*) > 1
 """
 
 
-def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_column_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A daily profile of every Bronze field, in which drift in the feed shows."""
     return quality.column_profiles(_flat_bronze(spark, data_dir))
 
 
-def watermark_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermark_what_if(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many valid trades each candidate watermark delay would have dropped."""
     return lateness.losses_by_delay(Rules().valid(_flat_bronze(spark, data_dir)))
 
@@ -107,12 +107,12 @@ SELECT *, late_rows / nullif(valid_rows, 0) AS late_share FROM counted
 """
 
 
-def latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def latency_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Typical and tail delays from trade to topic and from topic to Bronze, per channel."""
     return sketches.delay_quantiles(Capture(spark, data_dir).silver.read())
 
 
-def hot_trader_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def hot_trader_keys(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The traders with at least 1% of Bronze's rows, who skew the work of the later layers."""
     return topic_health.hot_keys(_flat_bronze(spark, data_dir), "trader_id")
 
@@ -129,7 +129,7 @@ WINDOW ranking AS (ORDER BY row_count DESC, trader_id NULLS LAST)
 """
 
 
-def heavy_keys_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_keys_stream(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each day's hot message keys, found on the streamed topic with a fixed number of counters."""
     work = Workspace(spark, "heavy-keys")
     counters = totals.key_counters_table(work / "counters")
@@ -139,7 +139,7 @@ def heavy_keys_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_keys(counters.read())
 
 
-def partition_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_skew_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How unevenly the partitions of each topic are loaded, and which key is to blame."""
     return topic_health.partition_loads(Capture(spark, data_dir).messages.read())
 
@@ -158,7 +158,7 @@ FROM counted GROUP BY topic, "partition"
 """
 
 
-def frame_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def frame_census(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Hour by hour, which schema versions senders use and how many frames are broken."""
     capture = Capture(spark, data_dir)
     return topic_health.frame_counts(capture.messages.read(), capture.schemas.read())
@@ -181,7 +181,7 @@ FROM framed LEFT JOIN trade_schemas USING (schema_id) GROUP BY ALL
 """
 
 
-def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def offset_gap_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The runs of topic offsets that never reached Bronze."""
     return topic_health.offset_gaps(Capture(spark, data_dir).bronze.read())
 
@@ -196,7 +196,7 @@ FROM flat QUALIFY missing_count > 0
 """
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Where each partition's messages are after Bronze and Silver have run, and if any is lost."""
     topic, work = Capture(spark, data_dir).topic, Workspace(spark, "reconciliation")
     lake = work.lake
@@ -209,7 +209,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_health.layer_balances(*(table.read() for table in tables))
 
 
-def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumer_backlog(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How far Bronze lagged behind each partition every 5 minutes, which shows stops and stalls."""
     return topic_health.backlog(Capture(spark, data_dir).bronze.read())
 
@@ -225,5 +225,5 @@ WHERE kafka_timestamp <= mark AND mark < ingestion_time GROUP BY ALL
 """
 
 
-def _flat_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def _flat_bronze(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return flatten(Capture(spark, data_dir).bronze.read())

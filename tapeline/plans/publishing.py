@@ -14,24 +14,24 @@ from tapeline.plans import shared_sql as sql
 from tapeline.plans.workspace import Workspace
 from tapeline.schemas import layers
 from tapeline.schemas.avro import trade_schema
-from tapeline.sources.capture import Capture
+from tapeline.sources.capture import Capture, DataDir
 from tapeline.sources.tables import Commit, Table
 from tapeline.sources.topics import FolderTopic
 
 
-def publish_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_trades(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The messages that publishing the feed puts on the topic, one per record that fits."""
     topic, _ = _published_feed(spark, data_dir)
     return topic.read().select("seq", *_key_and_value(), *layers.POSITION, "timestamp")
 
 
-def publish_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_dead_letters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The records that publishing the feed refuses, with the error and the time."""
     _, refused = _published_feed(spark, data_dir)
     return refused.read()
 
 
-def publish_repaired_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_repaired_records(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The messages that a replay adds to the topic, by repairing what publishing had refused."""
     topic, refused = _published_feed(spark, data_dir)
     unrepaired = publish.refused_records_table(Workspace(spark, "repair") / "unrepaired")
@@ -41,7 +41,7 @@ def publish_repaired_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return added.select("seq", *_key_and_value(), *layers.POSITION, "timestamp")
 
 
-def contract_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_gate(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A row for each field of each record that breaks the schema, so senders know what to fix."""
     checked = records.check_records(Capture(spark, data_dir).feed.read(), trade_schema())
     return records.problem_rows(checked, "seq")
@@ -104,7 +104,7 @@ typed AS (
 SCHEMA_PROBLEMS_SQL = f"WITH {_CHECKED_FEED} SELECT * FROM problems"
 
 
-def contract_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_defaults(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The fitting records as typed trades, with the names of the fields that took a default."""
     checked = records.check_records(Capture(spark, data_dir).feed.read(), trade_schema())
     return flatten(checked.where("fits").select("seq", "data", "defaulted"))
@@ -113,7 +113,7 @@ def contract_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 TYPED_RECORDS_SQL = f"WITH {_CHECKED_FEED} SELECT * FROM typed"
 
 
-def feed_outcome_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_outcome_funnel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Hour by hour, how many records the schema refuses, a rule refuses, repeat or are kept."""
     return quality.feed_funnel(Capture(spark, data_dir).feed.read(), trade_schema())
 
@@ -136,7 +136,7 @@ FROM ranked GROUP BY ALL
 """
 
 
-def bronze_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_republish(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The messages from replaying Bronze onto a new topic, by the position of their Bronze row."""
     work = Workspace(spark, "republish")
     topic = FolderTopic(work / "topic", headers=publish.REPLAY_HEADERS)
@@ -146,7 +146,7 @@ def bronze_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.read().select(*position, *_key_and_value())
 
 
-def reject_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_log_replay(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The trades won back from the senders' dead letters, decoded from the topic they went to."""
     work = Workspace(spark, "reject-replay")
     topic = FolderTopic(work / "topic")
@@ -155,7 +155,7 @@ def reject_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten(decoded(topic.read(), FixedDecoder(), strict=True).select("data"))
 
 
-def reject_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_log_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The senders' dead letters by day and kind of error."""
     return reject_logs.error_summary(Capture(spark, data_dir).reject_log.read())
 
@@ -182,7 +182,7 @@ FROM dated GROUP BY ALL
 """
 
 
-def _published_feed(spark: SparkSession, data_dir: str) -> tuple[FolderTopic, Table]:
+def _published_feed(spark: SparkSession, data_dir: DataDir) -> tuple[FolderTopic, Table]:
     """Publish the feed to a new topic, and return that topic and the refused records."""
     work = Workspace(spark, "publish")
     topic = FolderTopic(work / "topic", headers=publish.FEED_HEADERS)

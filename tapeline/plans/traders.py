@@ -9,13 +9,13 @@ from tapeline.operators.rules import only_listed
 from tapeline.plans import shared_sql as sql
 from tapeline.plans.windows import MATCHED_PAIRS_SQL
 from tapeline.plans.workspace import Workspace
-from tapeline.sources.capture import Capture
+from tapeline.sources.capture import Capture, DataDir
 from tapeline.streaming import totals
 
 _SIGNED = "if(side = 'BUY', quantity, -quantity)"
 
 
-def trader_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def trader_daily_rollup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each trader's metrics per day, with the day's busiest window."""
     return reports.trader_days(Capture(spark, data_dir).silver.read())
 
@@ -33,7 +33,7 @@ FROM windowed GROUP BY trade_date, trader_id
 """
 
 
-def top_traders_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_traders_per_window(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The five traders with the highest traded value in every window."""
     return reports.top_traders(Capture(spark, data_dir).silver.read())
 
@@ -51,7 +51,7 @@ FROM totals WINDOW period AS (PARTITION BY window_start) QUALIFY place <= 5
 """
 
 
-def venue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def venue_totals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Daily trading by exchange and side, with all subtotals and exact distinct traders."""
     return reports.venue_days(Capture(spark, data_dir).silver.read())
 
@@ -66,7 +66,7 @@ SELECT * REPLACE (coalesce(exchange, 'ALL') AS exchange, coalesce(side, 'ALL') A
 """
 
 
-def trader_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def trader_volume_spikes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The windows in which a trader trades over three times as often as in the two hours before."""
     return reports.volume_spikes(Capture(spark, data_dir).silver.read())
 
@@ -82,7 +82,7 @@ FROM silver GROUP BY 1, 2 QUALIFY trade_count >= 5 AND trade_count > 3 * baselin
 """
 
 
-def gold_lineage_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_lineage_ranges(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The topic offsets behind every Gold row, for audits and targeted replays."""
     return reports.lineage_ranges(Capture(spark, data_dir).silver.read())
 
@@ -96,7 +96,7 @@ FROM silver GROUP BY ALL
 """
 
 
-def active_traders_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_traders_approx(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimated distinct traders per window, per day and overall, from stored window sketches."""
     per_window = sketches.trader_sketches(Capture(spark, data_dir).silver.read())
     stored = Workspace(spark, "active-traders").table("sketches", per_window.schema)
@@ -104,7 +104,7 @@ def active_traders_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.active_traders(stored.read())
 
 
-def trader_dimension_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def trader_dimension_current(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """One current row per trader, from the dimension table that a stream of Silver keeps."""
     work = Workspace(spark, "traders")
     table = totals.traders_table(work / "traders")
@@ -124,7 +124,7 @@ FROM silver GROUP BY trader_id
 """
 
 
-def trader_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def trader_positions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each trader's net position and cash flow per symbol, as a stream of Silver leaves them."""
     work = Workspace(spark, "positions")
     table = totals.positions_table(work / "positions")
@@ -144,7 +144,7 @@ FROM silver WHERE symbol IS NOT NULL GROUP BY trader_id, symbol
 """
 
 
-def running_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_position(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every trade with its trader's position and traded volume just after it."""
     return positions.running_positions(Capture(spark, data_dir).silver.read())
 
@@ -160,7 +160,7 @@ FROM silver_trades
 """
 
 
-def fifo_realized_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def fifo_realized_profit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each trader's realized profit per symbol, matching buys and sells first in, first out."""
     return positions.fifo_profits(Capture(spark, data_dir).silver.read())
 
@@ -186,12 +186,12 @@ FROM lots LEFT JOIN matched USING (trader_id, symbol) GROUP BY ALL
 """
 
 
-def average_cost_basis(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_cost_basis(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each trader's final position per symbol and its average cost, carried through every trade."""
     return positions.average_costs(Capture(spark, data_dir).silver.read())
 
 
-def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_outliers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The trades in listed symbols that are priced over a tenth away from the day's median."""
     return prices.off_market_trades(_listed_trades(Capture(spark, data_dir)))
 
@@ -206,12 +206,12 @@ QUALIFY count(*) OVER day >= 3
 """
 
 
-def price_band_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_band_clipping(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A plausible price band per listed symbol and day, by removing outliers again and again."""
     return prices.clipped_bands(_listed_trades(Capture(spark, data_dir)))
 
 
-def matched_trader_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_trader_rings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The groups of traders that matching buys and sells connect, directly or through others."""
     return matching.trader_rings(Capture(spark, data_dir).silver.read())
 

@@ -14,7 +14,7 @@ from tapeline.operators.rules import Rules, flatten
 from tapeline.plans import shared_sql as sql
 from tapeline.plans.workspace import Workspace
 from tapeline.schemas.layers import POSITION
-from tapeline.sources.capture import Capture
+from tapeline.sources.capture import Capture, DataDir
 from tapeline.streaming.silver import start_silver
 
 _MERGED = f"""{sql.SILVER}, {sql.BRONZE},
@@ -26,7 +26,7 @@ merged AS (
     QUALIFY row_number() OVER (trade ORDER BY {sql.ARRIVAL}, is_stored) = count(*) OVER trade)"""
 
 
-def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_backfill(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """All of Gold rebuilt from Bronze in one batch, late trades and the last windows included."""
     gold = gold_upkeep.dated_gold_table(Workspace(spark, "backfill") / "gold")
     gold_upkeep.backfill(Capture(spark, data_dir).bronze.read(), gold)
@@ -40,7 +40,7 @@ FROM (SELECT *, {sql.WINDOW_START} AS window_start FROM firsts) GROUP BY window_
 """
 
 
-def gold_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_restatement(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The rows of a Gold table that change when Bronze's amendments are applied to its trades."""
     capture = Capture(spark, data_dir)
     gold = gold_upkeep.dated_gold_table(Workspace(spark, "restatement") / "gold")
@@ -68,7 +68,7 @@ WHERE before IS DISTINCT FROM after
 """
 
 
-def silver_upsert_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_upsert_amendments(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A copy of Silver after Bronze is merged into it, with what the merge did to each trade."""
     capture, work = Capture(spark, data_dir), Workspace(spark, "upsert")
     silver = silver_upkeep.dated_silver_table(work / "silver")
@@ -88,7 +88,7 @@ FROM merged
 """
 
 
-def silver_insert_new_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_insert_new_trades(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The trades that catching up from Bronze adds to a copy of Silver."""
     capture, lake = Capture(spark, data_dir), Workspace(spark, "catch-up").lake
     lake.silver.append(capture.silver.read())
@@ -101,7 +101,7 @@ WITH {sql.BRONZE} SELECT * FROM firsts ANTI JOIN silver_trades USING (trade_id)
 """
 
 
-def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_replay(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What becomes of trades refused as lying in the future, if retried at Bronze's last moment."""
     bronze, work = Capture(spark, data_dir).bronze, Workspace(spark, "dead-letter-replay")
     with work.run_once() as runner:
@@ -125,7 +125,7 @@ FROM early
 """
 
 
-def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_compaction(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The content and number of files of each date's folder after Silver is compacted."""
     compacted = silver_upkeep.dated_silver_table(Workspace(spark, "compaction") / "silver")
     silver_upkeep.compact(Capture(spark, data_dir).silver, compacted)
@@ -140,7 +140,7 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trade_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_version_history(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every version of each trade, after a first load and a second one of the newest day."""
     history = histories.trade_history_table(Workspace(spark, "trade-history") / "history")
     for load in split_off_newest_day(Capture(spark, data_dir).bronze.read(), "ingestion_time"):
@@ -164,7 +164,7 @@ FROM openings WINDOW trade AS (PARTITION BY trade_id ORDER BY {sql.ARRIVAL})
 """
 
 
-def trader_broker_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def trader_broker_history(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each trader's brokers over time, after a first load and a second that has late trades."""
     history = histories.broker_history_table(Workspace(spark, "broker-history") / "history")
     trades = Capture(spark, data_dir).silver.read()

@@ -12,7 +12,7 @@ from tapeline.operators import lateness
 from tapeline.operators.metrics import METRIC_INPUT, with_window_bounds
 from tapeline.plans import shared_sql as sql
 from tapeline.plans.workspace import Workspace
-from tapeline.sources.capture import Capture
+from tapeline.sources.capture import Capture, DataDir
 from tapeline.sources.tables import Commit
 from tapeline.sources.topics import FolderTopic
 from tapeline.streaming import gold
@@ -30,7 +30,7 @@ windowed AS (
     FROM delivered)"""
 
 
-def gold_trader_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_trader_metrics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Gold after streaming Silver: four metrics per trader and closed 15-minute window."""
     work = Workspace(spark, "gold")
     with work.run_once() as runner:
@@ -46,7 +46,7 @@ WHERE {_IS_CLOSED} GROUP BY window_start, trader_id
 """
 
 
-def trader_sliding_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def trader_sliding_metrics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The same metrics over 15-minute windows that start every 5 minutes."""
     work = Workspace(spark, "gold-sliding")
     with work.run_once() as runner:
@@ -64,7 +64,7 @@ WHERE {_IS_CLOSED} GROUP BY window_start, trader_id
 """
 
 
-def gold_restart_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_restart_daily(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Gold after one run a day: open windows carry over, and trades for closed ones are dropped."""
     work = Workspace(spark, "gold-daily")
     replay_daily(
@@ -83,7 +83,7 @@ FROM windowed WHERE NOT is_lost AND {_IS_CLOSED} GROUP BY window_start, trader_i
 """
 
 
-def gold_live_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_live_updates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The last metrics that daily runs in update mode emit for each group, open windows too."""
     work = Workspace(spark, "gold-updates")
     updates = work.table("updates", gold.GOLD_UPDATES)
@@ -103,7 +103,7 @@ FROM windowed WHERE NOT is_lost GROUP BY window_start, trader_id
 """
 
 
-def gold_late_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_late_loss(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The windows in which daily Gold runs lose trades to the watermark, and how much."""
     return lateness.window_losses(Capture(spark, data_dir).silver.read())
 
@@ -118,7 +118,7 @@ FROM windowed GROUP BY window_start, trader_id HAVING lost_count > 0
 """
 
 
-def medallion_topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_topic_to_gold(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Gold after running all three layers on the topic, with each message's time as its arrival."""
     work = Workspace(spark, "topic-to-gold")
     with work.run_once() as runner:
@@ -127,7 +127,7 @@ def medallion_topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_window_bounds(work.lake.gold.read())
 
 
-def medallion_feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_feed_to_gold(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Gold after publishing the raw feed and running all three layers on that topic."""
     feed, work = Capture(spark, data_dir).feed.read(), Workspace(spark, "feed-to-gold")
     topic = FolderTopic(work / "topic", headers=FEED_HEADERS)
@@ -138,7 +138,7 @@ def medallion_feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_window_bounds(lake.gold.read())
 
 
-def trader_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def trader_sessions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each trader's ended sessions. A pause of more than 10 minutes ends one."""
     work = Workspace(spark, "sessions")
     sessions = work.table("sessions", gold.SESSIONS)
@@ -164,7 +164,7 @@ HAVING last_trade_at + INTERVAL 20 MINUTE
 """
 
 
-def symbol_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_candles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The closed 15-minute price candles of the listed symbols."""
     capture, work = Capture(spark, data_dir), Workspace(spark, "candles")
     candles = work.table("candles", gold.CANDLES)
@@ -186,7 +186,7 @@ HAVING window_start + INTERVAL 25 MINUTE <= (SELECT max(trade_timestamp) FROM li
 """
 
 
-def matched_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_trades(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The buys and sells of one lot within 5 seconds that are found as Silver streams in."""
     work = Workspace(spark, "matches")
     matches = work.table("matches", gold.MATCHES)

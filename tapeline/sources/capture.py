@@ -1,7 +1,10 @@
-"""A capture: a folder with the ready-made queries' input tables, each as ``<name>.parquet``."""
+"""A capture: the input tables of the ready-made queries."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,22 +15,73 @@ from tapeline.sources.topics import FolderTopic
 from tapeline.storage import Location
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Where the tables lie: at their ``paths`` by name, or else at ``folder/<name>.parquet``."""
+
+    folder: str | None = None
+    paths: Mapping[str, str] = field(default_factory=dict)
+    layer_format: str = "parquet"
+
+
+# What a query takes to find its tables. Text stands for a ``Layout`` with that folder.
+DataDir = str | Layout
+
+
 class Capture:
-    """The tables of a capture. Each may be a file or a folder, and only those in use must exist."""
+    """The tables of a layout. Each may be a file or a folder, and only those in use must exist."""
+
+    def __init__(self, spark: SparkSession, data_dir: DataDir):
+        self._spark = spark
+        self._layout = data_dir if isinstance(data_dir, Layout) else Layout(str(data_dir))
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        def table(name: str, schema: StructType) -> Table:
-            return Table(Location(spark, data_dir) / f"{name}.parquet", schema)
+    @property
+    def feed(self) -> Table:
+        """Raw JSON records, as senders hand them over."""
+        return self._table("trade_feed", layers.FEED)
 
-        self.feed = table("trade_feed", layers.FEED)
-        self.messages = table("topic_messages", layers.MESSAGES)
-        self.bronze = table("bronze_trades", layers.BRONZE)
-        self.silver = table("silver_trades", layers.SILVER)
-        self.reject_log = table("reject_log", layers.REJECT_LOG)
-        self.schemas = table("trade_schemas", layers.REGISTRY)
-        self.listed_symbols = table("listed_symbols", layers.LISTED_SYMBOLS)
-        self.topic = FolderTopic(self.messages.location)
+    @property
+    def messages(self) -> Table:
+        """The broker's log, with the messages of all topics."""
+        return self._table("topic_messages", layers.MESSAGES)
+
+    @property
+    def topic(self) -> FolderTopic:
+        """The topic of trades within ``messages``."""
+        return FolderTopic(self.messages.location)
+
+    @property
+    def bronze(self) -> Table:
+        """Decoded messages with their lineage."""
+        return self._table("bronze_trades", layers.BRONZE, self._layout.layer_format)
+
+    @property
+    def silver(self) -> Table:
+        """Valid trades, each once."""
+        return self._table("silver_trades", layers.SILVER, self._layout.layer_format)
+
+    @property
+    def reject_log(self) -> Table:
+        """The lines of the senders' dead-letter files."""
+        return self._table("reject_log", layers.REJECT_LOG)
+
+    @property
+    def schemas(self) -> Table:
+        """The registered Avro schemas."""
+        return self._table("trade_schemas", layers.REGISTRY)
+
+    @property
+    def listed_symbols(self) -> Table:
+        """The instruments that may be traded."""
+        return self._table("listed_symbols", layers.LISTED_SYMBOLS)
 
     def registry(self) -> Registry:
-        """The capture's schemas, parsed."""
+        """The ``schemas``, parsed."""
         return Registry.load(self.schemas.read())
+
+    def _table(self, name: str, schema: StructType, table_format: str = "parquet") -> Table:
+        if name in self._layout.paths:
+            return Table(Location(self._spark, self._layout.paths[name]), schema, table_format)
+        if self._layout.folder is None:
+            raise ValueError(f"the query needs the table {name}, but has no path for it")
+        return Table(Location(self._spark, self._layout.folder) / f"{name}.parquet", schema)

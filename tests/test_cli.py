@@ -83,6 +83,8 @@ def test_a_backfill_holds_streamed_gold_and_follows_amendments(site, capsys):
 @pytest.mark.parametrize(
     "line",
     [
+        "publisher --feed @feed --refused @refused-live --topic-folder @OUT",
+        "sketch-traders --silver @silver --sketches @OUT",
         "intake --topic-folder @topic --max-messages 400 --intake @OUT",
         f"evolve {TOPIC} {REGISTRY} --bronze @bronze --quarantine @unreadable --evolved @OUT",
         "gold-live --silver @silver --window 1h --updates @OUT",
@@ -119,6 +121,20 @@ def test_batch_commands_fill_their_tables(site, line):
     assert not site.read(output).isEmpty()
 
 
+def test_a_query_runs_on_the_tables_of_the_chain(site):
+    site.run("query gold_lineage_ranges --silver @silver --output @ranges")
+    traced = sum(row.trade_count for row in site.read("ranges").collect())
+    assert traced == site.read("silver").count()
+    with pytest.raises(ValueError, match="needs the table bronze_trades"):
+        site.run("query duplicate_audit --silver @silver")
+
+
+def test_every_gold_row_is_scored_against_learned_habits(site):
+    site.run("learn-habits --gold @gold --habits @habits")
+    site.stream("score-gold --gold @gold --habits @habits --scored @scored")
+    assert site.read("scored").where("anomaly_score >= 0").count() == site.read("gold").count()
+
+
 def test_senders_logs_are_replayed(site):
     (site.folder / "logs").mkdir()
     entry = json.dumps({"failed_record": trade(price="12.5")})
