@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ TRAITS = {
     "quantity_digits": "length(string(quantity))",
 }
 
-_BUCKETS_PER_TRAIT = 4096
+_FEATURES = 1 << 14
 # The weight of the penalty, in trades. It keeps rare values from getting extreme coefficients.
 _PENALTY = 2.0
 
@@ -39,52 +39,45 @@ def arrives_late(delay: timedelta = WATERMARK_DELAY) -> Column:
 class LatenessModel:
     """A logistic regression on a trade's traits, or a flat chance if there was nothing to learn.
 
-    Each trait is hashed into buckets, so the model has a fixed size and scores null and unseen
-    values too. ``weights`` holds the log-odds that each bucket of each trait adds.
+    Each value of each trait is hashed to one of a fixed number of ``weights``, which add up to the
+    log-odds. So the model doesn't grow with the data, and it scores null and unseen values too.
     """
 
     late_share: float
     intercept: float = 0.0
-    weights: Mapping[str, Sequence[float]] = field(default_factory=dict, repr=False)
+    weights: Sequence[float] = field(default=(), repr=False)
 
     @classmethod
     @scratch_scope()
     def fit(cls, trades: DataFrame, delay: timedelta = WATERMARK_DELAY) -> LatenessModel:
         """Trades are read once and counted by their traits; the fit iterates over those counts."""
         label = arrives_late(delay).cast("double").alias("label")
-        counted = trades.groupBy(*(_bucket(name).alias(name) for name in TRAITS), label).count()
+        counted = trades.groupBy(F.array(*_terms()).alias("terms"), label).count()
         sums = [F.sum("count"), F.sum(F.col("count") * F.col("label"))]
         kinds, (total, late) = materialize_measured(counted, sums)
         if not total or late in (0, total):
             return cls(late / total if total else 0.0)
+        hasher = HashingTF(numFeatures=_FEATURES, inputCol="terms", outputCol="features")
         learner = LogisticRegression(
             weightCol="count", regParam=_PENALTY / total, standardization=False, tol=1e-4
         )
-        regression = learner.fit(_with_features(kinds))
-        weights = regression.coefficients.toArray().reshape(len(TRAITS), -1).tolist()
-        return cls(late / total, regression.intercept, dict(zip(TRAITS, weights)))
+        regression = learner.fit(hasher.transform(kinds))
+        return cls(late / total, regression.intercept, regression.coefficients.toArray().tolist())
 
     def score(self, trades: DataFrame) -> DataFrame:
         """Add ``late_chance``. It is a plain column expression, so it works on streams too."""
         if not self.weights:
             return trades.withColumn("late_chance", F.lit(self.late_share))
-        log_odds = self.intercept + sum(
-            F.get(F.from_json(F.lit(json.dumps(weights)), "array<double>"), _bucket(name))
-            for name, weights in self.weights.items()
-        )
+        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
+        log_odds = self.intercept + sum(F.get(weights, feature_of(term)) for term in _terms())
         return trades.withColumn("late_chance", 1 / (1 + F.exp(-log_odds)))
 
 
-def _bucket(trait: str) -> Column:
-    return F.pmod(F.xxhash64(F.expr(TRAITS[trait])), F.lit(_BUCKETS_PER_TRAIT)).cast("int")
+def feature_of(term: Column, features: int = _FEATURES) -> Column:
+    """The index that ``HashingTF`` gives a term of the type long. Both use the same MurmurHash3."""
+    return F.pmod(F.hash(term), F.lit(features))
 
 
-def _with_features(kinds: DataFrame) -> DataFrame:
-    """One feature per bucket. The number of buckets is declared, as training may not fill all."""
-    declared = {"ml_attr": {"type": "nominal", "num_vals": _BUCKETS_PER_TRAIT}}
-    buckets = [F.col(name).alias(name, metadata=declared) for name in TRAITS]
-    rows = kinds.select(*buckets, "label", "count")
-    vectors = [f"{name}_vector" for name in TRAITS]
-    encoder = OneHotEncoder(inputCols=list(TRAITS), outputCols=vectors, dropLast=False)
-    encoded = encoder.fit(rows).transform(rows)
-    return VectorAssembler(inputCols=vectors, outputCol="features").transform(encoded)
+def _terms() -> list[Column]:
+    """For each trait, a number that stands for its name and value."""
+    return [F.xxhash64(F.lit(name), F.expr(value)) for name, value in TRAITS.items()]

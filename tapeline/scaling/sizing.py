@@ -11,8 +11,8 @@ from tapeline.storage import Location
 
 BROADCAST_FILE_BYTES = 8 << 20
 _BROADCAST_FILES = 1000
-# For fewer rows than this, a further task and the shuffle to it cost more than they save.
-_ROWS_WORTH_A_TASK = 40_000
+# For smaller files than this, a shuffle to more tasks costs more than it saves.
+SPREAD_FILE_BYTES = 4 << 20
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -20,10 +20,8 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
     Larger ones get a shuffle join, in which adaptive execution splits the hot keys.
     """
-    files = stored.inputFiles()
-    sizes = (Location(stored.sparkSession, unquote(uri)).size() for uri in files)
-    is_small = 0 < len(files) <= _BROADCAST_FILES and sum(sizes) <= BROADCAST_FILE_BYTES
-    return F.broadcast(stored) if is_small else stored
+    size = _file_bytes(stored, max_files=_BROADCAST_FILES)
+    return F.broadcast(stored) if size is not None and size <= BROADCAST_FILE_BYTES else stored
 
 
 def spread_over_cores(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -34,9 +32,16 @@ def spread_over_cores(rows: DataFrame, stored: DataFrame | None = None) -> DataF
     """
     stored = rows if stored is None else stored
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    if stored.isStreaming or not 0 < len(stored.inputFiles()) <= cores // 2:
+    size = _file_bytes(stored, max_files=cores // 2)
+    if size is None or size < SPREAD_FILE_BYTES:
         return rows
-    per_task = stored.groupBy(F.spark_partition_id()).count()
-    busy_tasks, row_count = per_task.agg(F.count("*"), F.sum("count")).first()
-    tasks = min(cores, (row_count or 0) // _ROWS_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 2 * busy_tasks else rows
+    busy_tasks = stored.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(cores) if 2 * busy_tasks < cores else rows
+
+
+def _file_bytes(stored: DataFrame, max_files: int) -> int | None:
+    """The size of the files behind some rows; None if there are none, or too many to ask."""
+    files = [] if stored.isStreaming else stored.inputFiles()
+    if not 0 < len(files) <= max_files:
+        return None
+    return sum(Location(stored.sparkSession, unquote(uri)).size() for uri in files)

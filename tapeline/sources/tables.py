@@ -88,6 +88,8 @@ class Table:
 
     def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
         """Spark's own exactly-once sink for this table."""
+        if self.format != "delta" and not (self.is_new() or self._has_file_sink()):
+            raise ValueError(f"a file sink would hide the rows that {self.location.path} holds")
         self.create()
         writer = stream.select(*self.schema.names).writeStream
         return writer.format(self.format).option("path", self.location.path)
@@ -98,7 +100,7 @@ class Table:
         rows = rows.select(*self.schema.names)
         if self.format == "delta":
             self.location.write(rows, self.format, txnAppId=commit.writer, txnVersion=commit.number)
-        elif (self.location / "_spark_metadata").exists():
+        elif self._has_file_sink():
             raise ValueError(f"{self.location.path} belongs to a stream's file sink")
         elif not (self.location / str(commit)).exists():
             staged = OwnFolder.create(self.location, "_staged")
@@ -109,6 +111,10 @@ class Table:
         """The last step of an ``append``: make its written files visible."""
         staged.publish_as(self.location / str(commit))
 
+    def _has_file_sink(self) -> bool:
+        """Readers of such a table see only the files that the sink has logged."""
+        return (self.location / "_spark_metadata").exists()
+
     def _configured(self, reader):
         if self.format == "delta":
             return reader.format("delta")

@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from enum import StrEnum
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -92,15 +93,19 @@ class IdsInStateStore(SeenIds):
 class RecentIds(SeenIds):
     """An id is kept until the watermark has passed it. The state is bounded, but ids can return."""
 
+    @cached_property
+    def open_ids(self) -> Carryover:
+        """One object for all batches, so that it can remove the versions that it has replaced."""
+        return open_ids_of(self.checkpoints, self.delay)
+
     def append_new(self, on_time: DataFrame, batch: Batch) -> None:
-        open_ids = open_ids_of(self.checkpoints, self.delay)
-        if open_ids.is_past(batch):
+        if self.open_ids.is_past(batch):
             return
-        blocking = open_ids.received_by(batch)
+        blocking = self.open_ids.received_by(batch)
         firsts = first_arrivals(on_time, self.order)
         with cached(firsts.join(blocking, "trade_id", "left_anti")) as kept:
             self.silver.append(kept, batch.commit)
-            open_ids.hand_on(blocking.unionByName(kept.select(*blocking.columns)), batch)
+            self.open_ids.hand_on(blocking.unionByName(kept.select(*blocking.columns)), batch)
 
 
 def open_seen_ids(

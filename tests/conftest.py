@@ -19,7 +19,8 @@ pytest.register_assert_rewrite("tests.support.comparing")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
-        "spark.master": "local[8]",
+        # A failed task is run once more, as it would be on a cluster.
+        "spark.master": "local[8,2]",
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

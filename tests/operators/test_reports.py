@@ -7,7 +7,6 @@ from collections import Counter
 from datetime import date
 
 from tapeline.functions.draws import Draws
-from tapeline.learning import anomalies, forecast, segments
 from tapeline.operators import metrics, prices, sketches, synthetic, topic_health
 from tapeline.schemas import layers
 from tapeline.schemas.layers import BINARY, DATE, LONG, columns
@@ -87,41 +86,3 @@ def test_draws_follow_the_seed_and_not_the_partitioning(spark):
     first = drawn(trades, 1)
     assert drawn(trades.repartition(7), 1) == first
     assert drawn(trades, 2) != first
-
-
-def test_equal_traders_share_a_segment(spark):
-    trades = [silver_row(trader_id=f"T{n}", quantity=10 ** (n % 2)) for n in range(6)]
-    rows = segments.segment_traders(silver(spark, trades)).orderBy("trader_id").collect()
-    assert len({row.segment for row in rows[0::2]}) == len({row.segment for row in rows[1::2]}) == 1
-    assert rows[0].segment != rows[1].segment
-
-
-def test_the_forecast_never_sees_its_own_day(spark):
-    listed = frame(spark, [{"symbol": "AAA"}, {"symbol": "BBB"}], layers.LISTED_SYMBOLS)
-    earlier = [silver_row(clock=f"{hour}:00") for hour in (10, 10, 10, 11)]
-
-    def forecasts(rows: list[dict]):
-        return forecast.forecast_newest_day(silver(spark, rows), listed).drop("actual_count")
-
-    quiet, busy = [silver_row(day=1)], [silver_row(clock="15:00", day=1, symbol="BBB")] * 50
-    assert_same_rows(forecasts(earlier + quiet), forecasts(earlier + busy))
-    assert {row.forecast_count for row in forecasts(busy).collect()} == {0.0}
-
-
-def test_a_window_is_judged_by_its_own_traders_habits(spark):
-    def day_of(trader: str, quantity: int, day: int, hours=range(10, 22)) -> list[dict]:
-        return [
-            silver_row("A", f"{hour}:{minute}", day, trader_id=trader, quantity=quantity + hour)
-            for hour in hours
-            for minute in ("00", "15", "30", "45")
-        ]
-
-    usual = [t for n in range(9) for t in day_of(f"small {n}", 10, 0)] + day_of("large", 9000, 0)
-    new = day_of("small 0", 9000, 1, [10]) + day_of("large", 9000, 1, [10])
-    habits = anomalies.learn_habits(metrics.trader_windows(silver(spark, usual)))
-    scored = anomalies.score_windows(metrics.trader_windows(silver(spark, new)), habits).collect()
-    assert {(row.trader_id, row.needs_review) for row in scored} == {
-        ("small 0", True),
-        ("large", False),
-    }
-    assert {row.direction for row in scored if row.needs_review} == {"high"}

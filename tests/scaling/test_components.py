@@ -8,7 +8,7 @@ import pytest
 
 from tapeline.scaling.components import connected_components
 from tapeline.schemas.layers import STRING, columns
-from tapeline.session import applied_settings
+from tapeline.session import applied_defaults
 from tests.support.rows import frame
 
 
@@ -31,6 +31,6 @@ def test_a_long_chain_a_hub_and_a_tangle(spark, edges_per_batch):
     rows = [{"high": high, "low": low} for high, low in edges]
     batching = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_batch)}
     graph = frame(spark, rows, columns(high=STRING, low=STRING))
-    with applied_settings(spark, batching):
+    with applied_defaults(spark, batching):
         found = connected_components(graph).collect()
     assert sorted(map(tuple, found)) == searched(edges)

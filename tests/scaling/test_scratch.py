@@ -33,7 +33,9 @@ def test_only_rows_measured_to_be_small_are_broadcast(spark, monkeypatch):
     assert sizing.broadcast_if_small(stored) is stored
 
 
-def test_only_a_large_file_that_one_task_would_read_is_spread(spark):
+def test_only_a_large_file_that_one_task_would_read_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "SPREAD_FILE_BYTES", 100_000)
+
     def is_spread(rows: int, files: int) -> bool:
         stored = scratch.materialize(spark.range(0, rows, numPartitions=files))
         return sizing.spread_over_cores(stored) is not stored

@@ -50,6 +50,13 @@ def test_a_file_sinks_table_takes_no_appends_that_its_readers_would_miss(spark,
         sink.append(spark.range(2))
 
 
+def test_a_file_sink_cant_take_over_a_table_and_hide_its_rows(spark, folder):
+    table = Table(folder / "numbers", NUMBERS)
+    table.append(spark.range(2))
+    with pytest.raises(ValueError, match="would hide"):
+        table.stream_writer(table.read_stream())
+
+
 def test_only_the_named_partitions_are_replaced_even_by_nothing(spark, by_tens):
     by_tens.replace(spark.range(0, 30, 5))
     by_tens.replace(spark.range(11, 13), partitions={"1", "2"})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,3 +22,14 @@ def forget_last_commit(checkpoint: Location) -> None:
 def failing_on(rows: DataFrame, condition: str) -> DataFrame:
     """The same rows, except that a task fails when it meets one that has the condition."""
     return rows.where(F.when(F.expr(condition), F.raise_error("planned failure")).otherwise(True))
+
+
+def failing_once_per_task(rows: DataFrame) -> DataFrame:
+    """The same rows, except that each task's first attempt fails after passing them all on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("planned failure")
+
+    return rows.mapInArrow(pass_on, rows.schema)
