@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 MAGIC = b"\x00"
 FRAME_BYTES = 5
+# The fault of a sound frame whose id isn't in the registry.
+UNKNOWN_SCHEMA = "unknown_schema"
 
 
 def framed(schema_id: int, body: Column) -> Column:
@@ -25,13 +27,12 @@ def schema_id_of(value: Column) -> Column:
     return F.when((F.length(value) >= FRAME_BYTES) & _has_magic(value), schema_id)
 
 
-def frame_fault(value: Column, is_registered: Column) -> Column:
+def frame_fault(value: Column) -> Column:
     """The first thing that is wrong with a value's frame, or null if nothing is."""
     return (
         F.when(value.isNull(), "null_value")
         .when(F.length(value) < FRAME_BYTES, "too_short")
         .when(~_has_magic(value), "bad_magic")
-        .when(~is_registered, "unknown_schema")
     )
 
 

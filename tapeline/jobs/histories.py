@@ -63,7 +63,8 @@ def load_trade_history(bronze: DataFrame, history: VersionedTable, rules: Rules
         trades = trades.where(~is_known.eqNullSafe(True))
     rows = materialize(trades).withColumn("step", F.lit(1))
     if not history.is_new():
-        reopened = stored.where("is_current").join(rows, "trade_id", "left_semi")
+        with_news = rows.select("trade_id").distinct()
+        reopened = stored.where("is_current").join(with_news, "trade_id", "left_semi")
         steps = reopened.select(*_TRADE_VERSION.names, F.col("version_no").alias("step"))
         rows = materialize(steps).unionByName(rows)
     changes = versions(rows, "trade_id", ARRIVAL_ORDER, AMENDABLE, F.col("step"))
@@ -127,13 +128,12 @@ def _rewind_points(new_trades: DataFrame, stored: DataFrame) -> DataFrame:
     ``resume_at`` is null if the trader's history has to be redone from its start.
     """
     earliest = new_trades.groupBy("trader_id").agg(F.min("trade_timestamp").alias("earliest"))
-    began_before = F.col("valid_from") < F.col("earliest")
     opening = F.expr("struct(valid_from AS trade_timestamp, first_trade_id AS trade_id)")
-    return (
-        earliest.join(stored, "trader_id", "left")
+    last_untouched = (
+        stored.join(earliest, "trader_id")
+        .where(F.col("valid_from") < F.col("earliest"))
         .groupBy("trader_id")
-        .agg(
-            F.max(F.when(began_before, F.col("version_no")).otherwise(1)).alias("resume_no"),
-            F.max(F.when(began_before, opening)).alias("resume_at"),
-        )
+        .agg(F.max("version_no").alias("resume_no"), F.max(opening).alias("resume_at"))
     )
+    points = earliest.join(last_untouched, "trader_id", "left").drop("earliest")
+    return points.fillna({"resume_no": 1})

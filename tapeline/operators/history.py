@@ -1,4 +1,13 @@
-"""Type 2 histories: one row for each period in which some values stayed the same."""
+"""Type 2 histories: one row for each period in which some values stayed the same.
+
+A hot key's history is too long for one task, so it is worked out in two steps. First each slice
+finds the *runs* of equal values among its own rows. Then one summary row per slice mends the
+*seams*, where a cut has split a run:
+
+    values     a a b b | b b b b | b c c a
+    runs       1   2   | 1       | 1 2   3
+    versions   1   2   |         |   3   4
+"""
 
 from __future__ import annotations
 
@@ -43,11 +52,16 @@ def versions(
 
 
 def _opening(row: Column, time: Column) -> Column:
+    """Where a run begins: the number of its first row, counted from 1, and that row's time."""
     return F.struct(row.cast("long").alias("row"), time.alias("time"))
 
 
 def _runs_inside(slices: Slices, state: Column, step: Column) -> DataFrame:
-    """The opening rows of each slice, numbered as if the slice were a whole history."""
+    """The opening rows of each slice, numbered as if the slice were a whole history.
+
+    Each gains its ``_number``, its own ``_opening`` and the ``_next`` one in the slice, and the
+    number of ``_rows`` that its key has in the slice.
+    """
     inside = slices.inside()
     marked = slices.shuffled().withColumns(
         {

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions import money
-from tapeline.functions.times import micros, micros_between, utc_date, watermark_after
+from tapeline.functions.times import micros, micros_between, period_start, utc_date, watermark_after
 from tapeline.operators.metrics import WATERMARK_DELAY, WINDOW, window_start
 from tapeline.operators.quality import outcome_counts
 from tapeline.operators.rules import Rules
@@ -87,11 +87,7 @@ def losses_by_delay(
 
     The running high mark is taken over one row per batch, and one pass tests all the delays.
     """
-    batches = valid_trades.groupBy("ingestion_time").agg(F.max("trade_timestamp").alias("latest"))
-    marked = Slices.cut(materialize(batches), [], ["ingestion_time"]).accumulate(
-        max_before("high_mark", F.col("latest"))
-    )
-    marks = broadcast_if_small(materialize(marked.select("ingestion_time", "high_mark")))
+    marks = broadcast_if_small(materialize(_high_marks(valid_trades)))
     behind = micros_between("trade_timestamp", "high_mark")
 
     def losses(minutes: int) -> Column:
@@ -105,3 +101,46 @@ def losses_by_delay(
 
     all_losses = F.array(*map(losses, delay_minutes)).alias("losses")
     return valid_trades.join(marks, "ingestion_time").agg(all_losses).select(F.inline("losses"))
+
+
+def window_freshness(trades: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
+    """For each window with trades, when Gold could close it and how many trades came after that.
+
+    ``closed_at`` is the first ``ingestion_time`` whose trades push the watermark to the window's
+    end, and null while the window is open. The time to close grows when trading is thin or
+    ingestion stops.
+    """
+    counted = trades.groupBy(window_start(), "ingestion_time").agg(
+        F.count("*").alias("trades"), F.max("trade_timestamp").alias("latest")
+    )
+    arrivals = materialize(counted)
+    closings = broadcast_if_small(materialize(_closing_times(arrivals, delay)))
+    missed = F.when(F.col("ingestion_time") > F.col("closed_at"), F.col("trades")).otherwise(0)
+    waited = (micros_between("window_start", "closed_at") - micros(WINDOW)) / 1e6
+    return (
+        arrivals.join(closings, "window_start")
+        .groupBy("window_start", "closed_at", waited.alias("seconds_to_close"))
+        .agg(F.sum("trades").alias("trade_count"), F.sum(missed).alias("missed_trades"))
+    )
+
+
+def _high_marks(trades: DataFrame) -> DataFrame:
+    """Per ``ingestion_time``, the latest event time of all the batches before it."""
+    batches = trades.groupBy("ingestion_time").agg(F.max("trade_timestamp").alias("latest"))
+    slices = Slices.cut(materialize(batches), [], ["ingestion_time"])
+    marked = slices.accumulate(max_before("high_mark", F.col("latest")))
+    return marked.select("ingestion_time", "high_mark")
+
+
+def _closing_times(arrivals: DataFrame, delay: timedelta) -> DataFrame:
+    """Each window's ``closed_at``: the first arrival that puts the watermark in a later window.
+
+    The final ordering is over one row per window, of which there are 96 a day.
+    """
+    reached = period_start(watermark_after("latest", delay), WINDOW).alias("window_start")
+    steps = arrivals.select(reached, "ingestion_time").unionByName(
+        arrivals.select("window_start"), allowMissingColumns=True
+    )
+    firsts = steps.groupBy("window_start").agg(F.min("ingestion_time").alias("reached_at"))
+    later = Window.orderBy(F.desc("window_start")).rowsBetween(Window.unboundedPreceding, -1)
+    return firsts.select("window_start", F.min("reached_at").over(later).alias("closed_at"))

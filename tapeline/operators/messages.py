@@ -84,8 +84,11 @@ class RegistryDecoder:
         """Why a value can't be decoded: a fault of its frame, or bad_body. Null if it can."""
         writer_id = frames.schema_id_of(value)
         is_sound = avro_binary.is_decodable(frames.body_of(value), writer_id, self.writers)
-        frame_fault = frames.frame_fault(value, writer_id.isin(list(self.writers)))
-        return F.coalesce(frame_fault, F.when(~is_sound, "bad_body"))
+        return F.coalesce(
+            frames.frame_fault(value),
+            F.when(~writer_id.isin(list(self.writers)), frames.UNKNOWN_SCHEMA),
+            F.when(~is_sound, "bad_body"),
+        )
 
 
 Decoder = FixedDecoder | RegistryDecoder

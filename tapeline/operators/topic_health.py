@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions import frames
-from tapeline.functions.times import HOUR, micros, period_start
-from tapeline.scaling.sizing import broadcast_if_small
+from tapeline.functions.times import HOUR, micros, period_start, utc_date
 from tapeline.scaling.slices import Slices, max_before
 from tapeline.schemas.layers import POSITION
 
@@ -20,21 +19,35 @@ _MARKS_PER_BLOCK = 256
 
 
 def frame_counts(messages: DataFrame, registry: DataFrame) -> DataFrame:
-    """Messages and body bytes per topic, hour, frame status and schema id. No body is decoded."""
+    """Messages and body bytes per topic, hour, frame status and schema id. No body is decoded.
+
+    Nearly all messages name the same schema, so they are counted before ids are looked up.
+    """
     value = F.col("value")
-    known = broadcast_if_small(registry.select("schema_id", F.lit(True).alias("known")))
-    named = messages.withColumn("schema_id", frames.schema_id_of(value))
-    framed = named.join(known, "schema_id", "left")
-    fault = frames.frame_fault(value, F.col("known").isNotNull())
-    return framed.groupBy(
+    counts = messages.groupBy(
         "topic",
         period_start("timestamp", HOUR).alias("hour_start"),
-        F.coalesce(fault, F.lit("registered")).alias("status"),
-        "schema_id",
+        frames.frame_fault(value).alias("fault"),
+        frames.schema_id_of(value).alias("schema_id"),
     ).agg(
         F.count("*").alias("message_count"),
         F.sum(F.greatest(F.length(value) - frames.FRAME_BYTES, F.lit(0))).alias("body_bytes"),
     )
+    known = registry.select("schema_id", F.lit("registered").alias("if_known"))
+    status = F.coalesce("fault", "if_known", F.lit(frames.UNKNOWN_SCHEMA)).alias("status")
+    return counts.join(known, "schema_id", "left").select(
+        "topic", "hour_start", status, "schema_id", "message_count", "body_bytes"
+    )
+
+
+def delivered_ranges(messages: DataFrame) -> DataFrame:
+    """Per partition and UTC date, how many messages the topic took, and at which offsets."""
+    return messages.groupBy(*PARTITION, utc_date("timestamp").alias("sent_date")).agg(
+        F.count("*").alias("message_count"),
+        F.sum(F.length("value")).alias("value_bytes"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+    )
 
 
 def partition_loads(messages: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.frames import hex_text
 from tapeline.jobs import publish
-from tapeline.operators import quality, records, reject_logs
+from tapeline.operators import quality, records, reject_logs, topic_health
 from tapeline.operators.messages import FixedDecoder, decoded
 from tapeline.operators.rules import flatten
 from tapeline.plans import shared_sql as sql
@@ -17,6 +17,7 @@ from tapeline.schemas.avro import trade_schema
 from tapeline.sources.capture import Capture, DataDir
 from tapeline.sources.tables import Commit, Table
 from tapeline.sources.topics import FolderTopic
+from tapeline.streaming.publisher import start_publisher
 
 
 def publish_trades(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -41,6 +42,16 @@ def publish_repaired_records(spark: SparkSession, data_dir: DataDir) -> DataFram
     return added.select("seq", *_key_and_value(), *layers.POSITION, "timestamp")
 
 
+def publisher_deliveries(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """What the streaming publisher delivers to each partition each day, and at which offsets."""
+    work = Workspace(spark, "publisher")
+    topic = FolderTopic(work / "topic", headers=publish.FEED_HEADERS)
+    refused = publish.refused_records_table(work / "refused")
+    with work.run_once() as runner:
+        start_publisher(runner, Capture(spark, data_dir).feed, topic, refused)
+    return topic_health.delivered_ranges(topic.read())
+
+
 def contract_gate(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A row for each field of each record that breaks the schema, so senders know what to fix."""
     checked = records.check_records(Capture(spark, data_dir).feed.read(), trade_schema())

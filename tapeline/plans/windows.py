@@ -118,6 +118,26 @@ FROM windowed GROUP BY window_start, trader_id HAVING lost_count > 0
 """
 
 
+def gold_freshness(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """How long after its end each window could be closed, and how many trades still missed it."""
+    return lateness.window_freshness(Capture(spark, data_dir).silver.read())
+
+
+WINDOW_FRESHNESS_SQL = f"""
+WITH {sql.SILVER},
+windowed AS (SELECT *, {sql.WINDOW_START} AS window_start FROM silver),
+closings AS (
+    SELECT window_start, (SELECT min(ingestion_time) FROM silver
+                          WHERE trade_timestamp >= window_start + INTERVAL 25 MINUTE) AS closed_at
+    FROM (SELECT DISTINCT window_start FROM windowed))
+SELECT window_start, closed_at,
+       (epoch_us(closed_at) - epoch_us(window_start + INTERVAL 15 MINUTE)) / 1e6
+           AS seconds_to_close,
+       count(*) AS trade_count, count(*) FILTER (ingestion_time > closed_at) AS missed_trades
+FROM windowed JOIN closings USING (window_start) GROUP BY window_start, closed_at
+"""
+
+
 def medallion_topic_to_gold(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Gold after running all three layers on the topic, with each message's time as its arrival."""
     work = Workspace(spark, "topic-to-gold")

@@ -21,4 +21,4 @@ def start_publisher(
     def publish(batch: Batch) -> None:
         publish_feed(batch.rows, topic, refused, encoder, batch.commit)
 
-    runner.start_batches("publisher", feed.read_stream(), publish)
+    runner.start_batches("publisher", feed.read_stream(spread=True), publish)

@@ -29,6 +29,7 @@ STATED = {
     windows.gold_restart_daily: windows.DAILY_GOLD_SQL,
     windows.gold_live_updates: windows.LATEST_UPDATES_SQL,
     windows.gold_late_loss: windows.WINDOW_LOSSES_SQL,
+    windows.gold_freshness: windows.WINDOW_FRESHNESS_SQL,
     windows.trader_sessions: windows.ENDED_SESSIONS_SQL,
     windows.symbol_candles: windows.CANDLES_SQL,
     windows.matched_trades: windows.MATCHED_PAIRS_SQL,
