@@ -11,7 +11,7 @@ from tapeline.operators.matching import MATCH_GAP
 from tapeline.operators.messages import Encoder, FixedDecoder
 from tapeline.operators.metrics import SESSION_GAP
 from tapeline.schemas import layers
-from tapeline.sources.tables import Commit, Console
+from tapeline.sources.console import PREVIEW_ROWS, Console
 from tapeline.streaming import bronze as bronze_jobs
 from tapeline.streaming import gold as gold_jobs
 from tapeline.streaming import monitors, totals
@@ -19,6 +19,7 @@ from tapeline.streaming.medallion import Lake, start_from_feed, start_medallion
 from tapeline.streaming.publisher import start_publisher
 from tapeline.streaming.seen_ids import Dedup
 from tapeline.streaming.silver import start_null_audit, start_silver
+from tapeline.streaming.subscription import subscribe
 
 COMMANDS = Commands()
 
@@ -143,7 +144,6 @@ def medallion(given: Options) -> None:
     opt.FEED,
     opt.REFUSED,
     path("--lake", "the folder for the tables of all layers"),
-    option("--commit", "a name for this load, so a rerun adds nothing", type=Commit, required=True),
     opt.TOPIC,
     opt.SCHEMA_FILE,
     opt.STREAM,
@@ -153,11 +153,10 @@ def feed_to_gold(given: Options) -> None:
     with given.runner() as runner:
         start_from_feed(
             runner,
-            given.feed().read(),
+            given.feed(),
             given.topic(publish.FEED_HEADERS),
             publish.refused_records_table(given.location("refused")),
             Lake.under(given.location("lake"), given.args.format, publish.FEED_HEADERS),
-            given.args.commit,
             Encoder(given.schema()),
         )
 
@@ -166,8 +165,10 @@ def feed_to_gold(given: Options) -> None:
 def tail(given: Options) -> None:
     """Print a topic's messages, each decoded with the schema that it was written with."""
     with given.runner() as runner:
-        messages = given.messages(runner)
-        bronze_jobs.start_tail(runner, messages, given.registry(), Console(), Console())
+        # No batch may hold more messages than are printed of it.
+        console = Console(given.args.max_messages or PREVIEW_ROWS)
+        messages = subscribe(runner, given.topic(), given.args.start, console.rows_per_batch)
+        bronze_jobs.start_tail(runner, messages, given.registry(), console, console)
 
 
 @COMMANDS.add(
@@ -207,11 +208,17 @@ def evolve(given: Options) -> None:
         )
 
 
-@COMMANDS.add(opt.BRONZE, option("--column", "the leaf to watch", default="trader_id"), opt.STREAM)
+@COMMANDS.add(
+    opt.BRONZE,
+    option("--column", "the leaf to watch", default="trader_id"),
+    path("--findings", "append the rows to this table instead of printing them", required=False),
+    opt.STREAM,
+)
 def watch_nulls(given: Options) -> None:
     """Print the Bronze rows that lack a trader, or another field."""
+    sink = given.table("findings", layers.FLAT_BRONZE) or Console()
     with given.runner() as runner:
-        start_null_audit(runner, given.bronze(), Console(), given.args.column)
+        start_null_audit(runner, given.bronze(), sink, given.args.column)
 
 
 @COMMANDS.add(

@@ -113,7 +113,7 @@ WHERE trader_id IN ('', 'null') OR (symbol IN (SELECT symbol FROM listed_symbols
 def null_trader_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The rows without a trader that a watch on the Bronze stream finds."""
     work = Workspace(spark, "null-audit")
-    findings = work.table("findings", layers.columns(layers.LEAVES, layers.LINEAGE))
+    findings = work.table("findings", layers.FLAT_BRONZE)
     with work.run_once() as runner:
         start_null_audit(runner, Capture(spark, data_dir).bronze, findings)
     shown = ["trade_id", "symbol", "price", "quantity", "trade_timestamp", "source"]

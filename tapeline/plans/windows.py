@@ -13,7 +13,6 @@ from tapeline.operators.metrics import METRIC_INPUT, with_window_bounds
 from tapeline.plans import shared_sql as sql
 from tapeline.plans.workspace import Workspace
 from tapeline.sources.capture import Capture, DataDir
-from tapeline.sources.tables import Commit
 from tapeline.sources.topics import FolderTopic
 from tapeline.streaming import gold
 from tapeline.streaming.medallion import Lake, start_from_feed, start_medallion
@@ -149,12 +148,12 @@ def medallion_topic_to_gold(spark: SparkSession, data_dir: DataDir) -> DataFrame
 
 def medallion_feed_to_gold(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Gold after publishing the raw feed and running all three layers on that topic."""
-    feed, work = Capture(spark, data_dir).feed.read(), Workspace(spark, "feed-to-gold")
+    feed, work = Capture(spark, data_dir).feed, Workspace(spark, "feed-to-gold")
     topic = FolderTopic(work / "topic", headers=FEED_HEADERS)
     refused = refused_records_table(work / "refused")
     lake = Lake.under(work.folder, headers=FEED_HEADERS)
     with work.run_once() as runner:
-        start_from_feed(runner, feed, topic, refused, lake, Commit("feed"))
+        start_from_feed(runner, feed, topic, refused, lake)
     return with_window_bounds(lake.gold.read())
 
 

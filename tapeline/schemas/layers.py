@@ -34,16 +34,18 @@ def columns(*bases: T.StructType, **types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in (inherited | types).items()])
 
 
+# Raw records as senders hand them over, and those of them that publishing refuses.
 FEED = columns(seq=LONG, record=STRING, sent_at=TIMESTAMP)
-
 REFUSED_RECORDS = columns(seq=LONG, error_message=STRING, failed_record=STRING, failed_at=STRING)
 
+# The lines of the senders' own dead-letter files.
 REJECT_LOG = columns(log_file=STRING, line=STRING)
 
 REGISTRY = columns(schema_id=LONG, subject=STRING, version=INT, schema_json=STRING)
 
 LISTED_SYMBOLS = columns(symbol=STRING)
 
+# A topic, with the columns of Spark's Kafka source.
 MESSAGES = columns(
     key=BINARY,
     value=BINARY,
@@ -54,6 +56,7 @@ MESSAGES = columns(
     timestamptype=INT,
 )
 
+# Where a row came from: its message's place and time, and when Bronze stored it.
 LINEAGE = columns(
     topic=STRING, partition=INT, offset=LONG, kafka_timestamp=TIMESTAMP, ingestion_time=TIMESTAMP
 )
@@ -62,6 +65,7 @@ BRONZE = columns(columns(data=trade_schema().spark_type), LINEAGE)
 
 QUARANTINE = columns(LINEAGE, key=BINARY, value=BINARY, reason=STRING)
 
+# The fields of a trade, without the nesting of its schema.
 LEAVES = columns(
     trade_id=STRING,
     trader_id=STRING,
@@ -77,9 +81,11 @@ LEAVES = columns(
     version=INT,
 )
 
-SILVER = columns(LEAVES, LINEAGE, trade_timestamp=TIMESTAMP)
+FLAT_BRONZE = columns(LEAVES, LINEAGE)
+
+SILVER = columns(FLAT_BRONZE, trade_timestamp=TIMESTAMP)
 
-DEAD_LETTERS = columns(LEAVES, LINEAGE, dlq_reason=STRING)
+DEAD_LETTERS = columns(FLAT_BRONZE, dlq_reason=STRING)
 
 LATE_TRADES = columns(SILVER, watermark=TIMESTAMP)
 

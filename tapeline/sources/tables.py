@@ -121,17 +121,6 @@ class Table:
         return reader.format(self.format).schema(self.schema).option("recursiveFileLookup", True)
 
 
-@dataclass(frozen=True)
-class Console:
-    """A sink that prints the first rows of each batch, without shortening their values."""
-
-    rows_per_batch: int = 1000
-
-    def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = stream.writeStream.format("console")
-        return writer.options(truncate=False, numRows=self.rows_per_batch)
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -16,8 +16,9 @@ from tapeline.operators.messages import (
 )
 from tapeline.schemas.avro import Field
 from tapeline.schemas.layers import BINARY, LINEAGE, LONG, STRING, columns
+from tapeline.sources.console import Console
 from tapeline.sources.registry import Registry
-from tapeline.sources.tables import Console, Table
+from tapeline.sources.tables import Table
 from tapeline.sources.topics import Topic
 from tapeline.storage import Location
 from tapeline.streaming.runner import Runner

@@ -24,7 +24,8 @@ from tapeline.schemas.layers import (
     TIMESTAMP,
     columns,
 )
-from tapeline.sources.tables import Console, Table
+from tapeline.sources.console import Console
+from tapeline.sources.tables import Table
 from tapeline.storage import Location
 from tapeline.streaming.carryover import Carryover
 from tapeline.streaming.runner import Batch, Runner

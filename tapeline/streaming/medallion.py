@@ -10,16 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapeline.jobs.publish import publish_feed
 from tapeline.operators.messages import Decoder, Encoder, FixedDecoder
 from tapeline.operators.metrics import WATERMARK_DELAY
 from tapeline.operators.rules import Rules
 from tapeline.schemas import layers
-from tapeline.sources.tables import Commit, Table
+from tapeline.sources.tables import Table
 from tapeline.sources.topics import Topic
 from tapeline.storage import Location
 from tapeline.streaming.bronze import start_bronze
 from tapeline.streaming.gold import start_gold
+from tapeline.streaming.publisher import start_publisher
 from tapeline.streaming.runner import Runner
 from tapeline.streaming.seen_ids import Dedup
 from tapeline.streaming.silver import start_silver
@@ -86,19 +86,19 @@ def start_medallion(
 
 def start_from_feed(
     runner: Runner,
-    feed: DataFrame,
+    feed: Table,
     topic: Topic,
     refused: Table,
     lake: Lake,
-    commit: Commit,
     encoder: Encoder | None = None,
 ) -> None:
-    """Publish a raw feed once, then run the chain as of the times at which it was sent.
+    """Run the publisher and the three layers, taking each record's ``sent_at`` as its arrival.
 
     Topic and lake must carry ``FEED_HEADERS``: ``seq`` decides between copies sent at one time.
     """
     encoder = encoder or Encoder()
-    publish_feed(feed, topic, refused, encoder, commit)
+    start_publisher(runner, feed, topic, refused, encoder)
+    runner.catch_up()
     start_medallion(
         runner,
         subscribe(runner, topic),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from tapeline.jobs.publish import publish_feed
 from tapeline.operators.messages import Encoder
 from tapeline.sources.tables import Table
-from tapeline.sources.topics import Topic
+from tapeline.sources.topics import FolderTopic, Topic
 from tapeline.streaming.runner import Batch, Runner
 
 
@@ -17,6 +17,8 @@ def start_publisher(
     A batch that is run again after a failure adds nothing to ``refused`` or to a folder topic.
     On Kafka it may send its messages twice, and Silver then drops the repeats.
     """
+    if isinstance(topic, FolderTopic):
+        topic.table.create()
 
     def publish(batch: Batch) -> None:
         publish_feed(batch.rows, topic, refused, encoder, batch.commit)

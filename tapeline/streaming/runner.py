@@ -16,7 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tapeline.functions.times import interval
 from tapeline.scaling.scratch import scratch_scope
 from tapeline.session import WRITE_DEFAULTS, applied_defaults, runs_locally
-from tapeline.sources.tables import Commit, Console, Table
+from tapeline.sources.console import Console
+from tapeline.sources.tables import Commit, Table
 from tapeline.storage import Location
 from tapeline.streaming.progress import ProgressLog
 

@@ -11,7 +11,8 @@ from tapeline.operators.lateness import is_late
 from tapeline.operators.metrics import WATERMARK_DELAY
 from tapeline.operators.rules import Rules, flatten
 from tapeline.schemas.layers import ARRIVAL_ORDER
-from tapeline.sources.tables import Console, Table
+from tapeline.sources.console import Console
+from tapeline.sources.tables import Table
 from tapeline.streaming.runner import Batch, Runner
 from tapeline.streaming.seen_ids import Dedup, open_seen_ids
 

@@ -9,14 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tapeline.schemas import layers
+from tapeline.sources.console import Console
 from tapeline.sources.registry import Registry
-from tapeline.sources.tables import Console, Table
+from tapeline.sources.tables import Table
 from tapeline.sources.topics import FolderTopic
 from tapeline.streaming import bronze
 from tapeline.streaming.subscription import subscribe
 from tests.support import by_hand
 from tests.support.comparing import spark_rows
-from tests.support.console import jvm_output
 from tests.support.crashes import forget_last_commit
 from tests.support.odd_capture import registry_rows
 from tests.support.rows import deliver, frame, message, trade
@@ -94,8 +94,7 @@ def test_tail_resumes_behind_the_last_message_shown(spark, folder, topic, lake,
     assert [row.reason for row in lake.quarantine.read().collect()] == ["unknown_schema"]
 
 
-def test_the_console_shows_long_values_whole(spark, topic, run_once):
+def test_the_console_shows_long_values_whole(topic, run_once, capsys):
     deliver(topic.table, message(by_hand.framed(trade("X" * 200)), 0))
-    with jvm_output(spark) as printed:
-        run_once(lambda run: bronze.start_bronze(run, subscribe(run, topic), Console(), None))
-    assert "X" * 200 in printed.toString()
+    run_once(lambda run: bronze.start_bronze(run, subscribe(run, topic), Console(), None))
+    assert "X" * 200 in capsys.readouterr().out

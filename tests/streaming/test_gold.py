@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tapeline.operators.metrics import with_window_bounds
 from tapeline.schemas import layers
+from tapeline.sources.console import Console
 from tapeline.sources.tables import Table
 from tapeline.sources.topics import FolderTopic
 from tapeline.streaming import gold
@@ -61,6 +62,15 @@ def test_updates_hold_only_the_groups_that_changed(folder, lake, run_once):
     assert values(updates.read(), "trader_id", "trade_count") == [("T1", 1), ("T1", 2), ("T2", 1)]
 
 
+def test_a_preview_of_few_rows_still_keeps_the_state_of_all(lake, run_once, capsys):
+    traders = [f"T{number}" for number in range(9)]
+    for rows_shown in (1, 9):
+        deliver(lake.silver, *(silver_row(trader_id=trader) for trader in traders))
+        run_once(gold.start_gold_updates, lake.silver, Console(rows_shown))
+    printed = capsys.readouterr().out
+    assert (printed.count("|1005.0"), printed.count("|2010.0")) == (1, 9)
+
+
 def test_an_open_session_goes_on_after_a_restart(folder, lake, run_once):
     sessions = Table(folder / "sessions", gold.SESSIONS)
     for clocks in (["10:00"], ["10:10", "10:20:00.000001", "11:00"]):

@@ -13,7 +13,6 @@ from tapeline.jobs.gold_upkeep import dated_gold_table
 from tapeline.schemas import layers
 from tapeline.storage import Location
 from tests.support.comparing import assert_same_rows
-from tests.support.console import jvm_output
 from tests.support.odd_capture import write_empty_capture
 from tests.support.rows import trade
 
@@ -64,7 +63,7 @@ def test_the_layers_account_for_every_record(site):
 def test_the_chain_in_one_command_gives_the_same_gold(site):
     site.stream(f"medallion {TOPIC} --lake @lake --replay")
     assert_same_rows(site.read("lake/gold"), site.read("gold"))
-    feed = "--feed @feed --refused @refused2 --topic-folder @topic2 --commit first"
+    feed = "--feed @feed --refused @refused2 --topic-folder @topic2"
     site.stream(f"feed-to-gold {feed} --lake @lake2")
     assert_same_rows(site.read("lake2/gold"), site.read("gold"))
 
@@ -153,10 +152,14 @@ def test_commands_that_find_nothing_change_nothing(site):
 @pytest.mark.parametrize(
     "line", [f"tail {TOPIC} {REGISTRY}", "watch-nulls --bronze @bronze --column quantity"]
 )
-def test_watching_commands_print_trades(site, line):
-    with jvm_output(site.spark) as printed:
-        site.stream(line)
-    assert "TRD100" in printed.toString()
+def test_watching_commands_print_trades(site, line, capsys):
+    site.stream(line)
+    assert "TRD100" in capsys.readouterr().out
+
+
+def test_tail_prints_every_message_however_many_wait(site, capsys):
+    site.run(f"tail {TOPIC} {REGISTRY} --max-messages 400 --once --checkpoints @checkpoints/all")
+    assert capsys.readouterr().out.count("TRD100") == site.read("topic").count() > 400
 
 
 def test_a_duration_needs_its_unit(capsys):
