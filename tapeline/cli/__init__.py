@@ -12,12 +12,14 @@ from tapeline.cli import batch_commands, query_commands, stream_commands
 from tapeline.cli.options import Options
 from tapeline.scaling.scratch import scratch_scope
 
+COMMANDS = (*stream_commands.COMMANDS, *batch_commands.COMMANDS, *query_commands.COMMANDS)
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser with every command and its options."""
     parser = argparse.ArgumentParser(prog="tapeline", description="Trade-event jobs on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (*stream_commands.COMMANDS, *batch_commands.COMMANDS, *query_commands.COMMANDS):
+    for command in COMMANDS:
         command.add_to(subparsers)
     return parser
 

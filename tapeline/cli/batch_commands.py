@@ -13,6 +13,7 @@ from tapeline.jobs import publish as publishing
 from tapeline.learning import anomalies
 from tapeline.operators import synthetic
 from tapeline.schemas import layers
+from tapeline.sources.versioned import replaced_versions
 
 COMMANDS = Commands()
 
@@ -186,6 +187,13 @@ def broker_history(given: Options) -> None:
     histories.load_broker_history(news, trades, history)
 
 
+@COMMANDS.add(path("--table", "a table with version folders"))
+def list_replaced(given: Options) -> None:
+    """Print the version folders of a table that are out of use, for an operator to clear."""
+    for version in replaced_versions(given.location("table")):
+        print(version.path)
+
+
 @COMMANDS.add(opt.GOLD, path("--habits", "a new folder for the traders' habits"), opt.FORMAT)
 def learn_habits(given: Options) -> None:
     """Learn each trader's usual metrics from Gold, for the command score-gold."""

@@ -75,9 +75,13 @@ def to_cents(amount: Column) -> Column:
 def mean_to_cents(amount: Column, count: Column) -> Column:
     """An amount that isn't negative over a count, rounded half up to two places.
 
-    Whole-number division keeps this exact, where a decimal quotient would be rounded twice.
+    Whole-number division keeps this exact, where a decimal quotient would be rounded twice. The
+    millions are divided first, so that what remains of them fits a long as cents.
     """
-    cents = F.call_function("div", _exact(amount) * 200 + count, count * 2)
+    millions, cents_per_million, half_cents = amount["millions"], 100 * _MILLION, count * 5000
+    rest = (millions % count) * cents_per_million + amount["units"] * 100
+    rest += _divided(amount["millionths"] + half_cents, 10_000)
+    cents = _divided(millions, count) * cents_per_million + _divided(rest, count)
     return cents / 100 + amount["excess"] / count
 
 
@@ -90,7 +94,11 @@ def _price_parts() -> list[Column]:
 
 
 def _whole_millions(number: Column) -> Column:
-    return F.call_function("div", number, F.lit(_MILLION))
+    return _divided(number, _MILLION)
+
+
+def _divided(number: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", number, F.lit(divisor))
 
 
 def _summed(*parts: Column) -> Column:

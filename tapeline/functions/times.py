@@ -48,8 +48,9 @@ def iso_text(instant: Column | str) -> Column:
     """UTC text with six fraction digits, like ``2024-03-04T10:00:00.120000``."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     wall_clock = F.timestamp_add("SECOND", F.unix_seconds(instant), epoch).cast("string")
+    up_to_seconds = F.replace(wall_clock, F.lit(" "), F.lit("T"))
     fraction = F.pmod(F.unix_micros(instant), F.lit(1_000_000)).cast("string")
-    return F.concat(F.translate(wall_clock, " ", "T"), F.lit("."), F.lpad(fraction, 6, "0"))
+    return F.concat(up_to_seconds, F.lit("."), F.lpad(fraction, 6, "0"))
 
 
 def period_number(instant: Column | str, length: timedelta) -> Column:

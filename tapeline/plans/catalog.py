@@ -18,8 +18,9 @@ from tapeline.plans import (
     upkeep,
     windows,
 )
+from tapeline.sources.capture import DataDir
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, DataDir], DataFrame]
 
 _CHAIN = (publishing, ingestion, cleaning, windows)
 _AROUND_THE_CHAIN = (upkeep, traders, monitoring, load_data, models)

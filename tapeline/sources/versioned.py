@@ -158,3 +158,16 @@ class VersionedTable:
         for version in [version for version in self._written if version.name in unused]:
             version.remove()
             self._written.remove(version)
+
+
+def replaced_versions(table: Location) -> list[Location]:
+    """The version folders that no new reader needs, as later ones hold all their partitions."""
+    replaced, covered = [], set()
+    for version in reversed(table.names()):
+        partitions = set((table / version).names())
+        if not all("=" in name for name in partitions):
+            raise ValueError(f"{table.path} isn't a table with version folders")
+        if covered and partitions <= covered:
+            replaced.append(table / version)
+        covered |= partitions
+    return replaced[::-1]

@@ -51,27 +51,28 @@ class Batch:
     @cached_property
     def watermark(self) -> Column | None:
         """The watermark that all earlier batches have led to, or None if they have set none."""
-        return self._watermark_of(self.commit.number)
+        millis = self._watermark_millis(self.commit.number)
+        return F.timestamp_millis(F.lit(millis)) if millis else None
 
     @cached_property
-    def previous_watermark(self) -> Column | None:
-        """The watermark of the batch before. Spark's stateful operators drop rows by this one.
+    def previous_watermark(self) -> Column:
+        """The watermark of the batch before, at first the epoch. Spark's state drops rows by it.
 
         The two differ only if that batch had rows: whenever a stateful stream runs dry, Spark
         adds an empty batch.
         """
-        return self._watermark_of(self.commit.number - 1) if self.commit.number else None
+        number = self.commit.number
+        return F.timestamp_millis(F.lit(self._watermark_millis(number - 1) if number else 0))
 
     def append_numbered_to(self, table: Table) -> None:
         """Append the rows with this batch's number as ``batch_id``."""
         number = F.lit(self.commit.number).cast("long")
         table.append(self.rows.withColumn("batch_id", number), self.commit)
 
-    def _watermark_of(self, number: int) -> Column | None:
+    def _watermark_millis(self, number: int) -> int:
         """Spark doesn't hand the watermark to ``foreachBatch``, but notes it with the offsets."""
         entry = (self.checkpoint / f"offsets/{number}").read_text()
-        millis = json.loads(entry.splitlines()[1])["batchWatermarkMs"]
-        return F.timestamp_millis(F.lit(millis)) if millis else None
+        return json.loads(entry.splitlines()[1])["batchWatermarkMs"]
 
 
 class Runner:

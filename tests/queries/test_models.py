@@ -10,8 +10,13 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from tapeline.learning import anomalies
+from tapeline.operators import days
+from tapeline.operators.metrics import trader_windows
 from tapeline.plans import models
+from tapeline.sources.capture import Capture
 from tests.support import by_hand
 from tests.support.marks import for_queries
 
@@ -95,7 +100,7 @@ def test_forecast_keeps_up_with_each_symbols_own_mean(result, table):
     listed = {row["symbol"] for row in table("listed_symbols")}
     trades = [trade for trade in table("silver_trades") if trade["symbol"] in listed]
     earlier, newest = split_off_newest_day(trades, "trade_timestamp")
-    days = len({trade["trade_timestamp"].date() for trade in earlier})
+    day_count = len({trade["trade_timestamp"].date() for trade in earlier})
     past, actual = (
         Counter(cell(t["symbol"], t["trade_timestamp"]) for t in rows) for rows in (earlier, newest)
     )
@@ -105,7 +110,7 @@ def test_forecast_keeps_up_with_each_symbols_own_mean(result, table):
     assert all(row["actual_count"] == actual[key] for key, row in rows.items())
     assert all(0 <= row["forecast_count"] < math.inf for row in result)
     error = sum((row["forecast_count"] - actual[key]) ** 2 for key, row in rows.items())
-    assert error <= 1.1 * sum((past[key] / days - actual[key]) ** 2 for key in rows)
+    assert error <= 1.1 * sum((past[key] / day_count - actual[key]) ** 2 for key in rows)
 
 
 @for_queries(models.trader_anomaly_scores, on=["medium", "odd"])
@@ -115,3 +120,15 @@ def test_every_new_gold_row_gets_a_score(result, table):
     assert sorted((row["window_start"], row["trader_id"]) for row in result) == sorted(groups)
     assert all(0 <= row["anomaly_score"] < math.inf for row in result)
     assert statistics.fmean(row["needs_review"] for row in result) < 0.1
+
+
+def test_windows_blown_up_on_the_held_out_day_score_highest(spark, data_dirs):
+    trades = Capture(spark, data_dirs["medium"]).silver.read()
+    earlier, newest = map(trader_windows, days.split_off_newest_day(trades, "trade_timestamp"))
+    # Made up for the test: in one window of twenty, the trader deals in 100 times the quantity.
+    is_planted = F.pmod(F.xxhash64("window", "trader_id"), F.lit(20)) == 0
+    factor = F.when(is_planted, 100).otherwise(1)
+    scaled = {name: F.col(name) * factor for name in ("total_quantity", "total_trade_value")}
+    scored = anomalies.score_windows(newest.withColumns(scaled), anomalies.learn_habits(earlier))
+    scores, planted = zip(*scored.select("anomaly_score", is_planted).collect())
+    assert area_under_curve(list(scores), list(planted)) > 0.9

@@ -89,3 +89,16 @@ def test_a_run_removes_only_its_own_replaced_versions(spark, by_tens, monkeypatc
     numbers = [int(name.partition("-")[0]) for name in by_tens.location.names()]
     assert numbers == [0, 1, 4, 5]
     assert ids(by_tens.read()) == [3, 10]
+
+
+def test_only_versions_without_a_current_partition_are_listed_as_replaced(spark, folder, by_tens):
+    by_tens.replace(spark.range(0, 20, 10))
+    for number in (1, 2):
+        by_tens.replace(spark.range(number, number + 1), {"0"})
+    _, second, _ = by_tens.location.names()
+    assert versioned.replaced_versions(by_tens.location) == [by_tens.location / second]
+
+    appended = Table(folder / "appended", NUMBERS)
+    appended.append(spark.range(1))
+    with pytest.raises(ValueError, match="version folders"):
+        versioned.replaced_versions(appended.location)

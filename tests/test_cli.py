@@ -166,3 +166,15 @@ def test_a_duration_needs_its_unit(capsys):
     with pytest.raises(SystemExit):
         cli.main(shlex.split("gold --silver s --gold g --checkpoints c --delay 10"))
     assert "not a duration" in capsys.readouterr().err
+
+
+def test_every_command_explains_itself(capsys):
+    for command in cli.COMMANDS:
+        with pytest.raises(SystemExit, match="0"):
+            cli.main([command.name, "--help"])
+        assert f"usage: tapeline {command.name}" in capsys.readouterr().out
+
+
+def test_queries_are_listed_with_their_purposes(capsys):
+    cli.main(["queries"])
+    assert "The five traders with the highest traded value" in capsys.readouterr().out

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tapeline.cli import batch_commands, query_commands, stream_commands
+from tapeline.cli import COMMANDS
 from tapeline.plans.catalog import QUERIES
 
 ROOT = Path(__file__).resolve().parents[1]
@@ -30,5 +30,4 @@ def test_every_query_is_documented():
 
 def test_every_command_is_documented():
     text = (ROOT / "docs/jobs.md").read_text("utf-8")
-    commands = (*stream_commands.COMMANDS, *batch_commands.COMMANDS, *query_commands.COMMANDS)
-    assert [command.name for command in commands if f"`{command.name}`" not in text] == []
+    assert [command.name for command in COMMANDS if f"`{command.name}`" not in text] == []
