@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+_EPOCH = date(1970, 1, 1)
 
 _UP_TO_MINUTES = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d"
 _USUAL_TIME = _UP_TO_MINUTES + r":\d\d(?:\.\d+)?\z"
@@ -68,6 +70,19 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
 
 
+def on_dates(instant: str, dates: Iterable[date]) -> Column:
+    """Whether a time column falls on one of some UTC dates.
+
+    Their span is also stated as a plain range, which lets a scan skip the files outside it.
+    """
+    days = sorted((day - _EPOCH).days for day in dates)
+    if not days:
+        return F.lit(False)
+    start, end = (F.timestamp_seconds(F.lit(day * seconds(DAY))) for day in (days[0], days[-1] + 1))
+    in_span = (F.col(instant) >= start) & (F.col(instant) < end)
+    return in_span & period_number(instant, DAY).isin(days)
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     """The time from one instant to another, negative if ``later`` is in fact earlier."""
     return F.unix_micros(later) - F.unix_micros(earlier)

@@ -8,11 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import utc_date
+from tapeline.functions.times import on_dates
 from tapeline.operators.arrivals import first_arrivals
 from tapeline.operators.metrics import METRIC_INPUT, METRICS, trader_windows
 from tapeline.operators.rules import Rules, flatten
 from tapeline.scaling.scratch import materialize
+from tapeline.scaling.sizing import broadcast_if_small
 from tapeline.schemas.layers import ARRIVAL_ORDER, GOLD
 from tapeline.sources.versioned import Partitioning, VersionedTable
 from tapeline.storage import Location
@@ -42,16 +43,13 @@ def restate(
     metrics.
     """
     if dates is not None:
-        trades = trades.where(utc_date("trade_timestamp").isin(*map(date.fromisoformat, dates)))
+        trades = trades.where(on_dates("trade_timestamp", map(date.fromisoformat, dates)))
     old = gold.read(dates).select(*GOLD_KEY, F.struct(*METRICS).alias("old"))
     new = trader_windows(trades).select(*GOLD_KEY, F.struct(*METRICS).alias("new"))
     change = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     differing = old.join(new, GOLD_KEY, "full").where("old IS DISTINCT FROM new")
     changes = materialize(differing.select(*GOLD_KEY, change.alias("change"), "new.*"))
-    gold.merge(changes, _apply)
+    if touched := gold.partitions_of(changes):
+        kept = gold.read(touched).join(broadcast_if_small(changes), GOLD_KEY, "left_anti")
+        gold.replace(changes.where(F.col("change") != "delete"), touched, kept=kept)
     return changes
-
-
-def _apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    written = changes.where(F.col("change") != "delete").drop("change")
-    return stored.join(changes, GOLD_KEY, "left_anti").unionByName(written)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.operators.days import latest_time
 from tapeline.operators.history import versions
 from tapeline.operators.quality import AMENDABLE
 from tapeline.operators.rules import Rules, flatten
@@ -56,19 +57,23 @@ def load_trade_history(bronze: DataFrame, history: VersionedTable, rules: Rules
     Bronze grows only at the end of its arrival order. Rows up to the newest stored version are
     therefore known already, and it does no harm to pass them again.
     """
+    trades = rules.valid(flatten(bronze)).select(*_TRADE_VERSION.names, F.lit(1).alias("step"))
+    if history.is_new():
+        history.replace(_trade_versions(materialize(trades)))
+        return
     stored, arrival = history.read(), F.struct(*ARRIVAL_ORDER)
-    trades = rules.valid(flatten(bronze)).select(*_TRADE_VERSION.names)
-    if not history.is_new():
-        is_known = arrival <= stored.select(F.max(arrival)).scalar()
-        trades = trades.where(~is_known.eqNullSafe(True))
-    rows = materialize(trades).withColumn("step", F.lit(1))
-    if not history.is_new():
-        with_news = rows.select("trade_id").distinct()
-        reopened = stored.where("is_current").join(with_news, "trade_id", "left_semi")
-        steps = reopened.select(*_TRADE_VERSION.names, F.col("version_no").alias("step"))
-        rows = materialize(steps).unionByName(rows)
-    changes = versions(rows, "trade_id", ARRIVAL_ORDER, AMENDABLE, F.col("step"))
-    history.merge(changes.select(*history.schema.names), _replace_versions)
+    is_known = arrival <= _last_arrival(stored)
+    news = materialize(trades.where(~is_known.eqNullSafe(True)))
+
+    # A trade with news goes on from its current version, which is written again with its end.
+    current = stored.where("is_current").withColumnRenamed("version_no", "step")
+    with_news = current.join(news.select("trade_id").distinct(), "trade_id", "left_semi")
+    reopened = materialize(with_news.select(*news.columns))
+    steps = reopened.union(news)
+    if dates := history.partitions_of(steps.withColumnRenamed("ingestion_time", "valid_from")):
+        outdated = broadcast_if_small(reopened.selectExpr("trade_id", "step AS version_no"))
+        kept = history.read(dates).join(outdated, ["trade_id", "version_no"], "left_anti")
+        history.replace(_trade_versions(steps), dates, kept=kept)
 
 
 @scratch_scope()
@@ -93,7 +98,7 @@ def load_broker_history(
         .where(resume_at.isNull() | (sequence >= resume_at))
         .select(*trades.columns, step.alias("step"))
     )
-    periods = materialize(_broker_periods(redone))
+    periods = _broker_periods(redone)
 
     def stored(partitions: set[str] | None, outdated: bool) -> DataFrame:
         marked = history.read(partitions).join(rewinds, "trader_id", "left")
@@ -101,11 +106,17 @@ def load_broker_history(
         return marked.where(is_outdated == outdated).select(*periods.columns)
 
     if dates := history.partitions_of(periods.union(stored(None, outdated=True))):
-        history.replace(periods.union(stored(dates, outdated=False)), dates)
+        history.replace(periods, dates, kept=stored(dates, outdated=False))
+
+
+def _trade_versions(steps: DataFrame) -> DataFrame:
+    return versions(steps, "trade_id", ARRIVAL_ORDER, AMENDABLE, F.col("step"))
 
 
-def _replace_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return stored.join(changes, ["trade_id", "version_no"], "left_anti").unionByName(changes)
+def _last_arrival(stored: DataFrame) -> Column:
+    """The highest ``ARRIVAL_ORDER``. Of all but the last batch, only one column is read."""
+    last_batch = stored.where(F.col("ingestion_time") == latest_time(stored, "ingestion_time"))
+    return last_batch.select(F.max(F.struct(*ARRIVAL_ORDER))).scalar()
 
 
 def _with_broker(trades: DataFrame) -> DataFrame:

@@ -80,8 +80,7 @@ def merge_amendments(
     _add_dead_letters(rules.rejected(trades), dead_letters)
     changes = find_amendments(rules.valid(trades), silver.read())
     if dates := touched_dates(changes):
-        kept = arrivals.unamended(silver.read(dates), changes)
-        silver.replace(kept.unionByName(silver.gathered(changes)), dates, sorted_by=EVENT_ORDER)
+        silver.replace(changes, dates, kept=arrivals.unamended(silver.read(dates), changes))
     return changes
 
 

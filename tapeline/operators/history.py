@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapeline.scaling.scratch import materialize
 from tapeline.scaling.slices import EDGE, SLICE, Slices
 
 _EARLIER = (Window.unboundedPreceding, -1)
@@ -36,7 +37,7 @@ def versions(
     To continue a stored history, give a key's first row its stored number as its step.
     """
     slices = Slices.cut(rows, [key], order)
-    runs = _runs_inside(slices, F.struct(*tracked), F.lit(1) if step is None else step)
+    runs = materialize(_runs_inside(slices, F.struct(*tracked), F.lit(1) if step is None else step))
     joined = slices.attach(runs, _seams(slices, runs))
     is_continuation = F.col("_continues").eqNullSafe(True) & (F.col("_opening.row") == 1)
     next_row = F.coalesce("_next.row", "_next_beyond.row", F.col("_rows") + 1)

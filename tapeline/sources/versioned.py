@@ -84,27 +84,26 @@ class VersionedTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows for files of even size: large partitions are split, small ones joined."""
-        grained = rows.select(*self.schema.names, self.partitioning.grain.alias("_grain"))
-        return grained.hint("rebalance", "_grain").drop("_grain")
-
     def replace(
         self,
         rows: DataFrame,
         partitions: Collection[str] | None = None,
         commit: Commit | None = None,
         *,
+        kept: DataFrame | None = None,
         sorted_by: Sequence[str] = (),
     ) -> None:
-        """Make ``rows`` the whole content of the given partitions, by default of the table.
+        """Make ``rows`` and ``kept`` the content of the given partitions, by default of the table.
 
-        The rows are ``gathered`` first. With ``sorted_by``, they instead stay in their tasks and
-        are sorted there.
+        ``rows`` are shuffled for files of even size. With ``sorted_by``, they instead stay in
+        their tasks and are sorted there. ``kept`` is for rows from the table itself, which are
+        laid out well already and so are never shuffled.
         """
         versions = self.location.names()
         name = self.partitioning.name
-        rows = rows.select(*self.schema.names) if sorted_by else self.gathered(rows)
+        rows = rows.select(*self.schema.names) if sorted_by else self._gathered(rows)
+        if kept is not None:
+            rows = rows.union(kept.select(*self.schema.names))
         placed = rows.withColumn(name, self.partitioning.value)
         staged = OwnFolder.create(self.location, "_staged")
         staged.write(placed.sortWithinPartitions(name, *sorted_by), partitionBy=name)
@@ -137,6 +136,11 @@ class VersionedTable:
             if touched := self.partitions_of(changes):
                 self.replace(combine(self.read(touched), changes), touched, commit)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows by their grain. Spark splits the large grains and joins the small ones."""
+        grained = rows.select(*self.schema.names, self.partitioning.grain.alias("_grain"))
+        return grained.hint("rebalance", "_grain").drop("_grain")
+
     def _folder_name(self, value: str) -> str:
         return f"{self.partitioning.name}={value}"
 

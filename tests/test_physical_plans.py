@@ -6,9 +6,11 @@ import contextlib
 import io
 import os
 import re
+from datetime import date
 
 import pytest
 
+from tapeline.functions.times import on_dates
 from tapeline.operators import arrivals, matching, metrics, reports
 from tapeline.operators.rules import Rules, flatten
 from tapeline.plans import monitoring, publishing, traders
@@ -61,6 +63,19 @@ def test_filters_and_nested_columns_reach_the_scan(spark, capture, data_dir):
     assert "ReadSchema: struct<data:struct<trader_id:string>>" in hot_keys
 
 
+def test_a_choice_of_dates_reaches_the_scan_as_a_range(capture):
+    chosen = capture.silver.read().where(on_dates("trade_timestamp", [date(2024, 3, 5)]))
+    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(trade_timestamp", plan_of(chosen))
+
+
+def test_merging_into_silver_shuffles_once(capture):
+    news = Rules().valid(flatten(capture.bronze.read()))
+    for merge in (arrivals.amendments, arrivals.unknown_first_arrivals):
+        steps = steps_of(merge(news, capture.silver.read()))
+        assert steps.count("Exchange") == 1
+        assert "WindowGroupLimit Exchange" in " ".join(steps)
+
+
 def test_matching_joins_on_a_time_slot(capture):
     plan = plan_of(matching.matched_pairs(capture.silver.read()))
     assert re.search(r"Left keys.*slot#", plan)
