@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import functions as F
 
 from tapeline.cli import options as opt
-from tapeline.cli.options import Commands, Options, instant, option, path
+from tapeline.cli.options import Commands, Options, instant, iso_date, option, path
 from tapeline.jobs import gold_upkeep, histories, silver_upkeep
 from tapeline.jobs import publish as publishing
 from tapeline.learning import anomalies
@@ -19,6 +19,7 @@ COMMANDS = Commands()
 
 _DATED_SILVER = path("--dated-silver", "the Silver table with one folder per trade date")
 _DATED_GOLD = path("--dated-gold", "the Gold table with one folder per trade date")
+_DATES = option("--dates", "the trade dates to work on; all if not given", nargs="+", type=iso_date)
 _HISTORY = path("--history", "the history table")
 
 
@@ -126,13 +127,14 @@ def retry_future(given: Options) -> None:
 @COMMANDS.add(
     opt.SILVER,
     _DATED_SILVER,
+    _DATES,
     option("--file-mb", "size of a file", type=int, default=silver_upkeep.TARGET_FILE_BYTES >> 20),
     opt.FORMAT,
 )
 def compact(given: Options) -> None:
     """Rewrite a streamed Silver table into few large files, one folder per trade date."""
     dated = silver_upkeep.dated_silver_table(given.location("dated_silver"))
-    silver_upkeep.compact(given.silver(), dated, given.args.file_mb << 20)
+    silver_upkeep.compact(given.silver(), dated, given.args.file_mb << 20, given.args.dates)
 
 
 @COMMANDS.add(opt.BRONZE, _DATED_SILVER, opt.DEAD_LETTERS, opt.LISTING, opt.FORMAT)
@@ -151,11 +153,7 @@ def backfill(given: Options) -> None:
     gold_upkeep.backfill(given.bronze().read(), gold, given.rules())
 
 
-@COMMANDS.add(
-    _DATED_SILVER,
-    _DATED_GOLD,
-    option("--dates", "the trade dates to check; all if not given", nargs="+"),
-)
+@COMMANDS.add(_DATED_SILVER, _DATED_GOLD, _DATES)
 def restate(given: Options) -> None:
     """Correct a backfilled Gold table after trades were amended."""
     silver = silver_upkeep.dated_silver_table(given.location("dated_silver"))

@@ -6,7 +6,7 @@ import argparse
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +43,11 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def iso_date(text: str) -> str:
+    """A date, spelled as the folders of a dated table spell it."""
+    return date.fromisoformat(text).isoformat()
+
+
 def option(flag: str, description: str, **settings) -> Option:
     """An option for any command. ``settings`` are those of ``add_argument``."""
     if "default" in settings:

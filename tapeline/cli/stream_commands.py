@@ -27,11 +27,9 @@ _REPLAY = option("--replay", "take a message's own time as its ingestion time",
 _BUCKETS = option("--buckets", "of the table, for good", type=int, default=totals.TRADER_BUCKETS)
 _DEDUP = option(
     "--dedup",
-    "where Silver remembers ids: in its table (best for scheduled runs), in the state store (best "
-    "for a job that is always on), or bounded by the watermark",
+    "where Silver remembers ids; a first start takes table with --once, else state-store",
     type=Dedup,
     choices=Dedup,
-    default=Dedup.TABLE,
 )
 
 
@@ -146,6 +144,7 @@ def medallion(given: Options) -> None:
     path("--lake", "the folder for the tables of all layers"),
     opt.TOPIC,
     opt.SCHEMA_FILE,
+    _DEDUP,
     opt.STREAM,
 )
 def feed_to_gold(given: Options) -> None:
@@ -158,6 +157,7 @@ def feed_to_gold(given: Options) -> None:
             publish.refused_records_table(given.location("refused")),
             Lake.under(given.location("lake"), given.args.format, publish.FEED_HEADERS),
             Encoder(given.schema()),
+            given.args.dedup,
         )
 
 

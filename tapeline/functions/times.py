@@ -70,12 +70,12 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
 
 
-def on_dates(instant: str, dates: Iterable[date]) -> Column:
-    """Whether a time column falls on one of some UTC dates.
+def on_dates(instant: str, dates: Iterable[str]) -> Column:
+    """Whether a time column falls on one of some UTC dates, given like 2024-03-04.
 
     Their span is also stated as a plain range, which lets a scan skip the files outside it.
     """
-    days = sorted((day - _EPOCH).days for day in dates)
+    days = sorted((date.fromisoformat(day) - _EPOCH).days for day in dates)
     if not days:
         return F.lit(False)
     start, end = (F.timestamp_seconds(F.lit(day * seconds(DAY))) for day in (days[0], days[-1] + 1))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +42,7 @@ def restate(
     metrics.
     """
     if dates is not None:
-        trades = trades.where(on_dates("trade_timestamp", map(date.fromisoformat, dates)))
+        trades = trades.where(on_dates("trade_timestamp", dates))
     old = gold.read(dates).select(*GOLD_KEY, F.struct(*METRICS).alias("old"))
     new = trader_windows(trades).select(*GOLD_KEY, F.struct(*METRICS).alias("new"))
     change = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")

@@ -5,12 +5,12 @@ Jobs that add to a table check it for their rows first, so run them while its st
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import parse_iso, utc_date
+from tapeline.functions.times import on_dates, parse_iso, utc_date
 from tapeline.operators import arrivals
 from tapeline.operators.rules import FUTURE_TRADE, Rules, flatten
 from tapeline.scaling.scratch import materialize, materialize_measured, scratch_scope
@@ -29,21 +29,28 @@ def dated_silver_table(location: Location) -> VersionedTable:
 
 
 @scratch_scope()
-def compact(streamed: Table, dated: VersionedTable, file_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact(
+    streamed: Table,
+    dated: VersionedTable,
+    file_bytes: int = TARGET_FILE_BYTES,
+    dates: Collection[str] | None = None,
+) -> None:
     """Rewrite a stream's many small files as files of about ``file_bytes``, sorted by event time.
 
-    Each date gets as many files as its share of the table's bytes calls for, and each file its
-    own task, so a busy day is written by many.
+    Each date gets as many files as its rows call for, and each file its own task, so a busy day
+    is written by many. With ISO ``dates``, the folders of all other dates stay as they are.
     """
     trades, day = streamed.read(), dated.partitioning.value.alias("day")
-    days, everything = trades.groupBy(day).count(), Window.partitionBy()
-    day_bytes = F.col("count") / F.sum("count").over(everything) * streamed.location.size()
-    sized = days.select("day", F.ceil(day_bytes / file_bytes).alias("files"))
-    numbered = sized.withColumn("end", F.sum("files").over(everything.orderBy("day")))
+    files_per_row = streamed.location.size() / max(trades.count(), 1) / file_bytes
+    if dates is not None:
+        trades = trades.where(on_dates("trade_timestamp", dates))
+    sized = trades.groupBy(day).agg(F.ceil(F.count("*") * files_per_row).alias("files"))
+    numbered = sized.withColumn("end", F.sum("files").over(Window.orderBy("day")))
     plan, (files,) = materialize_measured(numbered, [F.max("end")])
     file = F.col("end") - 1 - F.pmod(F.xxhash64("trade_id"), F.col("files"))
     placed = trades.select("*", day).join(broadcast_if_small(plan), "day")
-    dated.replace(placed.repartitionById(files or 1, file.cast("int")), sorted_by=EVENT_ORDER)
+    by_file = placed.repartitionById(files or 1, file.cast("int"))
+    dated.replace(by_file, dates, sorted_by=EVENT_ORDER)
 
 
 def append_unknown(

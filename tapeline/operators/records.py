@@ -46,14 +46,14 @@ def check_records(rows: DataFrame, schema: Field, repair: Collection[str] = ())
     Unknown fields are ignored, and null is not the same as absent. Numeric text is no number,
     except in the top-level fields that ``repair`` names.
     """
-    judged = _with_problems(spread_over_cores(rows), schema, repair)
-    found = {name: F.col("problems")[name] for name in judged.schema["problems"].dataType.names}
+    checked = _with_problems(spread_over_cores(rows), schema, repair)
+    found = {name: F.col("problems")[name] for name in checked.schema["problems"].dataType.names}
     fits = F.coalesce(*found.values()).isNull()
     complaints = [F.concat(F.lit(f"{name}: "), problem) for name, problem in found.items()]
     absent = [F.when(_is_absent(p), field.name) for p, field in schema.walk() if field.has_default]
     # Parsing a fitting record into its types is quicker than converting its variants one by one.
     written_type = columns(schema.spark_type, **dict.fromkeys(repair, STRING))
-    return judged.withColumn("_written", F.when(fits, F.from_json("record", written_type))).select(
+    return checked.withColumn("_written", F.when(fits, F.from_json("record", written_type))).select(
         *rows.columns,
         "problems",
         fits.alias("fits"),

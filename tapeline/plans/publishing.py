@@ -131,13 +131,13 @@ def feed_outcome_funnel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 FEED_FUNNEL_SQL = f"""
 WITH {_CHECKED_FEED},
-judged AS (
+flagged AS (
     SELECT seq, trade_id, sent_at AS ingestion_time, typed.seq IS NOT NULL AS fits,
            {sql.readable_time("trade_timestamp")} AS event_time, {sql.IS_VALID} AS is_valid
     FROM objects LEFT JOIN typed USING (seq)),
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY is_valid, trade_id ORDER BY ingestion_time, seq) AS n
-    FROM judged)
+    FROM flagged)
 SELECT date_trunc('hour', ingestion_time) AS hour_start, count(*) AS record_count,
        count(*) FILTER (NOT fits) AS contract_rejects,
        count(*) FILTER (fits AND NOT is_valid) AS rule_rejects,

@@ -10,7 +10,7 @@ from tapeline.plans import shared_sql as sql
 from tapeline.plans.windows import MATCHED_PAIRS_SQL
 from tapeline.plans.workspace import Workspace
 from tapeline.sources.capture import Capture, DataDir
-from tapeline.streaming import totals
+from tapeline.streaming import monitors, totals
 
 _SIGNED = "if(side = 'BUY', quantity, -quantity)"
 
@@ -98,9 +98,10 @@ FROM silver GROUP BY ALL
 
 def active_traders_approx(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimated distinct traders per window, per day and overall, from stored window sketches."""
-    per_window = sketches.trader_sketches(Capture(spark, data_dir).silver.read())
-    stored = Workspace(spark, "active-traders").table("sketches", per_window.schema)
-    stored.append(per_window)
+    work = Workspace(spark, "active-traders")
+    stored = work.table("sketches", monitors.TRADER_SKETCHES)
+    with work.run_once() as runner:
+        monitors.start_trader_sketches(runner, Capture(spark, data_dir).silver, stored)
     return sketches.active_traders(stored.read())
 
 

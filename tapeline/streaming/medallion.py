@@ -64,7 +64,7 @@ def start_medallion(
     clock: Column | None = None,
     rules: Rules = Rules(),
     delay: timedelta = WATERMARK_DELAY,
-    dedup: Dedup = Dedup.TABLE,
+    dedup: Dedup | None = None,
     order: Sequence[str] = layers.ARRIVAL_ORDER,
 ) -> None:
     """Start the five queries of the three layers. In a single run, the layers take turns."""
@@ -91,6 +91,7 @@ def start_from_feed(
     refused: Table,
     lake: Lake,
     encoder: Encoder | None = None,
+    dedup: Dedup | None = None,
 ) -> None:
     """Run the publisher and the three layers, taking each record's ``sent_at`` as its arrival.
 
@@ -105,5 +106,6 @@ def start_from_feed(
         lake,
         decoder=FixedDecoder(encoder.schema),
         clock=F.col("timestamp"),
+        dedup=dedup,
         order=("ingestion_time", "seq"),
     )

@@ -25,7 +25,7 @@ from tapeline.schemas.layers import STRING, TIMESTAMP, columns
 from tapeline.sources.tables import Table
 from tapeline.storage import Location
 from tapeline.streaming.carryover import Carryover
-from tapeline.streaming.runner import Batch
+from tapeline.streaming.runner import Batch, Runner
 
 _DATED_ID = columns(trade_id=STRING, trade_timestamp=TIMESTAMP)
 
@@ -109,16 +109,22 @@ class RecentIds(SeenIds):
 
 
 def open_seen_ids(
-    dedup: Dedup, silver: Table, checkpoints: Location, delay: timedelta, order: Sequence[str]
+    runner: Runner, dedup: Dedup | None, silver: Table, delay: timedelta, order: Sequence[str]
 ) -> SeenIds:
-    """The memory of the job with these checkpoints. Another kind wouldn't know the earlier ids."""
-    noted = checkpoints / "dedup"
-    for earlier in noted.names():
-        if earlier != dedup:
-            raise ValueError(f"{checkpoints.path} belongs to a job with dedup {earlier!r}")
-    (noted / dedup).make_folder()
+    """The memory of the job with this runner's checkpoints.
+
+    Unless ``dedup`` says otherwise, a job that is first started for a single run uses the table,
+    and one that is started to stay on uses the state store. The choice is noted with the
+    checkpoints, since another kind of memory wouldn't know the earlier ids.
+    """
+    note = runner.checkpoints / "dedup"
+    earlier = next(map(Dedup, note.names()), None)
+    if earlier and dedup not in (None, earlier):
+        raise ValueError(f"{runner.checkpoints.path} belongs to a job with dedup '{earlier}'")
+    dedup = earlier or dedup or (Dedup.TABLE if runner.once else Dedup.STATE_STORE)
+    (note / dedup).make_folder()
     kinds = {Dedup.TABLE: IdsInTable, Dedup.STATE_STORE: IdsInStateStore, Dedup.BOUNDED: RecentIds}
-    return kinds[dedup](silver.create(), checkpoints, delay, order)
+    return kinds[dedup](silver.create(), runner.checkpoints, delay, order)
 
 
 def open_ids_of(checkpoints: Location, delay: timedelta = WATERMARK_DELAY) -> Carryover:

@@ -26,7 +26,7 @@ def start_silver(
     late: Table | None = None,
     rules: Rules = Rules(),
     delay: timedelta = WATERMARK_DELAY,
-    dedup: Dedup = Dedup.TABLE,
+    dedup: Dedup | None = None,
     order: Sequence[str] = ARRIVAL_ORDER,
 ) -> None:
     """Stream Bronze into Silver and its dead letters, each from its own checkpoint.
@@ -35,7 +35,7 @@ def start_silver(
     rows at or behind the watermark are dropped, or kept in ``late``. Of the others, each trade's
     first in ``order`` wins. See ``seen_ids`` for the choice of ``dedup``.
     """
-    seen = open_seen_ids(dedup, silver, runner.checkpoints, delay, order)
+    seen = open_seen_ids(runner, dedup, silver, delay, order)
     if late is not None:
         late.create()
 

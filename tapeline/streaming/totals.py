@@ -142,8 +142,8 @@ def start_reason_counts(
         return rows.groupBy("window_start", "reason").agg(F.sum("rows").alias("rows"))
 
     flagged = rules.flagged(flatten(bronze.read_stream()))
-    judged = flagged.select(window_start("ingestion_time"), rules.reasons().alias("reasons"))
-    _accumulate(runner, "reason-counts", judged, table, summarize, merge)
+    checked = flagged.select(window_start("ingestion_time"), rules.reasons().alias("reasons"))
+    _accumulate(runner, "reason-counts", checked, table, summarize, merge)
 
 
 def current_reason_shares(table: VersionedTable) -> DataFrame:
@@ -180,6 +180,9 @@ def _accumulate(
     summarize: Step,
     merge: Step,
 ) -> None:
+    if not table.is_new() and not (runner.checkpoints / name).exists():
+        raise ValueError(f"a new checkpoint would count the rows in {table.location.path} again")
+
     def store(batch: Batch) -> None:
         summary = summarize(batch.rows)
         table.merge(summary, lambda stored, new: merge(stored.unionByName(new)), batch.commit)

@@ -102,6 +102,14 @@ def test_compaction_keeps_the_rows_and_follows_the_file_size(folder, capture):
     assert max(files_per_date(streamed.location.size() // 12)) > 2
 
 
+def test_compacting_one_date_leaves_the_others_as_they_are(folder, lake):
+    dated = silver_upkeep.dated_silver_table(folder / "dated")
+    silver_upkeep.compact(deliver(lake.silver, silver_row("A"), silver_row("B", day=1)), dated)
+    deliver(lake.silver, silver_row("C", "23:59:59.999999"), silver_row("D", "00:00", day=1))
+    silver_upkeep.compact(lake.silver, dated, dates=["2024-05-07"])
+    assert sorted(quantities(dated)) == ["A", "B", "D"]
+
+
 def test_trade_history_in_overlapping_loads_equals_one_load(folder, capture):
     bronze = capture.bronze.read()
     in_parts, at_once = (histories.trade_history_table(folder / name) for name in "ab")

@@ -4,10 +4,18 @@ from __future__ import annotations
 
 import pytest
 
+from tapeline.operators.metrics import WATERMARK_DELAY
 from tapeline.schemas import layers
 from tapeline.session import applied_defaults
 from tapeline.sources.tables import Table
-from tapeline.streaming.seen_ids import Dedup, open_ids_of
+from tapeline.streaming.runner import Runner
+from tapeline.streaming.seen_ids import (
+    Dedup,
+    IdsInStateStore,
+    IdsInTable,
+    open_ids_of,
+    open_seen_ids,
+)
 from tapeline.streaming.silver import start_silver
 from tests.support.comparing import spark_rows
 from tests.support.crashes import forget_last_commit
@@ -80,6 +88,15 @@ def test_a_job_cant_switch_to_a_memory_that_lacks_its_ids(arrive):
         arrive(bronze_row("A"), dedup=Dedup.STATE_STORE)
 
 
+def test_a_job_that_stays_on_takes_the_state_store_and_keeps_it(folder, lake):
+    def memory(job: str, once: bool) -> type:
+        runner = Runner(folder / job, once=once)
+        return type(open_seen_ids(runner, None, lake.silver, WATERMARK_DELAY, layers.ARRIVAL_ORDER))
+
+    assert [memory("live", once) for once in (False, True)] == [IdsInStateStore] * 2
+    assert [memory("scheduled", once) for once in (True, False)] == [IdsInTable] * 2
+
+
 def test_no_id_is_claimed_by_a_dropped_row_when_batches_follow_at_once(spark, folder, lake, arrive):
     late = Table(folder / "late", layers.LATE_TRADES)
     batches = [[("A", "10:00")], [("B", "11:00")], [("C", "10:30"), ("D", "09:00")]]

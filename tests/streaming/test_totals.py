@@ -13,7 +13,7 @@ from tapeline.streaming.runner import Runner
 from tests.support.comparing import assert_same_rows, spark_rows
 from tests.support.crashes import forget_last_commit
 from tests.support.odd_capture import SCHEMAS, write_odd_capture
-from tests.support.rows import deliver
+from tests.support.rows import deliver, silver_row
 
 
 def start_key_counters(runner: Runner, messages: Table, table) -> None:
@@ -47,3 +47,10 @@ def test_shuffled_batches_with_a_replay_equal_one_batch(tmp_path, folder, run_on
         start(runner, source, at_once)
     read = totals.current_positions if name == "positions" else lambda table: table.read()
     assert_same_rows(read(in_parts), read(at_once))
+
+
+def test_totals_cant_be_continued_from_a_new_checkpoint(folder, lake, run_once):
+    traders = totals.traders_table(folder / "traders")
+    run_once(totals.start_traders, deliver(lake.silver, silver_row()), traders)
+    with pytest.raises(ValueError, match="new checkpoint"):
+        totals.start_traders(Runner(folder / "other-checkpoints"), lake.silver, traders)

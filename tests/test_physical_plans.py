@@ -6,7 +6,6 @@ import contextlib
 import io
 import os
 import re
-from datetime import date
 
 import pytest
 
@@ -64,7 +63,7 @@ def test_filters_and_nested_columns_reach_the_scan(spark, capture, data_dir):
 
 
 def test_a_choice_of_dates_reaches_the_scan_as_a_range(capture):
-    chosen = capture.silver.read().where(on_dates("trade_timestamp", [date(2024, 3, 5)]))
+    chosen = capture.silver.read().where(on_dates("trade_timestamp", ["2024-03-05"]))
     assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(trade_timestamp", plan_of(chosen))
 
 
