@@ -59,11 +59,10 @@ def load_trade_history(bronze: DataFrame, history: VersionedTable, rules: Rules
     """
     trades = rules.valid(flatten(bronze)).select(*_TRADE_VERSION.names, F.lit(1).alias("step"))
     if history.is_new():
-        history.replace(_trade_versions(materialize(trades)))
+        history.replace(_trade_versions(trades))
         return
-    stored, arrival = history.read(), F.struct(*ARRIVAL_ORDER)
-    is_known = arrival <= _last_arrival(stored)
-    news = materialize(trades.where(~is_known.eqNullSafe(True)))
+    stored = history.read()
+    news = materialize(trades.where(_arrived_after(stored)))
 
     # A trade with news goes on from its current version, which is written again with its end.
     current = stored.where("is_current").withColumnRenamed("version_no", "step")
@@ -113,10 +112,11 @@ def _trade_versions(steps: DataFrame) -> DataFrame:
     return versions(steps, "trade_id", ARRIVAL_ORDER, AMENDABLE, F.col("step"))
 
 
-def _last_arrival(stored: DataFrame) -> Column:
-    """The highest ``ARRIVAL_ORDER``. Of all but the last batch, only one column is read."""
-    last_batch = stored.where(F.col("ingestion_time") == latest_time(stored, "ingestion_time"))
-    return last_batch.select(F.max(F.struct(*ARRIVAL_ORDER))).scalar()
+def _arrived_after(stored: DataFrame) -> Column:
+    """Whether a row arrived after all the stored ones. The bound on its time reaches the scan."""
+    arrival, latest = F.struct(*ARRIVAL_ORDER), latest_time(stored, "ingestion_time")
+    last = stored.where(F.col("ingestion_time") == latest).select(F.max(arrival)).scalar()
+    return latest.isNull() | ((F.col("ingestion_time") >= latest) & (arrival > last))
 
 
 def _with_broker(trades: DataFrame) -> DataFrame:

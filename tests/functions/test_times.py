@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tapeline.functions import times
 from tapeline.schemas.layers import STRING, TIMESTAMP, columns
 from tests.support.comparing import spark_rows
-from tests.support.rows import frame
+from tests.support.rows import at, frame
 
 READINGS = {
     "2024-03-04T10:00:00": datetime(2024, 3, 4, 10),
@@ -56,3 +56,11 @@ def test_texts_dates_periods_and_watermarks(spark):
             "watermark": datetime(1969, 12, 31, 23, 49, 59, 120_000),
         }
     ]
+
+
+def test_chosen_dates_reach_from_midnight_to_midnight_in_utc(spark):
+    times = [at(clock, day) for day in range(-1, 4) for clock in ("00:00", "23:59:59.999999")]
+    rows = frame(spark, [{"time": time} for time in times], columns(time=TIMESTAMP))
+    chosen = spark_rows(rows.where(times.on_dates("time", ["2024-05-08", "2024-05-06"])))
+    assert sorted(row["time"] for row in chosen) == times[2:4] + times[6:8]
+    assert rows.where(times.on_dates("time", [])).isEmpty()
