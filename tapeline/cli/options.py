@@ -92,6 +92,7 @@ TOPIC = together(
     option("--topic", "the topic's name", default=TRADES_TOPIC),
     option("--partitions", "of a topic folder", type=int, default=TOPIC_PARTITIONS),
     option("--kafka-option", "a connector's key and value", nargs=2, action="append"),
+    option("--in-key-order", "send each key's messages to Kafka by one task", action="store_true"),
 )
 SUBSCRIPTION = together(
     TOPIC,
@@ -169,7 +170,9 @@ class Options:
         args, headers = self.args, headers or StructType()
         if args.kafka:
             settings = dict(args.kafka_option or [])
-            return KafkaTopic(self.spark, args.kafka, args.topic, headers, settings)
+            return KafkaTopic(
+                self.spark, args.kafka, args.topic, headers, settings, args.in_key_order
+            )
         return FolderTopic(self.location("topic_folder"), args.topic, args.partitions, headers)
 
     def messages(self, runner: Runner) -> DataFrame:

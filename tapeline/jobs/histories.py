@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.operators.days import latest_time
+from tapeline.operators.arrivals import arrived_after
 from tapeline.operators.history import versions
 from tapeline.operators.quality import AMENDABLE
 from tapeline.operators.rules import Rules, flatten
@@ -62,7 +62,7 @@ def load_trade_history(bronze: DataFrame, history: VersionedTable, rules: Rules
         history.replace(_trade_versions(trades))
         return
     stored = history.read()
-    news = materialize(trades.where(_arrived_after(stored)))
+    news = materialize(trades.where(arrived_after(stored)))
 
     # A trade with news goes on from its current version, which is written again with its end.
     current = stored.where("is_current").withColumnRenamed("version_no", "step")
@@ -112,13 +112,6 @@ def _trade_versions(steps: DataFrame) -> DataFrame:
     return versions(steps, "trade_id", ARRIVAL_ORDER, AMENDABLE, F.col("step"))
 
 
-def _arrived_after(stored: DataFrame) -> Column:
-    """Whether a row arrived after all the stored ones. The bound on its time reaches the scan."""
-    arrival, latest = F.struct(*ARRIVAL_ORDER), latest_time(stored, "ingestion_time")
-    last = stored.where(F.col("ingestion_time") == latest).select(F.max(arrival)).scalar()
-    return latest.isNull() | ((F.col("ingestion_time") >= latest) & (arrival > last))
-
-
 def _with_broker(trades: DataFrame) -> DataFrame:
     return trades.where(F.col("broker").isNotNull()).select("trader_id", "broker", *EVENT_ORDER)
 

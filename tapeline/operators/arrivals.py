@@ -13,6 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tapeline.operators.days import latest_time
 from tapeline.scaling.scratch import materialize
 from tapeline.scaling.sizing import broadcast_if_small
 from tapeline.schemas.layers import ARRIVAL_ORDER
@@ -81,6 +82,13 @@ def amended(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return unamended(stored, changes).unionByName(changes.select(*stored.columns))
 
 
+def arrived_after(stored: DataFrame) -> Column:
+    """Whether a row arrived after all the stored ones. The bound on its time reaches the scan."""
+    arrival, latest = F.struct(*ARRIVAL_ORDER), latest_time(stored, "ingestion_time")
+    last = stored.where(F.col("ingestion_time") == latest).select(F.max(arrival)).scalar()
+    return latest.isNull() | ((F.col("ingestion_time") >= latest) & (arrival > last))
+
+
 def _narrowed_to(stored: DataFrame, news: DataFrame) -> DataFrame:
     """A large table cut down, without a shuffle, towards the trade ids of some new rows.
 

@@ -5,15 +5,18 @@ from __future__ import annotations
 import re
 import uuid
 from dataclasses import dataclass, replace
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tapeline.scaling.sizing import spread_over_cores
 from tapeline.storage import Location, OwnFolder
 
+_Reader = TypeVar("_Reader", DataFrameReader, DataStreamReader)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -115,7 +118,7 @@ class Table:
         """Readers of such a table see only the files that the sink has logged."""
         return (self.location / "_spark_metadata").exists()
 
-    def _configured(self, reader):
+    def _configured(self, reader: _Reader) -> _Reader:
         if self.format == "delta":
             return reader.format("delta")
         return reader.format(self.format).schema(self.schema).option("recursiveFileLookup", True)

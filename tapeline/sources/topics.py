@@ -81,6 +81,8 @@ class KafkaTopic:
     """A topic on a Kafka cluster. It needs Spark's ``spark-sql-kafka-0-10`` package.
 
     ``options`` go to the connector as they are, for security settings or ``minPartitions``.
+    With ``in_key_order``, one task sends all the messages of a key. They then keep their order,
+    but a hot key goes only as fast as that task.
     """
 
     spark: SparkSession
@@ -88,6 +90,7 @@ class KafkaTopic:
     name: str = TRADES_TOPIC
     headers: StructType = field(default_factory=StructType)
     options: Mapping[str, str] = field(default_factory=dict)
+    in_key_order: bool = False
 
     def read_stream(self, start: str = "earliest", max_messages: int | None = None) -> DataFrame:
         """Subscribe, from ``start`` at the first run and with at most ``max_messages`` a batch."""
@@ -102,9 +105,14 @@ class KafkaTopic:
         Each task sends its own rows in ``order``. Spark's Kafka sink delivers at least once and
         has no use for ``commit``; Silver drops the repeats.
         """
-        writer = self.packed(outgoing.sortWithinPartitions(*order)).write.format("kafka")
+        writer = self.packed(self.lined_up(outgoing, order)).write.format("kafka")
         writer.options(**self.sink_options()).save()
 
+    def lined_up(self, outgoing: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Outgoing rows in the tasks that will send them, and in the order of sending."""
+        shared_out = outgoing.repartition("key") if self.in_key_order else outgoing
+        return shared_out.sortWithinPartitions(*order)
+
     def source_options(self, start: str, max_messages: int | None) -> dict[str, str]:
         """The options for Spark's Kafka source."""
         options = {

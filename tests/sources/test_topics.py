@@ -10,6 +10,7 @@ from tapeline.jobs.publish import FEED_HEADERS, Receipt, publish_feed, refused_r
 from tapeline.schemas import layers
 from tapeline.sources.tables import Commit
 from tapeline.sources.topics import FolderTopic, KafkaTopic
+from tests.support import by_hand
 from tests.support.rows import at, frame, message, trade
 
 
@@ -49,3 +50,12 @@ def test_headers_survive_the_way_through_kafkas_columns(spark):
     received = topic.packed(outgoing).join(outgoing.drop("seq"), ["key", "value"])
     (row,) = topic.unpacked(received).collect()
     assert (row.key, row.value, row.seq) == (b"T1", b"value", 7)
+
+
+def test_in_key_order_one_task_sends_a_keys_messages_in_their_order(spark):
+    topic = KafkaTopic(spark, "broker.invalid:9092", in_key_order=True)
+    outgoing = spark.range(60).selectExpr("id % 4 AS key", "-id AS seq")
+    sent = topic.lined_up(outgoing, ["seq"]).withColumn("task", F.spark_partition_id()).collect()
+    for rows in by_hand.grouped(sent, lambda row: row.key).values():
+        assert len({row.task for row in rows}) == 1
+        assert [row.seq for row in rows] == sorted(row.seq for row in rows)

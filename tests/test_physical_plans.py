@@ -67,6 +67,12 @@ def test_a_choice_of_dates_reaches_the_scan_as_a_range(capture):
     assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(trade_timestamp", plan_of(chosen))
 
 
+def test_an_incremental_load_skips_older_files(capture):
+    valid = Rules().valid(flatten(capture.bronze.read()))
+    news = valid.where(arrivals.arrived_after(capture.silver.read()))
+    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(ingestion_time", plan_of(news))
+
+
 def test_merging_into_silver_shuffles_once(capture):
     news = Rules().valid(flatten(capture.bronze.read()))
     for merge in (arrivals.amendments, arrivals.unknown_first_arrivals):
