@@ -59,8 +59,8 @@ def test_texts_dates_periods_and_watermarks(spark):
 
 
 def test_chosen_dates_reach_from_midnight_to_midnight_in_utc(spark):
-    times = [at(clock, day) for day in range(-1, 4) for clock in ("00:00", "23:59:59.999999")]
-    rows = frame(spark, [{"time": time} for time in times], columns(time=TIMESTAMP))
+    edges = [at(clock, day) for day in range(-1, 4) for clock in ("00:00", "23:59:59.999999")]
+    rows = frame(spark, [{"time": time} for time in edges], columns(time=TIMESTAMP))
     chosen = spark_rows(rows.where(times.on_dates("time", ["2024-05-08", "2024-05-06"])))
-    assert sorted(row["time"] for row in chosen) == times[2:4] + times[6:8]
+    assert sorted(row["time"] for row in chosen) == edges[2:4] + edges[6:8]
     assert rows.where(times.on_dates("time", [])).isEmpty()
