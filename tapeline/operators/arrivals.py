@@ -43,13 +43,18 @@ def marked_first_arrivals(rows: DataFrame, order: Sequence[str] = ARRIVAL_ORDER)
     return marked.where("_follows_marker").select(*rows.columns).drop(_IS_MARKER)
 
 
+def unmarked_first_arrivals(rows: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """From rows ``with_markers``, the first arrival of each trade that has no marker."""
+    firsts = _top_ranks(rows, _ranking([F.desc(_IS_MARKER), *map(F.asc, order)]), places=1)
+    return firsts.where(~F.col(_IS_MARKER)).select(*rows.columns).drop(_IS_MARKER)
+
+
 def unknown_first_arrivals(
     news: DataFrame, stored: DataFrame, order: Sequence[str] = ARRIVAL_ORDER
 ) -> DataFrame:
     """The first arrival of each trade of ``news`` whose id isn't stored yet."""
-    rows = with_markers(news, _narrowed_to(stored.select("trade_id"), news))
-    firsts = _top_ranks(rows, _ranking([F.desc(_IS_MARKER), *map(F.asc, order)]), places=1)
-    return firsts.where(~F.col(_IS_MARKER)).select(*news.columns)
+    known = _narrowed_to(stored.select("trade_id"), news)
+    return unmarked_first_arrivals(with_markers(news, known), order)
 
 
 def amendments(news: DataFrame, stored: DataFrame) -> DataFrame:

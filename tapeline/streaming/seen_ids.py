@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 
 from tapeline.functions.times import interval
 from tapeline.jobs.silver_upkeep import append_unknown
-from tapeline.operators.arrivals import first_arrivals, marked_first_arrivals, with_markers
+from tapeline.operators.arrivals import marked_first_arrivals, unmarked_first_arrivals, with_markers
 from tapeline.operators.metrics import WATERMARK_DELAY
 from tapeline.scaling.evaluation import cached
 from tapeline.schemas.layers import STRING, TIMESTAMP, columns
@@ -102,8 +102,7 @@ class RecentIds(SeenIds):
         if self.open_ids.is_past(batch):
             return
         blocking = self.open_ids.received_by(batch)
-        firsts = first_arrivals(on_time, self.order)
-        with cached(firsts.join(blocking, "trade_id", "left_anti")) as kept:
+        with cached(unmarked_first_arrivals(with_markers(on_time, blocking), self.order)) as kept:
             self.silver.append(kept, batch.commit)
             self.open_ids.hand_on(blocking.unionByName(kept.select(*blocking.columns)), batch)
 
