@@ -13,9 +13,12 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tapeline.session import runs_locally
+from tapeline.session import applied_defaults, runs_locally
 from tapeline.storage import Location, OwnFolder
 
+# For a step whose result is stored: nothing reads its shuffles again, so their files can go.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _innermost_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -45,7 +48,8 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back from a ``new_scratch`` folder."""
     folder = new_scratch(rows.sparkSession, "step")
-    folder.write(rows)
+    with applied_defaults(rows.sparkSession, FREE_SHUFFLES):
+        folder.write(rows)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -10,18 +10,22 @@ from pyspark.sql import functions as F
 from tapeline.storage import Location
 
 BROADCAST_FILE_BYTES = 8 << 20
+# Very regular rows compress to almost nothing, so their number is bounded as well.
+BROADCAST_ROWS = 1_000_000
 _BROADCAST_FILES = 1000
 # For smaller files than this, a shuffle to more tasks costs more than it saves.
 SPREAD_FILE_BYTES = 4 << 20
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark rows for broadcast if their files are small.
+    """Mark rows for broadcast if their files are small and they are few.
 
     Larger ones get a shuffle join, in which adaptive execution splits the hot keys.
     """
     size = _file_bytes(stored, max_files=_BROADCAST_FILES)
-    return F.broadcast(stored) if size is not None and size <= BROADCAST_FILE_BYTES else stored
+    if size is None or size > BROADCAST_FILE_BYTES or stored.count() > BROADCAST_ROWS:
+        return stored
+    return F.broadcast(stored)
 
 
 def spread_over_cores(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:

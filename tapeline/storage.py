@@ -25,6 +25,12 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The full address, with the scheme and folder that the session would assume."""
+        file_system, path = self._open()
+        return file_system.makeQualified(path).toUri().toString()
+
     @property
     def is_local(self) -> bool:
         """Whether the path is on this machine's own disk."""
