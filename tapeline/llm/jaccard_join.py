@@ -207,7 +207,8 @@ def _candidates(prefixes: DataFrame) -> DataFrame:
     return (
         seekers.join(waiting, ["shingle", "block"])
         .where(is_reported & _within_reach(found))
-        .select("doc_id", found["doc_id"].alias("partner"))
+        .select(F.greatest("doc_id", found["doc_id"]), F.least("doc_id", found["doc_id"]))
+        .toDF("doc_id", "partner")
         .distinct()
     )
 
