@@ -202,7 +202,7 @@ def _pages_with_visitors(
             if key != current:
                 current, held, page = key, [], None
             if is_query:
-                page = page or _Page(pa.Table.from_batches(held), width)
+                page = page or _Page(pa.Table.from_batches(held, batch.schema), width)
                 yield page, batch[start:end]
             else:
                 held.append(batch[start:end])
