@@ -1,60 +1,76 @@
 """Sums of money that are exact, and so don't depend on the order in which Spark adds them.
 
 Prices count with six decimal places. Spark adds wide decimals as big integers, which more than
-doubles the cost of a Gold row. An *amount* is therefore a struct of three longs, ``millions``,
-``units`` and ``millionths``, that are added separately and only put together for the result.
+doubles the cost of a Gold row, and stops a stream for good when one overflows. An *amount* is
+therefore a struct of longs, one for each six digits, that are added separately. They are only put
+together for the result, which is rounded once.
 
-A price of a trillion or more is valid, but its millionths don't fit a long, and an overflow would
-stop a stream for good. Such prices are added as doubles on the side, in the amount's ``excess``.
+Every finite price is valid. Those of 25 digits and more, whose values no decimal could hold, are
+added as doubles on the side, in the amount's ``excess``.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.schemas.layers import DOUBLE, LONG, columns
 
-AMOUNT = columns(millions=LONG, units=LONG, millionths=LONG, excess=DOUBLE)
+_DIGITS = ("millionths", "units", "millions", "trillions", "quintillions", "septillions")
+AMOUNT = columns(**dict.fromkeys(_DIGITS, LONG), excess=DOUBLE)
+EXACT = "decimal(38,6)"
 
-EXACT_PRICE_LIMIT = 1e12
+_MILLION, _TRILLION = 10**6, 10**12
 # Below this price, a double holds every whole number of millionths with room to spare.
 _QUICK_PRICE_LIMIT = 1e9
-_MILLION = 1_000_000
+# A ``priced`` trade's price as the lower digits of an amount.
+_PRICE_DIGITS = (
+    f"price_millionths % {_MILLION}",
+    f"price_millionths div {_MILLION} % {_MILLION}",
+    f"price_millionths div {_TRILLION}",
+    f"price_trillions % {_MILLION}",
+    f"price_trillions div {_MILLION}",
+)
 
 
 def in_millionths(price: Column) -> Column:
-    """A price in whole millionths, rounded half up; null from ``EXACT_PRICE_LIMIT`` on.
+    """A price in whole millionths, rounded half up; null from a trillion on.
 
     The cast to a decimal goes through text, so it is left to the prices that need rounding.
     """
     scaled = F.rint(price * _MILLION)
     is_round = (price < _QUICK_PRICE_LIMIT) & (scaled / _MILLION == price)
     rounded = (price.cast("decimal(18,6)") * _MILLION).cast("long")
-    return F.when(is_round, scaled.cast("long")).when(price < EXACT_PRICE_LIMIT, rounded)
+    return F.when(is_round, scaled.cast("long")).when(price < _TRILLION, rounded)
 
 
 def priced(trades: DataFrame) -> DataFrame:
-    """Add the column ``price_millionths``, which ``sum_prices`` and ``sum_values`` read."""
-    return trades.withColumn("price_millionths", in_millionths(F.col("price")))
+    """Split the price into ``price_trillions`` and ``price_millionths``, for the sums below."""
+    price = F.col("price")
+    is_usual, large = price < _TRILLION, price.try_cast("decimal(30,6)")
+    rest = (large % _TRILLION * _MILLION).cast("long")
+    return trades.withColumns(
+        {
+            "price_millionths": F.when(is_usual, in_millionths(price)).otherwise(rest),
+            "price_trillions": F.when(is_usual, 0).otherwise(_divided(large, _TRILLION)),
+        }
+    )
 
 
 def sum_prices() -> Column:
     """Aggregate the prices of ``priced`` trades into an amount."""
-    return _summed(*_price_parts())
+    return _summed(*map(F.expr, _PRICE_DIGITS), F.lit(0), _excess_price())
 
 
 def sum_values(quantity: Column) -> Column:
     """Aggregate the prices of ``priced`` trades, each times a 32-bit quantity, into an amount."""
-    millions, units, millionths, excess = (part * quantity for part in _price_parts())
-    return _summed(
-        millions + _whole_millions(units),
-        units % _MILLION + _whole_millions(millionths),
-        millionths % _MILLION,
-        excess,
-    )
+    products = [F.expr(digit) * quantity for digit in _PRICE_DIGITS]
+    carries = [F.lit(0), *(_divided(product, _MILLION) for product in products)]
+    digits = [product % _MILLION + carry for product, carry in zip(products, carries)]
+    return _summed(*digits, carries[-1], _excess_price() * quantity)
 
 
 def merge_amounts(amount: Column) -> Column:
@@ -62,39 +78,41 @@ def merge_amounts(amount: Column) -> Column:
     return _summed(*(amount[name] for name in AMOUNT.names))
 
 
+def exact(amount: Column) -> Column:
+    """An amount as an ``EXACT`` decimal, or null if it is too large for that."""
+    return F.when(amount["excess"] == 0, _as_decimal(amount))
+
+
 def unrounded(amount: Column) -> Column:
     """An amount as the nearest double."""
-    return _exact(amount).cast("double") + amount["excess"]
+    return F.coalesce(_as_decimal(amount).cast("double"), _as_double(amount)) + amount["excess"]
 
 
 def to_cents(amount: Column) -> Column:
     """An amount as a double, rounded half up to two places."""
-    return F.round(_exact(amount), 2).cast("double") + amount["excess"]
+    rounded = F.round(_as_decimal(amount), 2).cast("double")
+    return F.coalesce(rounded, _as_double(amount)) + amount["excess"]
 
 
 def mean_to_cents(amount: Column, count: Column) -> Column:
     """An amount that isn't negative over a count, rounded half up to two places.
 
-    Whole-number division keeps this exact, where a decimal quotient would be rounded twice. The
-    millions are divided first, so that what remains of them fits a long as cents.
+    This is long division, digit by digit, since a decimal quotient would be rounded twice.
     """
-    millions, cents_per_million, half_cents = amount["millions"], 100 * _MILLION, count * 5000
-    rest = (millions % count) * cents_per_million + amount["units"] * 100
-    rest += _divided(amount["millionths"] + half_cents, 10_000)
-    cents = _divided(millions, count) * cents_per_million + _divided(rest, count)
-    return cents / 100 + amount["excess"] / count
-
+    quotients, rest = [], F.lit(0)
+    for name in ("quintillions", "trillions", "millions"):
+        dividend = rest * _MILLION + amount[name]
+        quotients.append(_divided(dividend, count))
+        rest = dividend % count
+    with_half_cents = _divided(amount["millionths"] + count * 5000, 10_000)
+    cents = _divided((rest * _MILLION + amount["units"]) * 100 + with_half_cents, count)
+    large = _joined(quotients) * _MILLION + cents * F.lit(Decimal("0.01"))
+    mean = F.when(F.greatest(*quotients) == 0, cents / 100).otherwise(large.cast("double"))
+    return mean + amount["excess"] / count
 
-def _price_parts() -> list[Column]:
-    """A trade's price as the fields of an amount."""
-    price = F.col("price_millionths")
-    units = _whole_millions(price)
-    excess = F.when(price.isNull(), F.col("price"))
-    return [_whole_millions(units), units % _MILLION, price % _MILLION, excess]
 
-
-def _whole_millions(number: Column) -> Column:
-    return _divided(number, _MILLION)
+def _excess_price() -> Column:
+    return F.when(F.isnull("price_trillions"), F.col("price"))
 
 
 def _divided(number: Column, divisor: Column | int) -> Column:
@@ -103,9 +121,23 @@ def _divided(number: Column, divisor: Column | int) -> Column:
 
 def _summed(*parts: Column) -> Column:
     sums = (F.coalesce(F.sum(part), F.lit(0)) for part in parts)
-    return F.struct(*(total.alias(name) for total, name in zip(sums, AMOUNT.names)))
+    return F.struct(*(total.alias(name) for total, name in zip(sums, AMOUNT.names, strict=True)))
+
+
+def _joined(digits: list[Column], number_type: str = "decimal(19,0)") -> Column:
+    """The number that some digits make, from the highest down."""
+    highest = digits[0].cast(number_type)
+    return reduce(lambda number, digit: number * _MILLION + digit, digits[1:], highest)
+
+
+def _as_decimal(amount: Column) -> Column:
+    """Nearly every amount lacks the upper digits, and is spared the arithmetic on them."""
+    *upper, millions, units, millionths = (amount[name] for name in reversed(_DIGITS))
+    is_usual = reduce(Column.bitwiseOR, upper) == 0
+    large = _joined([*upper, millions]).try_cast("decimal(25,0)")
+    whole = F.when(is_usual, millions).otherwise(large) * _MILLION + units
+    return (whole + millionths * F.lit(Decimal("0.000001"))).cast(EXACT)
 
 
-def _exact(amount: Column) -> Column:
-    whole = amount["millions"].cast("decimal(19,0)") * _MILLION + amount["units"]
-    return whole + amount["millionths"] * F.lit(Decimal("0.000001"))
+def _as_double(amount: Column) -> Column:
+    return _joined([amount[name] for name in reversed(_DIGITS)], "double")

@@ -42,10 +42,15 @@ def off_market_trades(trades: DataFrame, percent: int = 10, min_trades: int = 3)
         .withColumn("exact_median", in_millionths(median))
         .withColumn("leeway", leeway)
     )
+
+    def strays(value: Column, usual: Column) -> Column:
+        return F.abs(value - usual) * 100 > usual * percent
+
     is_off = F.coalesce(
         F.abs(in_millionths(price) - exact_median) > F.col("leeway"),
-        # Prices too large to have millionths are compared as they are.
-        F.abs(price - median) * 100 > median * percent,
+        # Larger prices are compared as decimals, and those that no decimal holds as they are.
+        strays(price.try_cast("decimal(33,6)"), median.try_cast("decimal(33,6)")),
+        strays(price, median),
     )
     compared = _dated(trades).join(broadcast_if_small(materialize(medians)), SYMBOL_DAY)
     return compared.where(is_off).select("trade_id", *SYMBOL_DAY, "price", "median_price")

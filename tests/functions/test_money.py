@@ -48,17 +48,21 @@ def test_ties_round_up_and_nothing_overflows(spark):
         [(1.005, 1)],
         [(0.0000005, LARGEST), (0.0000004, LARGEST)],
         [(10.0000005, 1_000_000)],
-        [(999_999_999_999.5, LARGEST)] * 50,
+        [(999_999_999_999.5, LARGEST)] * 5000,
+        [(1_000_000_000_000.125, 1)],
+        [(1e20, 3), (0.005, 1), (1e20, -3)],
         [(9044.1, LARGEST), (9044.1, -LARGEST), (0.000001, -3)],
     ]
     assert results(spark, groups) == list(map(exact_results, groups))
 
 
-def test_random_prices_of_every_size(spark):
+# From 17 digits on, Java and Python no longer spell every double as the same decimal.
+@pytest.mark.parametrize("digits", [11.9, 15.9])
+def test_random_prices_of_every_size(spark, digits):
     generator = random.Random(0)
 
     def trade() -> tuple[float, int]:
-        price = round(10 ** generator.uniform(-6, 11.9), generator.randrange(9)) or 1.0
+        price = round(10 ** generator.uniform(-6, digits), generator.randrange(9)) or 1.0
         return price, generator.randint(-LARGEST, LARGEST) >> generator.randrange(31)
 
     groups = [[trade() for _ in range(generator.randint(1, 20))] for _ in range(300)]
