@@ -5,28 +5,38 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tapeline.scaling.evaluation import cached
+from tapeline.sources.tables import Commit
 
-PREVIEW_ROWS = 1000
+_AS_JSON = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 @dataclass(frozen=True)
 class Console:
-    """Prints how many rows each batch has, and the first of them without shortening any value.
+    """Prints every row of each batch as a line of JSON, or only the first ``max_rows`` if asked.
 
-    Spark's own console sink collects a whole batch in order to print a part of it.
+    Rows are fetched a partition at a time. Spark's own console sink collects the whole batch.
     """
 
-    rows_per_batch: int = PREVIEW_ROWS
+    max_rows: int | None = None
 
     def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that prints each batch that has rows."""
-        return stream.writeStream.foreachBatch(self._print)
-
-    def _print(self, rows: DataFrame, number: int) -> None:
-        with cached(rows):
-            if total := rows.count():
-                print(f"Batch {number}: {total} rows")
-                rows.show(self.rows_per_batch, truncate=False)
+        writer = stream.writeStream
+        return writer.foreachBatch(lambda rows, number: self.append(rows, Commit("print", number)))
+
+    def append(self, rows: DataFrame, commit: Commit) -> None:
+        """Print one batch."""
+        with cached(rows.select(F.to_json(F.struct("*"), _AS_JSON))) as lines:
+            if total := lines.count():
+                print(f"Batch {commit.number}: {total} rows")
+                shown = lines if self.max_rows is None else lines.limit(self.max_rows)
+                for (line,) in shown.toLocalIterator():
+                    print(line)
