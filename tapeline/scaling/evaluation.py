@@ -32,6 +32,9 @@ def compiled_in_pieces(large: Column) -> Column:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for several actions. Lost blocks are simply computed again."""
+    if rows.is_cached:
+        yield rows
+        return
     try:
         yield rows.persist()
     finally:

@@ -6,10 +6,13 @@ executors, and tells Spark how large they really are.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -62,11 +65,17 @@ def materialize_measured(rows: DataFrame, aggregates: Sequence[Column]) -> tuple
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not runs_locally(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tapeline-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    """Stands in on a single machine, and is removed when the process ends."""
+    folder = tempfile.mkdtemp(prefix="tapeline-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

@@ -29,8 +29,10 @@ def test_only_rows_measured_to_be_small_are_broadcast(spark, monkeypatch):
     stored, computed = scratch.materialize(spark.range(1000)), spark.range(3)
     assert sizing.broadcast_if_small(stored) is not stored
     assert sizing.broadcast_if_small(computed) is computed
-    monkeypatch.setattr(sizing, "BROADCAST_FILE_BYTES", 100)
-    assert sizing.broadcast_if_small(stored) is stored
+    for bound in ("BROADCAST_FILE_BYTES", "BROADCAST_ROWS"):
+        with monkeypatch.context() as patch:
+            patch.setattr(sizing, bound, 100)
+            assert sizing.broadcast_if_small(stored) is stored
 
 
 def test_only_a_large_file_that_one_task_would_read_is_spread(spark, monkeypatch):
