@@ -50,12 +50,12 @@ def decode(body: Column, writer_id: Column, writers: Mapping[int, Field], reader
 
 
 def is_decodable(body: Column, writer_id: Column, writers: Mapping[int, Field]) -> Column:
-    """Whether ``decode`` would give a record, without carrying that record back to Spark."""
+    """Whether ``decode`` would give a record, found without building its texts and structs."""
 
     def check_avro(bodies: pa.Array, writer_ids: pa.Array) -> pa.Array:
         sound = np.zeros(len(bodies), bool)
         for rows, writer, cursor in _by_writer(bodies, writer_ids, writers):
-            cursor.read(writer, cursor.sound.copy())
+            cursor.skip(writer, cursor.sound.copy())
             sound[rows] = cursor.sound
         return pa.array(sound)
 
@@ -104,6 +104,18 @@ class _Cursor:
         limits = np.iinfo(np.int32 if field.kind == "int" else np.int64)
         return pa.array(self._number(present, limits.min, limits.max), mask=~present)
 
+    def skip(self, field: Field, present: np.ndarray) -> None:
+        """Step over a value as ``read`` would."""
+        if field.kind not in ("record", "string"):
+            self.read(field, present)
+            return
+        if field.nullable:
+            present = present & (self._number(present, 0, 1) != field.null_branch)
+        if field.kind == "string":
+            self._advance(present, self._number(present, 0, len(self.data)))
+        for member in field.fields:
+            self.skip(member, present)
+
     def _advance(self, present: np.ndarray, size: np.ndarray | int) -> np.ndarray:
         """Step over ``size`` bytes and return where they start."""
         start = self.at
