@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.times import micros, period_number
 from tapeline.scaling.components import both_ways, connected_components, with_group_value
 from tapeline.scaling.scratch import materialize
+from tapeline.scaling.slices import Slices, sum_before
 from tapeline.scaling.tiles import Tiles
 from tapeline.schemas.layers import PLACEHOLDER_TRADERS
 
@@ -56,22 +57,59 @@ def trader_links(trades: DataFrame, max_gap: timedelta = MATCH_GAP) -> DataFrame
     ``max_gap`` shrink to a single spell first. Spells that short hold a match exactly if they
     overlap or their nearest ends are close enough.
     """
-    real = trades.where(~F.col("trader_id").isin(*PLACEHOLDER_TRADERS))
-    time, period = F.unix_micros("trade_timestamp"), period_number("trade_timestamp", max_gap)
-    spells = real.groupBy(*LOT, "side", "trader_id", period.alias("period")).agg(
-        F.min(time).alias("first"), F.max(time).alias("last")
+    tiles = _crowded_slots(trades, max_gap)
+    pairs = _close_spells(_spells(trades, max_gap), tiles, max_gap, longest=max_gap)
+    return _as_links(pairs, "buy_trader_id", "sell_trader_id")
+
+
+def spanning_links(trades: DataFrame, max_gap: timedelta = MATCH_GAP) -> DataFrame:
+    """Some of the ``trader_links``, at most three per spell, that connect the same traders.
+
+    Within a period, every buy of a lot matches every sell. Across two periods, a spell that
+    matches any spell matches the one nearest to their border. So a spell need only try the
+    other side's first spell in its own period and the next, and its last in the one before.
+    """
+    spells, gap = materialize(_spells(trades, max_gap)), micros(max_gap)
+    opposite = F.when(F.col("side") == "BUY", "SELL").otherwise("BUY").alias("side")
+    anchors = spells.groupBy(*LOT, opposite, "period").agg(
+        F.min(F.struct("first", "trader_id")).alias("head"),
+        F.max(F.struct("last", "trader_id")).alias("tail"),
     )
-    pairs = _close_spells(spells, _crowded_slots(real, max_gap), max_gap, longest=max_gap)
-    both = ("buy_trader_id", "sell_trader_id")
-    links = pairs.select(F.greatest(*both).alias("high"), F.least(*both).alias("low"))
-    return links.where(F.col("high") != F.col("low")).distinct()
+    step = F.col("step")
+    looking = spells.withColumn("step", F.explode(F.lit([-1, 0, 1])))
+    looking = looking.withColumn("period", F.col("period") + step)
+    distance = F.when(step < 0, F.expr("first - tail.last")).otherwise(F.expr("head.first - last"))
+    partner = F.when(step < 0, F.col("tail.trader_id")).otherwise(F.col("head.trader_id"))
+    met = looking.join(materialize(anchors), [*LOT, "side", "period"]).where(distance <= gap)
+    return _as_links(met, "trader_id", partner)
+
+
+def match_counts(trades: DataFrame, max_gap: timedelta = MATCH_GAP) -> DataFrame:
+    """For each trade with a match, how many it has, without forming a single pair.
+
+    Along each lot's time line, the other side's trades are counted up to both ends of a trade's
+    reach. The difference is its ``match_count``.
+    """
+    gap, time = micros(max_gap), F.unix_micros("trade_timestamp")
+    # At equal times, a reach opens before a trade happens, and closes after it.
+    opens, happens, closes = (F.col("moment") == number for number in range(3))
+    moments = F.posexplode(F.array(time - gap, time, time + gap)).alias("moment", "time")
+    shown = ["trade_id", "trader_id", "symbol", "side"]
+    line = trades.dropna(subset="symbol").select(*dict.fromkeys([*shown, *LOT]), moments)
+    # A trade happens on the line of its own side, and looks at that of the other.
+    line = line.withColumn("of_buys", (F.col("side") == "BUY") == happens)
+    slices = Slices.cut(line, [*LOT, "of_buys"], ["time", "moment", "trade_id"])
+    counted = slices.accumulate(sum_before("earlier", happens.cast("long"))).where(~happens)
+    difference = F.sum(F.when(opens, -F.col("earlier")).when(closes, F.col("earlier")))
+    return counted.groupBy(*shown).agg(difference.alias("match_count")).where("match_count > 0")
 
 
 def trader_rings(trades: DataFrame, max_gap: timedelta = MATCH_GAP) -> DataFrame:
     """Each linked trader's ring, which is named after its lowest trader id, and direct partners."""
-    links = materialize(trader_links(trades, max_gap))
-    members = with_group_value(connected_components(links), "component", "node", F.sum, F.lit(1))
-    partners = both_ways(links).groupBy("node").agg(F.count("*").alias("partner_count"))
+    rings = connected_components(materialize(spanning_links(trades, max_gap)))
+    members = with_group_value(rings, "component", "node", F.sum, F.lit(1))
+    links = both_ways(trader_links(trades, max_gap))
+    partners = links.groupBy("node").agg(F.count("*").alias("partner_count"))
     return members.join(partners, "node").select(
         F.col("node").alias("trader_id"),
         F.col("component").alias("ring_id"),
@@ -80,6 +118,20 @@ def trader_rings(trades: DataFrame, max_gap: timedelta = MATCH_GAP) -> DataFrame
     )
 
 
+def _spells(trades: DataFrame, max_gap: timedelta) -> DataFrame:
+    """The ``first`` and ``last`` time of each real trader's trades of a lot, side and period."""
+    real = trades.where(~F.col("trader_id").isin(*PLACEHOLDER_TRADERS))
+    time, period = F.unix_micros("trade_timestamp"), period_number("trade_timestamp", max_gap)
+    return real.groupBy(*LOT, "side", "trader_id", period.alias("period")).agg(
+        F.min(time).alias("first"), F.max(time).alias("last")
+    )
+
+
+def _as_links(pairs: DataFrame, *both: Column | str) -> DataFrame:
+    links = pairs.select(F.greatest(*both).alias("high"), F.least(*both).alias("low"))
+    return links.where(F.col("high") != F.col("low")).distinct()
+
+
 def _close_spells(
     spells: DataFrame, tiles: Tiles, max_gap: timedelta, longest: timedelta
 ) -> DataFrame:

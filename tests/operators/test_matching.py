@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 from datetime import timedelta
 
 import pytest
 
 from tapeline.operators import matching
 from tapeline.scaling import tiles
+from tapeline.scaling.components import connected_components
 from tapeline.schemas import layers
 from tests.support.rows import at, frame, silver_row
 
@@ -47,3 +49,24 @@ def test_spells_link_the_same_traders_as_their_trades(spark, burst):
     found = matching.trader_links(frame(spark, burst, layers.SILVER)).collect()
     traders = [(buy["trader_id"], sell["trader_id"]) for buy, sell in pairs_by_hand(burst)]
     assert sorted(map(tuple, found)) == sorted({(max(two), min(two)) for two in traders})
+
+
+@pytest.mark.parametrize("every", [1, 11], ids=["crowded", "sparse"])
+def test_a_few_links_per_trade_make_the_same_rings_as_all_links(spark, burst, every):
+    trades = frame(spark, burst[::every], layers.SILVER)
+    spanning, all_links = matching.spanning_links(trades), matching.trader_links(trades)
+    assert set(spanning.collect()) <= set(all_links.collect())
+    assert spanning.count() <= 3 * len(burst[::every])
+    rings = [sorted(connected_components(links).collect()) for links in (spanning, all_links)]
+    assert rings[0] == rings[1]
+
+
+def test_a_burst_at_one_instant_gives_one_link_per_trader(spark):
+    trades = [silver_row(trader_id=f"T{n}", side=layers.SIDES[n % 2]) for n in range(2000)]
+    assert matching.spanning_links(frame(spark, trades, layers.SILVER)).count() == 1999
+
+
+def test_counts_equal_the_pairs_of_each_trade(spark, burst):
+    counts = matching.match_counts(frame(spark, burst, layers.SILVER))
+    expected = Counter(trade["trade_id"] for pair in pairs_by_hand(burst) for trade in pair)
+    assert dict(counts.select("trade_id", "match_count").collect()) == expected
