@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.operators.arrivals import arrived_after
+from tapeline.operators.arrivals import narrowed_to
 from tapeline.operators.history import versions
 from tapeline.operators.quality import AMENDABLE
 from tapeline.operators.rules import Rules, flatten
-from tapeline.scaling.scratch import materialize, scratch_scope
+from tapeline.scaling.scratch import materialize, materialize_measured, scratch_scope
 from tapeline.scaling.sizing import broadcast_if_small
 from tapeline.schemas.layers import (
     ARRIVAL_ORDER,
@@ -19,10 +19,12 @@ from tapeline.schemas.layers import (
     INT,
     LINEAGE,
     LONG,
+    POSITION,
     STRING,
     TIMESTAMP,
     columns,
 )
+from tapeline.sources.tables import Table
 from tapeline.sources.versioned import Partitioning, VersionedTable
 from tapeline.storage import Location
 
@@ -54,25 +56,27 @@ def broker_history_table(location: Location) -> VersionedTable:
 def load_trade_history(bronze: DataFrame, history: VersionedTable, rules: Rules = Rules()) -> None:
     """Close the versions that new Bronze rows supersede, and add theirs.
 
-    Bronze grows only at the end of its arrival order. Rows up to the newest stored version are
-    therefore known already, and it does no harm to pass them again.
+    Rows may come in any order, and more than once. A hidden ledger beside the history keeps the
+    rows loaded so far, and a row is new if its position is not there. The versions of each trade
+    with a new row are worked out afresh, as even an exact repeat opens one once a late row lands
+    before it. The ledger is written last, so a load that failed can simply be repeated.
     """
-    trades = rules.valid(flatten(bronze)).select(*_TRADE_VERSION.names, F.lit(1).alias("step"))
-    if history.is_new():
-        history.replace(_trade_versions(trades))
+    trades = rules.valid(flatten(bronze)).select(*_TRADE_VERSION.names)
+    ledger = Table(history.location / "_ledger" / "rows", _TRADE_VERSION)
+    if ledger.is_new():
+        news = materialize(trades)
+        history.replace(_trade_versions(news))
+        ledger.append(news)
         return
-    stored = history.read()
-    news = materialize(trades.where(arrived_after(stored)))
-
-    # A trade with news goes on from its current version, which is written again with its end.
-    current = stored.where("is_current").withColumnRenamed("version_no", "step")
-    with_news = current.join(news.select("trade_id").distinct(), "trade_id", "left_semi")
-    reopened = materialize(with_news.select(*news.columns))
-    steps = reopened.union(news)
+    loaded = narrowed_to(ledger.read(), bronze.select("data.trade_id"))
+    news = materialize(trades.join(loaded, list(POSITION), "left_anti"))
+    touched = broadcast_if_small(materialize(news.select("trade_id").distinct()))
+    earlier = narrowed_to(ledger.read(), news).join(touched, "trade_id", "left_semi")
+    steps = materialize(earlier.unionByName(news))
     if dates := history.partitions_of(steps.withColumnRenamed("ingestion_time", "valid_from")):
-        outdated = broadcast_if_small(reopened.selectExpr("trade_id", "step AS version_no"))
-        kept = history.read(dates).join(outdated, ["trade_id", "version_no"], "left_anti")
+        kept = history.read(dates).join(touched, "trade_id", "left_anti")
         history.replace(_trade_versions(steps), dates, kept=kept)
+        ledger.append(news)
 
 
 @scratch_scope()
@@ -88,16 +92,22 @@ def load_broker_history(
     if history.is_new():
         history.replace(_broker_periods(trades.withColumn("step", F.lit(1))))
         return
-    found = _rewind_points(_with_broker(new_trades), history.read())
-    rewinds = broadcast_if_small(materialize(found))
+    found, (since,) = materialize_measured(
+        _rewind_points(_with_broker(new_trades), history.read()),
+        [F.unix_micros(F.min(F.coalesce("resume_at.trade_timestamp", "earliest")))],
+    )
+    if since is None:
+        return
+    rewinds = broadcast_if_small(found)
     sequence, resume_at = F.struct(*EVENT_ORDER), F.col("resume_at")
     step = F.when(sequence == resume_at, F.col("resume_no")).otherwise(1)
     redone = (
-        trades.join(rewinds, "trader_id")
+        trades.where(F.col("trade_timestamp") >= F.timestamp_micros(F.lit(since)))
+        .join(rewinds, "trader_id")
         .where(resume_at.isNull() | (sequence >= resume_at))
         .select(*trades.columns, step.alias("step"))
     )
-    periods = _broker_periods(redone)
+    periods = materialize(_broker_periods(materialize(redone)))
 
     def stored(partitions: set[str] | None, outdated: bool) -> DataFrame:
         marked = history.read(partitions).join(rewinds, "trader_id", "left")
@@ -109,7 +119,7 @@ def load_broker_history(
 
 
 def _trade_versions(steps: DataFrame) -> DataFrame:
-    return versions(steps, "trade_id", ARRIVAL_ORDER, AMENDABLE, F.col("step"))
+    return versions(steps, "trade_id", ARRIVAL_ORDER, AMENDABLE)
 
 
 def _with_broker(trades: DataFrame) -> DataFrame:
@@ -129,7 +139,8 @@ def _broker_periods(trades: DataFrame) -> DataFrame:
 def _rewind_points(new_trades: DataFrame, stored: DataFrame) -> DataFrame:
     """For each trader with news, the number and first trade of the period to go on from.
 
-    ``resume_at`` is null if the trader's history has to be redone from its start.
+    ``resume_at`` is null if the trader's history has to be redone from its start, which is then
+    the ``earliest`` of the news.
     """
     earliest = new_trades.groupBy("trader_id").agg(F.min("trade_timestamp").alias("earliest"))
     opening = F.expr("struct(valid_from AS trade_timestamp, first_trade_id AS trade_id)")
@@ -139,5 +150,5 @@ def _rewind_points(new_trades: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy("trader_id")
         .agg(F.max("version_no").alias("resume_no"), F.max(opening).alias("resume_at"))
     )
-    points = earliest.join(last_untouched, "trader_id", "left").drop("earliest")
+    points = earliest.join(last_untouched, "trader_id", "left")
     return points.fillna({"resume_no": 1})

@@ -13,17 +13,19 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapeline.operators.days import latest_time
+from tapeline.scaling.bloom import probably_among
 from tapeline.scaling.scratch import materialize
 from tapeline.scaling.sizing import broadcast_if_small
 from tapeline.schemas.layers import ARRIVAL_ORDER
 
+Order = Sequence[str | Column]
+
 BROADCAST_ID_BYTES = 8 << 20
 _BYTES_AROUND_AN_ID = 48
 _IS_MARKER = "_is_marker"
 
 
-def first_arrivals(trades: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+def first_arrivals(trades: DataFrame, order: Order = ARRIVAL_ORDER) -> DataFrame:
     """Each trade's first row in ``order``."""
     return _top_ranks(trades, _ranking(map(F.asc, order)), places=1).select(*trades.columns)
 
@@ -35,7 +37,7 @@ def with_markers(trades: DataFrame, markers: DataFrame) -> DataFrame:
     )
 
 
-def marked_first_arrivals(rows: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+def marked_first_arrivals(rows: DataFrame, order: Order = ARRIVAL_ORDER) -> DataFrame:
     """From rows ``with_markers``, the first arrival of each trade that has a marker."""
     ranking = _ranking([F.desc(_IS_MARKER), *map(F.asc, order)])
     ranked = _top_ranks(rows, ranking, places=2)
@@ -43,17 +45,17 @@ def marked_first_arrivals(rows: DataFrame, order: Sequence[str] = ARRIVAL_ORDER)
     return marked.where("_follows_marker").select(*rows.columns).drop(_IS_MARKER)
 
 
-def unmarked_first_arrivals(rows: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+def unmarked_first_arrivals(rows: DataFrame, order: Order = ARRIVAL_ORDER) -> DataFrame:
     """From rows ``with_markers``, the first arrival of each trade that has no marker."""
     firsts = _top_ranks(rows, _ranking([F.desc(_IS_MARKER), *map(F.asc, order)]), places=1)
     return firsts.where(~F.col(_IS_MARKER)).select(*rows.columns).drop(_IS_MARKER)
 
 
 def unknown_first_arrivals(
-    news: DataFrame, stored: DataFrame, order: Sequence[str] = ARRIVAL_ORDER
+    news: DataFrame, stored: DataFrame, order: Order = ARRIVAL_ORDER
 ) -> DataFrame:
     """The first arrival of each trade of ``news`` whose id isn't stored yet."""
-    known = _narrowed_to(stored.select("trade_id"), news)
+    known = narrowed_to(stored.select("trade_id"), news)
     return unmarked_first_arrivals(with_markers(news, known), order)
 
 
@@ -62,7 +64,7 @@ def amendments(news: DataFrame, stored: DataFrame) -> DataFrame:
 
     The rows gain the stored row's event time as ``replaced_timestamp``, null for a new trade.
     """
-    held = _narrowed_to(stored.select("trade_id", "trade_timestamp", *ARRIVAL_ORDER), news)
+    held = narrowed_to(stored.select("trade_id", "trade_timestamp", *ARRIVAL_ORDER), news)
     ranking = _ranking([F.desc(_IS_MARKER), *map(F.desc, ARRIVAL_ORDER)])
     is_marker, arrival = F.col(_IS_MARKER), F.struct(*ARRIVAL_ORDER)
     compared = _top_ranks(with_markers(news, held), ranking, places=2).withColumns(
@@ -87,24 +89,18 @@ def amended(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return unamended(stored, changes).unionByName(changes.select(*stored.columns))
 
 
-def arrived_after(stored: DataFrame) -> Column:
-    """Whether a row arrived after all the stored ones. The bound on its time reaches the scan."""
-    arrival, latest = F.struct(*ARRIVAL_ORDER), latest_time(stored, "ingestion_time")
-    last = stored.where(F.col("ingestion_time") == latest).select(F.max(arrival)).scalar()
-    return latest.isNull() | ((F.col("ingestion_time") >= latest) & (arrival > last))
-
-
-def _narrowed_to(stored: DataFrame, news: DataFrame) -> DataFrame:
-    """A large table cut down, without a shuffle, towards the trade ids of some new rows.
+def narrowed_to(stored: DataFrame, news: DataFrame) -> DataFrame:
+    """A large table cut down, without a shuffle, to about the trade ids of some new rows.
 
     The ids' range is pushed into the scan, which skips old files when ids rise over time. If the
-    ids are measured to be few, they are also broadcast and filter the scan directly.
+    ids are measured to be few, they are broadcast and filter the scan; otherwise their Bloom filter
+    does. So hardly any other id reaches whatever shuffle follows.
     """
     size = F.sum(F.octet_length("trade_id") + _BYTES_AROUND_AN_ID)
     lowest, highest, id_bytes = news.agg(F.min("trade_id"), F.max("trade_id"), size).first()
     in_range = stored.where(F.col("trade_id").between(lowest, highest))
-    if id_bytes is None or id_bytes > BROADCAST_ID_BYTES:
-        return in_range
+    if (id_bytes or 0) > BROADCAST_ID_BYTES:
+        return probably_among(in_range, news, "trade_id")
     return in_range.join(F.broadcast(news.select("trade_id")), "trade_id", "left_semi")
 
 

@@ -13,6 +13,7 @@ from tapeline.operators import records, sketches
 from tapeline.operators.arrivals import first_arrivals
 from tapeline.operators.metrics import WATERMARK_DELAY
 from tapeline.operators.rules import Rules, flatten
+from tapeline.scaling.bloom import probably_among
 from tapeline.schemas.avro import Field
 from tapeline.schemas.layers import ARRIVAL_ORDER, LEAVES
 
@@ -96,11 +97,14 @@ def copy_counts(trades: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     Three ever coarser aggregations each pass on the size of the subgroup that holds the first
     row: of equal rows, of rows that differ only by amendment, and of the id. So an id's rows are
-    never joined to its first or gathered in one task.
+    never joined to its first or gathered in one task. Ids that occur once, as most do, are
+    filtered out before.
     """
     # These aggregations sort, which is quicker by a hash than by ids that all begin alike.
     identity = ["id_hash", *(name for name in LEAVES.names if name not in AMENDABLE)]
     valid = rules.flagged(trades).where("is_valid").withColumn("id_hash", F.xxhash64("trade_id"))
+    repeated = trades.groupBy("trade_id").count().where("count > 1")
+    valid = probably_among(valid, repeated, "trade_id")
     equal = valid.groupBy(*identity, *AMENDABLE).agg(
         F.count("*").alias("rows"),
         F.min(F.struct(*ARRIVAL_ORDER)).alias("first"),

@@ -67,10 +67,16 @@ def test_a_choice_of_dates_reaches_the_scan_as_a_range(capture):
     assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(trade_timestamp", plan_of(chosen))
 
 
-def test_an_incremental_load_skips_older_files(capture):
-    valid = Rules().valid(flatten(capture.bronze.read()))
-    news = valid.where(arrivals.arrived_after(capture.silver.read()))
-    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(ingestion_time", plan_of(news))
+@pytest.mark.parametrize("id_bytes", [arrivals.BROADCAST_ID_BYTES, 0], ids=["few ids", "many ids"])
+def test_no_range_of_new_ids_makes_stored_ids_shuffle(spark, capture, monkeypatch, id_bytes):
+    monkeypatch.setattr(arrivals, "BROADCAST_ID_BYTES", id_bytes)
+    stored = capture.silver.read().select("trade_id")
+    wanted = ["", "~", *(row.trade_id for row in stored.take(5))]
+    narrowed = arrivals.narrowed_to(stored, spark.createDataFrame(zip(wanted), stored.schema))
+    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(trade_id", plan_of(narrowed))
+    assert "hashpartitioning(trade_id" not in plan_of(narrowed)
+    assert "SortMergeJoin" not in plan_of(narrowed)
+    assert sorted(row.trade_id for row in narrowed.collect()) == sorted(wanted[2:])
 
 
 def test_merging_into_silver_shuffles_once(capture):
