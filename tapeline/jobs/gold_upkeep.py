@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapeline.functions.times import on_dates
 from tapeline.operators.arrivals import first_arrivals
-from tapeline.operators.metrics import METRIC_INPUT, METRICS, trader_windows
+from tapeline.operators.metrics import LATER_INPUT, METRIC_INPUT, trader_windows
 from tapeline.operators.rules import Rules, flatten
 from tapeline.scaling.scratch import materialize
 from tapeline.scaling.sizing import broadcast_if_small
@@ -17,38 +18,47 @@ from tapeline.schemas.layers import ARRIVAL_ORDER, GOLD
 from tapeline.sources.versioned import Partitioning, VersionedTable
 from tapeline.storage import Location
 
-GOLD_KEY = ["window", "trader_id"]
+GOLD_KEY = ("window", "trader_id", "currency")
 # All that Gold needs of a trade, and so all that has to be shuffled to choose among its copies.
 GOLD_INPUT = ("trade_id", *METRIC_INPUT, *ARRIVAL_ORDER)
 
 
-def dated_gold_table(location: Location) -> VersionedTable:
+def dated_gold_table(location: Location, schema: StructType = GOLD) -> VersionedTable:
     """Gold with one folder per trade date: what ``backfill`` writes and ``restate`` corrects."""
-    return VersionedTable(location, GOLD, Partitioning.by_date("trade_date", "window.start"))
+    return VersionedTable(location, schema, Partitioning.by_date("trade_date", "window.start"))
 
 
 def backfill(bronze: DataFrame, gold: VersionedTable, rules: Rules = Rules()) -> None:
     """Replace all of Gold, by the streams' own rules and metrics but without their watermark."""
-    valid = rules.valid(flatten(bronze)).select(*GOLD_INPUT)
-    gold.replace(trader_windows(first_arrivals(valid)))
+    valid = rules.valid(flatten(bronze))
+    needed = [name for name in valid.columns if name in (*GOLD_INPUT, *LATER_INPUT)]
+    gold.replace(trader_windows(first_arrivals(valid.select(*needed))))
 
 
 def restate(
-    trades: DataFrame, gold: VersionedTable, dates: Collection[str] | None = None
+    trades: DataFrame,
+    gold: VersionedTable,
+    dates: Collection[str] | None = None,
+    stamps: Sequence[Column] = (),
 ) -> DataFrame:
     """Bring Gold in line with the trades as they are now, on the given ISO dates or on all.
 
     Returns the rows that differed, with a ``change`` of insert, update or delete and their new
-    metrics.
+    metrics. ``stamps`` fill further columns of the table in the rows that are written anew.
     """
     if dates is not None:
         trades = trades.where(on_dates("trade_timestamp", dates))
-    old = gold.read(dates).select(*GOLD_KEY, F.struct(*METRICS).alias("old"))
-    new = trader_windows(trades).select(*GOLD_KEY, F.struct(*METRICS).alias("new"))
+    windows = trader_windows(trades)
+    key = [name for name in windows.columns if name in GOLD_KEY]
+    metrics = [name for name in windows.columns if name not in key]
+    # Fees are summed as doubles, so their last digits may differ without any change to the trades.
+    compared = F.struct(*(F.round(n, 6).alias(n) if n == "total_fee" else n for n in metrics))
+    old = gold.read(dates).select(*key, compared.alias("old"))
     change = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
-    differing = old.join(new, GOLD_KEY, "full").where("old IS DISTINCT FROM new")
-    changes = materialize(differing.select(*GOLD_KEY, change.alias("change"), "new.*"))
+    both = old.join(windows.withColumn("new", compared), key, "full")
+    differing = both.where("old IS DISTINCT FROM new")
+    changes = materialize(differing.select(*key, change.alias("change"), *metrics, *stamps))
     if touched := gold.partitions_of(changes):
-        kept = gold.read(touched).join(broadcast_if_small(changes), GOLD_KEY, "left_anti")
+        kept = gold.read(touched).join(broadcast_if_small(changes), key, "left_anti")
         gold.replace(changes.where(F.col("change") != "delete"), touched, kept=kept)
     return changes

@@ -71,8 +71,10 @@ class RegistryDecoder:
         """The trade in a message's value, or null if the value has a ``fault``."""
         writer_id = frames.schema_id_of(value)
         data = avro_binary.decode(frames.body_of(value), writer_id, self.writers, self.schema)
-        if not self.fill_defaults:
-            return data
+        return self.with_defaults(data, writer_id) if self.fill_defaults else data
+
+    def with_defaults(self, data: Column, writer_id: Column) -> Column:
+        """A decoded trade with the default of each field that its writer lacks."""
         return F.coalesce(
             *(
                 F.when(writer_id == schema_id, widened(data, writer, self.schema))

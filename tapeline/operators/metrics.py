@@ -20,6 +20,8 @@ WATERMARK_DELAY = timedelta(minutes=10)
 SESSION_GAP = timedelta(minutes=10)
 
 METRIC_INPUT = ("trader_id", "price", "quantity", "trade_timestamp")
+# Fields of later trade schemas that Gold reads, where trades have them.
+LATER_INPUT = ("currency", "fee")
 METRICS = ("total_quantity", "trade_count", "avg_price", "total_trade_value")
 
 
@@ -68,11 +70,18 @@ def trader_windows(
 ) -> DataFrame:
     """Gold rows: the metrics of each trader in each event-time window.
 
-    Every task adds up its own trades before the shuffle, which takes care of hot traders.
+    Trades that have a ``currency`` are kept apart by it, and a ``fee`` is summed where it is
+    finite. Every task adds up its own trades before the shuffle, which takes care of hot traders.
     """
     window = F.window("trade_timestamp", interval(length), interval(slide or length))
-    sums = money.priced(trades).groupBy(window, "trader_id").agg(*metric_sums())
-    return sums.select("window", "trader_id", *final_metrics())
+    keys = [name for name in ("trader_id", "currency") if name in trades.columns]
+    aggregates, shown = metric_sums(), final_metrics()
+    if "fee" in trades.columns:
+        finite_fee = F.when(F.abs("fee") < float("inf"), F.col("fee")).otherwise(0.0)
+        aggregates.append(F.sum(finite_fee).alias("total_fee"))
+        shown.append(F.col("total_fee"))
+    sums = money.priced(trades).groupBy(window, *keys).agg(*aggregates)
+    return sums.select("window", *keys, *shown)
 
 
 def with_window_bounds(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +81,14 @@ class Rules:
         """These rules followed by some more."""
         return Rules(self.rules + rules, self.lookups + ((lookup,) if lookup else ()))
 
+    def as_of(self, clock: Column) -> Rules:
+        """These rules, but a trade lies in the future only if it is after ``clock``."""
+        rules = tuple(
+            replace(rule, condition="event_time <= _clock") if rule.reason == FUTURE_TRADE else rule
+            for rule in self.rules
+        )
+        return Rules(rules, (*self.lookups, lambda trades: trades.withColumn("_clock", clock)))
+
     def flagged(self, trades: DataFrame) -> DataFrame:
         """Add ``event_time``, a flag named after each rule, and ``is_valid``. No flag is null."""
         for lookup in self.lookups:
@@ -99,9 +107,11 @@ class Rules:
         return F.concat_ws(REASON_SEPARATOR, *applying)
 
     def valid(self, trades: DataFrame) -> DataFrame:
-        """The trades that pass every rule, with ``trade_timestamp`` as a timestamp."""
+        """The trades that pass every rule, with the types that Silver gives time and quantity."""
         passed = self.flagged(trades).where("is_valid")
-        return passed.withColumn("trade_timestamp", F.col("event_time")).select(*trades.columns)
+        quantity = F.col("quantity").try_cast("int")
+        typed = {"trade_timestamp": F.col("event_time"), "quantity": quantity}
+        return passed.withColumns(typed).select(*trades.columns)
 
     def rejected(self, trades: DataFrame) -> DataFrame:
         """The other trades, unchanged, with all their reasons in ``dlq_reason``."""

@@ -46,6 +46,19 @@ class Field:
             return T.StructType([T.StructField(f.name, f.spark_type) for f in self.fields])
         return T.StringType() if self.kind == "enum" else PRIMITIVE_TYPES[self.kind]
 
+    def can_read(self, writer: Field) -> bool:
+        """Whether all that a writer's value has in common with this field fits in it.
+
+        A record must also have every field that this one requires.
+        """
+        if self.kind != "record" or writer.kind != "record":
+            return self.kind == writer.kind or (writer.kind, self.kind) == ("int", "long")
+        written = {member.name: member for member in writer.fields}
+        return all(
+            member.can_read(written[member.name]) if member.name in written else member.has_default
+            for member in self.fields
+        )
+
     def walk(self, parent: FieldPath = ()) -> Iterator[tuple[FieldPath, Field]]:
         """Every field below this one with its path, in wire order, records before their fields."""
         for field in self.fields:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from tapeline.schemas.avro import trade_schema
+from tapeline.schemas.avro import Field, trade_schema
 
 SIDES = ("BUY", "SELL")
 EXCHANGES = ("NYSE", "NASDAQ", "BINANCE")
@@ -97,3 +97,37 @@ GOLD = columns(
     avg_price=DOUBLE,
     total_trade_value=DOUBLE,
 )
+
+
+def bronze_of(trade: Field) -> T.StructType:
+    """Bronze under any version of the trade schema."""
+    return columns(BRONZE, data=trade.spark_type)
+
+
+def flat_of(bronze: T.StructType) -> T.StructType:
+    """Such a Bronze table flattened. Fields that later versions added follow the first's."""
+    return columns(LEAVES, _leaves(bronze["data"].dataType), LINEAGE)
+
+
+def silver_of(bronze: T.StructType) -> T.StructType:
+    """Its Silver table. A valid quantity has 32 bits, whatever the schema allows."""
+    return columns(flat_of(bronze), trade_timestamp=TIMESTAMP, quantity=INT)
+
+
+def dead_letters_of(bronze: T.StructType) -> T.StructType:
+    """Its dead letters, which keep every value as it came."""
+    return columns(flat_of(bronze), dlq_reason=STRING)
+
+
+def gold_of(silver: T.StructType) -> T.StructType:
+    """Gold for a Silver table: by currency, and with the fees' total, if trades have those."""
+    added = {"currency": columns(currency=STRING), "fee": columns(total_fee=DOUBLE)}
+    return columns(GOLD, *(added[name] for name in added if name in silver.names))
+
+
+def _leaves(record: T.StructType) -> T.StructType:
+    parts = (
+        _leaves(f.dataType) if isinstance(f.dataType, T.StructType) else T.StructType([f])
+        for f in record
+    )
+    return columns(*parts)

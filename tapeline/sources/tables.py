@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +74,21 @@ class Table:
         """The rows of all finished writes."""
         return self._configured(self.spark.read).load(self.location.path)
 
+    def as_stored(self) -> Table:
+        """This table with the columns and types that its files have, if it has any yet."""
+        if self.is_new():
+            return self
+        if self.format == "delta":
+            return replace(self, schema=self.read().schema)
+        file = self.read().select("_metadata.file_path").first()
+        if file is None:
+            return self
+        return replace(self, schema=self.spark.read.load(unquote(file[0]), self.format).schema)
+
+    def read_files(self, addresses: Sequence[str]) -> DataFrame:
+        """The rows of some of the table's files, named as in ``_metadata.file_path``."""
+        return self._configured(self.spark.read).load(list(map(unquote, addresses)))
+
     def read_commit(self, commit: Commit) -> DataFrame:
         """The rows of one ``append`` to a Parquet or JSON table."""
         return replace(self, location=self.location / str(commit)).read()
