@@ -5,17 +5,18 @@ Jobs that add to a table check it for their rows first, so run them while its st
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapeline.functions.times import on_dates, parse_iso, utc_date
 from tapeline.operators import arrivals
 from tapeline.operators.rules import FUTURE_TRADE, Rules, flatten
 from tapeline.scaling.scratch import materialize, materialize_measured, scratch_scope
 from tapeline.scaling.sizing import broadcast_if_small
-from tapeline.schemas.layers import ARRIVAL_ORDER, EVENT_ORDER, POSITION, SILVER
+from tapeline.schemas.layers import ARRIVAL_ORDER, EVENT_ORDER, POSITION, SILVER, STRING, columns
 from tapeline.sources.tables import Commit, Table
 from tapeline.sources.versioned import Partitioning, VersionedTable
 from tapeline.storage import Location
@@ -23,9 +24,14 @@ from tapeline.storage import Location
 TARGET_FILE_BYTES = 256 << 20
 
 
-def dated_silver_table(location: Location) -> VersionedTable:
+def dated_silver_table(location: Location, schema: StructType = SILVER) -> VersionedTable:
     """Silver with one folder per trade date: what ``compact`` writes and amendments go into."""
-    return VersionedTable(location, SILVER, Partitioning.by_date("trade_date", "trade_timestamp"))
+    return VersionedTable(location, schema, Partitioning.by_date("trade_date", "trade_timestamp"))
+
+
+def repaired_ids(silver: Table) -> Table:
+    """The ids that repair jobs have added to a Silver table, which its stream has never seen."""
+    return Table(silver.location / "_repairs" / "ids", columns(trade_id=STRING))
 
 
 @scratch_scope()
@@ -37,14 +43,36 @@ def compact(
 ) -> None:
     """Rewrite a stream's many small files as files of about ``file_bytes``, sorted by event time.
 
-    Each date gets as many files as its rows call for, and each file its own task, so a busy day
-    is written by many. With ISO ``dates``, the folders of all other dates stay as they are.
+    Of a trade that the dated table holds already, the last arrival stays, so amendments outlive a
+    compaction. With ISO ``dates``, only the streamed trades of those dates are taken in.
     """
-    trades, day = streamed.read(), dated.partitioning.value.alias("day")
-    files_per_row = streamed.location.size() / max(trades.count(), 1) / file_bytes
+    trades = streamed.read()
+    rows_per_file = file_bytes / row_bytes(streamed)
     if dates is not None:
         trades = trades.where(on_dates("trade_timestamp", dates))
-    sized = trades.groupBy(day).agg(F.ceil(F.count("*") * files_per_row).alias("files"))
+    if not dated.is_new():
+        changes = find_amendments(trades, dated.read())
+        dates = None if dates is None else touched_dates(changes) | set(dates)
+        trades = arrivals.amended(dated.read(dates), changes)
+    write_compactly(trades, dated, dates, rows_per_file)
+
+
+def row_bytes(table: Table) -> float:
+    """What a row takes in a table's files, on average."""
+    return max(table.location.size(), 1) / max(table.read().count(), 1)
+
+
+@scratch_scope()
+def write_compactly(
+    trades: DataFrame, dated: VersionedTable, dates: Collection[str] | None, rows_per_file: float
+) -> None:
+    """Make these trades the content of some dates, or of the table.
+
+    Each date gets as many files as its rows call for, and each file its own task, so a busy day
+    is written by many.
+    """
+    day = dated.partitioning.value.alias("day")
+    sized = trades.groupBy(day).agg(F.ceil(F.count("*") / rows_per_file).alias("files"))
     numbered = sized.withColumn("end", F.sum("files").over(Window.orderBy("day")))
     plan, (files,) = materialize_measured(numbered, [F.max("end")])
     file = F.col("end") - 1 - F.pmod(F.xxhash64("trade_id"), F.col("files"))
@@ -57,7 +85,7 @@ def append_unknown(
     valid_trades: DataFrame,
     silver: Table,
     commit: Commit | None = None,
-    order: Sequence[str] = ARRIVAL_ORDER,
+    order: arrivals.Order = ARRIVAL_ORDER,
 ) -> None:
     """Append the first arrival of each of these trades that Silver doesn't hold."""
     if silver.is_new():
@@ -66,14 +94,15 @@ def append_unknown(
         silver.append(arrivals.unknown_first_arrivals(valid_trades, silver.read(), order), commit)
 
 
+@scratch_scope()
 def insert_new_trades(
     bronze: DataFrame, silver: Table, dead_letters: Table, rules: Rules = Rules()
 ) -> Commit:
     """Catch Silver up without a checkpoint: add each trade that it lacks, as it first arrived."""
-    trades, commit = flatten(bronze), Commit.unique()
+    trades = flatten(bronze)
     _add_dead_letters(rules.rejected(trades), dead_letters)
-    append_unknown(rules.valid(trades), silver, commit)
-    return commit
+    unknown = arrivals.unknown_first_arrivals(rules.valid(trades), silver.create().read())
+    return _add_repairs(materialize(unknown), silver)
 
 
 def merge_amendments(
@@ -109,7 +138,8 @@ def replay_future_trades(dead_letters: Table, silver: Table, clock: Column) -> D
     Returns those dead letters with an ``outcome``: still_future, recovered or duplicate.
     """
     refused = dead_letters.read().where(F.col("dlq_reason") == FUTURE_TRADE)
-    trades = refused.withColumn("trade_timestamp", parse_iso(F.col("trade_timestamp")))
+    timed = refused.withColumn("trade_timestamp", parse_iso(F.col("trade_timestamp")))
+    trades = timed.withColumn("quantity", F.col("quantity").try_cast("int"))
     is_due = F.col("trade_timestamp") <= clock
     due = trades.where(is_due).select("trade_id", *ARRIVAL_ORDER)
     recovered = arrivals.unknown_first_arrivals(due, silver.read())
@@ -117,9 +147,17 @@ def replay_future_trades(dead_letters: Table, silver: Table, clock: Column) -> D
     outcome = F.coalesce("outcome", F.when(is_due, "duplicate").otherwise("still_future"))
     marked = trades.join(marks, list(POSITION), "left")
     outcomes = materialize(marked.withColumn("outcome", outcome))
-    silver.append(outcomes.where(F.col("outcome") == "recovered"))
+    _add_repairs(outcomes.where(F.col("outcome") == "recovered"), silver)
     return outcomes
 
 
+def _add_repairs(trades: DataFrame, silver: Table) -> Commit:
+    """The ids are noted first: a repair that fails in between can be run again, but not undone."""
+    commit = Commit.unique()
+    repaired_ids(silver).append(trades, commit)
+    silver.append(trades, commit)
+    return commit
+
+
 def _add_dead_letters(rejected: DataFrame, dead_letters: Table) -> None:
     dead_letters.append(rejected.join(dead_letters.create().read(), list(POSITION), "left_anti"))
