@@ -6,6 +6,7 @@ Both take *outgoing* rows with ``key``, ``value`` and ``timestamp``. A topic may
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -16,13 +17,16 @@ from pyspark.sql.types import StructType
 from tapeline.scaling.scratch import materialize, scratch_scope
 from tapeline.scaling.sizing import broadcast_if_small
 from tapeline.scaling.slices import Slices, rows_before
-from tapeline.schemas.layers import MESSAGES, columns
+from tapeline.schemas.layers import INT, LONG, MESSAGES, columns
 from tapeline.sources.tables import Commit, Table
 from tapeline.storage import Location
 
 TRADES_TOPIC = "trades"
 TOPIC_PARTITIONS = 12
+END_OFFSETS = columns(partition=INT, end_offset=LONG)
 _SENDERS_CLOCK = 0
+# Spark's Kafka sink can't set a message's time, so that travels in this header, in microseconds.
+SENT_AT_HEADER = "sent_at"
 
 
 @dataclass(frozen=True)
@@ -46,23 +50,36 @@ class FolderTopic:
         """All the messages that the topic holds now."""
         return self.table.read().where(F.col("topic") == self.name)
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, spread: bool = True) -> DataFrame:
         """The topic from its beginning. ``subscribe`` adds a starting point and a limit."""
-        return self.table.read_stream(spread=True).where(F.col("topic") == self.name)
+        return self.table.read_stream(spread=spread).where(F.col("topic") == self.name)
 
     def end_offsets(self) -> DataFrame:
-        """For each partition with messages, the offset that its next message will get."""
-        return self.read().groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
+        """For each partition with messages, the offset that its next message will get.
+
+        Publishing notes them. The topic is scanned only if its folder has changed since.
+        """
+        noted = self._noted_ends()
+        return _end_offsets(self.read()) if noted.is_new() else noted.read()
 
     @scratch_scope()
     def publish(
-        self, outgoing: DataFrame, order: Sequence[str], commit: Commit | None = None
+        self,
+        outgoing: DataFrame,
+        order: Sequence[str],
+        commit: Commit | None = None,
+        partition: Column | None = None,
     ) -> None:
         """Append messages. Equal keys share a partition, whose offsets count on in ``order``.
 
-        One key may fill most of a partition, so a partition is numbered slice by slice.
+        The key's hash chooses the partition, unless ``partition`` is given. One key may fill most
+        of a partition, so a partition is numbered slice by slice.
         """
-        placed = outgoing.withColumn("partition", F.pmod(F.hash("key"), F.lit(self.partitions)))
+        commit = commit or Commit.unique()
+        if (self.location / str(commit)).exists():
+            return
+        by_hash = F.pmod(F.hash("key"), F.lit(self.partitions))
+        placed = outgoing.withColumn("partition", by_hash if partition is None else partition)
         numbered = Slices.cut(placed, ["partition"], order).accumulate(rows_before("offset"))
         messages = numbered.withColumns(
             {"topic": F.lit(self.name), "timestamptype": F.lit(_SENDERS_CLOCK)}
@@ -70,10 +87,17 @@ class FolderTopic:
         if self.table.is_new():
             self.table.append(messages, commit)
             return
-        ends = broadcast_if_small(materialize(self.end_offsets()))
+        ends = materialize(self.end_offsets())
         offset = F.col("offset") + F.coalesce("end_offset", F.lit(0))
-        continued = messages.join(ends, "partition", "left").withColumn("offset", offset)
-        self.table.append(continued, commit)
+        continued = messages.join(broadcast_if_small(ends), "partition", "left")
+        self.table.append(continued.withColumn("offset", offset), commit)
+        both = ends.union(_end_offsets(self.table.read_commit(commit))).groupBy("partition")
+        self._noted_ends().append(both.agg(F.max("end_offset").alias("end_offset")))
+
+    def _noted_ends(self) -> Table:
+        """The note for the folder as it is now, named by a digest of its entries."""
+        state = hashlib.sha256("/".join([self.name, *self.location.names()]).encode())
+        return Table(self.location / "_end_offsets" / state.hexdigest(), END_OFFSETS)
 
 
 @dataclass(frozen=True)
@@ -119,7 +143,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.name,
             "startingOffsets": start,
-            "includeHeaders": str(len(self.headers) > 0).lower(),
+            "includeHeaders": "true",
             # Keying by trader makes some partitions hot; this lets several tasks share one.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
@@ -133,23 +157,34 @@ class KafkaTopic:
         return options | {"topic": self.name} | dict(self.options)
 
     def packed(self, outgoing: DataFrame) -> DataFrame:
-        """Outgoing rows as the Kafka sink takes them. It stamps their time itself."""
+        """Outgoing rows as the Kafka sink takes them."""
+        values = {name: F.col(name) for name in self.headers.names}
+        values[SENT_AT_HEADER] = F.unix_micros("timestamp")
         headers = [
-            F.struct(F.lit(name), F.col(name).cast("string").cast("binary"))
-            for name in self.headers.names
+            F.struct(F.lit(name), value.cast("string").cast("binary"))
+            for name, value in values.items()
         ]
         packed = F.array(*headers).cast("array<struct<key:string,value:binary>>")
         return outgoing.select("key", "value", packed.alias("headers"))
 
     def unpacked(self, received: DataFrame) -> DataFrame:
-        """Rows of the Kafka source, with each declared header as a column."""
+        """Rows of the Kafka source, with each declared header as a column.
+
+        A message's time is the one at which it was handed over, if it says so, else the broker's.
+        """
 
         def header(name: str) -> Column:
             matching = F.filter("headers", lambda entry: entry["key"] == name)
             return F.get(matching, 0)["value"].cast("string")
 
         headers = [header(h.name).try_cast(h.dataType).alias(h.name) for h in self.headers]
-        return received.select(*MESSAGES.names, *headers)
+        sent_at = F.timestamp_micros(header(SENT_AT_HEADER).try_cast("long"))
+        timed = received.withColumn("timestamp", F.coalesce(sent_at, "timestamp"))
+        return timed.select(*MESSAGES.names, *headers)
 
 
 Topic = FolderTopic | KafkaTopic
+
+
+def _end_offsets(messages: DataFrame) -> DataFrame:
+    return messages.groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))

@@ -11,7 +11,8 @@ from tapeline.schemas import layers
 from tapeline.sources.tables import Commit
 from tapeline.sources.topics import FolderTopic, KafkaTopic
 from tests.support import by_hand
-from tests.support.rows import at, frame, message, trade
+from tests.support.comparing import spark_rows
+from tests.support.rows import at, deliver, frame, message, trade
 
 
 def test_offsets_count_on_from_load_to_load_and_a_rerun_adds_nothing(spark, folder):
@@ -31,13 +32,32 @@ def test_offsets_count_on_from_load_to_load_and_a_rerun_adds_nothing(spark, fold
     assert sorted(row.seq for row in refused.read().collect()) == [3, 4]
 
 
+def test_end_offsets_come_from_a_note_until_another_writer_adds_files(spark, folder):
+    topic = FolderTopic(folder / "topic", partitions=1)
+    for _ in range(3):
+        topic.publish(frame(spark, [message(b"value", 0)], layers.MESSAGES), ["timestamp"])
+    assert not set(topic.end_offsets().inputFiles()) & set(topic.read().inputFiles())
+    assert topic.end_offsets().collect() == [(0, 3)]
+    deliver(topic.table, message(b"value", 70))
+    assert topic.end_offsets().collect() == [(0, 71)]
+
+
+def test_the_senders_time_survives_kafka_and_the_brokers_stands_in_without_it(spark):
+    topic = KafkaTopic(spark, "broker.invalid:9092")
+    sent_at, stamped = at("10:00:00.000001"), at("23:00")
+    packed = topic.packed(frame(spark, [message(b"ours", 0, timestamp=sent_at)], layers.MESSAGES))
+    envelopes = frame(spark, [message(b"ours", 0), message(b"foreign", 1)], layers.MESSAGES)
+    received = spark_rows(topic.unpacked(envelopes.join(packed, ["key", "value"], "left")))
+    assert {row["offset"]: row["timestamp"] for row in received} == {0: sent_at, 1: stamped}
+
+
 def test_kafka_options(spark):
     topic = KafkaTopic(spark, "broker.invalid:9092", options={"minPartitions": "64"})
     assert topic.source_options("latest", 100) == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "trades",
         "startingOffsets": "latest",
-        "includeHeaders": "false",
+        "includeHeaders": "true",
         "minPartitions": "64",
         "maxOffsetsPerTrigger": "100",
     }
