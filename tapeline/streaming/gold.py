@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapeline.functions.times import interval
 from tapeline.operators import matching, metrics
 from tapeline.operators.lateness import is_late
 from tapeline.operators.metrics import WATERMARK_DELAY, WINDOW
 from tapeline.operators.rules import only_listed
+from tapeline.scaling.evaluation import cached
 from tapeline.schemas.layers import (
     BOOLEAN,
     DOUBLE,
@@ -27,6 +27,7 @@ from tapeline.schemas.layers import (
 from tapeline.sources.console import Console
 from tapeline.sources.tables import Table
 from tapeline.storage import Location
+from tapeline.streaming import event_time
 from tapeline.streaming.carryover import Carryover
 from tapeline.streaming.runner import Batch, Runner
 
@@ -78,8 +79,7 @@ def start_gold(
 
     Open windows wait in the checkpoint, and trades for closed ones are dropped.
     """
-    trades = _watermarked(silver.read_stream(), delay)
-    runner.start("gold", metrics.trader_windows(trades, length, slide), gold)
+    runner.start("gold", _trader_windows(silver, length, slide, delay), gold)
 
 
 def start_gold_updates(
@@ -91,7 +91,7 @@ def start_gold_updates(
     delay: timedelta = WATERMARK_DELAY,
 ) -> None:
     """After each batch, emit the metrics that it changed, without waiting for windows to close."""
-    changed = metrics.trader_windows(_watermarked(silver.read_stream(), delay), length)
+    changed = _trader_windows(silver, length, None, delay)
     if isinstance(updates, Console):
         runner.start("gold-preview", changed, updates, mode="update")
     else:
@@ -116,8 +116,9 @@ def start_sessions(
     delay: timedelta = WATERMARK_DELAY,
 ) -> None:
     """Append each session once, when the watermark shows that no trade can extend it."""
-    trades = _watermarked(silver.read_stream(), delay)
-    runner.start("sessions", metrics.sessions(trades, gap), sessions)
+    ended = metrics.sessions(event_time.watermarked(silver.read_stream(), delay), gap)
+    ended = event_time.moved_back(ended, "first_trade_at", "last_trade_at")
+    runner.start("sessions", ended, sessions)
 
 
 def start_candles(
@@ -130,8 +131,10 @@ def start_candles(
     delay: timedelta = WATERMARK_DELAY,
 ) -> None:
     """Append each listed symbol's candle for a window once, when the window closes."""
-    trades = _watermarked(only_listed(silver.read_stream(), listed_symbols), delay)
-    runner.start("candles", metrics.candles(trades, length), candles)
+    lead = event_time.lead_for(length)
+    trades = event_time.watermarked(only_listed(silver.read_stream(), listed_symbols), delay, lead)
+    closed = event_time.moved_back(metrics.candles(trades, length), "window_start", lead=lead)
+    runner.start("candles", closed, candles)
 
 
 def start_matching(
@@ -153,11 +156,13 @@ def start_matching(
         if waiting.is_past(batch):
             return
         new = batch.rows.where(~is_late(batch.watermark)).withColumn("is_new", F.lit(True))
-        both = new.unionByName(waiting.received_by(batch).withColumn("is_new", F.lit(False)))
-        matches.append(matching.matched_pairs(both, max_gap, F.col("is_new")), batch.commit)
-        waiting.hand_on(both, batch)
+        recent = waiting.received_by(batch).withColumn("is_new", F.lit(False))
+        with cached(new):
+            both = new.unionByName(recent)
+            matches.append(matching.matched_pairs(both, max_gap, F.col("is_new")), batch.commit)
+            waiting.hand_on(both, batch)
 
-    runner.start_batches("matches", _watermarked(trades, delay), match)
+    runner.start_batches("matches", event_time.tracked(trades, delay), match)
 
 
 def recent_trades_of(
@@ -170,5 +175,9 @@ def recent_trades_of(
     return Carryover(checkpoints / "recent-trades", schema, delay, reach=max_gap)
 
 
-def _watermarked(trades: DataFrame, delay: timedelta) -> DataFrame:
-    return trades.withWatermark("trade_timestamp", interval(delay))
+def _trader_windows(
+    silver: Table, length: timedelta, slide: timedelta | None, delay: timedelta
+) -> DataFrame:
+    lead = event_time.lead_for(slide or length)
+    trades = event_time.watermarked(silver.read_stream(), delay, lead)
+    return event_time.window_moved_back(metrics.trader_windows(trades, length, slide), lead)

@@ -19,10 +19,12 @@ from tapeline.session import WRITE_DEFAULTS, applied_defaults, runs_locally
 from tapeline.sources.console import Console
 from tapeline.sources.tables import Commit, Table
 from tapeline.storage import Location
+from tapeline.streaming.event_time import LEAD
 from tapeline.streaming.progress import ProgressLog
 
 TRIGGER_INTERVAL = timedelta(seconds=10)
 
+_OFFSET_LOG_VERSION = "v1"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 # Defaults for the queries started here. Whatever the session sets itself wins.
 STREAM_DEFAULTS = WRITE_DEFAULTS | {
@@ -51,28 +53,30 @@ class Batch:
     @cached_property
     def watermark(self) -> Column | None:
         """The watermark that all earlier batches have led to, or None if they have set none."""
-        millis = self._watermark_millis(self.commit.number)
-        return F.timestamp_millis(F.lit(millis)) if millis else None
+        return self._watermark_of(self.commit.number)
 
     @cached_property
-    def previous_watermark(self) -> Column:
-        """The watermark of the batch before, at first the epoch. Spark's state drops rows by it.
+    def previous_watermark(self) -> Column | None:
+        """The watermark of the batch before. Spark's state drops rows by it.
 
         The two differ only if that batch had rows: whenever a stateful stream runs dry, Spark
         adds an empty batch.
         """
-        number = self.commit.number
-        return F.timestamp_millis(F.lit(self._watermark_millis(number - 1) if number else 0))
+        return self._watermark_of(self.commit.number - 1) if self.commit.number else None
 
     def append_numbered_to(self, table: Table) -> None:
         """Append the rows with this batch's number as ``batch_id``."""
         number = F.lit(self.commit.number).cast("long")
         table.append(self.rows.withColumn("batch_id", number), self.commit)
 
-    def _watermark_millis(self, number: int) -> int:
+    def _watermark_of(self, number: int) -> Column | None:
         """Spark doesn't hand the watermark to ``foreachBatch``, but notes it with the offsets."""
-        entry = (self.checkpoint / f"offsets/{number}").read_text()
-        return json.loads(entry.splitlines()[1])["batchWatermarkMs"]
+        entry = self.checkpoint / f"offsets/{number}"
+        version, _, rest = entry.read_text().partition("\n")
+        if version != _OFFSET_LOG_VERSION:
+            raise RuntimeError(f"can't read a watermark from {entry.path}: its format is {version}")
+        millis = json.loads(rest.partition("\n")[0])["batchWatermarkMs"]
+        return F.timestamp_micros(F.lit(millis * 1000 - LEAD)) if millis else None
 
 
 class Runner:
@@ -129,11 +133,27 @@ class Runner:
 
         self._start(name, stream.writeStream.foreachBatch(on_batch).outputMode(mode))
 
+    def settled(self, setting: str, value: str | None, default: str | None = None) -> str:
+        """A setting that the first start notes with the checkpoints, and that can't change."""
+        note = self.checkpoints / setting
+        earlier = next(iter(note.names()), None)
+        if earlier and value not in (None, earlier):
+            raise ValueError(f"{self.checkpoints.path} belongs to a job with {setting} '{earlier}'")
+        chosen = earlier or value or default
+        (note / chosen).make_folder()
+        return chosen
+
     def catch_up(self) -> None:
         """In a single run, let the queries so far end, so that the next ones see their output."""
         if self.once:
             self._wait()
 
+    def wait_until_idle(self) -> None:
+        """Let the running queries work off all that has arrived by now."""
+        # The first wait may end on a look for input that began before this call.
+        for query in self.queries * 2:
+            query.processAllAvailable()
+
     def stop(self) -> None:
         """Stop all queries. A batch that is cut short is run again at the next start."""
         for query in self.queries:

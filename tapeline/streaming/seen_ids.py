@@ -1,13 +1,14 @@
 """Three ways for the Silver job to remember which trades it has kept.
 
-In all of them a trade's first arrival wins, and a late row claims no id. They differ in what a
-batch costs and in how long an id is remembered.
+In all of them a trade's first arrival wins, a late row claims no id, and a trade that a repair
+job added is known. They differ in what a batch costs and in how long an id is remembered.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 from enum import StrEnum
@@ -16,15 +17,21 @@ from functools import cached_property
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from tapeline.functions.times import interval
-from tapeline.jobs.silver_upkeep import append_unknown
-from tapeline.operators.arrivals import marked_first_arrivals, unmarked_first_arrivals, with_markers
+from tapeline.jobs.silver_upkeep import append_unknown, repaired_ids
+from tapeline.operators.arrivals import (
+    Order,
+    marked_first_arrivals,
+    unknown_first_arrivals,
+    unmarked_first_arrivals,
+    with_markers,
+)
 from tapeline.operators.metrics import WATERMARK_DELAY
 from tapeline.scaling.evaluation import cached
 from tapeline.schemas.layers import STRING, TIMESTAMP, columns
 from tapeline.sources.tables import Table
 from tapeline.storage import Location
 from tapeline.streaming.carryover import Carryover
+from tapeline.streaming.event_time import moved_back, tracked, watermarked
 from tapeline.streaming.runner import Batch, Runner
 
 _DATED_ID = columns(trade_id=STRING, trade_timestamp=TIMESTAMP)
@@ -45,11 +52,11 @@ class SeenIds(ABC):
     silver: Table
     checkpoints: Location
     delay: timedelta
-    order: Sequence[str]
+    order: Order
 
     def stream(self, valid: DataFrame) -> DataFrame:
         """The watermarked stream whose batches ``append_new`` takes."""
-        return valid.withWatermark("trade_timestamp", interval(self.delay))
+        return tracked(valid, self.delay)
 
     def watermark(self, batch: Batch) -> Column | None:
         """The time at or before which a trade of this batch is late."""
@@ -59,16 +66,27 @@ class SeenIds(ABC):
     def append_new(self, on_time: DataFrame, batch: Batch) -> None:
         """Append the first arrival of each trade that hasn't been seen, and remember it."""
 
+    def _append_unrepaired(self, new_trades: DataFrame, batch: Batch) -> None:
+        """Append trades that are new to the stream, unless a repair job has added them."""
+        repaired = repaired_ids(self.silver)
+        if repaired.is_new():
+            self.silver.append(new_trades, batch.commit)
+            return
+        with cached(new_trades):
+            unknown = unknown_first_arrivals(new_trades, repaired.read(), self.order)
+            self.silver.append(unknown, batch.commit)
+
 
 class IdsInTable(SeenIds):
-    """The Silver table is the memory, so trades that a repair job added are known too.
+    """The Silver table is the memory.
 
     There is no state to keep, which makes this the quickest way for large, scheduled runs. But
     each batch looks through Silver's ids, as far as they lie in the range of its own.
     """
 
     def append_new(self, on_time: DataFrame, batch: Batch) -> None:
-        append_unknown(on_time, self.silver, batch.commit, self.order)
+        with nullcontext() if self.silver.is_new() else cached(on_time):
+            append_unknown(on_time, self.silver, batch.commit, self.order)
 
 
 class IdsInStateStore(SeenIds):
@@ -80,14 +98,14 @@ class IdsInStateStore(SeenIds):
     """
 
     def stream(self, valid: DataFrame) -> DataFrame:
-        new_ids = super().stream(_thinned_ids(valid)).dropDuplicates(["trade_id"])
-        return with_markers(valid, new_ids)
+        new_ids = watermarked(_thinned_ids(valid), self.delay).dropDuplicates(["trade_id"])
+        return with_markers(valid, moved_back(new_ids, "trade_timestamp"))
 
     def watermark(self, batch: Batch) -> Column | None:
         return batch.previous_watermark
 
     def append_new(self, on_time: DataFrame, batch: Batch) -> None:
-        self.silver.append(marked_first_arrivals(on_time, self.order), batch.commit)
+        self._append_unrepaired(marked_first_arrivals(on_time, self.order), batch)
 
 
 class RecentIds(SeenIds):
@@ -103,12 +121,12 @@ class RecentIds(SeenIds):
             return
         blocking = self.open_ids.received_by(batch)
         with cached(unmarked_first_arrivals(with_markers(on_time, blocking), self.order)) as kept:
-            self.silver.append(kept, batch.commit)
+            self._append_unrepaired(kept, batch)
             self.open_ids.hand_on(blocking.unionByName(kept.select(*blocking.columns)), batch)
 
 
 def open_seen_ids(
-    runner: Runner, dedup: Dedup | None, silver: Table, delay: timedelta, order: Sequence[str]
+    runner: Runner, dedup: Dedup | None, silver: Table, delay: timedelta, order: Order
 ) -> SeenIds:
     """The memory of the job with this runner's checkpoints.
 
@@ -116,12 +134,8 @@ def open_seen_ids(
     and one that is started to stay on uses the state store. The choice is noted with the
     checkpoints, since another kind of memory wouldn't know the earlier ids.
     """
-    note = runner.checkpoints / "dedup"
-    earlier = next(map(Dedup, note.names()), None)
-    if earlier and dedup not in (None, earlier):
-        raise ValueError(f"{runner.checkpoints.path} belongs to a job with dedup '{earlier}'")
-    dedup = earlier or dedup or (Dedup.TABLE if runner.once else Dedup.STATE_STORE)
-    (note / dedup).make_folder()
+    default = Dedup.TABLE if runner.once else Dedup.STATE_STORE
+    dedup = Dedup(runner.settled("dedup", dedup, default))
     kinds = {Dedup.TABLE: IdsInTable, Dedup.STATE_STORE: IdsInStateStore, Dedup.BOUNDED: RecentIds}
     return kinds[dedup](silver.create(), runner.checkpoints, delay, order)
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 import time
-from datetime import timedelta
+from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tapeline.operators.metrics import with_window_bounds
@@ -20,6 +21,7 @@ from tapeline.streaming.subscription import subscribe
 from tests.support import by_hand
 from tests.support.comparing import spark_rows
 from tests.support.crashes import forget_last_commit
+from tests.support.progress import rows_read_by
 from tests.support.rows import at, deliver, frame, message, silver_row, trade
 
 
@@ -68,7 +70,7 @@ def test_a_preview_of_few_rows_still_keeps_the_state_of_all(lake, run_once, caps
         deliver(lake.silver, *(silver_row(trader_id=trader) for trader in traders))
         run_once(gold.start_gold_updates, lake.silver, Console(rows_shown))
     printed = capsys.readouterr().out
-    assert (printed.count("|1005.0"), printed.count("|2010.0")) == (1, 9)
+    assert (printed.count(":1005.0"), printed.count(":2010.0")) == (1, 9)
 
 
 def test_an_open_session_goes_on_after_a_restart(folder, lake, run_once):
@@ -122,3 +124,27 @@ def test_the_chain_follows_a_live_topic(folder, lake):
             time.sleep(0.5)
         runner.stop()
     assert counts(lake.gold) == [(at("10:00"), 2)]
+
+
+@pytest.mark.parametrize("minutes", [15, 7])
+def test_times_up_to_the_epoch_get_windows_sessions_and_candles(folder, lake, run_once, minutes):
+    epoch, length = datetime(1970, 1, 1), timedelta(minutes=minutes)
+    starts = [epoch - 40_000 * length, epoch - 5 * length, epoch]
+    times = [start + timedelta(seconds=2 - number) for number, start in enumerate(starts)]
+    deliver(lake.silver, silver_row(), *(silver_row(trade_timestamp=time) for time in times))
+    sessions, candles = Table(folder / "s", gold.SESSIONS), Table(folder / "c", gold.CANDLES)
+    listed = frame(folder.spark, [{"symbol": "AAA"}], layers.LISTED_SYMBOLS)
+    run_once(gold.start_gold, lake.silver, lake.gold, length=length)
+    run_once(gold.start_sessions, lake.silver, sessions)
+    run_once(gold.start_candles, lake.silver, listed, candles, length=length)
+    bounds = values(with_window_bounds(lake.gold.read()), "window_start", "window_end")
+    assert bounds == [(start, start + length) for start in starts]
+    assert values(candles.read(), "window_start") == list(zip(starts))
+    assert values(sessions.read(), "first_trade_at", "last_trade_at") == list(zip(times, times))
+
+
+def test_matching_reads_each_batch_once(folder, lake):
+    tables = lake.silver, Table(folder / "matches", gold.MATCHES)
+    for side in ("BUY", "SELL"):
+        deliver(lake.silver, *(silver_row(f"{side}{number}", side=side) for number in range(3)))
+        assert rows_read_by(folder / "checkpoints", gold.start_matching, *tables) == 3
