@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tapeline.schemas.avro import Field, parse_schema
+from tapeline.sources.tables import Table
 from tapeline.storage import Location
 
 TRADE_SUBJECT = "trades-value"
@@ -15,24 +17,62 @@ MAX_SCHEMAS = 10_000
 
 @dataclass(frozen=True)
 class Registry:
-    """Schemas by the id that frames carry, and the newest version of one subject."""
+    """The newest version of one subject, and by their ids the schemas that it can read.
+
+    A registry is often shared. Another subject's schema that is no trade, or that has types which
+    trades don't need, is left out, so a message written with it has an unknown schema.
+    """
 
     schemas: dict[int, Field]
     newest: Field
 
     @classmethod
     def load(cls, table: DataFrame, subject: str = TRADE_SUBJECT) -> Registry:
-        """Read the registry at a job's start. Schemas shape the plan, so they can't be joined."""
+        """Read the registry as it is now. Schemas shape the plan, so they can't be joined."""
         rows = table.take(MAX_SCHEMAS + 1)
         if len(rows) > MAX_SCHEMAS:
             raise ValueError(f"over {MAX_SCHEMAS} schemas; filter the registry to this topic's")
-        schemas = {row.schema_id: parse_schema(row.schema_json) for row in rows}
-        ids_by_version = {row.version: row.schema_id for row in rows if row.subject == subject}
-        if not ids_by_version:
+        versions = sorted((row for row in rows if row.subject == subject), key=lambda r: r.version)
+        if not versions:
             raise ValueError(f"the registry has no schema for the subject {subject!r}")
-        return cls(schemas, schemas[ids_by_version[max(ids_by_version)]])
+        schemas = {row.schema_id: parse_schema(row.schema_json) for row in versions}
+        newest = schemas[versions[-1].schema_id]
+        for row in rows:
+            if row.subject != subject and (schema := _readable_by(newest, row.schema_json)):
+                schemas[row.schema_id] = schema
+        return cls(schemas, newest)
+
+    def current(self) -> Registry:
+        """This registry, which never changes."""
+        return self
+
+
+@dataclass(frozen=True)
+class LiveRegistry:
+    """A registry table that a job reads again for each batch, to pick up new schemas."""
+
+    table: Table
+    subject: str = TRADE_SUBJECT
+    with_other_subjects: bool = True
+
+    def current(self) -> Registry:
+        """The schemas that are registered by now."""
+        counts = F.lit(self.with_other_subjects) | (F.col("subject") == self.subject)
+        return Registry.load(self.table.read().where(counts), self.subject)
+
+    def own_subject(self) -> LiveRegistry:
+        """The same registry without the schemas of other subjects."""
+        return replace(self, with_other_subjects=False)
 
 
 def load_schema_file(file: Location) -> Field:
     """The record schema in an ``.avsc`` file."""
     return parse_schema(file.read_text())
+
+
+def _readable_by(reader: Field, schema_json: str) -> Field | None:
+    try:
+        writer = parse_schema(schema_json)
+    except (ValueError, KeyError, TypeError):
+        return None
+    return writer if reader.can_read(writer) else None

@@ -76,18 +76,6 @@ class Location:
         finally:
             stream.close()
 
-    def modified_at(self) -> int:
-        """The modification time, in milliseconds since the epoch."""
-        file_system, path = self._open()
-        return file_system.getFileStatus(path).getModificationTime()
-
-    def touch(self, millis: int) -> None:
-        """Set the modification time, or fail if the file system ignores the request."""
-        file_system, path = self._open()
-        file_system.setTimes(path, millis, -1)
-        if self.modified_at() != millis:
-            raise OSError(f"the file system of {self.path} can't set modification times")
-
     def _visible_names(self) -> Iterator[str]:
         file_system, path = self._open()
         listed = file_system.listStatus(path) if file_system.exists(path) else []

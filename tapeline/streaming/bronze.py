@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,24 +16,27 @@ from tapeline.operators.messages import (
     widened,
     with_lineage,
 )
+from tapeline.scaling.evaluation import cached
 from tapeline.schemas.avro import Field
-from tapeline.schemas.layers import BINARY, LINEAGE, LONG, STRING, columns
+from tapeline.schemas.layers import BINARY, LINEAGE, LONG, STRING, bronze_of, columns
 from tapeline.sources.console import Console
-from tapeline.sources.registry import Registry
+from tapeline.sources.registry import LiveRegistry, Registry
 from tapeline.sources.tables import Table
 from tapeline.sources.topics import Topic
 from tapeline.storage import Location
-from tapeline.streaming.runner import Runner
-from tapeline.streaming.subscription import subscribe
+from tapeline.streaming.runner import Batch, Runner
+from tapeline.streaming.subscription import Subscription, subscribe
 
 MESSAGES_PER_BATCH = 100
+# The origins of an evolved table's rows.
+EXISTING, APPENDED = "existing", "appended"
 
 RAW_INTAKE = columns(LINEAGE, key=BINARY, value=BINARY, batch_id=LONG)
 
 
 def start_bronze(
     runner: Runner,
-    messages: DataFrame,
+    messages: Subscription,
     bronze: Table | Console,
     quarantine: Table | Console | None,
     *,
@@ -44,59 +49,83 @@ def start_bronze(
     is strict and stops at the first of them.
     """
     decoder = decoder or FixedDecoder()
-    stamped = with_lineage(messages, clock)
-    runner.start("bronze", decoded(stamped, decoder, strict=quarantine is None), bronze)
+
+    def trades(rows: DataFrame) -> DataFrame:
+        return decoded(with_lineage(rows, clock), decoder, strict=quarantine is None)
+
+    def broken(rows: DataFrame) -> DataFrame:
+        return undecodable(with_lineage(rows, clock), decoder)
+
+    messages.start(runner, "bronze", trades, bronze)
     if quarantine is not None:
-        runner.start("quarantine", undecodable(stamped, decoder), quarantine)
+        messages.start(runner, "quarantine", broken, quarantine)
 
 
 def start_tail(
     runner: Runner,
-    messages: DataFrame,
-    registry: Registry,
+    messages: Subscription,
+    registry: Registry | LiveRegistry,
     shown: Table | Console,
     unreadable: Table | Console,
 ) -> None:
     """Show each message as its sender wrote it, decoded with the schema that its frame names."""
-    decoder = RegistryDecoder(registry.schemas, registry.newest)
-    trades = decoded(messages, decoder).select("partition", "offset", "schema_id", "data")
-    runner.start("tail", trades, shown)
-    runner.start("tail-unreadable", undecodable(with_lineage(messages), decoder), unreadable)
+
+    def show(batch: Batch) -> None:
+        known = registry.current()
+        decoder = RegistryDecoder(known.schemas, known.newest)
+        with cached(batch.rows) as rows:
+            trades = decoded(rows, decoder).select("partition", "offset", "schema_id", "data")
+            shown.append(trades, batch.commit)
+            unreadable.append(undecodable(with_lineage(rows), decoder), batch.commit)
+
+    messages.start_batches(runner, "tail", show)
 
 
 def evolved_table(location: Location, registry: Registry, table_format: str = "parquet") -> Table:
     """A Bronze table under the newest schema. ``origin`` tells carried-over rows from new ones."""
-    schema = columns(columns(data=registry.newest.spark_type), LINEAGE, origin=STRING)
+    schema = columns(bronze_of(registry.newest), origin=STRING)
     return Table(location, schema, table_format)
 
 
 def start_evolved_bronze(
     runner: Runner,
-    messages: DataFrame,
+    messages: Subscription,
     registry: Registry,
     old_bronze: Table,
     old_schema: Field,
     evolved: Table,
     quarantine: Table,
+    clock: Column | None = None,
 ) -> None:
     """Carry a Bronze table over to the newest schema, and append messages of every version.
 
-    The old table is left as it is. One query does both, so under one checkpoint the move can be
-    stopped at any time, and it picks up rows that the old job writes until it is switched off.
+    The old table is left as it is. It is streamed too, so the move can be stopped at any time,
+    and it picks up rows that the old job writes until it is switched off.
     """
     decoder = RegistryDecoder(registry.schemas, registry.newest, fill_defaults=True)
-    stamped = with_lineage(messages)
     existing = old_bronze.read_stream().withColumns(
-        {"data": widened(F.col("data"), old_schema, registry.newest), "origin": F.lit("existing")}
+        {"data": widened(F.col("data"), old_schema, registry.newest), "origin": F.lit(EXISTING)}
     )
-    appended = decoded(stamped, decoder).withColumn("origin", F.lit("appended"))
-    runner.start("bronze", existing.unionByName(appended.select(*existing.columns)), evolved)
-    runner.start("quarantine", undecodable(stamped, decoder), quarantine)
+
+    def append(batch: Batch) -> None:
+        trades = decoded(with_lineage(batch.rows, clock), decoder)
+        evolved.append(trades.withColumn("origin", F.lit(APPENDED)), batch.commit)
+
+    def broken(rows: DataFrame) -> DataFrame:
+        return undecodable(with_lineage(rows, clock), decoder)
+
+    evolved.create()
+    runner.start_batches("existing", existing, lambda old: evolved.append(old.rows, old.commit))
+    messages.start_batches(runner, "appended", append)
+    messages.start(runner, "quarantine", broken, quarantine)
 
 
 def start_raw_intake(
     runner: Runner, topic: Topic, intake: Table, max_messages: int = MESSAGES_PER_BATCH
 ) -> None:
     """Work off a topic in bounded batches, keeping each message whole with its batch's number."""
-    messages = with_lineage(subscribe(runner, topic, max_messages=max_messages))
-    runner.start_batches("intake", messages, lambda batch: batch.append_numbered_to(intake))
+
+    def store(batch: Batch) -> None:
+        replace(batch, rows=with_lineage(batch.rows)).append_numbered_to(intake)
+
+    subscribe(runner, topic, max_messages=max_messages).start_batches(runner, "intake", store)

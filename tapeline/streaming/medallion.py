@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,7 @@ from tapeline.operators.messages import Decoder, Encoder, FixedDecoder
 from tapeline.operators.metrics import WATERMARK_DELAY
 from tapeline.operators.rules import Rules
 from tapeline.schemas import layers
+from tapeline.schemas.avro import Field, trade_schema
 from tapeline.sources.tables import Table
 from tapeline.sources.topics import Topic
 from tapeline.storage import Location
@@ -23,7 +24,7 @@ from tapeline.streaming.publisher import start_publisher
 from tapeline.streaming.runner import Runner
 from tapeline.streaming.seen_ids import Dedup
 from tapeline.streaming.silver import start_silver
-from tapeline.streaming.subscription import subscribe
+from tapeline.streaming.subscription import Subscription, subscribe
 
 
 @dataclass(frozen=True)
@@ -38,26 +39,34 @@ class Lake:
 
     @classmethod
     def under(
-        cls, root: Location, table_format: str = "parquet", headers: StructType | None = None
+        cls,
+        root: Location,
+        table_format: str = "parquet",
+        headers: StructType | None = None,
+        schema: Field | None = None,
     ) -> Lake:
-        """Open or create each table in a folder of its name. ``headers`` become more lineage."""
+        """Open or create each table in a folder of its name. ``headers`` become more lineage.
+
+        The layers' fields and types follow the trade ``schema``, by default the built-in one.
+        """
         extra = headers or StructType()
+        bronze = layers.bronze_of(schema or trade_schema())
 
         def table(name: str, *schemas: StructType) -> Table:
             return Table(root / name, layers.columns(*schemas), table_format).create()
 
         return cls(
-            bronze=table("bronze", layers.BRONZE, extra),
+            bronze=table("bronze", bronze, extra),
             quarantine=table("quarantine", layers.QUARANTINE, extra),
-            silver=table("silver", layers.SILVER, extra),
-            dead_letters=table("dead_letters", layers.DEAD_LETTERS, extra),
-            gold=table("gold", layers.GOLD),
+            silver=table("silver", layers.silver_of(bronze), extra),
+            dead_letters=table("dead_letters", layers.dead_letters_of(bronze), extra),
+            gold=table("gold", layers.gold_of(layers.silver_of(bronze))),
         )
 
 
 def start_medallion(
     runner: Runner,
-    messages: DataFrame,
+    messages: Subscription,
     lake: Lake,
     *,
     decoder: Decoder | None = None,

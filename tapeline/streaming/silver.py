@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import functions as F
 
+from tapeline.operators.arrivals import Order
 from tapeline.operators.lateness import is_late
 from tapeline.operators.metrics import WATERMARK_DELAY
 from tapeline.operators.rules import Rules, flatten
+from tapeline.scaling.evaluation import cached
 from tapeline.schemas.layers import ARRIVAL_ORDER
 from tapeline.sources.console import Console
 from tapeline.sources.tables import Table
+from tapeline.streaming.bronze import EXISTING
 from tapeline.streaming.runner import Batch, Runner
 from tapeline.streaming.seen_ids import Dedup, open_seen_ids
 
@@ -27,24 +29,30 @@ def start_silver(
     rules: Rules = Rules(),
     delay: timedelta = WATERMARK_DELAY,
     dedup: Dedup | None = None,
-    order: Sequence[str] = ARRIVAL_ORDER,
+    order: Order = ARRIVAL_ORDER,
 ) -> None:
     """Stream Bronze into Silver and its dead letters, each from its own checkpoint.
 
     Validation comes first, so an invalid row neither moves the watermark nor claims an id. Valid
     rows at or behind the watermark are dropped, or kept in ``late``. Of the others, each trade's
-    first in ``order`` wins. See ``seen_ids`` for the choice of ``dedup``.
+    first in ``order`` wins; in an evolved table, a carried-over row wins a tie. See ``seen_ids``
+    for the choice of ``dedup``.
     """
+    if "origin" in bronze.schema.names:
+        order = [*order, F.col("origin") != EXISTING]
     seen = open_seen_ids(runner, dedup, silver, delay, order)
     if late is not None:
         late.create()
 
     def store(batch: Batch) -> None:
         watermark = seen.watermark(batch)
-        if late is not None and watermark is not None:
-            missed = batch.rows.where(is_late(watermark)).withColumn("watermark", watermark)
+        if late is None or watermark is None:
+            seen.append_new(batch.rows.where(~is_late(watermark)), batch)
+            return
+        with cached(batch.rows) as rows:
+            missed = rows.where(is_late(watermark)).withColumn("watermark", watermark)
             late.append(missed, batch.commit)
-        seen.append_new(batch.rows.where(~is_late(watermark)), batch)
+            seen.append_new(rows.where(~is_late(watermark)), batch)
 
     start_dead_letters(runner, bronze, dead_letters, rules)
     valid = rules.valid(flatten(bronze.read_stream()))

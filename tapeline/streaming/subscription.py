@@ -1,102 +1,144 @@
 """Subscribing to a topic: where a first start begins, and how much a batch may take.
 
 Kafka's source has options for both. A file source counts files and not messages, so a folder
-topic needs some help to behave alike.
+topic is limited by ranges of offsets instead.
 """
 
 from __future__ import annotations
 
-import math
-import re
-import time
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.scaling.scratch import materialize_measured, scratch_scope
+from tapeline.operators.pace import with_pace
+from tapeline.scaling.scratch import materialize, scratch_scope
 from tapeline.scaling.sizing import broadcast_if_small
-from tapeline.schemas.layers import INT, LONG, columns
+from tapeline.scaling.slices import Slices, rows_before
+from tapeline.sources.console import Console
 from tapeline.sources.tables import Commit, Table
-from tapeline.sources.topics import FolderTopic, KafkaTopic, Topic
-from tapeline.storage import OwnFolder
+from tapeline.sources.topics import END_OFFSETS, FolderTopic, KafkaTopic, Topic
 from tapeline.streaming.runner import Batch, Runner
 
 Start = Literal["earliest", "latest"]
+Step = Callable[[DataFrame], DataFrame]
+Handler = Callable[[Batch], None]
 
-# A batch has one segment per core, as far as their messages stay between these two numbers.
-SMALL_SEGMENT = 20_000
-LARGE_SEGMENT = 1_000_000
-# Each writing task leaves one segment partly filled; this keeps those few among the full ones.
-_SEGMENTS_PER_TASK = 4
+# Up to this many partitions, their start offsets are written into the scan's filter.
+PUSHED_PARTITIONS = 500
+
+
+@dataclass(frozen=True, eq=False)
+class Subscription:
+    """A stream of messages, for jobs that keep no state in Spark from one batch to the next."""
+
+    messages: DataFrame
+
+    def start(self, runner: Runner, name: str, step: Step, sink: Table | Console) -> None:
+        """Write what ``step`` makes of the messages to a sink of its own."""
+        runner.start(name, step(self.messages), sink)
+
+    def start_batches(
+        self, runner: Runner, name: str, handle: Handler, needed: Sequence[str] = ("*",)
+    ) -> None:
+        """Hand the ``needed`` columns of each batch to a function. It may get a batch twice."""
+        runner.start_batches(name, self.messages.select(*needed), handle)
+
+
+@dataclass(frozen=True, eq=False)
+class _Limited(Subscription):
+    """Works off a folder's new messages in batches of ``max_messages``, without copying them.
+
+    The stream reads only their positions. From those, Spark makes a table with each batch's files
+    and offset ranges, and each batch then reads just its files with its ranges pushed down.
+    """
+
+    topic: FolderTopic
+    max_messages: int
+
+    def start(self, runner: Runner, name: str, step: Step, sink: Table | Console) -> None:
+        self.start_batches(runner, name, lambda batch: sink.append(step(batch.rows), batch.commit))
+
+    def start_batches(
+        self, runner: Runner, name: str, handle: Handler, needed: Sequence[str] = ("*",)
+    ) -> None:
+        def work_off(arrivals: Batch) -> None:
+            # Empty folders note the batches that are done, and where the next arrivals count on.
+            done, firsts = arrivals.checkpoint / "done", arrivals.checkpoint / "first-batch"
+            number = max(map(int, (firsts / str(arrivals.commit.number)).names()), default=0)
+            for files, ranges in self._plan(arrivals.rows).toLocalIterator():
+                if not (done / str(number)).exists():
+                    commit = Commit(f"{arrivals.commit.writer}.limited", number)
+                    rows = self._read(files).where(ranges).select(*needed)
+                    with scratch_scope():
+                        handle(Batch(rows, commit, arrivals.checkpoint))
+                    (done / str(number)).make_folder()
+                number += 1
+            (firsts / str(arrivals.commit.number + 1) / str(number)).make_folder()
+
+        positions = self.messages.select("partition", "offset", "_metadata.file_path")
+        runner.start_batches(name, positions, work_off)
+
+    def _plan(self, positions: DataFrame) -> DataFrame:
+        """A row per batch, in order: its files, and the condition that its messages meet."""
+        slices = Slices.cut(with_pace(materialize(positions)), [], ["pace", "partition", "offset"])
+        batch = F.expr(f"place div {self.max_messages}").alias("batch")
+        span = F.format_string(
+            "(partition = %d AND offset >= %d AND offset <= %d)",
+            "partition",
+            F.min("offset"),
+            F.max("offset"),
+        )
+        return (
+            slices.accumulate(rows_before("place"))
+            .groupBy(batch, "partition")
+            .agg(F.collect_set("file_path").alias("files"), span.alias("span"))
+            .groupBy("batch")
+            .agg(F.array_distinct(F.flatten(F.collect_list("files"))), F.listagg("span", " OR "))
+            .orderBy("batch")
+            .drop("batch")
+        )
+
+    def _read(self, files: list[str]) -> DataFrame:
+        return self.topic.table.read_files(files).where(F.col("topic") == self.topic.name)
 
 
 def subscribe(
     runner: Runner, topic: Topic, start: Start = "earliest", max_messages: int | None = None
-) -> DataFrame:
-    """A topic's messages as a stream, in batches of at most ``max_messages``.
+) -> Subscription:
+    """A topic's messages, in batches of at most ``max_messages``.
 
-    ``start`` counts only for the first start. A restart goes on from the checkpoint.
+    ``start`` counts only for the first start. A restart goes on from the checkpoint. On a folder
+    topic, the limit is noted with the checkpoints and can't change.
     """
     if start not in ("earliest", "latest"):
         raise ValueError(f"start must be earliest or latest, not {start!r}")
     if max_messages is not None and max_messages < 1:
         raise ValueError("max_messages must be at least 1")
     if isinstance(topic, KafkaTopic):
-        return topic.read_stream(start, max_messages)
-    messages = _from_latest(runner, topic) if start == "latest" else topic.read_stream()
-    return messages if max_messages is None else _limited(runner, messages, max_messages)
+        return Subscription(topic.read_stream(start, max_messages))
+    runner.settled("limit", str(max_messages or "none"))
+    messages = topic.read_stream(spread=max_messages is None)
+    if start == "latest":
+        messages = _after_backlog(runner, topic, messages)
+    return _Limited(messages, topic, max_messages) if max_messages else Subscription(messages)
 
 
-def _from_latest(runner: Runner, topic: FolderTopic) -> DataFrame:
+def _after_backlog(runner: Runner, topic: FolderTopic, messages: DataFrame) -> DataFrame:
     """Leave out what the topic held at the first start, which is noted with the checkpoints."""
-    starts = Table(runner.checkpoints / "start-offsets", columns(partition=INT, end_offset=LONG))
-    starts.append(topic.end_offsets(), Commit("first-start"))
-    messages, backlog = topic.read_stream(), broadcast_if_small(starts.read())
-    in_backlog = [messages["partition"] == backlog["partition"], F.expr("offset < end_offset")]
-    return messages.join(backlog, in_backlog, "left_anti")
-
-
-def _limited(runner: Runner, messages: DataFrame, max_messages: int) -> DataFrame:
-    """Copy new messages into segments, files of a known size, and stream a few at a time."""
-    segments = Table(runner.checkpoints / "segments", messages.schema).create()
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    fewest, most = (math.ceil(max_messages / size) for size in (LARGE_SEGMENT, SMALL_SEGMENT))
-    per_batch = max(fewest, min(most, cores))
-    size = max_messages // per_batch
-    runner.start_batches("segmenting", messages, lambda batch: _cut(batch, segments, size))
-    runner.catch_up()
-    return segments.read_stream(maxFilesPerTrigger=str(per_batch))
-
-
-@scratch_scope()
-def _cut(batch: Batch, segments: Table, size: int) -> None:
-    """Write a batch as segments that advance through all partitions at the same relative pace."""
-    target = segments.location / str(batch.commit)
-    if target.exists():
-        return
-    measured = batch.rows.groupBy("partition").agg(
-        F.min("offset").alias("first"), F.max("offset").alias("last"), F.count("*").alias("n")
-    )
-    spans, (total,) = materialize_measured(measured, [F.sum("n")])
-    if not total:
-        return
-    order = [F.expr("(offset - first) / (last - first + 1)"), "partition", "offset"]
-    ordered = (
-        batch.rows.join(broadcast_if_small(spans), "partition")
-        .repartitionByRange(max(1, total // (size * _SEGMENTS_PER_TASK)), *order)
-        .sortWithinPartitions(*order)
-        .select(*segments.schema.names)
-    )
-    staged = OwnFolder.create(segments.location, "_staged")
-    staged.write(ordered, maxRecordsPerFile=size)
-    # A file source takes the oldest files first.
-    for name in sorted(staged.names(), key=_task_and_file_number):
-        time.sleep(0.001)
-        (staged / name).touch(time.time_ns() // 1_000_000)
-    staged.publish_as(target)
-
-
-def _task_and_file_number(name: str) -> tuple[int, int]:
-    task, file = re.match(r"part-(\d+)-.*-c(\d+)\.", name).groups()
-    return int(task), int(file)
+    starts = Table(runner.checkpoints / "start-offsets", END_OFFSETS)
+    if starts.is_new():
+        starts.append(topic.end_offsets())
+    ends = dict(starts.read().take(PUSHED_PARTITIONS + 1))
+    if len(ends) > PUSHED_PARTITIONS:
+        backlog = broadcast_if_small(starts.read())
+        in_backlog = [messages["partition"] == backlog["partition"], F.expr("offset < end_offset")]
+        return messages.join(backlog, in_backlog, "left_anti")
+    # Ranges, unlike "not in", let Parquet skip a row group by its statistics.
+    gaps = pairwise([-(2**31), *sorted(ends), 2**31 - 1])
+    conditions = [f"partition = {number} AND offset >= {end}" for number, end in ends.items()]
+    conditions += [f"partition > {a} AND partition < {b}" for a, b in gaps if b > a + 1]
+    return messages.where(" OR ".join(conditions))

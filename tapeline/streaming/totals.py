@@ -1,8 +1,9 @@
 """Jobs that keep running totals in a table: positions, trader profiles and monitors.
 
-Each batch is summarized and merged into the partitions that it touches. The table is the only
-state, so no trade is ever late, and it takes each batch once. All the merges are sums, minima and
-maxima (or a mergeable sketch), so it doesn't matter how the stream is cut into batches.
+Each batch is summarized. Totals by trader are appended and merged on reading, since any batch may
+touch any trader; totals by date are merged into the few dates that a batch touches. The table is
+the only state, so no trade is ever late, and it takes each batch once. All the merges are sums,
+minima and maxima (or a mergeable sketch), so it doesn't matter how the stream is cut into batches.
 """
 
 from __future__ import annotations
@@ -17,18 +18,17 @@ from tapeline.operators import positions, sketches
 from tapeline.operators.metrics import window_start
 from tapeline.operators.rules import REASON_SEPARATOR, Rules, flatten
 from tapeline.schemas.layers import BINARY, DATE, EVENT_ORDER, LONG, STRING, TIMESTAMP, columns
+from tapeline.sources.summed import SummedTable
 from tapeline.sources.tables import Table
 from tapeline.sources.versioned import Partitioning, VersionedTable
 from tapeline.storage import Location
 from tapeline.streaming.runner import Batch, Runner
+from tapeline.streaming.subscription import Step, Subscription
 
-TRADER_BUCKETS = 8
 PROFILE_FIELDS = ("broker", "source")
 
-Step = Callable[[DataFrame], DataFrame]
 
-
-def positions_table(location: Location, buckets: int = TRADER_BUCKETS) -> VersionedTable:
+def positions_table(location: Location) -> SummedTable:
     """One row per trader and symbol. Cash is kept as an exact amount, so no error builds up."""
     schema = columns(
         trader_id=STRING,
@@ -38,10 +38,19 @@ def positions_table(location: Location, buckets: int = TRADER_BUCKETS) -> Versio
         cash=money.AMOUNT,
         last_trade_at=TIMESTAMP,
     )
-    return VersionedTable(location, schema, Partitioning.by_hash("trader_id", buckets))
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*positions.HOLDING).agg(
+            F.sum("bought").alias("bought"),
+            F.sum("sold").alias("sold"),
+            money.merge_amounts(F.col("cash")).alias("cash"),
+            F.max("last_trade_at").alias("last_trade_at"),
+        )
+
+    return SummedTable(location, schema, merged)
 
 
-def start_positions(runner: Runner, silver: Table, table: VersionedTable) -> None:
+def start_positions(runner: Runner, silver: Table, table: SummedTable) -> None:
     """Keep what each trader has bought, sold and been paid in each symbol."""
 
     def summarize(trades: DataFrame) -> DataFrame:
@@ -52,21 +61,13 @@ def start_positions(runner: Runner, silver: Table, table: VersionedTable) -> Non
             F.max("trade_timestamp").alias("last_trade_at"),
         )
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*positions.HOLDING).agg(
-            F.sum("bought").alias("bought"),
-            F.sum("sold").alias("sold"),
-            money.merge_amounts(F.col("cash")).alias("cash"),
-            F.max("last_trade_at").alias("last_trade_at"),
-        )
-
     trades = positions.with_symbol(silver.read_stream()).select(
         *positions.HOLDING, "side", "price", "quantity", "trade_timestamp"
     )
-    _accumulate(runner, "positions", trades, table, summarize, merge)
+    _add_up(runner, "positions", trades, table, summarize)
 
 
-def current_positions(table: VersionedTable) -> DataFrame:
+def current_positions(table: SummedTable) -> DataFrame:
     """The positions table for readers, with the net quantity and the cash as a plain number."""
     return table.read().select(
         *positions.HOLDING,
@@ -78,7 +79,7 @@ def current_positions(table: VersionedTable) -> DataFrame:
     )
 
 
-def traders_table(location: Location, buckets: int = TRADER_BUCKETS) -> VersionedTable:
+def traders_table(location: Location) -> SummedTable:
     """A value is stored with the trade that set it, so that a late trade can't overwrite it."""
     dated_value = columns(trade_timestamp=TIMESTAMP, trade_id=STRING, value=STRING)
     schema = columns(
@@ -88,17 +89,8 @@ def traders_table(location: Location, buckets: int = TRADER_BUCKETS) -> Versione
         last_trade_at=TIMESTAMP,
         trade_count=LONG,
     )
-    return VersionedTable(location, schema, Partitioning.by_hash("trader_id", buckets))
-
 
-def start_traders(runner: Runner, silver: Table, table: VersionedTable) -> None:
-    """Keep one current row per trader: a type 1 dimension."""
-
-    def dated(name: str) -> Column:
-        value = F.col(name)
-        return F.when(value.isNotNull(), F.struct(*EVENT_ORDER, value.alias("value"))).alias(name)
-
-    def merge(rows: DataFrame) -> DataFrame:
+    def merged(rows: DataFrame) -> DataFrame:
         return rows.groupBy("trader_id").agg(
             *(F.max(name).alias(name) for name in PROFILE_FIELDS),
             F.min("first_trade_at").alias("first_trade_at"),
@@ -106,6 +98,16 @@ def start_traders(runner: Runner, silver: Table, table: VersionedTable) -> None:
             F.sum("trade_count").alias("trade_count"),
         )
 
+    return SummedTable(location, schema, merged)
+
+
+def start_traders(runner: Runner, silver: Table, table: SummedTable) -> None:
+    """Keep one current row per trader: a type 1 dimension."""
+
+    def dated(name: str) -> Column:
+        value = F.col(name)
+        return F.when(value.isNotNull(), F.struct(*EVENT_ORDER, value.alias("value"))).alias(name)
+
     single_trades = silver.read_stream().select(
         "trader_id",
         *map(dated, PROFILE_FIELDS),
@@ -113,10 +115,10 @@ def start_traders(runner: Runner, silver: Table, table: VersionedTable) -> None:
         F.col("trade_timestamp").alias("last_trade_at"),
         F.lit(1).alias("trade_count"),
     )
-    _accumulate(runner, "traders", single_trades, table, merge, merge)
+    _add_up(runner, "traders", single_trades, table, table.merge)
 
 
-def current_traders(table: VersionedTable) -> DataFrame:
+def current_traders(table: SummedTable) -> DataFrame:
     """The trader dimension for readers, with plain values."""
     return table.read().withColumns({name: F.col(name)["value"] for name in PROFILE_FIELDS})
 
@@ -143,7 +145,8 @@ def start_reason_counts(
 
     flagged = rules.flagged(flatten(bronze.read_stream()))
     checked = flagged.select(window_start("ingestion_time"), rules.reasons().alias("reasons"))
-    _accumulate(runner, "reason-counts", checked, table, summarize, merge)
+    _demand_checkpoint(runner, "reason-counts", table)
+    runner.start_batches("reason-counts", checked, _merging_into(table, summarize, merge))
 
 
 def current_reason_shares(table: VersionedTable) -> DataFrame:
@@ -166,25 +169,26 @@ def key_counters_table(location: Location) -> VersionedTable:
     return VersionedTable(location, schema, Partitioning("date", day, grain=day))
 
 
-def start_key_counters(runner: Runner, messages: DataFrame, table: VersionedTable) -> None:
+def start_key_counters(runner: Runner, messages: Subscription, table: VersionedTable) -> None:
     """Keep a fixed number of counters per day, for ``sketches.heavy_keys`` to find hot keys in."""
-    keys = messages.select("timestamp", "key")
-    _accumulate(runner, "keys", keys, table, sketches.key_counters, sketches.merged_key_counters)
+    _demand_checkpoint(runner, "keys", table)
+    store = _merging_into(table, sketches.key_counters, sketches.merged_key_counters)
+    messages.start_batches(runner, "keys", store, needed=["timestamp", "key"])
 
 
-def _accumulate(
-    runner: Runner,
-    name: str,
-    stream: DataFrame,
-    table: VersionedTable,
-    summarize: Step,
-    merge: Step,
-) -> None:
-    if not table.is_new() and not (runner.checkpoints / name).exists():
-        raise ValueError(f"a new checkpoint would count the rows in {table.location.path} again")
+def _add_up(runner: Runner, name: str, stream: DataFrame, table: SummedTable, sums: Step) -> None:
+    _demand_checkpoint(runner, name, table)
+    runner.start_batches(name, stream, lambda batch: table.add(sums(batch.rows), batch.commit))
 
+
+def _merging_into(table: VersionedTable, summarize: Step, merge: Step) -> Callable[[Batch], None]:
     def store(batch: Batch) -> None:
         summary = summarize(batch.rows)
         table.merge(summary, lambda stored, new: merge(stored.unionByName(new)), batch.commit)
 
-    runner.start_batches(name, stream, store)
+    return store
+
+
+def _demand_checkpoint(runner: Runner, name: str, table: SummedTable | VersionedTable) -> None:
+    if not table.is_new() and not (runner.checkpoints / name).exists():
+        raise ValueError(f"a new checkpoint would count the rows in {table.location.path} again")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 import pytest
@@ -11,14 +12,15 @@ from pyspark.errors import StreamingQueryException
 from tapeline.schemas import layers
 from tapeline.sources.console import Console
 from tapeline.sources.registry import Registry
-from tapeline.sources.tables import Table
+from tapeline.sources.tables import Commit, Table
 from tapeline.sources.topics import FolderTopic
-from tapeline.streaming import bronze
+from tapeline.streaming import bronze, subscription
 from tapeline.streaming.subscription import subscribe
 from tests.support import by_hand
 from tests.support.comparing import spark_rows
 from tests.support.crashes import forget_last_commit
 from tests.support.odd_capture import registry_rows
+from tests.support.progress import rows_read_by
 from tests.support.rows import deliver, frame, message, trade
 
 
@@ -98,3 +100,68 @@ def test_the_console_shows_long_values_whole(topic, run_once, capsys):
     deliver(topic.table, message(by_hand.framed(trade("X" * 200)), 0))
     run_once(lambda run: bronze.start_bronze(run, subscribe(run, topic), Console(), None))
     assert "X" * 200 in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("max_rows", "printed"), [(None, 1500), (7, 7)])
+def test_the_console_prints_every_row_unless_limited(spark, capsys, max_rows, printed):
+    Console(max_rows).append(spark.range(1500), Commit("print"))
+    heading, *lines = capsys.readouterr().out.splitlines()
+    assert heading == "Batch 0: 1500 rows"
+    assert len(set(lines)) == len(lines) == printed
+
+
+@dataclass(frozen=True)
+class FailingAtBatch(Table):
+    number: int = 0
+
+    def append(self, rows, commit=None) -> None:
+        super().append(rows, commit)
+        if commit.number == self.number:
+            raise RuntimeError("planned failure")
+
+
+def test_batches_of_100_keep_their_laws_through_a_crash_and_a_restart(folder, run_once):
+    topic = FolderTopic(folder / "a topic")
+    intake = Table(folder / "intake", bronze.RAW_INTAKE)
+    places = [(3 * n, 0) for n in range(330)] + [(10**12 + n, 5) for n in range(120)]
+    deliver(topic.table, *(sound(*place) for place in places[::2]), sound(3) | {"topic": "other"})
+    deliver(topic.table, *(sound(*place) for place in places[1::2]))
+    failing = FailingAtBatch(intake.location, intake.schema, number=2)
+    with pytest.raises(StreamingQueryException, match="planned failure"):
+        run_once(bronze.start_raw_intake, topic, failing)
+    later = [(1000 + n, n % 2) for n in range(150)]
+    deliver(topic.table, *(sound(*place) for place in later))
+    run_once(bronze.start_raw_intake, topic, intake)
+
+    rows = intake.read().orderBy("offset").collect()
+    assert [(row.offset, row.partition) for row in rows] == sorted(places + later)
+    sizes = Counter(row.batch_id for row in rows)
+    assert [sizes[number] for number in range(7)] == [100, 100, 100, 100, 50, 100, 50]
+    for own in by_hand.grouped(rows, lambda row: row.partition).values():
+        assert [row.batch_id for row in own] == sorted(row.batch_id for row in own)
+    assert {row.partition for row in rows if row.batch_id == 0} == {0, 5}
+    with pytest.raises(ValueError, match="limit '100'"):
+        run_once(bronze.start_raw_intake, topic, intake, max_messages=5)
+
+
+@pytest.mark.parametrize("pushed_partitions", [subscription.PUSHED_PARTITIONS, 0])
+def test_a_limit_goes_with_a_late_start(topic, lake, run_once, monkeypatch, pushed_partitions):
+    monkeypatch.setattr(subscription, "PUSHED_PARTITIONS", pushed_partitions)
+
+    def job(runner) -> None:
+        messages = subscribe(runner, topic, "latest", max_messages=2)
+        bronze.start_bronze(runner, messages, lake.bronze, lake.quarantine)
+
+    deliver(topic.table, sound(10, 1), sound(11, 1))
+    run_once(job)
+    deliver(topic.table, sound(12, 1), message(b"torn", 13, 1), sound(0), sound(1, 7))
+    run_once(job)
+    assert (offsets(lake.bronze), offsets(lake.quarantine)) == ([0, 1, 12], [13])
+
+
+def test_the_scan_skips_a_backlog(folder, topic, lake):
+    def job(runner) -> None:
+        bronze.start_bronze(runner, subscribe(runner, topic, "latest"), lake.bronze, None)
+
+    deliver(topic.table, *map(sound, range(500)))
+    assert rows_read_by(folder / "checkpoints", job) == 0

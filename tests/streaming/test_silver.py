@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import UTC
+
 import pytest
+from pyspark.sql import functions as F
 
+from tapeline.jobs import silver_upkeep
 from tapeline.operators.metrics import WATERMARK_DELAY
 from tapeline.schemas import layers
 from tapeline.session import applied_defaults
-from tapeline.sources.tables import Table
-from tapeline.streaming.runner import Runner
+from tapeline.sources.tables import Commit, Table
+from tapeline.streaming.runner import Batch, Runner
 from tapeline.streaming.seen_ids import (
     Dedup,
     IdsInStateStore,
@@ -19,7 +23,8 @@ from tapeline.streaming.seen_ids import (
 from tapeline.streaming.silver import start_silver
 from tests.support.comparing import spark_rows
 from tests.support.crashes import forget_last_commit
-from tests.support.rows import at, bronze_row, deliver
+from tests.support.progress import rows_read_by
+from tests.support.rows import at, bronze_row, deliver, frame
 
 
 def trades(table: Table) -> list[tuple[str, str]]:
@@ -105,3 +110,41 @@ def test_no_id_is_claimed_by_a_dropped_row_when_batches_follow_at_once(spark, fo
             arrive(*(bronze_row(*given) for given in batch), dedup=Dedup.STATE_STORE, late=late)
     assert trades(lake.silver) == [("A", "10:00"), ("B", "11:00"), ("C", "10:30"), ("D", "11:00")]
     assert trades(late) == [("D", "09:00")]
+
+
+@pytest.mark.parametrize("dedup", Dedup)
+def test_times_up_to_the_epoch_survive_a_first_batch_and_set_a_watermark(lake, arrive, dedup):
+    def rows(**times: str) -> list[dict]:
+        return [bronze_row(name, trade_timestamp=time) for name, time in times.items()]
+
+    arrive(*rows(A="1970-01-01T00:00", B="1969-07-20T20:17", C="0001-01-01T00:00"), dedup=dedup)
+    arrive(*rows(D="1969-12-31T23:50", E="1969-12-31T23:51"), dedup=dedup)
+    assert trades(lake.silver) == [("A", "00:00"), ("B", "20:17"), ("C", "00:00"), ("E", "23:51")]
+
+
+@pytest.mark.parametrize("dedup", Dedup)
+def test_a_repaired_trade_that_is_sent_again_stays_one_row(spark, lake, arrive, dedup):
+    arrive(bronze_row("A", "10:00"), bronze_row("F", "23:30"), dedup=dedup)
+    tomorrow = at("01:00", day=1)
+    clock = F.lit(tomorrow.replace(tzinfo=UTC))
+    silver_upkeep.replay_future_trades(lake.dead_letters, lake.silver, clock)
+    missed = frame(spark, [bronze_row("M", "11:00")], layers.BRONZE)
+    silver_upkeep.insert_new_trades(missed, lake.silver, lake.dead_letters)
+    arrive(*(bronze_row(name, "23:40", tomorrow) for name in "FMN"), dedup=dedup)
+    assert trades(lake.silver) == [("A", "10:00"), ("F", "23:30"), ("M", "11:00"), ("N", "23:40")]
+
+
+@pytest.mark.parametrize("keeps_late", [False, True])
+def test_a_later_batch_is_read_once(folder, lake, keeps_late):
+    late = Table(folder / "late", layers.LATE_TRADES) if keeps_late else None
+    tables = (lake.bronze, lake.silver, lake.dead_letters)
+    for ids in ("ABC", "CDEF"):
+        deliver(lake.bronze, *map(bronze_row, ids))
+        assert rows_read_by(folder / "checkpoints", start_silver, *tables, late=late) == len(ids)
+
+
+def test_an_unknown_format_of_the_offset_log_fails_clearly(spark, tmp_path, folder):
+    (tmp_path / "offsets").mkdir()
+    (tmp_path / "offsets/0").write_text("v9\n{}")
+    with pytest.raises(RuntimeError, match="format is v9"):
+        assert Batch(spark.range(0), Commit("job"), folder).watermark

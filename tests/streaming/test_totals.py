@@ -6,10 +6,14 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tapeline.sources.tables import Table
+from tapeline.schemas.layers import LONG, columns
+from tapeline.sources import summed
+from tapeline.sources.tables import Commit, Table
 from tapeline.streaming import totals
 from tapeline.streaming.runner import Runner
+from tapeline.streaming.subscription import Subscription
 from tests.support.comparing import assert_same_rows, spark_rows
 from tests.support.crashes import forget_last_commit
 from tests.support.odd_capture import SCHEMAS, write_odd_capture
@@ -17,7 +21,7 @@ from tests.support.rows import deliver, silver_row
 
 
 def start_key_counters(runner: Runner, messages: Table, table) -> None:
-    totals.start_key_counters(runner, messages.read_stream(), table)
+    totals.start_key_counters(runner, Subscription(messages.read_stream()), table)
 
 
 JOBS = {
@@ -54,3 +58,27 @@ def test_totals_cant_be_continued_from_a_new_checkpoint(folder, lake, run_once):
     run_once(totals.start_traders, deliver(lake.silver, silver_row()), traders)
     with pytest.raises(ValueError, match="new checkpoint"):
         totals.start_traders(Runner(folder / "other-checkpoints"), lake.silver, traders)
+
+
+def test_a_small_batch_writes_only_its_own_sums(spark, folder, lake, run_once):
+    table = totals.positions_table(folder / "positions")
+    for traders in (range(200), [7]):
+        deliver(lake.silver, *(silver_row(trader_id=f"T{number}") for number in traders))
+        before = set(table.read().inputFiles())
+        run_once(totals.start_positions, lake.silver, table)
+    after = set(table.read().inputFiles())
+    assert before < after and spark.read.parquet(*after - before).count() == 1
+    assert totals.current_positions(table).where("bought = 20").count() == 1
+
+
+def test_sums_are_compacted_in_tiers_and_counted_once(spark, folder, monkeypatch):
+    monkeypatch.setattr(summed, "FAN_IN", 2)
+    monkeypatch.setattr(summed, "_GRACE_WRITES", 2)
+    table = summed.SummedTable(
+        folder / "sums", columns(id=LONG), lambda rows: rows.agg(F.sum("id").alias("id"))
+    )
+    for number in range(11):
+        for _ in range(2):
+            table.add(spark.range(1 << number, (1 << number) + 1), Commit("job", number))
+        assert table.read().first().id == (2 << number) - 1
+    assert [int(name.partition("-")[0]) for name in table.location.names()] == [8, 9, 10, 11]
