@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tapeline.jobs import gold_upkeep, histories, silver_upkeep
+from tapeline.jobs import daily_close, gold_upkeep, histories, silver_upkeep
 from tapeline.operators import arrivals
 from tapeline.operators.metrics import trader_windows
 from tapeline.schemas import layers
@@ -110,6 +110,39 @@ def test_compacting_one_date_leaves_the_others_as_they_are(folder, lake):
     assert sorted(quantities(dated)) == ["A", "B", "D"]
 
 
+@pytest.mark.parametrize("dates", [None, ["2024-05-06"]])
+def test_compacting_again_keeps_amendments(spark, folder, lake, dates):
+    dated = silver_upkeep.dated_silver_table(folder / "dated")
+    deliver(lake.silver, silver_row("A", quantity=1), silver_row("M", quantity=1))
+    silver_upkeep.compact(lake.silver, dated, dates=dates)
+    moved = bronze_row("M", quantity=3, trade_timestamp=at("10:00", day=-1).isoformat())
+    news = [bronze_row("A", quantity=2), moved, bronze_row("B", quantity=4)]
+    silver_upkeep.merge_amendments(frame(spark, news, layers.BRONZE), dated, lake.dead_letters)
+    deliver(lake.silver, silver_row("C", quantity=5))
+    silver_upkeep.compact(lake.silver, dated, dates=dates)
+    assert quantities(dated) == {"A": 2, "M": 3, "B": 4, "C": 5}
+
+
+def test_a_close_survives_a_failure_and_a_repeat_changes_nothing(folder, lake, monkeypatch):
+    settled = silver_upkeep.dated_silver_table(folder / "settled")
+    gold = daily_close.settled_gold_table(folder / "settled-gold")
+
+    def close() -> list:
+        daily_close.close_day(lake.bronze, lake.dead_letters, settled, gold)
+        return [table.location.names() for table in (settled, gold)]
+
+    deliver(lake.bronze, *map(bronze_row, "ABF", ["10:00", "11:00", "23:30"]))
+    close()
+    deliver(lake.bronze, bronze_row("A", "12:00", at("09:00", day=1), quantity=7))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(silver_upkeep, "write_compactly", None)
+        close()
+    assert close() == close()
+    assert quantities(settled) == {"A": 7, "B": 10, "F": 10}
+    days = {row["window"]["start"].hour: row["changed_on"].day for row in spark_rows(gold.read())}
+    assert days == {11: 6, 12: 7, 23: 7}
+
+
 def test_trade_history_in_overlapping_loads_equals_one_load(folder, capture):
     bronze = capture.bronze.read()
     in_parts, at_once = (histories.trade_history_table(folder / name) for name in "ab")
@@ -120,6 +153,24 @@ def test_trade_history_in_overlapping_loads_equals_one_load(folder, capture):
     assert_same_rows(in_parts.read(), at_once.read())
 
 
+def test_trade_history_in_loads_out_of_arrival_order_equals_one_load(folder, capture):
+    bronze = capture.bronze.read()
+    at_once, in_parts = (histories.trade_history_table(folder / name) for name in "ab")
+    histories.load_trade_history(bronze, at_once)
+    for part in range(3):
+        histories.load_trade_history(bronze.where(f"pmod(hash(offset), 3) = {part}"), in_parts)
+    assert_same_rows(in_parts.read(), at_once.read())
+
+
+def test_a_late_row_between_two_repeats_makes_the_second_a_version(spark, folder):
+    history = histories.trade_history_table(folder / "history")
+    first, between, last = (bronze_row("A", quantity=quantity) for quantity in (1, 2, 1))
+    for load in ([first, last], [between]):
+        histories.load_trade_history(frame(spark, load, layers.BRONZE), history)
+    versions = history.read().select("version_no", "quantity", "is_current").collect()
+    assert sorted(versions) == [(1, 1, False), (2, 2, False), (3, 1, True)]
+
+
 def test_a_late_trade_splits_a_stored_broker_period(spark, folder):
     history = histories.broker_history_table(folder / "history")
     brokers = [("A", "09:00", "Ash"), ("B", "10:00", "Elm"), ("C", "12:00", "Elm")]
