@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from tapeline.functions import frames
 from tapeline.functions.times import HOUR, micros, period_start, utc_date
+from tapeline.operators.arrivals import first_arrivals
+from tapeline.operators.rules import Rules, flatten
+from tapeline.scaling.scratch import materialize
 from tapeline.scaling.slices import Slices, max_before
-from tapeline.schemas.layers import POSITION
+from tapeline.schemas.layers import ARRIVAL_ORDER, POSITION
 
 PARTITION = ["topic", "partition"]
 BACKLOG_STEP = timedelta(minutes=5)
@@ -107,32 +110,42 @@ def layer_balances(
     quarantine: DataFrame,
     silver: DataFrame,
     dead_letters: DataFrame,
+    late: DataFrame,
+    rules: Rules = Rules(),
 ) -> DataFrame:
     """Per partition, how many of the topic's messages each table of the chain holds.
 
-    ``dropped_rows`` are the Bronze rows that Silver found repeated or late. ``is_balanced`` says
-    that each message is in Bronze or the quarantine exactly once. Counts alone would miss a lost
-    message beside a doubled one, so a checksum of the offsets must agree too.
+    ``duplicate_rows`` are worked out from Bronze, not from Silver: the valid rows that were not
+    late and not their trade's first. ``is_balanced`` says that each message is in Bronze or the
+    quarantine exactly once, and that each Bronze row is exactly one of kept, refused, late and
+    duplicate. Counts alone would miss a lost row beside a doubled one, so checksums of the offsets
+    must agree too.
     """
+    valid = rules.valid(flatten(bronze)).select("trade_id", *ARRIVAL_ORDER)
+    on_time = materialize(valid.join(late, list(POSITION), "left_anti"))
     tables = {
         "message_count": messages,
         "bronze_rows": bronze,
         "quarantined_rows": quarantine,
         "silver_rows": silver,
         "dead_letter_rows": dead_letters,
+        "late_rows": late,
+        "duplicate_rows": on_time.join(first_arrivals(on_time), list(POSITION), "left_anti"),
     }
     labelled = (rows.select(*POSITION, F.lit(name).alias("table")) for name, rows in tables.items())
     table = F.col("table")
-    is_ingested = table.isin("message_count", "bronze_rows", "quarantined_rows")
-    counts = reduce(DataFrame.union, labelled).groupBy(*PARTITION).agg(
-        *(F.count_if(table == name).alias(name) for name in tables),
-        F.bit_xor(F.when(is_ingested, F.xxhash64("offset")).otherwise(0)).alias("checksum"),
+
+    def splits_into(whole: str, *parts: str) -> Column:
+        checksum = F.bit_xor(F.when(table.isin(whole, *parts), F.xxhash64("offset")).otherwise(0))
+        return (F.count_if(table == whole) == F.count_if(table.isin(*parts))) & (checksum == 0)
+
+    is_ingested = splits_into("message_count", "bronze_rows", "quarantined_rows")
+    is_cleaned = splits_into(
+        "bronze_rows", "silver_rows", "dead_letter_rows", "late_rows", "duplicate_rows"
     )
-    return counts.selectExpr(
-        *PARTITION,
-        *tables,
-        "bronze_rows - silver_rows - dead_letter_rows AS dropped_rows",
-        "message_count = bronze_rows + quarantined_rows AND checksum = 0 AS is_balanced",
+    return reduce(DataFrame.union, labelled).groupBy(*PARTITION).agg(
+        *(F.count_if(table == name).alias(name) for name in tables),
+        (is_ingested & is_cleaned).alias("is_balanced"),
     )
 
 

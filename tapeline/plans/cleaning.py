@@ -67,13 +67,10 @@ FIRST_VALID_TRADES_SQL = f"WITH {sql.BRONZE} SELECT * FROM firsts"
 
 
 def silver_state_store_ids(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """The trade ids in Silver when Spark's state store deduplicates: each valid id once."""
+    """Silver when Spark's state store holds the ids: still each trade's first valid row."""
     work = Workspace(spark, "silver-state-store")
     _run_silver(work, Capture(spark, data_dir).bronze, work.lake.silver, dedup=Dedup.STATE_STORE)
-    return work.lake.silver.read().select("trade_id")
-
-
-VALID_TRADE_IDS_SQL = f"WITH {sql.BRONZE} SELECT DISTINCT trade_id FROM valid"
+    return work.lake.silver.read()
 
 
 def silver_dead_letters(spark: SparkSession, data_dir: DataDir) -> DataFrame:

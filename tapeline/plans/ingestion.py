@@ -3,24 +3,33 @@
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.frames import hex_text
-from tapeline.functions.times import utc_date
+from tapeline.functions.times import DAY, period_start, utc_date
+from tapeline.jobs.rebalance import OLD_PLACE, rebalance
+from tapeline.operators.days import latest_time
+from tapeline.operators.metrics import METRICS, with_window_bounds
 from tapeline.operators.rules import flatten
 from tapeline.plans import shared_sql as sql
 from tapeline.plans.workspace import Workspace
 from tapeline.scaling.scratch import materialize
 from tapeline.scaling.sizing import broadcast_if_small
 from tapeline.schemas.avro import trade_schema
-from tapeline.schemas.layers import INT, LONG, POSITION, columns
+from tapeline.schemas.layers import INT, LONG, POSITION, REGISTRY, columns
 from tapeline.sources.capture import Capture, DataDir
+from tapeline.sources.registry import TRADE_SUBJECT, LiveRegistry
 from tapeline.sources.topics import FolderTopic
 from tapeline.streaming import bronze
+from tapeline.streaming.gold import start_gold
 from tapeline.streaming.medallion import Lake
+from tapeline.streaming.registered import RegisteredBronze
 from tapeline.streaming.replay import Deliveries
+from tapeline.streaming.runner import Runner
+from tapeline.streaming.silver import start_silver
 from tapeline.streaming.subscription import subscribe
 
 BACKLOG_BATCHES = 10
@@ -65,6 +74,71 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: DataDir) -> DataFrame
     return flatten(evolved.read()).select("origin", *POSITION, *shown)
 
 
+def medallion_schema_upgrade(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Gold by currency and with fees, from old Bronze rows and messages of every version."""
+    capture, work = Capture(spark, data_dir), Workspace(spark, "schema-upgrade")
+    registry = capture.registry()
+    evolved = bronze.evolved_table(work / "evolved", registry)
+    lake = Lake.under(work.folder, schema=registry.newest)
+    with work.run_once() as runner:
+        bronze.start_evolved_bronze(
+            runner,
+            subscribe(runner, capture.topic),
+            registry,
+            capture.bronze,
+            trade_schema(),
+            evolved,
+            lake.quarantine,
+            clock=F.col("timestamp"),
+        )
+        runner.catch_up()
+        start_silver(runner, evolved, lake.silver, lake.dead_letters)
+        runner.catch_up()
+        start_gold(runner, lake.silver, lake.gold)
+    gold = with_window_bounds(lake.gold.read())
+    return gold.select("window_start", "window_end", "trader_id", "currency", *METRICS, "total_fee")
+
+
+def quarantine_replay(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each message's fate if later schemas are registered only on the topic's last day.
+
+    One stream runs throughout. The quarantine is replayed at the end.
+    """
+    capture, work = Capture(spark, data_dir), Workspace(spark, "quarantine-replay")
+    topic, registered = FolderTopic(work / "topic"), work.table("registry", REGISTRY)
+    job = RegisteredBronze(work / "registered", work.lake.quarantine, LiveRegistry(registered))
+
+    messages, schemas = capture.topic.read(), capture.schemas.read()
+    last_day = period_start(latest_time(messages, "timestamp"), DAY)
+    lowest = schemas.where(F.col("subject") == TRADE_SUBJECT).select(F.min("version")).scalar()
+    registrations = Deliveries(schemas, (F.col("version") > lowest).cast("int"), registered)
+    arrivals = Deliveries(messages, (F.col("timestamp") >= last_day).cast("int"), topic.table)
+    with Runner(work.checkpoints, trigger_interval=timedelta(milliseconds=50)) as runner:
+        job.start(runner, subscribe(runner, topic))
+        for phase in "01":
+            registrations.release(phase)
+            arrivals.release(phase)
+            runner.wait_until_idle()
+        runner.stop()
+    job.replay()
+
+    held = job.still_quarantined().withColumn("outcome", F.lit("quarantined"))
+    fates = flatten(job.table().read()).unionByName(held, allowMissingColumns=True)
+    trade = ["trade_id", "trader_id", "price", "quantity", "exchange", "region", "currency", "fee"]
+    return fates.select("partition", "offset", "kafka_timestamp", "outcome", "reason", *trade)
+
+
+def topic_rebalance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each message's old place, and its new one in a copy of the topic with even partitions."""
+    messages = Capture(spark, data_dir).topic.read()
+    partitions = max(messages.select("partition").distinct().count(), 1)
+    folder = Workspace(spark, "rebalance") / "topic"
+    copy = FolderTopic(folder, partitions=partitions, headers=OLD_PLACE)
+    rebalance(messages, copy)
+    raw = [hex_text(name).alias(f"{name}_hex") for name in ("key", "value")]
+    return copy.read().select(*OLD_PLACE.names, *raw, "timestamp", "partition", "offset")
+
+
 def bronze_start_at_latest(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What Bronze takes in, per partition, if it first starts at the end of the topic's first day.
 

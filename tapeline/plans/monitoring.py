@@ -9,6 +9,7 @@ from tapeline.operators import lateness, quality, sketches, topic_health
 from tapeline.operators.rules import Rules, flatten
 from tapeline.plans import shared_sql as sql
 from tapeline.plans.workspace import Workspace
+from tapeline.schemas.layers import LATE_TRADES
 from tapeline.sources.capture import Capture, DataDir
 from tapeline.streaming import totals
 from tapeline.streaming.bronze import start_bronze
@@ -199,13 +200,13 @@ FROM flat QUALIFY missing_count > 0
 def layer_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Where each partition's messages are after Bronze and Silver have run, and if any is lost."""
     topic, work = Capture(spark, data_dir).topic, Workspace(spark, "reconciliation")
-    lake = work.lake
+    lake, late = work.lake, work.table("late", LATE_TRADES)
     with work.run_once() as runner:
         messages = subscribe(runner, topic)
         start_bronze(runner, messages, lake.bronze, lake.quarantine, clock=F.col("timestamp"))
         runner.catch_up()
-        start_silver(runner, lake.bronze, lake.silver, lake.dead_letters)
-    tables = (topic, lake.bronze, lake.quarantine, lake.silver, lake.dead_letters)
+        start_silver(runner, lake.bronze, lake.silver, lake.dead_letters, late=late)
+    tables = (topic, lake.bronze, lake.quarantine, lake.silver, lake.dead_letters, late)
     return topic_health.layer_balances(*(table.read() for table in tables))
 
 

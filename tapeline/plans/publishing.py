@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tapeline.functions.frames import hex_text
 from tapeline.jobs import publish
 from tapeline.operators import quality, records, reject_logs, topic_health
+from tapeline.operators.field_discovery import used_fields
 from tapeline.operators.messages import FixedDecoder, decoded
 from tapeline.operators.rules import flatten
 from tapeline.plans import shared_sql as sql
 from tapeline.plans.workspace import Workspace
+from tapeline.scaling.sizing import spread_over_cores
 from tapeline.schemas import layers
 from tapeline.schemas.avro import trade_schema
 from tapeline.sources.capture import Capture, DataDir
@@ -124,6 +126,11 @@ def contract_defaults(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 TYPED_RECORDS_SQL = f"WITH {_CHECKED_FEED} SELECT * FROM typed"
 
 
+def feed_field_discovery(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Every field and type that senders use, declared or not, to plan the next schema version."""
+    return used_fields(spread_over_cores(Capture(spark, data_dir).feed.read()), trade_schema())
+
+
 def feed_outcome_funnel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Hour by hour, how many records the schema refuses, a rule refuses, repeat or are kept."""
     return quality.feed_funnel(Capture(spark, data_dir).feed.read(), trade_schema())

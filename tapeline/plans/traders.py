@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapeline.jobs.valuations import mark_to_market, valuations_table
 from tapeline.operators import matching, positions, prices, reports, sketches
 from tapeline.operators.rules import only_listed
 from tapeline.plans import shared_sql as sql
@@ -192,6 +193,37 @@ def average_cost_basis(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return positions.average_costs(Capture(spark, data_dir).silver.read())
 
 
+def daily_mark_to_market(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each position's value at each day's closing price, and the day's profit."""
+    capture = Capture(spark, data_dir)
+    table = valuations_table(Workspace(spark, "mark-to-market") / "valuations")
+    mark_to_market(capture.silver.read(), capture.listed_symbols.read(), table)
+    return table.read()
+
+
+DAILY_VALUATIONS_SQL = f"""
+WITH {sql.SILVER},
+days AS (SELECT DISTINCT trade_timestamp::DATE AS trade_date FROM listed),
+so_far AS (
+    SELECT *, trade_timestamp::DATE = trade_date AS is_today
+    FROM days JOIN listed ON trade_timestamp::DATE <= trade_date),
+closes AS (
+    SELECT trade_date, symbol, last(price ORDER BY trade_timestamp, trade_id) AS price
+    FROM so_far GROUP BY trade_date, symbol),
+holdings AS (
+    SELECT trade_date, trader_id, symbol, bool_or(is_today) AS is_traded,
+           sum({_SIGNED})::BIGINT AS net_quantity,
+           sum(if(is_today, -{_SIGNED}, 0) * {sql.EXACT_PRICE}) AS cash
+    FROM so_far GROUP BY trade_date, trader_id, symbol),
+valued AS (SELECT *, net_quantity * {sql.EXACT_PRICE} AS value FROM holdings NATURAL JOIN closes)
+SELECT trade_date, trader_id, symbol, net_quantity, price AS close_price,
+       value::DOUBLE AS market_value, cash::DOUBLE AS day_cash,
+       (cash + value - lag(value, 1, 0) OVER holding)::DOUBLE AS day_profit
+FROM valued WINDOW holding AS (PARTITION BY trader_id, symbol ORDER BY trade_date)
+QUALIFY is_traded OR lag(net_quantity) OVER holding <> 0
+"""
+
+
 def price_outliers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The trades in listed symbols that are priced over a tenth away from the day's median."""
     return prices.off_market_trades(_listed_trades(Capture(spark, data_dir)))
@@ -212,6 +244,18 @@ def price_band_clipping(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return prices.clipped_bands(_listed_trades(Capture(spark, data_dir)))
 
 
+def matched_trade_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """How many trades each trade matches. Unlike the pairs, this stays small in a burst."""
+    return matching.match_counts(Capture(spark, data_dir).silver.read())
+
+
+MATCH_COUNTS_SQL = f"""
+SELECT trade_id, trader_id, symbol, side, count(*) AS match_count
+FROM (SELECT unnest([buy_trade_id, sell_trade_id]) AS trade_id FROM ({MATCHED_PAIRS_SQL}))
+JOIN silver_trades USING (trade_id) GROUP BY ALL
+"""
+
+
 def matched_trader_rings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The groups of traders that matching buys and sells connect, directly or through others."""
     return matching.trader_rings(Capture(spark, data_dir).silver.read())

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import utc_date
+from tapeline.functions.times import DAY, period_start, utc_date
 from tapeline.jobs import gold_upkeep, histories, silver_upkeep
+from tapeline.jobs.daily_close import close_day, settled_gold_table
 from tapeline.operators.arrivals import amended
 from tapeline.operators.days import latest_time, split_off_newest_day
 from tapeline.operators.metrics import METRICS, trader_windows, with_window_bounds
@@ -15,6 +16,10 @@ from tapeline.plans import shared_sql as sql
 from tapeline.plans.workspace import Workspace
 from tapeline.schemas.layers import POSITION
 from tapeline.sources.capture import Capture, DataDir
+from tapeline.sources.tables import Table
+from tapeline.streaming.facts import TRADE_FACTS, start_facts
+from tapeline.streaming.replay import replay_daily
+from tapeline.streaming.runner import Runner
 from tapeline.streaming.silver import start_silver
 
 _MERGED = f"""{sql.SILVER}, {sql.BRONZE},
@@ -140,6 +145,47 @@ def silver_compaction(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     )
 
 
+def medallion_daily_close(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Gold after a Silver run and a close on each day, with the day on which a row last changed."""
+    work = Workspace(spark, "daily-close")
+    settled = silver_upkeep.dated_silver_table(work / "settled")
+    gold = settled_gold_table(work / "settled-gold")
+
+    def run_and_close(runner: Runner, landed: Table) -> None:
+        start_silver(runner, landed, work.lake.silver, work.lake.dead_letters)
+        runner.catch_up()
+        today = period_start(latest_time(landed.read(), "ingestion_time"), DAY)
+        close_day(landed, work.lake.dead_letters, settled, gold, since=today)
+
+    replay_daily(Capture(spark, data_dir).bronze, work.checkpoints, run_and_close)
+    return with_window_bounds(gold.read())
+
+
+SETTLED_GOLD_SQL = f"""
+WITH {sql.BRONZE},
+closes AS (
+    SELECT max(ingestion_time) AS clock, row_number() OVER (ORDER BY clock) AS close_no
+    FROM flat GROUP BY ingestion_time::DATE),
+settled AS (
+    SELECT * REPLACE (event_time AS trade_timestamp)
+    FROM flagged JOIN closes ON ingestion_time <= clock AND event_time <= clock
+    WHERE {sql.IS_SOUND_BUT_FOR_TIME}
+    WINDOW trade AS (PARTITION BY close_no, trade_id)
+    QUALIFY row_number() OVER (trade ORDER BY {sql.ARRIVAL}) = count(*) OVER trade),
+gold AS (
+    SELECT close_no, clock, {sql.WINDOW_START} AS window_start, trader_id, {sql.METRICS}
+    FROM settled GROUP BY 1, 2, 3, 4),
+compared AS (
+    SELECT *, (close_no - 1, total_quantity, trade_count, avg_price, total_trade_value)
+        IS DISTINCT FROM lag((close_no, total_quantity, trade_count, avg_price, total_trade_value))
+            OVER (PARTITION BY window_start, trader_id ORDER BY close_no) AS is_changed
+    FROM gold)
+SELECT {sql.WINDOW_BOUNDS}, trader_id, total_quantity, trade_count, avg_price, total_trade_value,
+       max(clock::DATE) FILTER (is_changed) OVER (PARTITION BY window_start, trader_id) changed_on
+FROM compared QUALIFY close_no = (SELECT max(close_no) FROM closes)
+"""
+
+
 def trade_version_history(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every version of each trade, after a first load and a second one of the newest day."""
     history = histories.trade_history_table(Workspace(spark, "trade-history") / "history")
@@ -190,3 +236,30 @@ SELECT trader_id, n::INT AS version_no, broker, min(trade_timestamp) AS valid_fr
        valid_to IS NULL AS is_current, count(*) AS trade_count
 FROM numbered GROUP BY trader_id, n, broker
 """
+
+
+def trade_fact_as_of(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each clean trade of Bronze, tied to its trader's broker history as of its event time."""
+    capture, work = Capture(spark, data_dir), Workspace(spark, "facts")
+    history = histories.broker_history_table(work / "history")
+    facts = work.table("facts", TRADE_FACTS)
+    histories.load_broker_history(capture.silver.read(), capture.silver.read(), history)
+    with work.run_once() as runner:
+        start_silver(runner, capture.bronze, work.lake.silver, work.lake.dead_letters)
+        runner.catch_up()
+        start_facts(runner, work.lake.silver, history, facts)
+    return facts.read()
+
+
+TRADE_FACTS_SQL = f"""
+WITH {sql.BRONZE}, periods AS ({BROKER_PERIODS_SQL})
+SELECT trade_id, firsts.trader_id, symbol, price, quantity, trade_timestamp, firsts.broker,
+       version_no, periods.broker AS dimension_broker,
+       CASE WHEN firsts.trader_id NOT IN (SELECT trader_id FROM periods) THEN 'unknown_trader'
+            WHEN version_no IS NULL THEN 'before_history'
+            WHEN firsts.broker IS NULL THEN 'no_broker'
+            WHEN firsts.broker = periods.broker THEN 'agrees' ELSE 'differs' END AS status
+FROM firsts LEFT JOIN periods
+    ON firsts.trader_id = periods.trader_id AND valid_from <= trade_timestamp
+    AND trade_timestamp < coalesce(valid_to, 'infinity')
+"""

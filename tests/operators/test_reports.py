@@ -12,7 +12,7 @@ from tapeline.schemas import layers
 from tapeline.schemas.layers import BINARY, DATE, LONG, columns
 from tests.support import by_hand
 from tests.support.comparing import assert_same_rows, spark_rows
-from tests.support.rows import at, frame, silver_row
+from tests.support.rows import at, bronze_row, frame, silver_row
 
 
 def silver(spark, rows):
@@ -66,11 +66,11 @@ def test_key_counters_stay_few_and_close_however_many_keys_pass(spark):
 
 def test_a_lost_message_beside_a_doubled_one_is_out_of_balance(spark):
     def table(*offsets: int):
-        return silver(spark, [silver_row(offset=offset) for offset in offsets])
+        return frame(spark, [bronze_row() | {"offset": n} for n in offsets], layers.BRONZE)
 
     def is_balanced(bronze) -> bool:
-        balances = topic_health.layer_balances(table(1, 2, 3), bronze, table(3), table(1), table())
-        return balances.first().is_balanced
+        tables = table(1, 2, 3), bronze, table(3), table(1), table(), table()
+        return topic_health.layer_balances(*tables).first().is_balanced
 
     assert is_balanced(table(1, 2))
     assert not is_balanced(table(1, 1))

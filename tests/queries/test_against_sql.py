@@ -14,7 +14,7 @@ STATED = {
     ingestion.bronze_start_at_latest: ingestion.MESSAGES_AFTER_BACKLOG_SQL,
     cleaning.validation_flags: cleaning.VALIDATION_FLAGS_SQL,
     cleaning.silver_clean: cleaning.FIRST_VALID_TRADES_SQL,
-    cleaning.silver_state_store_ids: cleaning.VALID_TRADE_IDS_SQL,
+    cleaning.silver_state_store_ids: cleaning.FIRST_VALID_TRADES_SQL,
     cleaning.silver_dead_letters: cleaning.DEAD_LETTERS_SQL,
     cleaning.silver_extra_rules: cleaning.UNLISTED_OR_ANONYMOUS_SQL,
     cleaning.null_trader_audit: cleaning.ROWS_WITHOUT_TRADER_SQL,
@@ -40,6 +40,8 @@ STATED = {
     upkeep.dead_letter_replay: upkeep.REPLAY_OUTCOMES_SQL,
     upkeep.trade_version_history: upkeep.TRADE_VERSIONS_SQL,
     upkeep.trader_broker_history: upkeep.BROKER_PERIODS_SQL,
+    upkeep.trade_fact_as_of: upkeep.TRADE_FACTS_SQL,
+    upkeep.medallion_daily_close: upkeep.SETTLED_GOLD_SQL,
     traders.trader_daily_rollup: traders.TRADER_DAYS_SQL,
     traders.top_traders_per_window: traders.TOP_TRADERS_SQL,
     traders.venue_totals: traders.VENUE_DAYS_SQL,
@@ -51,6 +53,8 @@ STATED = {
     traders.fifo_realized_profit: traders.FIFO_PROFITS_SQL,
     traders.price_outliers: traders.OFF_MARKET_TRADES_SQL,
     traders.matched_trader_rings: traders.TRADER_RINGS_SQL,
+    traders.matched_trade_counts: traders.MATCH_COUNTS_SQL,
+    traders.daily_mark_to_market: traders.DAILY_VALUATIONS_SQL,
     monitoring.dead_letter_reason_counts: monitoring.REASON_SHARES_SQL,
     monitoring.source_quality_scorecard: monitoring.SENDER_SCORECARD_SQL,
     monitoring.duplicate_audit: monitoring.COPY_COUNTS_SQL,

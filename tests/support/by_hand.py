@@ -170,12 +170,17 @@ def window_start(instant: datetime) -> datetime:
 def is_valid(trade: dict, ingested: datetime) -> bool:
     """Whether a decoded trade passes the standard rules."""
     time = event_time(trade["trade_timestamp"])
-    is_known = "UNKNOWN" not in (trade["side"], trade["exchange"])
-    is_positive = 0 < trade["price"] < math.inf and (trade["quantity"] or 0) > 0
-    return is_known and is_positive and time is not None and time <= ingested
+    return (
+        None not in (trade["trade_id"], trade["trader_id"], time)
+        and time <= ingested
+        and 0 < (trade["price"] or 0) < math.inf
+        and 0 < (trade["quantity"] or 0) < 2**31
+        and trade["side"] in ("BUY", "SELL")
+        and trade["exchange"] in ("NYSE", "NASDAQ", "BINANCE")
+    )
 
 
-def closed_gold(arrivals: Iterable[tuple[dict, datetime]]) -> list[dict]:
+def closed_gold(arrivals: Iterable[tuple[dict, datetime]], by_currency: bool = False) -> list[dict]:
     """The closed Gold rows for decoded trades and their ingestion times, in arrival order."""
     kept = {}
     for trade, ingested in arrivals:
@@ -186,10 +191,13 @@ def closed_gold(arrivals: Iterable[tuple[dict, datetime]]) -> list[dict]:
     def cents(amount: Fraction) -> float:
         return math.floor(amount * 100 + Fraction(1, 2)) / 100
 
+    def group_of(trade: dict) -> tuple:
+        return window_start(trade["time"]), trade["trader_id"], by_currency and trade["currency"]
+
     rows = []
     latest = max((trade["time"] for trade in kept.values()), default=None)
-    groups = grouped(kept.values(), lambda t: (window_start(t["time"]), t["trader_id"]))
-    for (start, trader), trades in groups.items():
+    for (start, trader, currency), trades in grouped(kept.values(), group_of).items():
+        fees = [t["fee"] for t in trades if t.get("fee") is not None and math.isfinite(t["fee"])]
         prices = [Fraction(f"{t['price']:.6f}") for t in trades]
         quantities = [t["quantity"] for t in trades]
         if start + WINDOW + timedelta(minutes=10) <= latest:
@@ -203,6 +211,7 @@ def closed_gold(arrivals: Iterable[tuple[dict, datetime]]) -> list[dict]:
                     "avg_price": cents(sum(prices) / len(trades)),
                     "total_trade_value": cents(sum(p * q for p, q in zip(prices, quantities))),
                 }
+                | ({"currency": currency, "total_fee": math.fsum(fees)} if by_currency else {})
             )
     return rows
 
