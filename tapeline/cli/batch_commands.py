@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.cli import options as opt
 from tapeline.cli.options import Commands, Options, instant, iso_date, option, path
-from tapeline.jobs import gold_upkeep, histories, silver_upkeep
+from tapeline.jobs import daily_close, gold_upkeep, histories, silver_upkeep, valuations
 from tapeline.jobs import publish as publishing
+from tapeline.jobs.rebalance import OLD_PLACE, rebalance
 from tapeline.learning import anomalies
 from tapeline.operators import synthetic
 from tapeline.schemas import layers
+from tapeline.sources.topics import TOPIC_PARTITIONS, TRADES_TOPIC, FolderTopic
 from tapeline.sources.versioned import replaced_versions
 
 COMMANDS = Commands()
@@ -21,6 +24,7 @@ _DATED_SILVER = path("--dated-silver", "the Silver table with one folder per tra
 _DATED_GOLD = path("--dated-gold", "the Gold table with one folder per trade date")
 _DATES = option("--dates", "the trade dates to work on; all if not given", nargs="+", type=iso_date)
 _HISTORY = path("--history", "the history table")
+_SINCE = option("--since", "rows ingested before this time are taken in already", type=instant)
 
 
 @COMMANDS.add(
@@ -65,7 +69,7 @@ def republish(given: Options) -> None:
     publishing.republish_bronze(
         given.bronze().read(),
         given.topic(publishing.REPLAY_HEADERS),
-        given.table("set_aside", layers.BRONZE),
+        given.table("set_aside", given.bronze().schema),
         given.encoder(),
         given.args.commit,
     )
@@ -104,6 +108,27 @@ def replay_refused(given: Options) -> None:
     )
 
 
+@COMMANDS.add(
+    path("--topic-folder", "the topic to copy"),
+    path("--new-folder", "the folder for the copy"),
+    option("--topic", "the topic's name", default=TRADES_TOPIC),
+    option("--partitions", "of the copy", type=int, default=TOPIC_PARTITIONS),
+)
+def rebalance_topic(given: Options) -> None:
+    """Copy a topic onto evenly loaded partitions, keeping each key together and in order."""
+    old = FolderTopic(given.location("topic_folder"), given.args.topic)
+    new = FolderTopic(given.location("new_folder"), old.name, given.args.partitions, OLD_PLACE)
+    rebalance(old.read(), new)
+
+
+@COMMANDS.add(opt.REGISTRY, opt.BRONZE, path("--quarantine", "as the command ingest writes it"))
+def replay_quarantine(given: Options) -> None:
+    """Add to Bronze the quarantined messages whose schema has been registered since."""
+    job = given.registered_bronze()
+    job.replay()
+    job.still_quarantined().groupBy("reason").count().show()
+
+
 @COMMANDS.add(opt.BRONZE, opt.SILVER, opt.DEAD_LETTERS, opt.LISTING, opt.FORMAT)
 def catch_up(given: Options) -> None:
     """Add the trades of Bronze that Silver lacks, without a checkpoint."""
@@ -133,14 +158,14 @@ def retry_future(given: Options) -> None:
 )
 def compact(given: Options) -> None:
     """Rewrite a streamed Silver table into few large files, one folder per trade date."""
-    dated = silver_upkeep.dated_silver_table(given.location("dated_silver"))
+    dated = given.dated_silver()
     silver_upkeep.compact(given.silver(), dated, given.args.file_mb << 20, given.args.dates)
 
 
 @COMMANDS.add(opt.BRONZE, _DATED_SILVER, opt.DEAD_LETTERS, opt.LISTING, opt.FORMAT)
 def amend(given: Options) -> None:
     """Merge Bronze into a compacted Silver table, and print the dates that changed."""
-    dated = silver_upkeep.dated_silver_table(given.location("dated_silver"))
+    dated = given.dated_silver()
     bronze = given.bronze().read()
     changes = silver_upkeep.merge_amendments(bronze, dated, given.dead_letters(), given.rules())
     print(*sorted(silver_upkeep.touched_dates(changes)))
@@ -149,40 +174,53 @@ def amend(given: Options) -> None:
 @COMMANDS.add(opt.BRONZE, _DATED_GOLD, opt.LISTING, opt.FORMAT)
 def backfill(given: Options) -> None:
     """Rebuild all of Gold from Bronze, late trades and the last windows included."""
-    gold = gold_upkeep.dated_gold_table(given.location("dated_gold"))
-    gold_upkeep.backfill(given.bronze().read(), gold, given.rules())
+    bronze = given.bronze()
+    schema = layers.gold_of(layers.silver_of(bronze.schema))
+    gold = gold_upkeep.dated_gold_table(given.location("dated_gold"), schema)
+    gold_upkeep.backfill(bronze.read(), gold, given.rules())
 
 
 @COMMANDS.add(_DATED_SILVER, _DATED_GOLD, _DATES)
 def restate(given: Options) -> None:
     """Correct a backfilled Gold table after trades were amended."""
-    silver = silver_upkeep.dated_silver_table(given.location("dated_silver"))
-    gold = gold_upkeep.dated_gold_table(given.location("dated_gold"))
+    silver = given.dated_silver()
+    gold = gold_upkeep.dated_gold_table(given.location("dated_gold"), layers.gold_of(silver.schema))
     if silver.is_new():
         raise FileNotFoundError(f"there is no table at {silver.location.path}")
     changes = gold_upkeep.restate(silver.read(given.args.dates), gold, given.args.dates)
     changes.groupBy("change").count().show()
 
 
-@COMMANDS.add(opt.BRONZE, _HISTORY, opt.LISTING, opt.FORMAT)
+@COMMANDS.add(
+    opt.BRONZE, opt.DEAD_LETTERS, _DATED_SILVER, _DATED_GOLD, _SINCE, opt.LISTING, opt.FORMAT
+)
+def close(given: Options) -> None:
+    """Settle late, amended and no longer future trades, compact Silver and correct Gold."""
+    settled, since = given.dated_silver(), given.args.since and F.lit(given.args.since)
+    gold = daily_close.settled_gold_table(given.location("dated_gold"), settled.schema)
+    daily_close.close_day(given.bronze(), given.dead_letters(), settled, gold, since, given.rules())
+
+
+@COMMANDS.add(opt.SILVER, opt.SYMBOLS, path("--valuations", "the table to replace"), opt.FORMAT)
+def mark_to_market(given: Options) -> None:
+    """Value every position at each day's closing prices, and book the day's profit."""
+    table = valuations.valuations_table(given.location("valuations"))
+    valuations.mark_to_market(given.silver().read(), given.symbols(), table)
+
+
+@COMMANDS.add(opt.BRONZE, _HISTORY, _SINCE, opt.LISTING, opt.FORMAT)
 def trade_history(given: Options) -> None:
     """Bring the history of each trade's versions up to date."""
     history = histories.trade_history_table(given.location("history"))
-    histories.load_trade_history(given.bronze().read(), history, given.rules())
+    histories.load_trade_history(_since(given.bronze().read(), given), history, given.rules())
 
 
-@COMMANDS.add(
-    opt.SILVER,
-    _HISTORY,
-    option("--since", "trades ingested before this time are loaded already", type=instant),
-    opt.FORMAT,
-)
+@COMMANDS.add(opt.SILVER, _HISTORY, _SINCE, opt.FORMAT)
 def broker_history(given: Options) -> None:
     """Bring the history of each trader's brokers up to date."""
-    trades, since = given.silver().read(), given.args.since
-    news = trades.where(F.col("ingestion_time") >= since) if since else trades
+    trades = given.silver().read()
     history = histories.broker_history_table(given.location("history"))
-    histories.load_broker_history(news, trades, history)
+    histories.load_broker_history(_since(trades, given), trades, history)
 
 
 @COMMANDS.add(path("--table", "a table with version folders"))
@@ -196,3 +234,8 @@ def list_replaced(given: Options) -> None:
 def learn_habits(given: Options) -> None:
     """Learn each trader's usual metrics from Gold, for the command score-gold."""
     anomalies.learn_habits(given.table("gold", layers.GOLD).read()).write.parquet(given.args.habits)
+
+
+def _since(rows: DataFrame, given: Options) -> DataFrame:
+    since = given.args.since
+    return rows.where(F.col("ingestion_time") >= since) if since else rows

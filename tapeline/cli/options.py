@@ -12,18 +12,22 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tapeline.jobs.silver_upkeep import dated_silver_table
 from tapeline.operators.messages import Encoder
 from tapeline.operators.metrics import WATERMARK_DELAY, WINDOW
 from tapeline.operators.rules import Rules, with_listing_rules
 from tapeline.schemas import layers
 from tapeline.schemas.avro import Field, trade_schema
-from tapeline.session import create_session
-from tapeline.sources.registry import Registry, load_schema_file
+from tapeline.session import DELTA_SETTINGS, create_session
+from tapeline.sources.console import Console
+from tapeline.sources.registry import LiveRegistry, load_schema_file
 from tapeline.sources.tables import Commit, Table
 from tapeline.sources.topics import TOPIC_PARTITIONS, TRADES_TOPIC, FolderTopic, KafkaTopic, Topic
+from tapeline.sources.versioned import VersionedTable
 from tapeline.storage import Location
+from tapeline.streaming.registered import RegisteredBronze
 from tapeline.streaming.runner import TRIGGER_INTERVAL, Runner
-from tapeline.streaming.subscription import subscribe
+from tapeline.streaming.subscription import Subscription, subscribe
 
 Option = Callable[[argparse.ArgumentParser], object]
 
@@ -81,6 +85,7 @@ SYMBOLS = path("--symbols", "a Parquet table of the listed symbols")
 LISTING = path("--symbols", "also refuse stand-in traders, and symbols not in this table", False)
 REGISTRY = path("--registry", "a Parquet table of the registered schemas")
 SCHEMA_FILE = path("--schema-file", "an Avro schema to use instead of the built-in one", False)
+MAX_ROWS = option("--max-rows", "print only so many rows of each batch; all if not given", type=int)
 DELAY = option("--delay", "of the watermark", type=duration, default=WATERMARK_DELAY)
 LENGTH = option("--window", "length of a window", type=duration, default=WINDOW)
 
@@ -105,12 +110,12 @@ PUBLISHING = together(
     ENCODING,
     option("--commit", "a name for this load, so that running it again adds nothing", type=Commit),
 )
-STREAM = together(
+RUNNER = together(
     path("--checkpoints", "the folder for this job's checkpoints"),
     option("--once", "work off what is there and stop", action="store_true"),
     option("--trigger", "time between batches", type=duration, default=TRIGGER_INTERVAL),
-    FORMAT,
 )
+STREAM = together(RUNNER, FORMAT)
 
 
 class Options:
@@ -123,11 +128,12 @@ class Options:
     @cached_property
     def spark(self) -> SparkSession:
         """The caller's session, or one that is started when a command first needs it."""
-        return self._given_spark or create_session(f"tapeline {self.args.command.name}")
+        settings = DELTA_SETTINGS if getattr(self.args, "format", None) == "delta" else {}
+        return self._given_spark or create_session(f"tapeline {self.args.command.name}", settings)
 
     def location(self, name: str) -> Location | None:
         """The place that a path option names."""
-        given = getattr(self.args, name)
+        given = getattr(self.args, name, None)
         return Location(self.spark, given) if given else None
 
     def table(self, name: str, schema: StructType, table_format: str | None = None) -> Table | None:
@@ -139,13 +145,38 @@ class Options:
         return self.table("feed", layers.FEED, "parquet")
 
     def bronze(self) -> Table:
-        return self.table("bronze", layers.BRONZE)
+        """Bronze with the fields and types that it has, or those of ``--registry``'s newest."""
+        if getattr(self.args, "registry", None):
+            return self.registered_bronze().table()
+        return self.table("bronze", layers.BRONZE).as_stored()
+
+    def registered_bronze(self) -> RegisteredBronze:
+        quarantine = self.table("quarantine", layers.QUARANTINE, "parquet")
+        return RegisteredBronze(self.location("bronze"), quarantine, self.registry())
 
     def silver(self) -> Table:
-        return self.table("silver", layers.SILVER)
+        """Silver as the command's Bronze table leads to, or else as it is stored."""
+        if hasattr(self.args, "bronze"):
+            return self.table("silver", layers.silver_of(self.bronze().schema))
+        return self.table("silver", layers.SILVER).as_stored()
+
+    def dated_silver(self) -> VersionedTable:
+        """``--dated-silver``, with the columns of the command's other tables or else its own."""
+        if hasattr(self.args, "bronze"):
+            schema = layers.silver_of(self.bronze().schema)
+        elif hasattr(self.args, "silver"):
+            schema = self.silver().schema
+        else:
+            schema = self.table("dated_silver", layers.SILVER, "parquet").as_stored().schema
+        return dated_silver_table(self.location("dated_silver"), schema)
 
     def dead_letters(self) -> Table:
-        return self.table("dead_letters", layers.DEAD_LETTERS)
+        if hasattr(self.args, "bronze"):
+            return self.table("dead_letters", layers.dead_letters_of(self.bronze().schema))
+        return self.table("dead_letters", layers.DEAD_LETTERS).as_stored()
+
+    def console(self) -> Console:
+        return Console(self.args.max_rows)
 
     def symbols(self) -> DataFrame:
         return self.table("symbols", layers.LISTED_SYMBOLS, "parquet").read()
@@ -154,8 +185,8 @@ class Options:
         """The standard rules, and the listing rules too if ``--symbols`` is given."""
         return with_listing_rules(Rules(), self.symbols()) if self.args.symbols else Rules()
 
-    def registry(self) -> Registry:
-        return Registry.load(self.table("registry", layers.REGISTRY, "parquet").read())
+    def registry(self) -> LiveRegistry:
+        return LiveRegistry(self.table("registry", layers.REGISTRY, "parquet"))
 
     def schema(self) -> Field:
         """The schema in ``--schema-file``, or the built-in one."""
@@ -175,7 +206,7 @@ class Options:
             )
         return FolderTopic(self.location("topic_folder"), args.topic, args.partitions, headers)
 
-    def messages(self, runner: Runner) -> DataFrame:
+    def messages(self, runner: Runner) -> Subscription:
         """The topic as a stream, under ``--start`` and ``--max-messages``."""
         return subscribe(runner, self.topic(), self.args.start, self.args.max_messages)
 

@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tapeline.cli import options as opt
 from tapeline.cli.options import Commands, Options, duration, option, path
-from tapeline.jobs import publish
+from tapeline.jobs import histories, publish
 from tapeline.operators.matching import MATCH_GAP
 from tapeline.operators.messages import Encoder, FixedDecoder
 from tapeline.operators.metrics import SESSION_GAP
 from tapeline.schemas import layers
-from tapeline.sources.console import PREVIEW_ROWS, Console
 from tapeline.streaming import bronze as bronze_jobs
 from tapeline.streaming import gold as gold_jobs
 from tapeline.streaming import monitors, totals
+from tapeline.streaming.facts import TRADE_FACTS, start_facts
 from tapeline.streaming.medallion import Lake, start_from_feed, start_medallion
 from tapeline.streaming.publisher import start_publisher
 from tapeline.streaming.seen_ids import Dedup
 from tapeline.streaming.silver import start_null_audit, start_silver
-from tapeline.streaming.subscription import subscribe
 
 COMMANDS = Commands()
 
 _REPLAY = option("--replay", "take a message's own time as its ingestion time", action="store_true")
-_BUCKETS = option("--buckets", "of the table, for good", type=int, default=totals.TRADER_BUCKETS)
 _DEDUP = option(
     "--dedup",
     "where Silver remembers ids; a first start takes table with --once, else state-store",
@@ -64,15 +63,30 @@ def bronze(given: Options) -> None:
         bronze_jobs.start_bronze(
             runner,
             given.messages(runner),
-            given.table("bronze", layers.columns(layers.BRONZE, data=schema.spark_type)),
+            given.table("bronze", layers.bronze_of(schema)),
             given.table("quarantine", layers.QUARANTINE),
             decoder=FixedDecoder(schema),
-            clock=F.col("timestamp") if given.args.replay else None,
+            clock=_clock(given),
         )
 
 
 @COMMANDS.add(
+    opt.SUBSCRIPTION,
+    opt.REGISTRY,
     opt.BRONZE,
+    path("--quarantine", "the table of messages that can't be decoded yet"),
+    _REPLAY,
+    opt.RUNNER,
+)
+def ingest(given: Options) -> None:
+    """Decode a topic into Bronze by the registry, picking up new schemas while running."""
+    with given.runner() as runner:
+        given.registered_bronze().start(runner, given.messages(runner), _clock(given))
+
+
+@COMMANDS.add(
+    opt.BRONZE,
+    path("--registry", "the registry, if the command ingest writes this Bronze table", False),
     opt.SILVER,
     opt.DEAD_LETTERS,
     path("--late", "keep the trades that the watermark drops in this table", required=False),
@@ -83,13 +97,14 @@ def bronze(given: Options) -> None:
 )
 def silver(given: Options) -> None:
     """Validate and deduplicate Bronze into Silver."""
+    table = given.silver()
     with given.runner() as runner:
         start_silver(
             runner,
             given.bronze(),
-            given.silver(),
+            table,
             given.dead_letters(),
-            late=given.table("late", layers.LATE_TRADES),
+            late=given.table("late", layers.columns(table.schema, watermark=layers.TIMESTAMP)),
             rules=given.rules(),
             delay=given.args.delay,
             dedup=given.args.dedup,
@@ -106,10 +121,11 @@ def silver(given: Options) -> None:
 )
 def gold(given: Options) -> None:
     """Append each trader's metrics to Gold as windows close."""
-    args, table = given.args, given.table("gold", layers.GOLD)
+    args, trades = given.args, given.silver()
+    table = given.table("gold", layers.gold_of(trades.schema))
     with given.runner() as runner:
         gold_jobs.start_gold(
-            runner, given.silver(), table, length=args.window, slide=args.slide, delay=args.delay
+            runner, trades, table, length=args.window, slide=args.slide, delay=args.delay
         )
 
 
@@ -129,9 +145,9 @@ def medallion(given: Options) -> None:
         start_medallion(
             runner,
             given.messages(runner),
-            Lake.under(given.location("lake"), given.args.format),
+            Lake.under(given.location("lake"), given.args.format, schema=given.schema()),
             decoder=FixedDecoder(given.schema()),
-            clock=F.col("timestamp") if given.args.replay else None,
+            clock=_clock(given),
             rules=given.rules(),
             delay=given.args.delay,
             dedup=given.args.dedup,
@@ -149,26 +165,25 @@ def medallion(given: Options) -> None:
 )
 def feed_to_gold(given: Options) -> None:
     """Publish a raw feed, then run all layers on the topic as of the times that it was sent."""
+    schema = given.schema()
     with given.runner() as runner:
         start_from_feed(
             runner,
             given.feed(),
             given.topic(publish.FEED_HEADERS),
             publish.refused_records_table(given.location("refused")),
-            Lake.under(given.location("lake"), given.args.format, publish.FEED_HEADERS),
-            Encoder(given.schema()),
+            Lake.under(given.location("lake"), given.args.format, publish.FEED_HEADERS, schema),
+            Encoder(schema),
             given.args.dedup,
         )
 
 
-@COMMANDS.add(opt.SUBSCRIPTION, opt.REGISTRY, opt.STREAM)
+@COMMANDS.add(opt.SUBSCRIPTION, opt.REGISTRY, opt.MAX_ROWS, opt.STREAM)
 def tail(given: Options) -> None:
     """Print a topic's messages, each decoded with the schema that it was written with."""
+    console = given.console()
     with given.runner() as runner:
-        # No batch may hold more messages than are printed of it.
-        console = Console(given.args.max_messages or PREVIEW_ROWS)
-        messages = subscribe(runner, given.topic(), given.args.start, console.rows_per_batch)
-        bronze_jobs.start_tail(runner, messages, given.registry(), console, console)
+        bronze_jobs.start_tail(runner, given.messages(runner), given.registry(), console, console)
 
 
 @COMMANDS.add(
@@ -191,20 +206,22 @@ def intake(given: Options) -> None:
     path("--schema-file", "the old schema, if it isn't the built-in one", required=False),
     path("--evolved", "the Bronze table under the newest schema"),
     path("--quarantine", "the table of unreadable messages"),
+    _REPLAY,
     opt.STREAM,
 )
 def evolve(given: Options) -> None:
     """Carry Bronze over to the newest schema, and go on appending messages of every version."""
-    registry, old_schema = given.registry(), given.schema()
+    registry, old_schema = given.registry().current(), given.schema()
     with given.runner() as runner:
         bronze_jobs.start_evolved_bronze(
             runner,
             given.messages(runner),
             registry,
-            given.table("bronze", layers.columns(layers.BRONZE, data=old_schema.spark_type)),
+            given.table("bronze", layers.bronze_of(old_schema)),
             old_schema,
             bronze_jobs.evolved_table(given.location("evolved"), registry, given.args.format),
             given.table("quarantine", layers.QUARANTINE),
+            clock=_clock(given),
         )
 
 
@@ -212,29 +229,32 @@ def evolve(given: Options) -> None:
     opt.BRONZE,
     option("--column", "the leaf to watch", default="trader_id"),
     path("--findings", "append the rows to this table instead of printing them", required=False),
+    opt.MAX_ROWS,
     opt.STREAM,
 )
 def watch_nulls(given: Options) -> None:
     """Print the Bronze rows that lack a trader, or another field."""
-    sink = given.table("findings", layers.FLAT_BRONZE) or Console()
+    watched = given.bronze()
+    sink = given.table("findings", layers.flat_of(watched.schema)) or given.console()
     with given.runner() as runner:
-        start_null_audit(runner, given.bronze(), sink, given.args.column)
+        start_null_audit(runner, watched, sink, given.args.column)
 
 
 @COMMANDS.add(
     opt.SILVER,
     path("--updates", "log the changes to this table instead of printing them", required=False),
+    opt.MAX_ROWS,
     opt.LENGTH,
     opt.DELAY,
     opt.STREAM,
 )
 def gold_live(given: Options) -> None:
     """Show the trader metrics that each batch changes, open windows included."""
-    args, sink = given.args, given.table("updates", gold_jobs.GOLD_UPDATES) or Console()
+    args, trades = given.args, given.silver()
+    updates = layers.columns(layers.gold_of(trades.schema), gold_jobs.GOLD_UPDATES)
+    sink = given.table("updates", updates) or given.console()
     with given.runner() as runner:
-        gold_jobs.start_gold_updates(
-            runner, given.silver(), sink, length=args.window, delay=args.delay
-        )
+        gold_jobs.start_gold_updates(runner, trades, sink, length=args.window, delay=args.delay)
 
 
 @COMMANDS.add(
@@ -282,22 +302,35 @@ def matches(given: Options) -> None:
         gold_jobs.start_matching(runner, given.silver(), table, max_gap=args.gap, delay=args.delay)
 
 
-@COMMANDS.add(opt.SILVER, path("--positions", "the table of positions"), _BUCKETS, opt.STREAM)
+@COMMANDS.add(opt.SILVER, path("--positions", "the table of positions"), opt.STREAM)
 def positions(given: Options) -> None:
     """Keep each trader's position and cash flow per symbol up to date."""
-    table = totals.positions_table(given.location("positions"), given.args.buckets)
+    table = totals.positions_table(given.location("positions"))
     with given.runner() as runner:
         totals.start_positions(runner, given.silver(), table)
 
 
-@COMMANDS.add(opt.SILVER, path("--traders", "the trader dimension"), _BUCKETS, opt.STREAM)
+@COMMANDS.add(opt.SILVER, path("--traders", "the trader dimension"), opt.STREAM)
 def traders(given: Options) -> None:
     """Keep one current row per trader."""
-    table = totals.traders_table(given.location("traders"), given.args.buckets)
+    table = totals.traders_table(given.location("traders"))
     with given.runner() as runner:
         totals.start_traders(runner, given.silver(), table)
 
 
+@COMMANDS.add(
+    opt.SILVER,
+    path("--history", "what the command broker-history writes"),
+    path("--facts", "the fact table"),
+    opt.STREAM,
+)
+def facts(given: Options) -> None:
+    """Append each trade with the version of its trader that held at its event time."""
+    history = histories.broker_history_table(given.location("history"))
+    with given.runner() as runner:
+        start_facts(runner, given.silver(), history, given.table("facts", TRADE_FACTS))
+
+
 @COMMANDS.add(opt.BRONZE, path("--counts", "the table of counts"), opt.LISTING, opt.STREAM)
 def count_reasons(given: Options) -> None:
     """Count the rows that break each rule in each 15 minutes of ingestion."""
@@ -334,3 +367,7 @@ def score_gold(given: Options) -> None:
     scored = given.table("scored", monitors.SCORED_GOLD)
     with given.runner() as runner:
         monitors.start_anomaly_scores(runner, given.table("gold", layers.GOLD), habits, scored)
+
+
+def _clock(given: Options) -> Column | None:
+    return F.col("timestamp") if given.args.replay else None

@@ -21,6 +21,12 @@ SESSION_SETTINGS = WRITE_DEFAULTS | {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# What a session needs for Delta tables, besides the Delta Lake package.
+DELTA_SETTINGS = {
+    "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+    "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+}
+
 
 def create_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session. The master, memory and connector packages are left to ``spark-submit``."""

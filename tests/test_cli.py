@@ -9,11 +9,12 @@ from pathlib import Path
 import pytest
 
 from tapeline import cli
+from tapeline.cli import options
 from tapeline.jobs.gold_upkeep import dated_gold_table
 from tapeline.schemas import layers
 from tapeline.storage import Location
 from tests.support.comparing import assert_same_rows
-from tests.support.odd_capture import write_empty_capture
+from tests.support.odd_capture import registry_rows, write_empty_capture, write_odd_capture
 from tests.support.rows import trade
 
 RECORDS = 600
@@ -89,8 +90,9 @@ def test_a_backfill_holds_streamed_gold_and_follows_amendments(site, capsys):
         "gold-live --silver @silver --window 1h --updates @OUT",
         "sessions --silver @silver --gap 5m --sessions @OUT",
         f"candles --silver @silver {SYMBOLS} --candles @OUT",
-        "positions --silver @silver --buckets 2 --positions @OUT",
+        "positions --silver @silver --positions @OUT",
         "traders --silver @silver --traders @OUT",
+        "facts --silver @silver --history @no-history --facts @OUT",
         f"count-reasons --bronze @bronze {SYMBOLS} --counts @OUT",
         f"count-keys {TOPIC} --counters @OUT",
     ],
@@ -110,6 +112,9 @@ def test_stream_commands_fill_their_tables(site, line):
         "catch-up --bronze @bronze --dead-letters @dead --silver @OUT",
         "trade-history --bronze @bronze --history @OUT",
         "broker-history --silver @silver --history @OUT",
+        "close --bronze @bronze --dead-letters @dead --dated-silver @settled --dated-gold @OUT",
+        f"mark-to-market --silver @silver {SYMBOLS} --valuations @OUT",
+        "rebalance-topic --topic-folder @topic --partitions 3 --new-folder @OUT",
         "query watermark_what_if --data-dir @ --output @OUT",
     ],
     ids=lambda line: line.split()[0],
@@ -162,6 +167,66 @@ def test_tail_prints_every_message_however_many_wait(site, capsys):
     assert capsys.readouterr().out.count("TRD100") == site.read("topic").count() > 400
 
 
+def test_tail_sets_no_limit_of_its_own(site, capsys):
+    site.run(f"generate --feed @long-feed {SYMBOLS} --records 1500")
+    site.run("publish --feed @long-feed --refused @long-refused --topic-folder @long")
+    site.run(f"tail --topic-folder @long --start earliest {REGISTRY} --once --checkpoints @long-c")
+    printed = capsys.readouterr().out
+    assert printed.count("Batch ") == 1
+    assert printed.count('"offset"') == site.read("long").count() > 1000
+
+
+@pytest.fixture
+def upgraded(spark, tmp_path) -> Site:
+    """Old Bronze rows, and a topic with messages of all three schema versions."""
+    return Site(spark, Path(write_odd_capture(tmp_path, size=200)))
+
+
+OLD_AND_NEW = "--topic-folder @topic_messages.parquet --start earliest --replay"
+
+
+def test_an_evolved_bronze_table_goes_on_to_gold(upgraded):
+    tables = "--bronze @bronze_trades.parquet --evolved @evolved --quarantine @quarantine"
+    upgraded.stream(f"evolve {OLD_AND_NEW} {REGISTRY} {tables}")
+    upgraded.stream("silver --bronze @evolved --silver @silver --dead-letters @dead")
+    upgraded.stream("gold --silver @silver --gold @gold")
+    upgraded.run("retry-future --silver @silver --dead-letters @dead")
+    upgraded.run("compact --silver @silver --dated-silver @dated")
+    upgraded.run("restate --dated-silver @dated --dated-gold @dated-gold")
+    types = [dict(upgraded.read(name).dtypes) for name in ("dead", "silver", "dated")]
+    assert [each["quantity"] for each in types] == ["bigint", "int", "int"]
+    assert all(each["fee"] == "double" for each in types)
+    for name in ("gold", "dated-gold"):
+        assert not upgraded.read(name).where("currency = 'USD' AND total_fee >= 0").isEmpty()
+
+
+def test_the_chain_runs_under_a_later_schema_file(upgraded):
+    (upgraded.folder / "third.avsc").write_text(registry_rows()[-1]["schema_json"])
+    upgraded.stream(f"medallion {OLD_AND_NEW} --lake @lake --schema-file @third.avsc")
+    assert not upgraded.read("lake/gold").select("currency", "total_fee").isEmpty()
+
+
+def test_ingestion_by_the_registry_feeds_silver(upgraded, capsys):
+    tables = f"{REGISTRY} --bronze @bronze --quarantine @quarantine"
+    upgraded.stream(f"ingest {OLD_AND_NEW} {tables}")
+    upgraded.run(f"replay-quarantine {tables}")
+    assert "unknown_schema" in capsys.readouterr().out
+    upgraded.stream(f"silver {REGISTRY} --bronze @bronze --silver @silver --dead-letters @dead")
+    silver = upgraded.read("silver")
+    assert silver.dropna(subset="currency").count() == silver.count() > 0
+
+
+def test_delta_tables_get_a_session_that_can_use_them(monkeypatch):
+    monkeypatch.setattr(options, "create_session", lambda name, settings: settings)
+    line = "gold --silver s --gold g --checkpoints c --format".split()
+    parquet, delta = (cli.build_parser().parse_args([*line, f]) for f in ("parquet", "delta"))
+    assert options.Options(parquet).spark == {}
+    assert options.Options(delta).spark == {
+        "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+        "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+    }
+
+
 def test_a_duration_needs_its_unit(capsys):
     with pytest.raises(SystemExit):
         cli.main(shlex.split("gold --silver s --gold g --checkpoints c --delay 10"))
