@@ -20,7 +20,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.llm.jaccard_sets import equal_sets, sets_in_doubt
+from tapeline.llm.jaccard_sets import equal_sets, sets_in_doubt, with_lowest_id
 from tapeline.scaling.components import both_ways, connected_components
 from tapeline.scaling.scratch import materialize, new_scratch, scratch_scope
 from tapeline.scaling.sizing import broadcast_if_small
@@ -75,16 +75,29 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """``members`` with ``component_id``: the smallest id that each reaches by links.
 
-        Each set is first compared with just one other, the most typical of its candidates. That
-        connects a group of near copies with one link per member. After that, only candidates from
-        different groups are counted, as a link inside a group could change no component.
+        Three shortcuts keep a large family of near copies from costing all its pairs, and none of
+        them can change a component:
+
+        - Twins, which differ only in shingles that nobody else has, link with the same sets. So
+          only the first of them is compared with others, and with one of the rest.
+        - Each set is first compared with just its two likeliest candidates.
+        - After that, only candidates that are not connected yet are compared.
         """
-        first_links = materialize(self._links(_likeliest_candidates(self.prefixes)))
-        groups = materialize(connected_components(first_links))
-        grouped = materialize(_labelled(self.prefixes, "doc_id", groups, "group"))
+        cores = self.prefixes.select("doc_id", "core").distinct()
+        twins = with_lowest_id(materialize(cores), "core", "partner").where("doc_id != partner")
+        twins = materialize(twins.select("doc_id", "partner"))
+        prefixes = self.prefixes.join(broadcast_if_small(twins), "doc_id", "left_anti")
+        second_twins = twins.groupBy("partner").agg(F.min("doc_id").alias("doc_id"))
+
+        first_links = self._links(_likeliest_candidates(prefixes).unionByName(second_twins))
+        groups = materialize(connected_components(materialize(first_links)))
+        grouped = materialize(_labelled(prefixes, "doc_id", groups, "group"))
         bridges = self._links(_candidates(grouped)).select("high", "low")
         links = materialize(bridges.union(groups.where("node > component")))
-        components = materialize(connected_components(links))
+        linked = materialize(connected_components(links))
+
+        followers = twins.toDF("twin", "node").join(broadcast_if_small(linked), "node")
+        components = materialize(linked.union(followers.select("twin", "component")).distinct())
         return _labelled(self.members, "representative", components, "component_id")
 
     def _links(self, candidates: DataFrame) -> DataFrame:
@@ -143,7 +156,8 @@ def _prefixes(sets: DataFrame, similarity: Fraction) -> DataFrame:
     """A row for each ``shingle`` that can be the rarest which a set shares with a linked one.
 
     If it is, only the shingles from there on can overlap, so ``reach`` is the largest size that
-    the other set can have. ``typicality`` is the mean number of sets that hold a set's shingles.
+    the other set can have. ``typicality`` is the mean number of sets that hold a set's shingles,
+    and ``core`` is a hash of its size and of those shingles that others have too.
     """
     postings = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
@@ -152,11 +166,17 @@ def _prefixes(sets: DataFrame, similarity: Fraction) -> DataFrame:
     top, bottom = similarity.as_integer_ratio()
     return (
         postings.join(materialize(shared), "shingle")
-        .withColumn("rest", F.row_number().over(of_set).cast("long"))
-        .withColumn("typicality", F.sum("holders").over(whole_set) / F.col("size"))
+        .withColumns(
+            {
+                "rest": F.row_number().over(of_set).cast("long"),
+                "typicality": F.sum("holders").over(whole_set) / F.col("size"),
+                "shared_bits": F.bit_xor("shingle").over(whole_set),
+            }
+        )
         .where(F.col("rest") * bottom >= F.col("size") * top)
         .withColumn("reach", F.expr(f"rest * {top + bottom} div {top} - size"))
-        .select("shingle", "doc_id", "size", "reach", "typicality")
+        .withColumn("core", F.xxhash64("size", "shared_bits"))
+        .select("shingle", "doc_id", "size", "reach", "typicality", "core")
     )
 
 
@@ -165,7 +185,11 @@ def _within_reach(partner: Column) -> Column:
 
 
 def _likeliest_candidates(prefixes: DataFrame) -> DataFrame:
-    """For each ``doc_id``, at most one ``partner``: the most typical holder of a prefix shingle."""
+    """For each ``doc_id``, at most two rows with a ``partner``.
+
+    A shingle's leader is its most typical holder. A set tries the leader of its rarest prefix
+    shingle, and the most typical of all its leaders.
+    """
     holder = F.struct("typicality", "doc_id", "size", "reach")
     leaders = materialize(prefixes.groupBy("shingle").agg(F.max(holder).alias("leader")))
     leader = F.col("leader")
@@ -173,7 +197,8 @@ def _likeliest_candidates(prefixes: DataFrame) -> DataFrame:
         prefixes.join(leaders, "shingle")
         .where((F.col("doc_id") != leader["doc_id"]) & _within_reach(leader))
         .groupBy("doc_id")
-        .agg(F.max(leader)["doc_id"].alias("partner"))
+        .agg(F.array(F.max_by(leader, "reach"), F.max(leader))["doc_id"].alias("partners"))
+        .select("doc_id", F.explode(F.array_distinct("partners")).alias("partner"))
     )
 
 

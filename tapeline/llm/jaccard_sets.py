@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tapeline.llm.arrays import offsets_of
 from tapeline.llm.parcels import PARCEL_SCHEMA, add_up, map_shards, pack, shard_count
 from tapeline.llm.words import shingle_sets, text_pieces
-from tapeline.scaling.components import with_group_value
 from tapeline.scaling.scratch import materialize
 from tapeline.scaling.sizing import broadcast_if_small
 
@@ -43,11 +42,20 @@ def equal_sets(texts: DataFrame, words: int) -> DataFrame:
             )
 
     sets = texts.mapInArrow(fingerprints, "doc_id long, n_shingles long, digest binary")
-    grouped = with_group_value(materialize(sets), "digest", "doc_id", F.min, F.col("doc_id"))
-    lowest = F.when(F.col("n_shingles") > 0, F.col("group_value")).otherwise(F.col("doc_id"))
+    grouped = with_lowest_id(materialize(sets), "digest", "lowest")
+    lowest = F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(F.col("doc_id"))
     return grouped.select("doc_id", "n_shingles", lowest.alias("representative")).distinct()
 
 
+def with_lowest_id(stored: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the smallest ``doc_id`` among the rows with the same key.
+
+    Both sides of the join come from files, which lets adaptive execution split a hot key.
+    """
+    lowest = materialize(stored.groupBy(key).agg(F.min("doc_id").alias(name)))
+    return stored.join(lowest, key)
+
+
 def sets_in_doubt(
     texts: DataFrame, members: DataFrame, words: int, similarity: Fraction
 ) -> DataFrame:
