@@ -56,7 +56,7 @@ class LanguageIdentifier:
         """Fit on the ``text`` and ``lang`` of at most ``sample_size`` documents.
 
         The sample is seeded and shared evenly among the languages. Each document in it gives one
-        window of each length, from a seeded place. Rows without a language or a letter teach
+        window of each length, from a seeded place. Rows without an id, a language or a letter teach
         nothing, and repeated rows count once. With nothing to learn, every text is undetermined.
         """
         examples = _training_windows(docs, sample_size, seed)
@@ -95,9 +95,12 @@ class LanguageIdentifier:
         return language(text)
 
     def accepted(
-        self, docs: DataFrame, min_score: float = 0.2, languages: Sequence[str] | None = None
+        self, docs: DataFrame, min_score: float = 0.5, languages: Sequence[str] | None = None
     ) -> DataFrame:
-        """The whole rows whose ``text`` is in one of ``languages``, by default any learned one."""
+        """The whole rows whose ``text`` is in one of ``languages``, by default any learned one.
+
+        At a score of one half, a language's regression holds it as likely as all the rest.
+        """
         rows = docs.select(F.struct("*").alias("row"))
         guessed = computed_once(rows, "guess", self.predict(F.col("row.text")))
         is_wanted = F.col("guess.lang").isin(*(self.languages if languages is None else languages))
