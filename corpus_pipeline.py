@@ -36,7 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a similarity of 0.8 in five-word shingles, keep the smallest id.
 
-    A repeated row stays once. Texts without words are like no other, so they all stay.
+    A repeated row stays once. Rows without words or without an id are like no other, and all stay.
     """
     return drop_near_duplicates(docs, words=5, similarity=0.8)
 
@@ -51,7 +51,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents, up to three times, until the sources have their weights.
 
-    Repeats keep their ``doc_id``. Null is a source of its own, and texts without words go.
+    Repeats keep their ``doc_id``. Null is a source of its own. Rows without words or an id go.
     """
     return take_mixture(docs, standard_mixture(docs))
 

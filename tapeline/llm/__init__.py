@@ -4,7 +4,8 @@ All of them follow three conventions:
 
 - An operator reads the columns that it names, such as ``doc_id`` and ``text``. Other columns
   never disturb it, whatever they are called.
-- An id is an integer, is never null and names one document. A whole row may be repeated.
+- An id is an integer and names one document, though a whole row may be repeated. A null id is
+  carried along like any other, unless an operator says otherwise.
 - Steps that are read twice are written to the folder in ``spark.checkpoint.dir``, and whatever is
   random comes from hashing a seed, so a lost executor changes no result.
 

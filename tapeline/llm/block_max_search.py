@@ -51,8 +51,8 @@ def exact_top_k(docs: DataFrame, queries: DataFrame, k: int, block_size: int = 1
 
     Both tables have ``vec_id`` and an array of integer ``weights``. A query never finds the
     document with its own id, and gets all others if there are fewer than ``k``. Ties go to the
-    smaller id. Rows whose weights are null or hold a null take no part, weights missing at the end
-    are 0, and a repeated row counts once. A result beyond 64 bits raises an error.
+    smaller id. Rows with a null id, null weights or a null among them take no part. Weights missing
+    at the end are 0, and a repeated row counts once. A result beyond 64 bits raises an error.
     """
     if k < 1 or block_size < 1:
         raise ValueError("k and block_size must be at least 1")
@@ -153,6 +153,7 @@ def _usable(rows: DataFrame) -> tuple[DataFrame, int, int]:
     """The rows that take part, their number and their greatest length."""
     typed = rows.select(F.col("vec_id").cast("long"), F.col("weights").cast("array<long>"))
     usable, (count, width) = materialize_measured(
-        typed.where(is_finite("weights")).distinct(), [F.count("*"), F.max(F.size("weights"))]
+        typed.dropna().where(is_finite("weights")).distinct(),
+        [F.count("*"), F.max(F.size("weights"))],
     )
     return usable, count, width or 0

@@ -56,8 +56,8 @@ def approximate_neighbours(
     Both tables have ``vec_id`` and ``embedding``. The score is the cosine of the original vectors
     in double precision, and ties go to the smaller id. A query never finds the row with its own
     id, and gets all others if there are fewer than ``k``. Vectors that are null or zero, or hold a
-    null or non-finite component, take no part. Components missing at the end are 0, and a repeated
-    row counts once.
+    null or non-finite component, take no part, nor do rows without an id. Components missing at
+    the end are 0, and a repeated row counts once.
 
     Every row is indexed. ``sample_size`` bounds the rows that centre the grids, and the queries
     that are answered by brute force. ``sample_recall`` is a lower bound of the recall for those.
@@ -210,8 +210,8 @@ def _pages_with_visitors(
 
 def _usable(rows: DataFrame, is_query: bool) -> DataFrame:
     usable = rows.where(is_finite("embedding") & F.exists("embedding", lambda x: x != 0))
-    points = usable.select(F.col("vec_id").cast("long"), "embedding").dropDuplicates(["vec_id"])
-    return points.withColumn("is_query", F.lit(is_query))
+    points = usable.select(F.col("vec_id").cast("long"), "embedding").dropna()
+    return points.dropDuplicates(["vec_id"]).withColumn("is_query", F.lit(is_query))
 
 
 def _sample(points: DataFrame, size: int, seed: int) -> pa.Table:

@@ -9,7 +9,8 @@ and have enough shingles left after it (the prefix and position filters of Xiao
 
 A document's set is its distinct runs of ``words`` words, or with fewer words their whole sequence.
 A null text, or one without words, has an empty set and is linked with nothing. A repeated row
-counts once. Shingles are compared by 63-bit hashes, and similarities as exact fractions.
+counts once, and a row without an id takes no part. Shingles are compared by 63-bit hashes, and
+similarities as exact fractions.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.llm.jaccard_sets import equal_sets, sets_in_doubt, with_lowest_id
+from tapeline.llm.repeats import once_each
+from tapeline.llm.words import ids_and_texts
 from tapeline.scaling.components import both_ways, connected_components
 from tapeline.scaling.scratch import materialize, new_scratch, scratch_scope
 from tapeline.scaling.sizing import broadcast_if_small
@@ -50,7 +53,7 @@ class JaccardJoin:
         if not (words >= 1 and 0 < similarity <= 1 and fragments >= 1):
             raise ValueError("words and fragments must be positive, and similarity in (0, 1]")
         threshold = Fraction(similarity).limit_denominator(10**6)
-        texts = docs.select(F.col("doc_id").cast("long"), "text")
+        texts = ids_and_texts(docs).where(F.isnotnull("doc_id"))
         members = materialize(equal_sets(texts, words))
         sets = materialize(sets_in_doubt(texts, members, words, threshold))
         prefixes = materialize(_prefixes(sets, threshold))
@@ -132,13 +135,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Keep one row, with all its columns, of the smallest ``doc_id`` in each linked group."""
+    """Keep one row, with all its columns, of the smallest ``doc_id`` in each linked group.
+
+    Rows without an id all stay.
+    """
     groups = near_duplicate_groups(docs, words, similarity)
     dropped = materialize(groups.where("doc_id != component_id").select("doc_id"))
-    kept = docs.join(broadcast_if_small(dropped), "doc_id", "left_anti")
-    (rows,), (ids,) = docs.agg(F.count("*")).first(), groups.agg(F.count("*")).first()
-    # Only repeated rows make it necessary to shuffle the texts.
-    return kept.dropDuplicates(["doc_id"]) if rows > ids else kept
+    is_dropped = docs["doc_id"] == dropped["doc_id"]
+    return once_each(docs.join(broadcast_if_small(dropped), is_dropped, "left_anti"))
 
 
 def _segments(sets: DataFrame, fragments: int) -> DataFrame:

@@ -31,7 +31,7 @@ from tapeline.llm.ngram_counts import (
     table_folder,
     tokenize,
 )
-from tapeline.llm.words import text_pieces
+from tapeline.llm.words import ids_and_texts, text_pieces
 from tapeline.scaling.scratch import new_scratch
 from tapeline.storage import Location, OwnFolder
 
@@ -104,7 +104,7 @@ class KneserNey:
         log10 probability), ``perplexity``, and to compare with, ``unigram_score``: the log10
         probability by word counts alone, each raised by one.
         """
-        texts = docs.select(F.col("doc_id").cast("long"), "text")
+        texts = ids_and_texts(docs)
         scores = texts.mapInArrow(partial(_scored, self.tables, self.censuses), _SCORES)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 

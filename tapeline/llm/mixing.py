@@ -53,12 +53,13 @@ def mix_sources(
     document per pattern. It misses by more only if overlaps leave too little to fill all targets.
 
     Null is a source like any other, and that of a document with a null or empty array. A null or
-    negative size is 0, and such a document is never taken. Repeated rows are taken separately.
+    negative size is 0, and such a document is never taken. Repeated rows are taken separately,
+    and a row without an id takes no part.
     """
     if max_epochs < 1:
         raise ValueError(f"max_epochs must be at least 1, not {max_epochs}")
     sources = F.sort_array(F.array_distinct(F.col("sources").cast("array<string>")))
-    rows = docs.select(
+    rows = docs.where(F.isnotnull("doc_id")).select(
         "doc_id",
         F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size"),
         F.when(F.size(sources) > 0, F.to_json(sources)).otherwise("[null]").alias("pattern"),
@@ -68,7 +69,7 @@ def mix_sources(
     sizes = dict(sorted(collect_bounded(rows.groupBy("pattern").sum("size"))))
     plan = _plan(sizes, weights, sum(sizes.values()) if total is None else total, max_epochs)
 
-    on_circles = Slices.cut(rows, ["pattern"], ["draw", "doc_id"])
+    on_circles = Slices.cut(rows, ["pattern"], ["draw", "doc_id", "size"])
     placed = on_circles.accumulate(sum_before("before", F.col("size")))
     copies = F.when(F.col("size") > 0, _passes_by("end") - _passes_by("start")).otherwise(0)
     return placed.join(F.broadcast(docs.sparkSession.createDataFrame(plan)), "pattern").select(

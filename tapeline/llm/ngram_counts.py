@@ -102,7 +102,7 @@ def shared(folder: Location) -> Table:
 
 def count_ngrams(docs: DataFrame, order: int, model: Location) -> None:
     """Write the tables for the whole ``text`` of every row into the new folder ``model``."""
-    texts = docs.select("text")
+    texts = docs.select(F.col("text").cast("string"))
     (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
     shards = shard_count(texts, (size or 0) / _BYTES_PER_WORD)
     folders = [table_folder(model, length) for length in range(order + 1)]

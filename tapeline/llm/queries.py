@@ -16,6 +16,7 @@ from tapeline.llm.recipe import standard_batches, standard_mixture
 from tapeline.llm.secret_scan import KNOWN_PATTERNS, RANDOM, SecretScanner
 from tapeline.llm.sharding import with_shards
 from tapeline.llm.url_filter import ALLOW, BLOCK
+from tapeline.scaling.scratch import materialize
 from tapeline.scaling.sizing import spread_over_cores
 
 # The action, host and path of each site rule that ``url_verdicts`` applies.
@@ -109,7 +110,7 @@ def stratified_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.length(content).cast("long") + 16).alias("size"),
         F.crc32(content).alias("text_crc32"),
     )
-    return with_shards(records, shards=40).select(
+    return with_shards(materialize(records), shards=40).select(
         "doc_id",
         "size",
         "text_crc32",

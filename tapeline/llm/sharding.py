@@ -23,28 +23,23 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     null is a source like any other. Each repeat of a row gets a slot of its own. With fewer rows
     than shards, some shards are empty.
     """
-    if shards < 1:
-        raise ValueError(f"there must be at least one shard, not {shards}")
-    drawn = docs.select("doc_id", "source", F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
-    by_source = Slices.cut(materialize(drawn), ["source"], ["draw", "doc_id"])
-    ranked = by_source.accumulate(rows_before("rank"), group_sum("rows", F.lit(1)))
-    fraction = ((F.col("rank") + 0.5) / F.col("rows")).alias("fraction")
-    spaced, (total,) = materialize_measured(
-        ranked.select("doc_id", "source", fraction), [F.count("*")]
-    )
-    interleaved = Slices.cut(spaced, [], ["fraction", "source"]).accumulate(rows_before("place"))
-    first_of_shard = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
-    return (
-        interleaved.withColumn("shard", F.expr(f"int(place * {shards} div {max(total, 1)})"))
-        .withColumn("slot", F.col("place") - first_of_shard)
-        .select("doc_id", "shard", "slot")
-    )
+    return _placed(docs.select("doc_id", "source"), shards, seed).drop("source")
 
 
 def with_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
-    """The whole rows with ``shard`` and ``slot``, which replace any columns of those names."""
-    contents = docs.drop("shard", "slot").dropDuplicates(["doc_id"])
-    return contents.join(assign_shards(docs, shards, seed), "doc_id")
+    """The whole rows with ``shard`` and ``slot``, which replace any columns of those names.
+
+    Only ids and digests of the rows are ranked. A row finds its place again by both, so none is
+    lost or doubled where ids repeat or are null.
+    """
+    row = F.struct("*")
+    contents = docs.drop("shard", "slot").select(
+        "doc_id", "source", F.xxhash64(F.to_json(row)).alias("digest"), row.alias("row")
+    )
+    key = F.struct("doc_id", "digest").alias("key")
+    places = _placed(contents.drop("row"), shards, seed).select(key, "shard", "slot")
+    distinct = contents.select(key, "row").dropDuplicates(["key"])
+    return distinct.join(places, "key").select("row.*", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, folder: Location, shards: int, seed: int = 0) -> None:
@@ -52,3 +47,21 @@ def write_shards(docs: DataFrame, folder: Location, shards: int, seed: int = 0)
     placed = with_shards(docs, shards, seed)
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder.path)
+
+
+def _placed(keys: DataFrame, shards: int, seed: int) -> DataFrame:
+    """Add ``shard`` and ``slot`` to narrow rows. Their columns also break ties in the shuffle."""
+    if shards < 1:
+        raise ValueError(f"there must be at least one shard, not {shards}")
+    drawn = materialize(keys.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")))
+    by_source = Slices.cut(drawn, ["source"], ["draw", *keys.drop("source").columns])
+    ranked = by_source.accumulate(rows_before("rank"), group_sum("rows", F.lit(1)))
+    fraction = ((F.col("rank") + 0.5) / F.col("rows")).alias("fraction")
+    spaced, (total,) = materialize_measured(ranked.select(*keys.columns, fraction), [F.count("*")])
+    interleaved = Slices.cut(spaced, [], ["fraction", "source"]).accumulate(rows_before("place"))
+    first_of_shard = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
+    return (
+        interleaved.withColumn("shard", F.expr(f"int(place * {shards} div {max(total, 1)})"))
+        .withColumn("slot", F.col("place") - first_of_shard)
+        .select(*keys.columns, "shard", "slot")
+    )

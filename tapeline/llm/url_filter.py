@@ -96,7 +96,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = ALLOW) -> Da
     tried = computed_once(fetched, "fit", F.when(F.regexp_like("address", F.col("regex")), winner))
     judged = (
         tried.where(F.col("fit").isNotNull() | (F.col("token") == _ANY_URL))
-        .groupBy("page_id", "host", "path")
+        .groupBy("page_id", "host", "path", "address")
         .agg(F.max("fit").alias("fit"))
     )
     verdict = F.coalesce("fit.action", F.lit(otherwise)).alias("verdict")

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.llm.arrays import offsets_of, ranges, runs, sliding, tuple_hashes
@@ -34,6 +34,11 @@ class ShingleSets(NamedTuple):
     sizes: np.ndarray
 
 
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """Only ``doc_id`` and ``text``, in the types that tasks expect."""
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def word_count(text: Column | str) -> Column:
     """The number of words in a text, 0 for null."""
     words = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))

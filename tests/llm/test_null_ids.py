@@ -1,0 +1,67 @@
+"""What each operator makes of rows without an id, and of rows that are null throughout."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+import pytest
+
+import corpus_pipeline
+from tapeline.llm.block_max_search import exact_top_k
+from tapeline.llm.curve_search import approximate_neighbours
+from tapeline.llm.kneser_ney import KneserNey
+from tapeline.llm.sharding import with_shards
+from tapeline.llm.url_filter import judge_urls, literal_rules, pattern_rules
+from tests.llm.corpora import table
+
+
+@pytest.fixture(scope="module")
+def docs(spark):
+    return table(
+        spark,
+        doc_id=[1, 1, None, None, None],
+        text=["some words", "some words", "some words", "some more words", None],
+        lang=["en", "en", "en", None, None],
+        source=["a", "a", "a", None, None],
+        n_chars=[10, 10, 10, None, None],
+    )
+
+
+@pytest.mark.parametrize(
+    ("stage", "named", "nameless"),
+    [
+        ("language_id", 2, 2),
+        ("near_duplicates", 1, 3),
+        ("secret_scan", 2, 3),
+        ("mixing", 2, 0),
+        ("packing", 2, 3),
+    ],
+)
+def test_pipeline_stages(spark, docs, stage, named, nameless):
+    rows = dict(corpus_pipeline.STAGES)[stage](spark, docs, "").collect()
+    assert Counter(row.doc_id for row in rows) == Counter({1: named, None: nameless})
+
+
+def test_every_row_gets_a_shard(docs):
+    placed = with_shards(docs, 2).collect()
+    assert Counter(row[:-2] for row in placed) == Counter(map(tuple, docs.collect()))
+    assert sorted(row[-2:] for row in placed) == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1)]
+
+
+def test_every_row_gets_a_score(docs):
+    scores = KneserNey.train(docs).score(docs).select("doc_id", "n_known").collect()
+    assert scores == [(1, 3), (1, 3), (None, 3), (None, 4), (None, 1)]
+
+
+def test_every_address_gets_a_verdict(spark):
+    pages = table(spark, page_id=[None] * 3, url=["a://b/?ad=1", "a://b/?x", None])
+    rules = pattern_rules(literal_rules(spark, ["action", "pattern"], [("block", "?ad=")]))
+    verdicts = [row.verdict for row in judge_urls(pages, rules).collect()]
+    assert sorted(verdicts) == ["allow", "allow", "block"]
+
+
+def test_vectors_without_an_id_are_neither_found_nor_asked_for(spark):
+    rows = table(spark, vec_id=[1, 2, None], weights=[[1]] * 3, embedding=[[1.0]] * 3)
+    for search in (exact_top_k, approximate_neighbours):
+        found = search(rows, rows, k=5).select("query_id", "vec_id")
+        assert sorted(found.collect()) == [(1, 2), (2, 1)]
