@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.llm.quota_flow import Source, capped_quotas, min_cost_flow
+from tapeline.llm.repeats import once_each
 from tapeline.scaling.scratch import materialize
 from tapeline.scaling.sizing import broadcast_if_small
 from tapeline.scaling.slices import Slices, sum_before
@@ -80,7 +81,7 @@ def mix_sources(
 def take_mixture(docs: DataFrame, mixture: DataFrame) -> DataFrame:
     """The whole rows of ``docs``, each as often as the result of ``mix_sources`` takes it."""
     taken = mixture.where("copies > 0").groupBy("doc_id").agg(F.sum("copies").alias("copies"))
-    rows = docs.dropDuplicates(["doc_id"]).select("doc_id", F.struct("*").alias("row"))
+    rows = once_each(docs).select("doc_id", F.struct("*").alias("row"))
     chosen = rows.join(broadcast_if_small(materialize(taken)), "doc_id")
     return chosen.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
