@@ -38,11 +38,16 @@ class JaccardJoin:
 
     ``members`` has each ``doc_id`` with ``n_shingles`` and its ``representative``, the smallest id
     with the same set. Pairs are those of representatives, so copies never multiply them.
+
+    Sets of one size that differ only in shingles which nobody else has are *twins*, as are the
+    pages of one template. They link with the same other sets, and with each other all or not at
+    all. ``twins`` has each ``doc_id`` but the first of its kind, which is its ``partner``.
     """
 
     members: DataFrame
     segments: DataFrame
     prefixes: DataFrame
+    twins: DataFrame
     similarity: Fraction
 
     @classmethod
@@ -57,7 +62,9 @@ class JaccardJoin:
         members = materialize(equal_sets(texts, words))
         sets = materialize(sets_in_doubt(texts, members, words, threshold))
         prefixes = materialize(_prefixes(sets, threshold))
-        return cls(members, _segments(sets, fragments), prefixes, threshold)
+        cores = materialize(prefixes.select("doc_id", "core").distinct())
+        twins = with_lowest_id(cores, "core", "partner").where("doc_id != partner").drop("core")
+        return cls(members, _segments(sets, fragments), prefixes, materialize(twins), threshold)
 
     def pairs(self) -> DataFrame:
         """Every link between representatives: ``high``, ``low``, ``overlap`` and ``similarity``.
@@ -68,30 +75,27 @@ class JaccardJoin:
 
     def link_counts(self) -> DataFrame:
         """``members`` with ``n_links``: the number of other documents that each links with."""
-        copies = self.members.groupBy(F.col("representative").alias("neighbour")).count()
-        to_copies = copies.select(F.col("neighbour").alias("node"), F.col("count") - 1)
-        to_others = both_ways(self.pairs()).join(copies, "neighbour").select("node", "count")
-        totals = to_others.union(to_copies).groupBy(F.col("node").alias("representative"))
-        links = materialize(totals.agg(F.sum("count").alias("n_links")))
-        return self.members.join(links, "representative").select(*self.members.columns, "n_links")
+        kinds = materialize(_labelled(self.members, "representative", self.twins, "node"))
+        sizes = materialize(kinds.groupBy(F.col("node").alias("neighbour")).count())
+        others = _candidates(self._first_twins().withColumn("group", F.col("doc_id")))
+        linked_twins = self._links(self._second_twins()).select("low", "low")
+        reached = both_ways(self._links(others)).union(linked_twins).join(sizes, "neighbour")
+        totals = reached.groupBy("node").agg(
+            F.sum("count").alias("reached"), F.expr("bool_or(node = neighbour) AS reaches_itself")
+        )
+        copies = materialize(self.members.groupBy("representative").count())
+        counted = kinds.join(materialize(totals), "node", "left").join(copies, "representative")
+        n_links = F.expr("coalesce(reached, 0) + if(reaches_itself, 0, count) - 1 AS n_links")
+        return counted.select(*self.members.columns, n_links)
 
     def components(self) -> DataFrame:
         """``members`` with ``component_id``: the smallest id that each reaches by links.
 
-        Three shortcuts keep a large family of near copies from costing all its pairs, and none of
-        them can change a component:
-
-        - Twins, which differ only in shingles that nobody else has, link with the same sets. So
-          only the first of them is compared with others, and with one of the rest.
-        - Each set is first compared with just its two likeliest candidates.
-        - After that, only candidates that are not connected yet are compared.
+        Each set is first compared with just its two likeliest candidates, which connects a family
+        of near copies without going through its pairs. After that, only candidates that are not
+        connected yet are compared, as no other link could change a component.
         """
-        cores = self.prefixes.select("doc_id", "core").distinct()
-        twins = with_lowest_id(materialize(cores), "core", "partner").where("doc_id != partner")
-        twins = materialize(twins.select("doc_id", "partner"))
-        prefixes = self.prefixes.join(broadcast_if_small(twins), "doc_id", "left_anti")
-        second_twins = twins.groupBy("partner").agg(F.min("doc_id").alias("doc_id"))
-
+        prefixes, second_twins = self._first_twins(), self._second_twins()
         first_links = self._links(_likeliest_candidates(prefixes).unionByName(second_twins))
         groups = materialize(connected_components(materialize(first_links)))
         grouped = materialize(_labelled(prefixes, "doc_id", groups, "group"))
@@ -99,10 +103,18 @@ class JaccardJoin:
         links = materialize(bridges.union(groups.where("node > component")))
         linked = materialize(connected_components(links))
 
-        followers = twins.toDF("twin", "node").join(broadcast_if_small(linked), "node")
+        followers = self.twins.toDF("twin", "node").join(broadcast_if_small(linked), "node")
         components = materialize(linked.union(followers.select("twin", "component")).distinct())
         return _labelled(self.members, "representative", components, "component_id")
 
+    def _first_twins(self) -> DataFrame:
+        """The ``prefixes`` of the sets that stand for their kind."""
+        return self.prefixes.join(broadcast_if_small(self.twins), "doc_id", "left_anti")
+
+    def _second_twins(self) -> DataFrame:
+        """The one pair of each kind that tells whether its twins link with each other."""
+        return self.twins.groupBy("partner").agg(F.min("doc_id").alias("doc_id"))
+
     def _links(self, candidates: DataFrame) -> DataFrame:
         """Count the overlaps of ``doc_id`` and ``partner`` by fragment, and sum them per pair."""
         candidates = materialize(candidates)

@@ -50,6 +50,10 @@ def corpus(seed: int) -> list[str | None]:
             place = draws.randrange(len(copy) + 1)
             copy[place : place + draws.randint(0, 2)] = prose(draws, draws.randint(0, 2))
         texts.append(copy)
+    for length in (5, 20, 40, 80):
+        template = prose(draws, length)
+        texts += [template] * (length == 20)
+        texts += [[*template, f"{length}-{n}", f"{n}-{length}"] for n in (0, 1, 2, 2)]
     result = [*map(" ".join, texts), *ODD_TEXTS, *ODD_TEXTS, "TWO\twords", "words two"]
     draws.shuffle(result)
     return result
@@ -97,8 +101,9 @@ def test_a_large_family_of_near_copies_costs_a_few_pairs_each(spark, monkeypatch
         " ".join(f"own{i}" if n == 10 + i % 8 * 10 else f"w{n}" for n in range(length))
         for i in range(600)
     ]
-    found = near_duplicate_groups(documents(spark, texts), 3, 0.9)
-    assert found.select("component_id").distinct().count() == groups
+    join = JaccardJoin.of(documents(spark, texts), 3, 0.9)
+    assert join.components().select("component_id").distinct().count() == groups
+    assert join.link_counts().select("n_links").distinct().collect() == [(600 // groups - 1,)]
     assert sum(counted) <= 3 * len(texts)
 
 
