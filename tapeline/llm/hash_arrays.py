@@ -1,14 +1,17 @@
 """Sorted arrays of hashes with their values: written once by tasks, memory-mapped by workers.
 
-Each shard is an Arrow file of four arrays. The leading bits of a hash choose a bucket, so only its
-``tails`` are stored, in rising order within each bucket, and ``starts`` says where the buckets
-begin. N-grams have few distinct tuples of counts, so these stand once in a ``palette``, and each
-hash has only one of the short ``codes`` into it. An n-gram then takes five or six bytes.
+The leading bits of a hash choose a shard and a bucket in it, so only its ``tails`` are stored, in
+rising order within each bucket, and ``starts`` says where the buckets begin. N-grams have few
+distinct tuples of counts, so these stand once per shard in a ``palette``, and each hash has only
+one of the short ``codes`` into it. An n-gram then takes five or six bytes.
+
+A task writes all its shards as one Arrow file, with their arrays end to end.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from pathlib import Path
 from typing import NamedTuple
 
@@ -23,83 +26,106 @@ from tapeline.llm.parcels import shard_of
 _BUCKET_SIZE = 16
 
 
-class Shard(NamedTuple):
-    """The arrays of one range of hashes. The palette has a row for each field of the values."""
+class HashArrays(NamedTuple):
+    """Some neighbouring shards. The ``first_`` arrays say where each begins, and the last ends."""
 
+    first_buckets: np.ndarray
+    first_values: np.ndarray
     starts: np.ndarray
     tails: np.ndarray
     codes: np.ndarray
     palette: np.ndarray
 
     @classmethod
-    def of(cls, hashes: np.ndarray, values: np.ndarray, tail_type: type = np.uint32) -> Shard:
-        """Sort distinct hashes, which have a column of ``values`` each, none of them negative."""
+    def of(cls, hashes: np.ndarray, values: np.ndarray, tail_type: type = np.uint32) -> HashArrays:
+        """One shard of distinct hashes, which have a column of ``values`` each, none negative."""
         bucket_count = len(hashes) // _BUCKET_SIZE + 1
-        buckets, tails = _bucket_of(hashes, bucket_count), hashes.astype(tail_type)
+        buckets, tails = _narrow((hashes >> 32) % bucket_count), hashes.astype(tail_type)
         order = np.argsort(tails)
         order = order[np.argsort(buckets[order], kind="stable")]
         _, firsts, codes = np.unique(tuple_hashes(values), return_index=True, return_inverse=True)
-        starts = offsets_of(np.bincount(buckets, minlength=bucket_count))
-        return cls(_narrow(starts), tails[order], _narrow(codes[order]), _narrow(values[:, firsts]))
+        return cls(
+            first_buckets=np.array([0, bucket_count]),
+            first_values=np.array([0, len(firsts)]),
+            starts=offsets_of(np.bincount(buckets, minlength=bucket_count)),
+            tails=tails[order],
+            codes=_narrow(codes[order]),
+            palette=values[:, firsts],
+        )
+
+    @classmethod
+    def joined(cls, shards: Sequence[HashArrays]) -> HashArrays:
+        """Single shards, one after the other."""
+        return cls(
+            first_buckets=offsets_of([shard.first_buckets[-1] for shard in shards]),
+            first_values=offsets_of([shard.first_values[-1] for shard in shards]),
+            starts=_narrow(offsets_of(np.hstack([np.diff(shard.starts) for shard in shards]))),
+            tails=np.hstack([shard.tails for shard in shards]),
+            codes=np.hstack([shard.codes for shard in shards]),
+            palette=_narrow(np.hstack([shard.palette for shard in shards])),
+        )
 
     @classmethod
-    def mapped(cls, folder: str, number: int) -> Shard:
-        """Map a shard's file. Its pages are read on demand and shared by a machine's workers."""
-        with pa.memory_map(str(Path(folder, _file_name(number)))) as file:
-            columns = pa.ipc.open_file(file).get_batch(0).columns
-        starts, tails, codes, shape, palette = (column.values.to_numpy() for column in columns)
-        return cls(starts, tails, codes, palette.reshape(shape))
-
-    def write(self, folder_uri: str, number: int) -> None:
+    def mapped(cls, file: Path) -> HashArrays:
+        """Map a file. Its pages are read on demand, and shared by a machine's workers."""
+        with pa.memory_map(str(file)) as source:
+            columns = pa.ipc.open_file(source).get_batch(0).columns
+        *arrays, palette, shape = (column.values.to_numpy() for column in columns)
+        return cls(*arrays, palette.reshape(shape))
+
+    def write(self, folder_uri: str, last_shard: int) -> None:
         """Write the file under a hidden name first, so a failed task leaves no half of one."""
-        arrays = {"starts": self.starts, "tails": self.tails, "codes": self.codes}
-        arrays |= {"shape": np.array(self.palette.shape), "palette": self.palette.ravel()}
+        arrays = self._asdict() | {"shape": np.array(self.palette.shape)}
         row = pa.record_batch(
-            {name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()}
+            {name: pa.ListArray.from_arrays([0, a.size], a.ravel()) for name, a in arrays.items()}
         )
         file_system, folder = fs.FileSystem.from_uri(folder_uri)
         draft = f"{folder}/.{uuid.uuid4().hex}"
         with file_system.open_output_stream(draft) as out, pa.ipc.new_file(out, row.schema) as file:
             file.write_batch(row)
-        file_system.move(draft, f"{folder}/{_file_name(number)}")
+        file_system.move(draft, f"{folder}/up-to-{last_shard:09d}.arrow")
 
-    def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """The values of the hashes, 0 for absent ones. All search their buckets in step."""
+    def uses(self) -> np.ndarray:
+        """How many hashes have each column of the palette."""
+        shards = np.split(self.codes, self.starts[self.first_buckets[1:-1]].astype(int))
+        return np.hstack([np.bincount(codes) for codes in shards])
+
+    def lookup(self, hashes: np.ndarray, shards: np.ndarray) -> np.ndarray:
+        """The values of hashes in these shards, counted from 0; those of an absent hash are 0.
+
+        All hashes search their buckets by halving, in step.
+        """
         if not len(self.tails):
             return np.zeros((len(self.palette), len(hashes)), np.int64)
-        buckets = _bucket_of(hashes, len(self.starts) - 1)
-        sought, last = hashes.astype(self.tails.dtype), self.starts[1:][buckets].astype(int) - 1
-        place = self.starts[buckets].astype(int)
-        for power in reversed(range(int((last - place).max(initial=0)).bit_length())):
+        in_shard = (hashes >> 32).view(np.int64) % np.diff(self.first_buckets)[shards]
+        buckets, sought = self.first_buckets[shards] + in_shard, hashes.astype(self.tails.dtype)
+        first, last = self.starts[buckets].astype(int), self.starts[buckets + 1].astype(int) - 1
+        place = first.copy()
+        for power in reversed(range(int((last - first).max(initial=0)).bit_length())):
             ahead = np.minimum(place + (1 << power), last)
             place += (ahead - place) * (self.tails[ahead] <= sought)
-        is_found = (self.starts[buckets] <= last) & (self.tails.take(place, mode="clip") == sought)
-        return self.palette.take(self.codes.take(place, mode="clip"), axis=1) * is_found
+        is_found = (first <= last) & (self.tails.take(place, mode="clip") == sought)
+        columns = self.first_values[shards] + self.codes.take(place, mode="clip")
+        return self.palette.take(columns, axis=1, mode="clip") * is_found
 
 
 class MappedTable:
-    """All shards of a folder that is on a disk of this machine, or mounted on it."""
+    """All files of a table, in the order of their names."""
 
-    def __init__(self, folder: str, shards: int) -> None:
-        self._shards = [Shard.mapped(folder, number) for number in range(shards)]
+    def __init__(self, files: Sequence[Path]) -> None:
+        self._files = [HashArrays.mapped(file) for file in files]
+        self._first_shards = offsets_of([len(file.first_buckets) - 1 for file in self._files])
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """A column of values for each hash, all 0 if it is absent."""
-        numbers = shard_of(hashes, len(self._shards))
-        order = np.argsort(numbers, kind="stable")
-        values = np.empty((len(hashes), len(self._shards[0].palette)), np.int64)
-        for number, place in runs(numbers[order]):
-            values[order[place]] = self._shards[number].lookup(hashes[order[place]]).T
+        shards = shard_of(hashes, int(self._first_shards[-1]))
+        order = np.argsort(shards, kind="stable")
+        files, shards = np.divmod(shards[order], self._first_shards[1])
+        values = np.empty((len(hashes), len(self._files[0].palette)), np.int64)
+        for file, place in runs(files):
+            values[order[place]] = self._files[file].lookup(hashes[order[place]], shards[place]).T
         return values.T
 
 
-def _bucket_of(hashes: np.ndarray, bucket_count: int) -> np.ndarray:
-    return ((hashes >> 32) % bucket_count).astype(np.min_scalar_type(bucket_count))
-
-
 def _narrow(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max(initial=0)))
-
-
-def _file_name(number: int) -> str:
-    return f"shard-{number:06d}.arrow"

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.llm.arrays import offsets_of
-from tapeline.llm.parcels import PARCEL_SCHEMA, add_up, map_shards, pack, shard_count
+from tapeline.llm.parcels import PARCEL_SCHEMA, Shards, Shuffle, shard_count
 from tapeline.llm.words import shingle_sets, text_pieces
 from tapeline.scaling.scratch import materialize
 from tapeline.scaling.sizing import broadcast_if_small
@@ -85,21 +85,24 @@ def sets_in_doubt(
 def _own_shingles(texts: DataFrame, words: int, share: Fraction, shards: int) -> DataFrame:
     """``n_own``: a row's shingles in the first ``share`` of the order that no other row has."""
     last = int(share * (2**63 - 1))
+    by_shingle = Shuffle(key_fields=1, fields=3, shards=shards)
+    by_holder = Shuffle(key_fields=1, fields=2, shards=shards)
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_pieces(batches):
             shingles, sizes = shingle_sets(piece["text"], words)
             is_early = shingles <= last
             holders = np.repeat(piece["doc_id"].to_numpy(), sizes)[is_early]
-            yield pack(np.vstack([shingles[is_early], holders, np.ones_like(holders)]), 1, shards)
+            yield by_shingle.send(np.vstack([shingles[is_early], holders, np.ones_like(holders)]))
 
-    def sole_holders(_: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
-        # Where the count is 1, the sum of the holders' ids is the id of the only holder.
-        holders_and_counts = add_up(records, 1)[1:]
-        yield pack(holders_and_counts.compress(holders_and_counts[1] == 1, axis=1), 1, shards)
+    def sole_holders(received: Shards) -> Iterator[pa.RecordBatch]:
+        for _, records in received:
+            # Where the count is 1, the sum of the holders' ids is the id of the only holder.
+            yield by_holder.send(records[1:].compress(records[2] == 1, axis=1))
 
-    def per_document(_: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch(list(add_up(records, 1)), names=["doc_id", "n_own"])
+    def per_document(received: Shards) -> Iterator[pa.RecordBatch]:
+        for _, records in received:
+            yield pa.record_batch(list(records), names=["doc_id", "n_own"])
 
-    by_holder = map_shards(texts.mapInArrow(postings, PARCEL_SCHEMA), shards, 3, sole_holders)
-    return map_shards(by_holder, shards, 2, per_document, "doc_id long, n_own long")
+    sole = by_shingle.receive(texts.mapInArrow(postings, PARCEL_SCHEMA), sole_holders)
+    return by_holder.receive(sole, per_document, "doc_id long, n_own long")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.llm.arrays import sliding, tuple_hashes
-from tapeline.llm.hash_arrays import MappedTable, Shard
+from tapeline.llm.hash_arrays import HashArrays, MappedTable
 from tapeline.llm.ngram_counts import (
     END,
     Table,
@@ -110,19 +110,20 @@ class KneserNey:
 
 
 def _censuses(spark: SparkSession, tables: Sequence[Table]) -> tuple[Census, ...]:
-    """Take the census of each shard in a task, and add them up by table."""
-
-    def of_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            for order, table in enumerate(tables):
-                shard = Shard.mapped(table.local_folder(), number)
-                counts = shard.palette[0 if order else 1].astype(np.int64)[shard.codes]
-                census = Census(counts.sum(), *np.bincount(np.minimum(counts, 5), minlength=6)[1:])
+    """Take the census of each file in a task, and add them up by table."""
+
+    def of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = [number for batch in batches for number in batch["id"].to_pylist()]
+        for order, files in enumerate(table.files() for table in tables):
+            for arrays in (HashArrays.mapped(files[number]) for number in numbers):
+                counts, uses = arrays.palette[0].astype(np.int64), arrays.uses()
+                by_count = (uses[np.minimum(counts, 5) == count].sum() for count in range(1, 6))
+                census = Census(counts @ uses, *by_count)
                 yield pa.RecordBatch.from_pylist([{"length": order} | census._asdict()])
 
     schema = ", ".join(f"{name} long" for name in ("length", *Census._fields))
-    shards = spark.range(tables[0].shards).mapInArrow(of_shards, schema)
-    totals = shards.groupBy("length").sum(*Census._fields)
+    parts = spark.range(len(tables[0].names)).mapInArrow(of_files, schema)
+    totals = parts.groupBy("length").sum(*Census._fields)
     return tuple(Census(*row[1:]) for row in sorted(totals.collect()))
 
 

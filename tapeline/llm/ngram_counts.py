@@ -1,6 +1,6 @@
 """Count the n-grams of a corpus in Spark, into the hash arrays of a Kneser-Ney model.
 
-The folder gets a table of ``words``, which gives each word its id and count, and a table for each
+The folder gets a table of ``words``, which gives each word its count and id, and a table for each
 order. One shuffle counts the longest n-grams. Each of these then reports to the two n-grams one
 word shorter that it holds, which is one more shuffle for each order:
 
@@ -13,9 +13,10 @@ common word never have to meet in one task. Nothing is pruned.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import islice
+from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import unquote, urlparse
 
@@ -26,8 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.llm.arrays import offsets_of, ranges, sliding, tuple_hashes
-from tapeline.llm.hash_arrays import MappedTable, Shard
-from tapeline.llm.parcels import PARCEL_SCHEMA, add_up, map_shards, pack, shard_count
+from tapeline.llm.hash_arrays import HashArrays, MappedTable
+from tapeline.llm.parcels import PARCEL_SCHEMA, Batches, Shards, Shuffle, shard_count
 from tapeline.llm.words import split_words, text_pieces
 from tapeline.scaling.scratch import FREE_SHUFFLES
 from tapeline.session import applied_defaults
@@ -47,16 +48,17 @@ class Table(NamedTuple):
     """Where one of a model's tables is, in a form that tasks can carry."""
 
     uri: str
-    shards: int
+    names: tuple[str, ...]
 
-    def local_folder(self) -> str:
-        """The folder in which this worker finds the files, once they are ``shared``."""
+    def files(self) -> list[Path]:
+        """Where this worker finds the table's files, once they are ``shared``."""
         address = urlparse(self.uri)
-        path = unquote(address.path).rstrip("/")
-        return path if address.scheme == "file" else SparkFiles.get(path.rpartition("/")[2])
+        path = Path(unquote(address.path))
+        folder = path if address.scheme == "file" else Path(SparkFiles.get(path.name))
+        return [folder / name for name in self.names]
 
     def mapped(self) -> MappedTable:
-        return MappedTable(self.local_folder(), self.shards)
+        return MappedTable(self.files())
 
 
 class Tokens(NamedTuple):
@@ -80,7 +82,7 @@ def tokenize(texts: pa.Array, vocabulary: MappedTable, order: int) -> Tokens:
     firsts = offsets[:-1] + order - 1
     ids, word_counts = np.full(offsets[-1], START), np.zeros(offsets[-1], np.int64)
     word_places = ranges(firsts, words.per_text)
-    ids[word_places], word_counts[word_places] = entries.take(words.codes, axis=1)
+    word_counts[word_places], ids[word_places] = entries.take(words.codes, axis=1)
     ids[offsets[1:] - 1] = END
     return Tokens(ids, word_counts, ranges(firsts, words.per_text + 1), words.per_text + 1)
 
@@ -97,7 +99,7 @@ def shared(folder: Location) -> Table:
     """
     if not folder.is_local:
         folder.spark.sparkContext.addFile(folder.uri, recursive=True)
-    return Table(folder.uri, len(folder.names()))
+    return Table(folder.uri, tuple(folder.names()))
 
 
 def count_ngrams(docs: DataFrame, order: int, model: Location) -> None:
@@ -109,16 +111,16 @@ def count_ngrams(docs: DataFrame, order: int, model: Location) -> None:
     for folder in folders:
         folder.make_folder()
 
-    def store(parcels: DataFrame, length: int, fields: int, work: Callable) -> DataFrame:
-        table = Table(folders[length].uri, shards)
-        return map_shards(parcels, shards, fields, partial(work, table))
+    of_words = Shuffle(key_fields=1, fields=2, shards=shards)
+    words = texts.mapInArrow(partial(_word_parcels, of_words), PARCEL_SCHEMA)
+    _run(of_words.receive(words, partial(_store_words, folders[0].uri, shards)))
 
-    words = texts.mapInArrow(partial(_word_parcels, shards), PARCEL_SCHEMA)
-    _run(store(words, 0, 2, _store_words))
-    parcels = texts.mapInArrow(partial(_ngram_parcels, shared(folders[0]), order), PARCEL_SCHEMA)
+    shuffle = Shuffle(key_fields=order, fields=order + 1, shards=shards)
+    parcels = texts.mapInArrow(partial(_ngram_parcels, shared(folders[0]), shuffle), PARCEL_SCHEMA)
     for length in range(order, 0, -1):
-        fields = length + (1 if length == order else TALLIES)
-        parcels = store(parcels, length, fields, partial(_store_ngrams, length))
+        shorter = Shuffle(key_fields=length - 1, fields=length - 1 + TALLIES, shards=shards)
+        parcels = shuffle.receive(parcels, partial(_store_ngrams, folders[length].uri, shorter))
+        shuffle = shorter
     _run(parcels)
 
 
@@ -127,49 +129,51 @@ def _run(steps: DataFrame) -> None:
         steps.write.format("noop").mode("append").save()
 
 
-def _word_parcels(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_parcels(shuffle: Shuffle, batches: Batches) -> Batches:
     def counted(piece: pa.RecordBatch) -> np.ndarray:
         words = split_words(piece["text"])
         return np.vstack([words.distinct.view(np.int64), np.bincount(words.codes)])
 
     counts = map(counted, text_pieces(batches))
     while parts := list(islice(counts, _PIECES_PER_WORD_PARCEL)):
-        yield pack(np.hstack(parts), 1, shards)
+        yield shuffle.send(np.hstack(parts))
 
 
-def _store_words(table: Table, shard: int, records: np.ndarray) -> list[pa.RecordBatch]:
-    """Number a shard's words. Common ones get small ids, which makes later parcels small."""
-    hashes, counts = add_up(records, 1)
-    ranks = np.argsort(np.argsort(-counts, kind="stable"))
-    entries = np.vstack([FIRST_WORD + ranks * table.shards + shard, counts])
-    Shard.of(tuple_hashes([hashes]), entries, np.uint64).write(table.uri, shard)
+def _store_words(folder_uri: str, shard_total: int, shards: Shards) -> list[pa.RecordBatch]:
+    """Number each shard's words. Common ones get small ids, which makes later parcels small."""
+    arrays = {}
+    for shard, (hashes, counts) in shards:
+        ranks = np.argsort(np.argsort(-counts, kind="stable"))
+        entries = np.vstack([counts, FIRST_WORD + ranks * shard_total + shard])
+        arrays[shard] = HashArrays.of(tuple_hashes([hashes]), entries, np.uint64)
+    HashArrays.joined(list(arrays.values())).write(folder_uri, max(arrays))
     return []
 
 
-def _ngram_parcels(
-    words: Table, order: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    vocabulary = words.mapped()
+def _ngram_parcels(words: Table, shuffle: Shuffle, batches: Batches) -> Batches:
+    vocabulary, order = words.mapped(), shuffle.key_fields
     for piece in text_pieces(batches):
         tokens = tokenize(piece["text"], vocabulary, order)
         starts = tokens.places - (order - 1)
         fields = [ids[starts] for ids in sliding(tokens.ids, order)]
-        yield pack(np.vstack([*fields, np.ones_like(starts)]), order, words.shards)
+        yield shuffle.send(np.vstack([*fields, np.ones_like(starts)]))
 
 
-def _store_ngrams(
-    length: int, table: Table, shard: int, records: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Write a shard's n-grams, and send what they report to the next lower order."""
-    ids, tallies = np.split(add_up(records, length), [length])
-    Shard.of(tuple_hashes(ids), tallies).write(table.uri, shard)
-    if length == 1:
-        return
+def _store_ngrams(folder_uri: str, shorter: Shuffle, shards: Shards) -> Batches:
+    """Write some shards' n-grams, and send what they report to the next lower order, if any."""
+    arrays = {}
+    for shard, records in shards:
+        ids, tallies = np.split(records, [shorter.key_fields + 1])
+        arrays[shard] = HashArrays.of(tuple_hashes(ids), tallies)
+        if shorter.key_fields:
+            yield from map(shorter.send, _reports(ids, tallies[0]))
+    HashArrays.joined(list(arrays.values())).write(folder_uri, max(arrays))
+
+
+def _reports(ids: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+    """The records for the n-grams' suffixes, and those for their contexts."""
     # A run of starts is a context, but never occurs as an n-gram.
-    occurs = tallies[0] > 0
-    ids, count = ids.compress(occurs, axis=1), tallies[0][occurs]
-    nothing = np.zeros_like(count)
-    to_suffixes = [*ids[1:], nothing + 1, nothing, nothing, nothing, nothing]
-    to_contexts = [*ids[:-1], nothing, count, count == 1, count == 2, count >= 3]
-    for report in (to_suffixes, to_contexts):
-        yield pack(np.vstack(report), length - 1, table.shards)
+    ids, counts = ids.compress(counts > 0, axis=1), counts[counts > 0]
+    nothing = np.zeros_like(counts)
+    yield np.vstack([*ids[1:], nothing + 1, nothing, nothing, nothing, nothing])
+    yield np.vstack([*ids[:-1], nothing, counts, counts == 1, counts == 2, counts >= 3])

@@ -5,13 +5,20 @@ several times the corpus's own size. So a task first adds up its equal records,
 that are bound for one shard as a single compressed row, a parcel. A shard is a range of hashes.
 However common a key is, it reaches its shard only once per piece of input.
 
+With very many shards, such parcels would hold only a few records each. So a sender never makes more
+than ``FAN_OUT``, each for a *span* of neighbouring shards, and they are sorted further on the way:
+in the receiving task, and if the span is too wide for one task, by relays before it.
+
 Records are the columns of an ``int64`` matrix, which has a row for each field.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +28,16 @@ from pyspark.sql import functions as F
 
 from tapeline.llm.arrays import run_edges, runs, tuple_hashes
 
-PARCEL_SCHEMA = "shard int, parcel binary"
+PARCEL_SCHEMA = "route int, parcel binary"
 # What a task holds of a shard, about. With the copies that sorting makes, it takes 200 MB or so.
 SHARD_RECORDS = 750_000
+# A task keeps up to this many shards compressed, and opens one at a time.
+SHARDS_PER_TASK = 24
+FAN_OUT = 512
+
+Batches = Iterator[pa.RecordBatch]
+# The number and the records of each shard of one task, in rising order.
+Shards = Iterator[tuple[int, np.ndarray]]
 
 
 def shard_count(rows: DataFrame, records: float) -> int:
@@ -49,43 +63,85 @@ def add_up(records: np.ndarray, key_fields: int) -> np.ndarray:
     return merged
 
 
-def pack(records: np.ndarray, key_fields: int, shards: int) -> pa.RecordBatch:
-    """``add_up`` the records, and make a parcel for each shard that their keys hash to."""
-    records = add_up(records, key_fields)
-    targets = shard_of(tuple_hashes(records[:key_fields]), shards)
-    order = np.argsort(records[0])
-    order = order[np.argsort(targets[order], kind="stable")]
-    compressor = zstandard.ZstdCompressor(level=1)
-    parcels = {
-        shard: _compressed(records.take(order[place], axis=1), compressor)
-        for shard, place in runs(targets[order])
-    }
-    columns = [pa.array(parcels.keys(), pa.int32()), pa.array(parcels.values(), pa.binary())]
-    return pa.record_batch(columns, names=["shard", "parcel"])
-
-
-def map_shards(
-    parcels: DataFrame,
-    shards: int,
-    fields: int,
-    work: Callable[[int, np.ndarray], Iterable[pa.RecordBatch]],
-    schema: str = PARCEL_SCHEMA,
-) -> DataFrame:
-    """Shuffle the parcels, and run ``work`` on each shard's number and records, even on none."""
-
-    def unpack(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@dataclass(frozen=True)
+class Shuffle:
+    """A shuffle of records into ``shards`` by their ``key_fields``. Other ``fields`` are summed."""
+
+    key_fields: int
+    fields: int
+    shards: int
+
+    def send(self, records: np.ndarray) -> pa.RecordBatch:
+        """In a task: the parcels for some records."""
+        return self._packed(records, spans_for(self.shards)[0])
+
+    def receive(
+        self,
+        parcels: DataFrame,
+        work: Callable[[Shards], Iterable[pa.RecordBatch]],
+        schema: str = PARCEL_SCHEMA,
+    ) -> DataFrame:
+        """Run ``work`` on every shard, even an empty one, with one record for each of its keys."""
+        spans = spans_for(self.shards)
+        for span in spans[1:]:
+            relayed = parcels.hint("rebalance", "route").sortWithinPartitions("route")
+            parcels = relayed.mapInArrow(partial(self._repacked, span), PARCEL_SCHEMA)
+
+        def deliver(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from work(self._opened(key[0].as_py(), spans[-1], batches))
+
+        tasks = math.ceil(self.shards / spans[-1])
+        routes = parcels.sparkSession.range(0, tasks, numPartitions=1)
+        blanks = routes.select(F.col("id").cast("int"), F.lit(None).cast("binary"))
+        dealt = parcels.union(blanks).repartitionById(tasks, "route")
+        return dealt.groupBy("route").applyInArrow(deliver, schema)
+
+    def _packed(self, records: np.ndarray, span: int) -> pa.RecordBatch:
+        records = add_up(records, self.key_fields)
+        routes = shard_of(tuple_hashes(records[: self.key_fields]), self.shards) // span
+        order = np.argsort(records[0])
+        order = order[np.argsort(routes[order], kind="stable")]
+        compressor = zstandard.ZstdCompressor(level=1)
+        parcels = {
+            route: _compressed(records.take(order[place], axis=1), compressor)
+            for route, place in runs(routes[order])
+        }
+        columns = [pa.array(parcels.keys(), pa.int32()), pa.array(parcels.values(), pa.binary())]
+        return pa.record_batch(columns, names=["route", "parcel"])
+
+    def _unpacked(self, parcels: Iterable[bytes]) -> Iterator[np.ndarray]:
         decompressor = zstandard.ZstdDecompressor()
-        parts = (
-            _decompressed(parcel, fields, decompressor)
-            for batch in batches
-            for parcel in batch["parcel"].drop_null().to_pylist()
-        )
-        yield from work(key[0].as_py(), np.hstack([np.zeros((fields, 0), np.int64), *parts]))
-
-    numbers = parcels.sparkSession.range(0, shards, numPartitions=1)
-    blanks = numbers.select(F.col("id").cast("int"), F.lit(None).cast("binary"))
-    dealt = parcels.union(blanks).repartitionById(shards, "shard")
-    return dealt.groupBy("shard").applyInArrow(unpack, schema)
+        return (_decompressed(parcel, self.fields, decompressor) for parcel in parcels if parcel)
+
+    def _repacked(self, span: int, batches: Batches) -> Batches:
+        """Sort a stream of parcels into narrower spans, about ``SHARD_RECORDS`` at a time."""
+        held, count = [], 0
+        for part in self._unpacked(p.as_py() for batch in batches for p in batch["parcel"]):
+            held.append(part)
+            count += part.shape[1]
+            if count >= SHARD_RECORDS:
+                yield self._packed(np.hstack(held), span)
+                held, count = [], 0
+        if held:
+            yield self._packed(np.hstack(held), span)
+
+    def _opened(self, route: int, span: int, batches: Batches) -> Shards:
+        by_shard = defaultdict(list)
+        for batch in self._repacked(1, batches) if span > 1 else batches:
+            for shard, parcel in zip(*batch.to_pydict().values()):
+                by_shard[shard].append(parcel)
+        nothing = np.zeros((self.fields, 0), np.int64)
+        for shard in range(self.shards)[route * span : (route + 1) * span]:
+            parts = self._unpacked(by_shard.pop(shard, ()))
+            yield shard, add_up(np.hstack([nothing, *parts]), self.key_fields)
+
+
+def spans_for(shards: int) -> list[int]:
+    """The shards per parcel on each leg of a shuffle. The last is also the shards per task."""
+    spans = [min(math.ceil(shards / FAN_OUT), SHARDS_PER_TASK)]
+    while shards > spans[0] * FAN_OUT:
+        spans.insert(0, spans[0] * FAN_OUT)
+    return spans
 
 
 def _compressed(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:

@@ -12,9 +12,11 @@ from tapeline.llm.bpe import Vocabulary
 
 @pytest.fixture(autouse=True)
 def small_pieces(monkeypatch) -> None:
-    """Cut even the tests' few texts into several pieces and shards, as a real corpus would be."""
+    """Cut even the tests' few texts into pieces, shards and relays, as a real corpus is."""
     monkeypatch.setattr(words, "PIECE_BYTES", 20_000)
-    monkeypatch.setattr(parcels, "SHARD_RECORDS", 100_000)
+    monkeypatch.setattr(parcels, "SHARD_RECORDS", 30_000)
+    monkeypatch.setattr(parcels, "SHARDS_PER_TASK", 2)
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
 
 
 @pytest.fixture(scope="session")

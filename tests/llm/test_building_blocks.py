@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from tapeline.llm import parcels
-from tapeline.llm.hash_arrays import MappedTable, Shard
+from tapeline.llm.hash_arrays import HashArrays, MappedTable
 from tapeline.llm.hilbert import hilbert_keys
 from tapeline.llm.words import shingle_sets, split_words, text_pieces, word_count
 from tests.llm.corpora import ODD_TEXTS, documents, words_of
@@ -44,23 +44,27 @@ def test_pieces_keep_every_text_whole():
     assert [text for piece in pieces for text in piece["text"].to_pylist()] == TEXTS * 3
 
 
-def test_a_shuffle_of_parcels_adds_up_every_key_once(spark):
+@pytest.mark.parametrize(("shards", "legs"), [(2, [1]), (5, [2]), (40, [18, 6, 2])])
+def test_a_shuffle_of_parcels_adds_up_every_key_once(spark, shards, legs):
+    assert parcels.spans_for(shards) == legs
+    shuffle = parcels.Shuffle(key_fields=1, fields=2, shards=shards)
     extremes = [-(2**63), -1, 0, 255, 256, 2**63 - 1]
     keys = np.array([*extremes, *range(100)] * 3 + [7] * 500)
 
     def send(batches):
         for batch in batches:
             numbers = batch["id"].to_numpy()
-            yield parcels.pack(np.vstack([keys[numbers], -numbers]), 1, shards=300)
+            yield shuffle.send(np.vstack([keys[numbers], -numbers]))
 
-    def receive(shard, records):
-        yield pa.record_batch(list(parcels.add_up(records, 1)), names=["key", "total"])
+    def receive(received):
+        for _, records in received:
+            yield pa.record_batch(list(records), names=["key", "total"])
 
     expected = Counter()
     for number, key in enumerate(keys.tolist()):
         expected[key] -= number
     sent = spark.range(len(keys)).mapInArrow(send, parcels.PARCEL_SCHEMA)
-    received = parcels.map_shards(sent, 4, 2, receive, "key long, total long")
+    received = shuffle.receive(sent, receive, "key long, total long")
     assert sorted(received.collect()) == sorted(expected.items())
 
 
@@ -70,13 +74,16 @@ def test_mapped_arrays_give_back_what_was_written(tmp_path, count, tail_type):
     draws = np.random.default_rng(count)
     hashes = draws.integers(0, 2**64, count + 1000, np.uint64)
     values = np.vstack([draws.integers(1, 4, count), draws.integers(0, 2**40, count)])
-    numbers = parcels.shard_of(hashes[:count], 3)
-    for number in range(3):
-        own = numbers == number
-        Shard.of(hashes[:count][own], values[:, own], tail_type).write(tmp_path.as_uri(), number)
-    found = MappedTable(str(tmp_path), 3).lookup(hashes)
+    owners = [parcels.shard_of(hashes[:count], 5) == number for number in range(5)]
+    shards = [HashArrays.of(hashes[:count][own], values[:, own], tail_type) for own in owners]
+    HashArrays.joined(shards[:3]).write(tmp_path.as_uri(), last_shard=2)
+    HashArrays.joined(shards[3:]).write(tmp_path.as_uri(), last_shard=4)
+    files = sorted(tmp_path.iterdir())
+    found = MappedTable(files).lookup(hashes)
     assert (found[:, :count] == values).all() and not found[:, count:].any()
-    assert not Shard.mapped(str(tmp_path), 0).tails.flags.owndata
+    mapped = list(map(HashArrays.mapped, files))
+    assert sum(arrays.palette[0] @ arrays.uses() for arrays in mapped) == values[0].sum()
+    assert not mapped[0].tails.flags.owndata
 
 
 @pytest.mark.parametrize(("axes", "bits"), [(2, 4), (3, 3), (5, 2)])

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tapeline.llm import parcels
 from tapeline.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNey
 from tapeline.storage import Location
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
@@ -66,8 +67,9 @@ def assert_scores(spark, model: KneserNey, textbook: Textbook, texts: list) -> N
     assert [row[1:] for row in rows] == [pytest.approx(textbook.row(t), rel=1e-9) for t in texts]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3, 5])
-def test_scores_equal_the_textbook_model(spark, order):
+@pytest.mark.parametrize(("order", "shard_records"), [(1, 9000), (2, 900), (3, 200), (5, 9000)])
+def test_scores_equal_the_textbook_model(spark, monkeypatch, order, shard_records):
+    monkeypatch.setattr(parcels, "SHARD_RECORDS", shard_records)
     training = [*sentences(0, 150), *sentences(0, 40), *sentences(0, 15), *sentences(0, 5)]
     training += ODD_TEXTS
     model = KneserNey.train(with_clashing_columns(documents(spark, training)), order)
@@ -115,5 +117,5 @@ def test_a_model_in_a_remote_store_is_fetched_by_spark(spark, folder):
     mount = "fs.viewfs.mounttable.models.link./store"
     spark.sparkContext._jsc.hadoopConfiguration().set(mount, folder.uri)
     remote = KneserNey.load(Location(spark, f"viewfs://models/store/{trained.folder.name}"))
-    assert remote.tables[0].local_folder() != trained.tables[0].local_folder()
+    assert remote.tables[0].files() != trained.tables[0].files()
     assert_scores(spark, remote, Textbook(training, 2), sentences(1, 3))
