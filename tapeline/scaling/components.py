@@ -9,6 +9,7 @@ which saves most of them.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,19 @@ from pyspark.sql import functions as F
 
 from tapeline.scaling.scratch import materialize
 
+# A task merges about this many edges at a time.
+EDGES_PER_TASK = 250_000
 _SALTS = 1024
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` that has an edge, with the lowest node of its ``component``."""
+    """Each ``node`` that has an edge, with the lowest node of its ``component``.
+
+    The edges are counted first, and so should be cheap to read.
+    """
+    tasks = edges.count() // EDGES_PER_TASK + 1
     while True:
-        stars = materialize(_merged_by_batch(edges))
+        stars = materialize(_merged_in_tasks(edges.coalesce(tasks)))
         if _is_all_stars(stars):
             break
         edges = _small_star(materialize(_large_star(stars)))
@@ -54,8 +61,13 @@ def with_group_value(
     return salted.join(parts.withColumn("group_value", whole), [key, "salt"]).drop("salt")
 
 
-def _merged_by_batch(edges: DataFrame) -> DataFrame:
-    """Within each Arrow batch, link every node straight to the lowest that it is connected to."""
+def _merged_in_tasks(edges: DataFrame) -> DataFrame:
+    """Among the edges that a task holds, link every node straight to the lowest that it reaches."""
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [batch, *islice(batches, EDGES_PER_TASK // len(batch))]
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
     def lowest_connected(high: np.ndarray, low: np.ndarray, node_count: int) -> np.ndarray:
         lowest = np.arange(node_count)
@@ -68,7 +80,7 @@ def _merged_by_batch(edges: DataFrame) -> DataFrame:
         return lowest
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in gathered(batches):
             ends = pa.concat_arrays(batch.columns)
             nodes = pc.unique(ends).sort()
             high, low = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)

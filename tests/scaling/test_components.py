@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from tapeline.scaling import components
 from tapeline.scaling.components import connected_components
 from tapeline.schemas.layers import STRING, columns
 from tapeline.session import applied_defaults
@@ -20,8 +21,9 @@ def searched(edges: list[tuple[str, str]]) -> list[tuple[str, str]]:
     return sorted((node, min(group)) for node, group in groups.items())
 
 
-@pytest.mark.parametrize("edges_per_batch", [3, 10_000])
-def test_a_long_chain_a_hub_and_a_tangle(spark, edges_per_batch):
+@pytest.mark.parametrize(("edges_per_batch", "per_task"), [(3, 2), (3, 20), (10_000, 250_000)])
+def test_a_long_chain_a_hub_and_a_tangle(spark, monkeypatch, edges_per_batch, per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", per_task)
     generator = random.Random(0)
     chain = generator.sample([f"chain {n}" for n in range(100)], 100)
     pairs = [*zip(chain, chain[1:]), *(("the hub", f"spoke {n}") for n in range(100))]
