@@ -88,17 +88,18 @@ def _own_shingles(texts: DataFrame, words: int, share: Fraction, shards: int) ->
     by_shingle = Shuffle(key_fields=1, fields=3, shards=shards)
     by_holder = Shuffle(key_fields=1, fields=2, shards=shards)
 
+    def early_postings(piece: pa.RecordBatch) -> np.ndarray:
+        shingles, sizes = shingle_sets(piece["text"], words)
+        is_early = shingles <= last
+        holders = np.repeat(piece["doc_id"].to_numpy(), sizes)[is_early]
+        return np.vstack([shingles[is_early], holders, np.ones_like(holders)])
+
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_pieces(batches):
-            shingles, sizes = shingle_sets(piece["text"], words)
-            is_early = shingles <= last
-            holders = np.repeat(piece["doc_id"].to_numpy(), sizes)[is_early]
-            yield by_shingle.send(np.vstack([shingles[is_early], holders, np.ones_like(holders)]))
+        return by_shingle.send(map(early_postings, text_pieces(batches)))
 
     def sole_holders(received: Shards) -> Iterator[pa.RecordBatch]:
-        for _, records in received:
-            # Where the count is 1, the sum of the holders' ids is the id of the only holder.
-            yield by_holder.send(records[1:].compress(records[2] == 1, axis=1))
+        # Where the count is 1, the sum of the holders' ids is the id of the only holder.
+        return by_holder.send(found[1:].compress(found[2] == 1, axis=1) for _, found in received)
 
     def per_document(received: Shards) -> Iterator[pa.RecordBatch]:
         for _, records in received:

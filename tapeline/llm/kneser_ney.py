@@ -24,6 +24,7 @@ from tapeline.llm.arrays import sliding, tuple_hashes
 from tapeline.llm.hash_arrays import HashArrays, MappedTable
 from tapeline.llm.ngram_counts import (
     END,
+    LOOKUP_PIECES,
     Table,
     Tokens,
     count_ngrams,
@@ -134,7 +135,7 @@ def _scored(
     train_tokens = censuses[-1].total
     ends = train_tokens - censuses[0].total
     choices = censuses[0].distinct + (ends > 0) + 1
-    for piece in text_pieces(batches):
+    for piece in text_pieces(batches, LOOKUP_PIECES):
         tokens = tokenize(piece["text"], vocabulary, len(ngrams))
         counts = np.where(tokens.ids == END, ends, tokens.word_counts)[tokens.places]
         by_text = partial(np.bincount, np.repeat(np.arange(len(piece)), tokens.per_text))

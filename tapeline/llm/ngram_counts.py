@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import unquote, urlparse
@@ -39,9 +38,10 @@ UNKNOWN, START, END, FIRST_WORD = range(4)
 # The values of an n-gram: its count, and as a context the sum of its followers' counts and the
 # number of followers that count 1, 2, and 3 or more. The longest n-grams have only the first.
 TALLIES = 5
+# A lookup visits every file of a table, so it is made for this many pieces of text at once.
+LOOKUP_PIECES = 4
 
 _BYTES_PER_WORD = 6
-_PIECES_PER_WORD_PARCEL = 8
 
 
 class Table(NamedTuple):
@@ -134,9 +134,7 @@ def _word_parcels(shuffle: Shuffle, batches: Batches) -> Batches:
         words = split_words(piece["text"])
         return np.vstack([words.distinct.view(np.int64), np.bincount(words.codes)])
 
-    counts = map(counted, text_pieces(batches))
-    while parts := list(islice(counts, _PIECES_PER_WORD_PARCEL)):
-        yield shuffle.send(np.hstack(parts))
+    return shuffle.send(map(counted, text_pieces(batches, LOOKUP_PIECES)))
 
 
 def _store_words(folder_uri: str, shard_total: int, shards: Shards) -> list[pa.RecordBatch]:
@@ -152,11 +150,14 @@ def _store_words(folder_uri: str, shard_total: int, shards: Shards) -> list[pa.R
 
 def _ngram_parcels(words: Table, shuffle: Shuffle, batches: Batches) -> Batches:
     vocabulary, order = words.mapped(), shuffle.key_fields
-    for piece in text_pieces(batches):
+
+    def ngrams(piece: pa.RecordBatch) -> np.ndarray:
         tokens = tokenize(piece["text"], vocabulary, order)
         starts = tokens.places - (order - 1)
         fields = [ids[starts] for ids in sliding(tokens.ids, order)]
-        yield shuffle.send(np.vstack([*fields, np.ones_like(starts)]))
+        return np.vstack([*fields, np.ones_like(starts)])
+
+    return shuffle.send(map(ngrams, text_pieces(batches, LOOKUP_PIECES)))
 
 
 def _store_ngrams(folder_uri: str, shorter: Shuffle, shards: Shards) -> Batches:
@@ -166,7 +167,7 @@ def _store_ngrams(folder_uri: str, shorter: Shuffle, shards: Shards) -> Batches:
         ids, tallies = np.split(records, [shorter.key_fields + 1])
         arrays[shard] = HashArrays.of(tuple_hashes(ids), tallies)
         if shorter.key_fields:
-            yield from map(shorter.send, _reports(ids, tallies[0]))
+            yield from shorter.send(_reports(ids, tallies[0]))
     HashArrays.joined(list(arrays.values())).write(folder_uri, max(arrays))
 
 

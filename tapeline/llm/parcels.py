@@ -71,9 +71,9 @@ class Shuffle:
     fields: int
     shards: int
 
-    def send(self, records: np.ndarray) -> pa.RecordBatch:
-        """In a task: the parcels for some records."""
-        return self._packed(records, spans_for(self.shards)[0])
+    def send(self, parts: Iterable[np.ndarray]) -> Batches:
+        """In a task: the parcels for a stream of records."""
+        return self._gathered(parts, spans_for(self.shards)[0])
 
     def receive(
         self,
@@ -113,18 +113,23 @@ class Shuffle:
         decompressor = zstandard.ZstdDecompressor()
         return (_decompressed(parcel, self.fields, decompressor) for parcel in parcels if parcel)
 
-    def _repacked(self, span: int, batches: Batches) -> Batches:
-        """Sort a stream of parcels into narrower spans, about ``SHARD_RECORDS`` at a time."""
+    def _gathered(self, parts: Iterable[np.ndarray], span: int) -> Batches:
+        """Pack records once there are enough of them to fill half a shard."""
         held, count = [], 0
-        for part in self._unpacked(p.as_py() for batch in batches for p in batch["parcel"]):
+        for part in parts:
             held.append(part)
             count += part.shape[1]
-            if count >= SHARD_RECORDS:
-                yield self._packed(np.hstack(held), span)
-                held, count = [], 0
+            if 2 * count >= SHARD_RECORDS:
+                records, held, count = np.hstack(held), [], 0
+                yield self._packed(records, span)
         if held:
             yield self._packed(np.hstack(held), span)
 
+    def _repacked(self, span: int, batches: Batches) -> Batches:
+        """Sort a stream of parcels into narrower spans."""
+        parcels = (parcel.as_py() for batch in batches for parcel in batch["parcel"])
+        return self._gathered(self._unpacked(parcels), span)
+
     def _opened(self, route: int, span: int, batches: Batches) -> Shards:
         by_shard = defaultdict(list)
         for batch in self._repacked(1, batches) if span > 1 else batches:

@@ -107,13 +107,12 @@ class SecretScanner:
         """The text with one ``mask`` for each stretch of findings. Null stays null."""
 
         @F.arrow_udf("string")
-        def redacted(texts: pa.Array) -> pa.Array:
-            found = self._scan(texts)
-            masked = [_masked(t.as_py(), spans, mask) for t, spans in zip(texts, found) if spans]
-            is_masked = pa.array(map(bool, found), pa.bool_())
-            return pc.replace_with_mask(texts, is_masked, pa.array(masked, texts.type))
+        def changed_texts(texts: pa.Array) -> pa.Array:
+            found = zip(texts, self._scan(texts))
+            masked = [_masked(t.as_py(), spans, mask) if spans else None for t, spans in found]
+            return pa.array(masked, pa.string())
 
-        return redacted(text)
+        return F.coalesce(changed_texts(text), text)
 
     def find(self, text: str) -> list[Span]:
         """The findings in one text."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tapeline.llm.arrays import offsets_of, ranges, runs, sliding, tuple_hashes
 
 # A task works on about this much text at a time. A longer text is still taken whole.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 
 class Words(NamedTuple):
@@ -45,11 +45,11 @@ def word_count(text: Column | str) -> Column:
     return F.when(F.isnotnull(text), words).otherwise(0).cast("long")
 
 
-def text_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``PIECE_BYTES`` in their ``text`` column."""
+def text_pieces(batches: Iterable[pa.RecordBatch], scale: int = 1) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with about ``scale * PIECE_BYTES`` of ``text``."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for _, rows in runs(offsets_of(sizes)[:-1] // PIECE_BYTES):
+        for _, rows in runs(offsets_of(sizes)[:-1] // (scale * PIECE_BYTES)):
             yield batch[rows]
 
 

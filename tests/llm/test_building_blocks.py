@@ -54,7 +54,7 @@ def test_a_shuffle_of_parcels_adds_up_every_key_once(spark, shards, legs):
     def send(batches):
         for batch in batches:
             numbers = batch["id"].to_numpy()
-            yield shuffle.send(np.vstack([keys[numbers], -numbers]))
+            yield from shuffle.send([np.vstack([keys[numbers], -numbers])])
 
     def receive(received):
         for _, records in received:
