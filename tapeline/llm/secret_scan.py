@@ -33,7 +33,7 @@ class Span(NamedTuple):
 
 
 class KnownPattern(NamedTuple):
-    """A kind of secret. A match counts if its last group, or else all of it, is long enough."""
+    """A kind of secret: the last group of a match, or else all of it, if that is long enough."""
 
     kind: str
     regex: str
@@ -41,8 +41,9 @@ class KnownPattern(NamedTuple):
 
     def find(self, text: str) -> Iterator[Span]:
         for match in re.finditer(self.regex, text, re.ASCII):
-            if len(match[match.re.groups]) >= self.min_length:
-                yield Span(self.kind, *match.span())
+            start, end = match.span(match.re.groups)
+            if end - start >= self.min_length:
+                yield Span(self.kind, start, end)
 
 
 KNOWN_PATTERNS = (

@@ -53,7 +53,7 @@ def test_secret_findings(beside_documents):
     totals = Counter()
     for doc, row in beside_documents(queries.secret_findings):
         spans = sorted(
-            (match.start(), number, kind, match.end())
+            (match.start(1), number, kind, match.end(1))
             for number, (kind, regex, least) in enumerate(kinds)
             for match in re.finditer(regex, doc["text"], re.ASCII)
             if len(match[1]) >= least

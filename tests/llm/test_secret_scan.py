@@ -28,7 +28,7 @@ def found(scanner: SecretScanner, text: str) -> list[tuple[str, str]]:
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        ('x API_Key" : "correct.horse" y', [("assign", 'API_Key" : "correct.horse')]),
+        ('x API_Key" : "correct.horse" y', [("assign", "correct.horse")]),
         ("password=elevenchars", []),
         ("token=token:abcdefghijklmnop", []),
         ("to\u212aen=twelve-chars-long", []),
@@ -36,7 +36,7 @@ def found(scanner: SecretScanner, text: str) -> list[tuple[str, str]]:
         (ACCESS[:17].replace("0", "O"), []),
         ("x " + "c0ffee" * 3, [("hex", "c0ffee" * 3)]),
         ("c0ffeec0ffeec0f", []),
-        ("secret=" + "ab" * 8, [("assign", "secret=" + "ab" * 8), ("hex", "ab" * 8)]),
+        ("secret=" + "ab" * 8, [("assign", "ab" * 8), ("hex", "ab" * 8)]),
     ],
 )
 def test_known_patterns(scanner, text, expected):
@@ -94,7 +94,8 @@ def test_spans_count_code_points_and_reach_the_end_of_a_long_text(spark, scanner
 def test_redaction_masks_overlapping_spans_once_and_changes_nothing_else(spark, scanner):
     texts = [*ODD_TEXTS, f"é passwd: {'0a' * 10} and {KEY}, {ACCESS}"]
     redacted = documents(spark, texts).select(scanner.redacted("text")).collect()
-    assert [text for (text,) in redacted] == [*ODD_TEXTS, "é [SECRET] and [SECRET], [SECRET]"]
+    masked = "é passwd: [SECRET] and [SECRET], [SECRET]"
+    assert [text for (text,) in redacted] == [*ODD_TEXTS, masked]
 
 
 def test_an_empty_table_has_no_findings(spark, scanner):
