@@ -12,6 +12,8 @@ import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tapeline.llm.words import text_of
+
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # How the default vocabulary splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,6 +52,6 @@ class Vocabulary:
 
         @F.arrow_udf("long")
         def token_count(texts: pa.Array) -> pa.Array:
-            return pa.array([self.count(text.as_py() or "") for text in texts], pa.int64())
+            return pa.array([self.count(text_of(text)) for text in texts], pa.int64())
 
         return token_count(text)

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapeline.llm.words import text_of
 from tapeline.scaling.evaluation import computed_once
 
 UNDETERMINED = "und"
@@ -132,7 +133,7 @@ def _unit_rows(present: np.ndarray) -> np.ndarray:
 def _windows(texts: pa.Array) -> Iterator[tuple[int, str]]:
     """Equal windows that hold every n-gram of each text with a letter, after that text's number."""
     for number, value in enumerate(texts):
-        text = value.as_py() or ""
+        text = text_of(value)
         if any(map(str.isalpha, text)):
             step = math.ceil(len(text) / math.ceil(len(text) / WINDOW))
             for start in range(0, len(text), step):

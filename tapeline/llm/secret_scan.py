@@ -19,6 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tapeline.llm.bpe import Vocabulary
+from tapeline.llm.words import text_of
 
 RANDOM = "random"
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long>>"
@@ -110,7 +111,7 @@ class SecretScanner:
         @F.arrow_udf("string")
         def changed_texts(texts: pa.Array) -> pa.Array:
             found = zip(texts, self._scan(texts))
-            masked = [_masked(t.as_py(), spans, mask) if spans else None for t, spans in found]
+            masked = [_masked(text_of(t), spans, mask) if spans else None for t, spans in found]
             return pa.array(masked, pa.string())
 
         return F.coalesce(changed_texts(text), text)
@@ -140,7 +141,7 @@ class SecretScanner:
         """Arrow tells which texts hold any match at all. Only those become Python strings."""
         regexes = [self._candidate, *(pattern.regex for pattern in KNOWN_PATTERNS)]
         suspect = pc.match_substring_regex(texts, "|".join(f"(?:{r})" for r in regexes))
-        return [self.find(t.as_py()) if hit else [] for t, hit in zip(texts, suspect.to_pylist())]
+        return [self.find(text_of(t)) if hit else [] for t, hit in zip(texts, suspect.to_pylist())]
 
 
 def _masked(text: str, spans: list[Span], mask: str) -> str:

@@ -39,6 +39,11 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def text_of(value: pa.StringScalar) -> str:
+    """A text for Python: empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    return value.as_buffer().to_pybytes().decode(errors="replace") if value.is_valid else ""
+
+
 def word_count(text: Column | str) -> Column:
     """The number of words in a text, 0 for null."""
     words = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))

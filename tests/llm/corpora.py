@@ -7,6 +7,7 @@ import re
 import string
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,3 +54,15 @@ def words_of(text: str | None) -> list[str]:
 def prose(draws: random.Random, length: int, vocabulary: int = 400) -> list[str]:
     """Words of which a few are very common, as in a language."""
     return [f"w{int(vocabulary ** draws.random())}" for _ in range(length)]
+
+
+def recall_of(found: list, vectors: np.ndarray, k: int) -> float:
+    """The share of true neighbours among those found, whose scores must be their cosines."""
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = 0
+    for row in found:
+        cosines = directions @ directions[row.query_id]
+        cosines[row.query_id] = -np.inf
+        assert abs(row.score - cosines[row.vec_id]) <= 1e-14
+        hits += row.vec_id in np.argsort(-cosines)[:k]
+    return hits / len(found)

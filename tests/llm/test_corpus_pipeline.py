@@ -30,17 +30,18 @@ def planted(spark, sample_dir):
     return materialize(docs.union(spark.createDataFrame(rows * 2, docs.schema)))
 
 
-def outputs(spark, docs) -> list:
-    results = []
+@pytest.fixture(scope="module")
+def outputs(spark, planted) -> list:
+    docs, results = with_clashing_columns(planted), []
     for _, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, ""))
         results.append(docs)
     return results
 
 
-def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, planted, vocabulary):
+def test_each_stage_takes_effect_on_what_the_one_before_kept(planted, outputs, vocabulary):
     docs = with_clashing_columns(planted)
-    *stages, batches = outputs(spark, docs)
+    *stages, batches = outputs
     assert all(stage.dtypes == docs.dtypes for stage in stages)
     known, distinct, redacted, mixed = (stage.collect() for stage in stages)
 
@@ -62,9 +63,12 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, planted, voc
     assert tokens == sum(vocabulary.count(row.text) + 1 for row in mixed)
 
 
-@pytest.mark.parametrize("rows", [0, 60])
-def test_running_equals_applying_the_stages_in_a_row(spark, planted, folder, rows):
-    docs = planted.where(F.col("doc_id") < rows)
-    (folder / "documents.parquet").write(docs)
-    result = sorted(corpus_pipeline.run(spark, folder.path).collect())
-    assert result == sorted(outputs(spark, docs)[-1].collect()) and bool(result) == bool(rows)
+def test_running_equals_applying_the_stages_in_a_row(spark, planted, outputs, folder):
+    (folder / "documents.parquet").write(planted)
+    result = corpus_pipeline.run(spark, folder.path)
+    assert sorted(result.collect()) == sorted(outputs[-1].collect())
+
+
+def test_an_empty_table_gives_no_batches(spark, planted, folder):
+    (folder / "documents.parquet").write(planted.limit(0))
+    assert corpus_pipeline.run(spark, folder.path).collect() == []

@@ -8,25 +8,13 @@ import numpy as np
 import pytest
 
 from tapeline.llm.curve_search import CurveIndex, approximate_neighbours
-from tests.llm.corpora import table, with_clashing_columns
+from tests.llm.corpora import recall_of, table, with_clashing_columns
 
 
 def embeddings(spark, vectors):
     return table(spark, vec_id=range(len(vectors)), embedding=list(vectors))
 
 
-def recall_of(found: list, vectors: np.ndarray, k: int) -> float:
-    """The share of true neighbours among those found, whose scores must be their cosines."""
-    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    hits = 0
-    for row in found:
-        cosines = directions @ directions[row.query_id]
-        cosines[row.query_id] = -np.inf
-        assert row.score == pytest.approx(cosines[row.vec_id], abs=1e-14)
-        hits += row.vec_id in np.argsort(-cosines)[:k]
-    return hits / len(found)
-
-
 def clusters(count: int) -> np.ndarray:
     draws = np.random.default_rng(1)
     centres = 3 + draws.normal(size=(count // 20, 32))
@@ -34,7 +22,9 @@ def clusters(count: int) -> np.ndarray:
 
 
 @pytest.mark.parametrize(
-    "vectors", [clusters(3000), np.random.default_rng(0).normal(size=(3000, 48))], ids=len
+    "vectors",
+    [clusters(3000), np.random.default_rng(0).normal(size=(3000, 48))],
+    ids=["clustered", "without structure"],
 )
 def test_recall_holds_for_queries_outside_the_sample_too(spark, vectors):
     rows = embeddings(spark, vectors)

@@ -1,10 +1,11 @@
-"""What each operator makes of rows without an id, and of rows that are null throughout."""
+"""What each operator makes of rows without an id, null throughout, or not UTF-8."""
 
 from __future__ import annotations
 
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tapeline.llm.block_max_search import exact_top_k
@@ -12,6 +13,7 @@ from tapeline.llm.curve_search import approximate_neighbours
 from tapeline.llm.kneser_ney import KneserNey
 from tapeline.llm.sharding import with_shards
 from tapeline.llm.url_filter import judge_urls, literal_rules, pattern_rules
+from tapeline.scaling.scratch import materialize
 from tests.llm.corpora import table
 
 
@@ -42,6 +44,17 @@ def test_pipeline_stages(spark, docs, stage, named, nameless):
     assert Counter(row.doc_id for row in rows) == Counter({1: named, None: nameless})
 
 
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, docs):
+    # The corrupted text and its password are made up for the test.
+    corrupted = F.lit(b"some \xff words passwd=twelve-chars").cast("string")
+    rows = docs.limit(1).withColumn("text", corrupted)
+    *cleaning, (_, packing) = corpus_pipeline.STAGES
+    for _, stage in cleaning:
+        rows = materialize(stage(spark, rows, ""))
+    assert [row.text for row in rows.collect()] == ["some \ufffd words passwd=[SECRET]"]
+    assert packing(spark, rows.withColumn("text", corrupted), "").count() == 1
+
+
 def test_every_row_gets_a_shard(docs):
     placed = with_shards(docs, 2).collect()
     assert Counter(row[:-2] for row in placed) == Counter(map(tuple, docs.collect()))

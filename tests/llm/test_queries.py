@@ -13,8 +13,7 @@ import pytest
 
 from tapeline.llm import queries, queries_sql
 from tapeline.storage import Location
-from tests.llm.corpora import words_of
-from tests.llm.test_curve_search import recall_of
+from tests.llm.corpora import recall_of, words_of
 from tests.support.comparing import assert_same_rows, sql_rows
 
 STATED = {
