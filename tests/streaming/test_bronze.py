@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass
 from datetime import UTC, datetime
 
 import pytest
@@ -18,7 +17,7 @@ from tapeline.streaming import bronze, subscription
 from tapeline.streaming.subscription import subscribe
 from tests.support import by_hand
 from tests.support.comparing import spark_rows
-from tests.support.crashes import forget_last_commit
+from tests.support.crashes import FailingAtBatch, forget_last_commit
 from tests.support.odd_capture import registry_rows
 from tests.support.progress import rows_read_by
 from tests.support.rows import deliver, frame, message, trade
@@ -110,16 +109,6 @@ def test_the_console_prints_every_row_unless_limited(spark, capsys, max_rows, pr
     assert len(set(lines)) == len(lines) == printed
 
 
-@dataclass(frozen=True)
-class FailingAtBatch(Table):
-    number: int = 0
-
-    def append(self, rows, commit=None) -> None:
-        super().append(rows, commit)
-        if commit.number == self.number:
-            raise RuntimeError("planned failure")
-
-
 def test_batches_of_100_keep_their_laws_through_a_crash_and_a_restart(folder, run_once):
     topic = FolderTopic(folder / "a topic")
     intake = Table(folder / "intake", bronze.RAW_INTAKE)

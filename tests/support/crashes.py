@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from pathlib import Path
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.sources.tables import Table
 from tapeline.storage import Location
 
 
+@dataclass(frozen=True)
+class FailingAtBatch(Table):
+    """A table whose writer dies just after it has stored the batch of this ``number``."""
+
+    number: int = 0
+
+    def append(self, rows, commit=None) -> None:
+        super().append(rows, commit)
+        if commit.number == self.number:
+            raise RuntimeError("planned failure")
+
+
 def forget_last_commit(checkpoint: Location) -> None:
     """Leave a query as if it had died after writing a batch, but before noting that."""
     commits = Path((checkpoint / "commits").path)
