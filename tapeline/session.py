@@ -7,8 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Long texts would otherwise cross to Python 64 MB at a time, and be held on both sides.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+
 # Defaults for every write, also in a session that the caller made.
-WRITE_DEFAULTS = {
+WRITE_DEFAULTS = SMALL_ARROW_BATCHES | {
     # Twice as quick as INT96, and it has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even if the aggregation after it then needs a shuffle of its own.
@@ -39,13 +42,19 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Use these values for the settings that the session leaves unset, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
 @contextmanager
 def applied_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Inside the block, use these values for the settings that the session leaves unset."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    """``set_defaults``, but only inside the block."""
+    unset = set_defaults(spark, defaults)
     try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
         yield
     finally:
         for key in unset:
