@@ -2,6 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns of ``documents``: doc_id, text, lang, source and n_chars.
+The stages that pass texts to Python give the session a small Arrow batch size, unless it has one.
 
     spark-submit corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
 """
@@ -21,7 +22,7 @@ from tapeline.llm.recipe import standard_batches, standard_mixture
 from tapeline.llm.secret_scan import SecretScanner
 from tapeline.scaling.scratch import new_scratch, scratch_scope
 from tapeline.scaling.sizing import spread_over_cores
-from tapeline.session import create_session
+from tapeline.session import SMALL_ARROW_BATCHES, create_session, set_defaults
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,6 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and those without a letter go. A document without a label is judged by its text like
     any other. If no document has a label, no language is known and none stays.
     """
+    set_defaults(spark, SMALL_ARROW_BATCHES)
     return LanguageIdentifier.train(docs).accepted(spread_over_cores(docs))
 
 
@@ -43,6 +45,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret, and correct ``n_chars`` by that. Every row stays, and null stays null."""
+    set_defaults(spark, SMALL_ARROW_BATCHES)
     text = SecretScanner(Vocabulary(spark)).redacted("text")
     n_chars = F.col("n_chars") + F.coalesce(F.length(text) - F.length("text"), F.lit(0))
     return docs.withColumns({"text": text, "n_chars": n_chars})
