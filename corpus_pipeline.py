@@ -10,6 +10,7 @@ The stages that pass texts to Python give the session a small Arrow batch size,
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +19,15 @@ from tapeline.llm.bpe import Vocabulary
 from tapeline.llm.jaccard_join import drop_near_duplicates
 from tapeline.llm.language_id import LanguageIdentifier
 from tapeline.llm.mixing import take_mixture
-from tapeline.llm.recipe import standard_batches, standard_mixture
+from tapeline.llm.packing import write_batches
+from tapeline.llm.recipe import standard_batches, standard_mixture, standard_token_batches
 from tapeline.llm.secret_scan import SecretScanner
 from tapeline.scaling.scratch import new_scratch, scratch_scope
 from tapeline.scaling.sizing import spread_over_cores
 from tapeline.session import SMALL_ARROW_BATCHES, create_session, set_defaults
+from tapeline.storage import Location
+
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,8 +84,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each stage's rows are written as Parquet in the folder of ``spark.checkpoint.dir``, and are
     removed once the next stage has written its own.
     """
+    return _in_a_row(spark, sf_dir, STAGES)
+
+
+@scratch_scope()
+def export(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Write the rows of ``run`` into a new folder, with the padded tokens of the redacted texts."""
+    mixed = _in_a_row(spark, sf_dir, STAGES[:-1])
+    write_batches(standard_token_batches(mixed), Location(spark, output))
+
+
+def _in_a_row(spark: SparkSession, sf_dir: str, stages: Sequence[Stage]) -> DataFrame:
     docs, previous = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
-    for name, stage in STAGES:
+    for name, stage in stages:
         folder = new_scratch(spark, name)
         with scratch_scope():
             result = stage(spark, docs, sf_dir)
@@ -94,9 +110,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into training batches.")
     parser.add_argument("tables", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the batch plan, as Parquet")
+    parser.add_argument("output", help="a new folder for the batches of tokens, as Parquet")
     arguments = parser.parse_args()
-    run(create_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output)
+    export(create_session("corpus-pipeline"), arguments.tables, arguments.output)
 
 
 if __name__ == "__main__":

@@ -1,12 +1,15 @@
-"""Token counts under a byte-level BPE vocabulary in tiktoken's format."""
+"""Tokens and their counts under a byte-level BPE vocabulary in tiktoken's format."""
 
 from __future__ import annotations
 
 import base64
 import os
 import re
+from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, SparkSession
@@ -27,6 +30,7 @@ class Vocabulary:
     """A rank file, read where the job is submitted and broadcast to the workers.
 
     Without a ``path``, it is ``DEFAULT_FILE`` in the folder that ``TOKENIZER_DIR`` names.
+    ``end_of_text`` is the id after the file's last.
     """
 
     def __init__(
@@ -41,11 +45,11 @@ class Vocabulary:
             file.name, pat_str=split_pattern, mergeable_ranks=ranks, special_tokens={}
         )
         self._encoding = spark.sparkContext.broadcast(encoding)
+        self.end_of_text = max(ranks.values()) + 1
 
     def count(self, text: str) -> int:
         """The tokens of a whole text. 4,096 characters in which no word starts end a token."""
-        encode = self._encoding.value.encode_ordinary
-        return sum(len(encode(stretch)) for stretch in _STRETCH.findall(text))
+        return sum(map(len, self._encoded_stretches(text)))
 
     def token_count(self, text: Column | str) -> Column:
         """``count`` for a column, with 0 for null."""
@@ -55,3 +59,16 @@ class Vocabulary:
             return pa.array([self.count(text_of(text)) for text in texts], pa.int64())
 
         return token_count(text)
+
+    def token_ids(self, text: Column | str) -> Column:
+        """The tokens that ``token_count`` counts, as an array. A null text has none."""
+
+        @F.arrow_udf("array<int>")
+        def token_ids(texts: pa.Array) -> pa.Array:
+            encoded = (chain.from_iterable(self._encoded_stretches(text_of(t))) for t in texts)
+            return pa.array([np.fromiter(ids, np.int32) for ids in encoded], pa.list_(pa.int32()))
+
+        return token_ids(text)
+
+    def _encoded_stretches(self, text: str) -> Iterator[list[int]]:
+        return map(self._encoding.value.encode_ordinary, _STRETCH.findall(text))

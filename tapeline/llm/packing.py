@@ -3,6 +3,9 @@
 Accelerators want few distinct shapes, so each sequence is padded to the length of its bucket.
 Dynamic programming over the histogram of all lengths chooses those bucket lengths. The histogram
 has at most ``max_length`` rows whatever the corpus, and is all that is collected.
+
+``pack_batches`` plans from lengths alone, ``pack_tokens`` also fills that plan with the tokens, and
+``write_batches`` stores the result for a trainer.
 """
 
 from __future__ import annotations
@@ -16,11 +19,14 @@ from pyspark.sql import functions as F
 from tapeline.llm.arrays import offsets_of
 from tapeline.scaling.scratch import materialize
 from tapeline.scaling.slices import Slices, rows_before
+from tapeline.storage import Location
+
+MAX_LENGTH = 2048
 
 
 def pack_batches(
     docs: DataFrame,
-    max_length: int = 2048,
+    max_length: int = MAX_LENGTH,
     buckets: int = 16,
     token_budget: int = 65536,
     seed: int = 0,
@@ -64,6 +70,49 @@ def pack_batches(
     )
 
 
+def pack_tokens(
+    docs: DataFrame, pad_id: int, max_length: int = MAX_LENGTH, **options: int
+) -> DataFrame:
+    """The rows of ``pack_batches`` for ``doc_id`` and ``token_ids``, each with its ``input_ids``.
+
+    Those are the sequence's tokens, filled up to ``padded_length`` with ``pad_id``. ``options`` are
+    those of ``pack_batches``. Null tokens are skipped, and a null or empty array has no sequence.
+    Rows without an id are told apart by their tokens.
+
+    Documents are cut before the tokens' one shuffle, so no shuffled row is longer than a sequence.
+    """
+    given = F.array_compact(F.col("token_ids").cast("array<int>"))
+    name = F.struct("doc_id", F.when(F.isnull("doc_id"), F.xxhash64(given)).alias("digest"))
+    named = docs.select(name, given, F.array_size(given)).toDF("doc_id", "tokens", "n_tokens")
+    stored = materialize(named)
+    plan = pack_batches(stored, max_length, **options)
+
+    def piece(first: Column) -> Column:
+        tokens = F.slice("tokens", first + 1, max_length)
+        return F.struct(first.cast("long").alias("first_token"), tokens.alias("tokens"))
+
+    firsts = F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(max_length))
+    pieces = stored.where("n_tokens > 0").select("doc_id", F.inline(F.transform(firsts, piece)))
+    key = ["doc_id", "first_token"]
+    padding = F.array_repeat(F.lit(pad_id), F.expr("int(padded_length - n_tokens)"))
+    return (
+        plan.join(pieces.dropDuplicates(key), key)
+        .select(*plan.columns, F.concat("tokens", padding).alias("input_ids"))
+        .withColumn("doc_id", F.col("doc_id.doc_id"))
+    )
+
+
+def write_batches(sequences: DataFrame, folder: Location, seed: int = 0) -> None:
+    """Write packed sequences into a new folder, so that a trainer can read each file straight on.
+
+    A file holds whole batches, each in slot order. The seed shuffles the batches, so short and
+    long ones alternate.
+    """
+    draw = F.xxhash64(F.lit(seed), "batch_id")
+    ordered = sequences.repartition(draw).sortWithinPartitions(draw, "batch_id", "slot")
+    ordered.write.parquet(folder.path)
+
+
 def optimal_bucket_lengths(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """At most ``buckets`` rising lengths that pad least, given how often each length occurs.
 

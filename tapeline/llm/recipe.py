@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tapeline.llm.bpe import Vocabulary
 from tapeline.llm.mixing import collect_bounded, mix_sources
-from tapeline.llm.packing import pack_batches
+from tapeline.llm.packing import pack_batches, pack_tokens
 from tapeline.llm.words import word_count
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -31,3 +31,10 @@ def standard_batches(docs: DataFrame) -> DataFrame:
     """``pack_batches`` for the BPE tokens of each ``text`` and one end-of-text token after them."""
     n_tokens = Vocabulary(docs.sparkSession).token_count("text") + 1
     return pack_batches(docs.select("doc_id", n_tokens.alias("n_tokens")))
+
+
+def standard_token_batches(docs: DataFrame) -> DataFrame:
+    """``standard_batches`` with each sequence's ``input_ids``, padded with end-of-text tokens."""
+    vocabulary = Vocabulary(docs.sparkSession)
+    tokens = F.array_append(vocabulary.token_ids("text"), vocabulary.end_of_text)
+    return pack_tokens(docs.select("doc_id", tokens.alias("token_ids")), vocabulary.end_of_text)

@@ -29,6 +29,7 @@ _TYPES = {
     "sources": pa.list_(pa.string()),
     "embedding": pa.list_(pa.float64()),
     "weights": pa.list_(pa.int64()),
+    "token_ids": pa.list_(pa.int32()),
 }
 
 

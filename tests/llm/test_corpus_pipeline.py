@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +69,22 @@ def test_running_equals_applying_the_stages_in_a_row(spark, planted, outputs, fo
     assert sorted(result.collect()) == sorted(outputs[-1].collect())
 
 
+def test_exported_batches_decode_to_the_mixed_texts(spark, planted, outputs, vocabulary, folder):
+    (folder / "documents.parquet").write(planted)
+    corpus_pipeline.export(spark, folder.path, (folder / "batches").path)
+    *_, mixed, plan = outputs
+    rows = sorted(spark.read.parquet((folder / "batches").path).collect())
+    assert [row[:-1] for row in rows] == sorted(plan.collect())
+
+    tokens = defaultdict(list)
+    for row in rows:
+        tokens[row.doc_id, row["copy"]] += row.input_ids[: row.n_tokens]
+    assert {ids.pop() for ids in tokens.values()} == {vocabulary.end_of_text}
+    decode = vocabulary._encoding.value.decode
+    texts = Counter((doc_id, decode(ids)) for (doc_id, _), ids in tokens.items())
+    assert texts == Counter(mixed.select("doc_id", "text").collect())
+
+
 def test_an_empty_table_gives_no_batches(spark, planted, folder):
     (folder / "documents.parquet").write(planted.limit(0))
     assert corpus_pipeline.run(spark, folder.path).collect() == []

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, groupby
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tapeline.llm.packing import optimal_bucket_lengths, pack_batches
+from tapeline.llm.packing import optimal_bucket_lengths, pack_batches, pack_tokens, write_batches
 from tests.llm.corpora import table, with_clashing_columns
 
 
@@ -68,8 +70,41 @@ def test_the_seed_alone_decides_the_order(spark):
     assert first != sorted(pack_batches(docs, seed=1).collect())
 
 
+def test_filled_sequences_give_every_document_back(spark):
+    draws = random.Random(2)
+    docs = [(i, draws.choices(range(1, 99), k=draws.randint(1, 40))) for i in range(80)]
+    docs += [docs[0], docs[0], (80, list(range(1, 3000))), (81, None), (82, []), (83, [5, None, 6])]
+    docs += [(None, [1, 2]), (None, [1, 2]), (None, [3, 4]), (None, None)]
+    ids, tokens = zip(*docs)
+    given = with_clashing_columns(table(spark, doc_id=ids, token_ids=tokens, n_tokens=ids))
+    rows = pack_tokens(given, pad_id=0, max_length=16, buckets=3, token_budget=50).collect()
+
+    expected = Counter()
+    for doc_id, own in docs:
+        own = tuple(token for token in own or [] if token is not None)
+        expected.update((doc_id, at, own[at : at + 16]) for at in range(0, len(own), 16))
+    found = ((r.doc_id, r.first_token, tuple(r.input_ids[: r.n_tokens])) for r in rows)
+    assert Counter(found) == expected
+    assert all(r.input_ids[r.n_tokens :] == [0] * (r.padded_length - r.n_tokens) for r in rows)
+    assert len({(row.batch_id, row.slot) for row in rows}) == len(rows)
+
+
+def test_written_files_hold_whole_batches_in_slot_order(spark, folder):
+    docs = table(spark, doc_id=range(300), n_tokens=[1 + i % 30 for i in range(300)])
+    plan = pack_batches(docs, max_length=32, buckets=4, token_budget=100)
+    write_batches(plan, folder / "batches")
+    runs = []
+    for file in Path(folder.path, "batches").glob("*.parquet"):
+        batches = groupby(pq.read_table(file).to_pylist(), lambda row: row["batch_id"])
+        runs += [(batch_id, [row["slot"] for row in rows]) for batch_id, rows in batches]
+    sizes = sorted(plan.groupBy("batch_id").count().collect())
+    assert sorted(runs) == [(batch_id, list(range(size))) for batch_id, size in sizes]
+    assert runs != sorted(runs)
+
+
 def test_an_empty_table_has_no_batches(spark):
     assert pack_batches(table(spark, doc_id=[], n_tokens=[])).collect() == []
+    assert pack_tokens(table(spark, doc_id=[], token_ids=[]), pad_id=0).collect() == []
 
 
 def test_a_budget_below_the_longest_sequence_is_refused(spark):
