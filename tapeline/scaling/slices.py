@@ -177,19 +177,26 @@ def _add(carried: Column, own: Column) -> Column:
 
 
 def _sampled_cuts(rows: DataFrame, point: Column, point_type: StructType) -> list[str]:
-    """Fewer than ``MAX_SLICES`` evenly spaced points in rising order, each as JSON."""
+    """Fewer than ``MAX_SLICES`` evenly spaced points in rising order, each as JSON.
+
+    A task sorts the bounded sample, spilling if it has to, and only the cuts are collected.
+    """
     row_count = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     fewest, most = (math.ceil(row_count / size) for size in (LARGE_SLICE, SMALL_SLICE))
     slices = min(max(fewest, min(most, _SLICES_PER_CORE * cores)), MAX_SLICES)
     if slices <= 1:
         return []
-    share = min(1.0, slices * _SAMPLES_PER_SLICE / row_count)
-    text = F.to_json(point, _CUTS_AS_JSON)
-    sortable = F.struct(F.from_json(text, point_type, _CUTS_AS_JSON), text.alias("text"))
-    (sample,) = rows.sample(share, seed=0).agg(F.sort_array(F.collect_list(sortable)).text).first()
-    spacing = max(1, math.ceil(len(sample) / slices))
-    return sample[spacing::spacing]
+    spacing = min(_SAMPLES_PER_SLICE, math.ceil(row_count / slices))
+    sample = rows.sample(min(1.0, slices * spacing / row_count), seed=0)
+    ordered = (
+        sample.select(F.to_json(point, _CUTS_AS_JSON).alias("text"))
+        .repartition(1)
+        .sortWithinPartitions(F.from_json("text", point_type, _CUTS_AS_JSON))
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    cuts = ordered.where(f"number % {spacing} = 0").collect()
+    return [cut.text for cut in cuts[1:MAX_SLICES]]
 
 
 def _constant(cuts: Sequence[str], item_type: StructType) -> Column:
