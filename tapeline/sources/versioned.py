@@ -55,6 +55,8 @@ class VersionedTable:
     schema: StructType
     partitioning: Partitioning
     _written: list[OwnFolder] = field(default_factory=list, init=False, repr=False)
+    # The partition folders of each version. A version never changes, so it is listed only once.
+    _listed: dict[str, list[str]] = field(default_factory=dict, init=False, repr=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -148,7 +150,9 @@ class VersionedTable:
         """For each partition, the last of these versions that has it."""
         newest, expected = {}, self.partitioning.name
         for version in versions:
-            for folder in (self.location / version).names():
+            if version not in self._listed:
+                self._listed[version] = (self.location / version).names()
+            for folder in self._listed[version]:
                 name, _, value = folder.partition("=")
                 if name != expected:
                     raise ValueError(f"{self.location.path} isn't partitioned by {expected}")
@@ -162,6 +166,7 @@ class VersionedTable:
         for version in [version for version in self._written if version.name in unused]:
             version.remove()
             self._written.remove(version)
+            del self._listed[version.name]
 
 
 def replaced_versions(table: Location) -> list[Location]:

@@ -10,6 +10,7 @@ from tapeline.schemas.layers import LONG, columns
 from tapeline.sources import versioned
 from tapeline.sources.tables import Commit, Table
 from tapeline.sources.versioned import Partitioning, VersionedTable
+from tapeline.storage import Location
 from tests.support.crashes import failing_on
 
 NUMBERS = columns(id=LONG)
@@ -79,6 +80,23 @@ def test_a_merge_is_taken_once(spark, by_tens):
     assert ids(by_tens.read()) == [9, 9, 10, 10]
 
 
+def test_a_read_lists_only_the_versions_that_are_new_to_it(spark, by_tens, monkeypatch):
+    reader = VersionedTable(by_tens.location, NUMBERS, by_tens.partitioning)
+    by_tens.replace(spark.range(0, 20, 10))
+    reader.read()
+    by_tens.replace(spark.range(1, 2), {"0"})
+    _, latest = by_tens.location.names()
+    listed, names = [], Location.names
+
+    def noted_names(location: Location) -> list[str]:
+        listed.append(location.name)
+        return names(location)
+
+    monkeypatch.setattr(Location, "names", noted_names)
+    assert ids(reader.read()) == [1, 10]
+    assert listed == [by_tens.location.name, latest]
+
+
 def test_a_run_removes_only_its_own_replaced_versions(spark, by_tens, monkeypatch):
     monkeypatch.setattr(versioned, "_GRACE_VERSIONS", 1)
     earlier_run = VersionedTable(by_tens.location, NUMBERS, by_tens.partitioning)
