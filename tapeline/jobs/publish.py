@@ -156,6 +156,7 @@ def _publish(
     tallies = [F.count_if("accepted"), F.count("refusal")]
     stored, counts = materialize_measured(sorted_out, tallies)
     refused.append(stored.where("NOT accepted").select("refusal.*"), commit)
-    topic.publish(stored.where("accepted").drop("accepted", "refusal"), order, commit)
+    receipt, outgoing = Receipt(*counts), stored.where("accepted").drop("accepted", "refusal")
+    topic.publish(outgoing, order, commit, size=receipt.delivered)
     logger.info("topic %s: %d delivered, %d refused", topic.name, *counts)
-    return Receipt(*counts)
+    return receipt

@@ -88,15 +88,18 @@ class Slices:
     count: int
 
     @classmethod
-    def cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
+    def cut(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None
+    ) -> Slices:
         """Place the cuts by sampling. They only balance the work; no result depends on them.
 
         The cuts become a constant of the plan, so a task that is run again slices as before.
         ``rows`` is scanned several times, mostly for few columns, and so should be cheap to read.
+        Giving their number as ``size`` saves one of those scans.
         """
         point = F.struct(*keys, *order)
         point_type = rows.select(point.alias("point")).schema["point"].dataType
-        cuts = _sampled_cuts(rows, point, point_type)
+        cuts = _sampled_cuts(rows, rows.count() if size is None else size, point, point_type)
         if not cuts:
             whole = rows.withColumns({SLICE: F.lit(0), EDGE: F.lit(0)})
             return cls(whole, tuple(keys), tuple(order), count=1)
@@ -176,12 +179,13 @@ def _add(carried: Column, own: Column) -> Column:
     return F.coalesce(carried, F.lit(0)) + F.coalesce(own, F.lit(0))
 
 
-def _sampled_cuts(rows: DataFrame, point: Column, point_type: StructType) -> list[str]:
+def _sampled_cuts(
+    rows: DataFrame, row_count: int, point: Column, point_type: StructType
+) -> list[str]:
     """Fewer than ``MAX_SLICES`` evenly spaced points in rising order, each as JSON.
 
     A task sorts the bounded sample, spilling if it has to, and only the cuts are collected.
     """
-    row_count = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     fewest, most = (math.ceil(row_count / size) for size in (LARGE_SLICE, SMALL_SLICE))
     slices = min(max(fewest, min(most, _SLICES_PER_CORE * cores)), MAX_SLICES)

@@ -69,18 +69,21 @@ class FolderTopic:
         order: Sequence[str],
         commit: Commit | None = None,
         partition: Column | None = None,
+        *,
+        size: int | None = None,
     ) -> None:
         """Append messages. Equal keys share a partition, whose offsets count on in ``order``.
 
         The key's hash chooses the partition, unless ``partition`` is given. One key may fill most
-        of a partition, so a partition is numbered slice by slice.
+        of a partition, so a partition is numbered slice by slice. The messages are counted for
+        that, unless ``size`` gives their number.
         """
         commit = commit or Commit.unique()
         if (self.location / str(commit)).exists():
             return
         by_hash = F.pmod(F.hash("key"), F.lit(self.partitions))
         placed = outgoing.withColumn("partition", by_hash if partition is None else partition)
-        numbered = Slices.cut(placed, ["partition"], order).accumulate(rows_before("offset"))
+        numbered = Slices.cut(placed, ["partition"], order, size).accumulate(rows_before("offset"))
         messages = numbered.withColumns(
             {"topic": F.lit(self.name), "timestamptype": F.lit(_SENDERS_CLOCK)}
         )
@@ -122,12 +125,17 @@ class KafkaTopic:
         return self.unpacked(self.spark.readStream.format("kafka").options(**options).load())
 
     def publish(
-        self, outgoing: DataFrame, order: Sequence[str], commit: Commit | None = None
+        self,
+        outgoing: DataFrame,
+        order: Sequence[str],
+        commit: Commit | None = None,
+        *,
+        size: int | None = None,
     ) -> None:
         """Send messages and wait for all replicas.
 
         Each task sends its own rows in ``order``. Spark's Kafka sink delivers at least once and
-        has no use for ``commit``; Silver drops the repeats.
+        has no use for ``commit`` or ``size``; Silver drops the repeats.
         """
         writer = self.packed(self.lined_up(outgoing, order)).write.format("kafka")
         writer.options(**self.sink_options()).save()

@@ -78,3 +78,9 @@ def test_a_hot_key_is_spread_over_many_slices(spark):
     rows = spark.range(60_000).withColumn("key", key)
     sizes = Slices.cut(rows, ["key"], ["id"]).rows.groupBy(SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 60_000 / 6
+
+
+@pytest.mark.parametrize("size", [0, 20, 300, 10**7])
+def test_a_wrong_size_changes_no_result(spark, size):
+    numbered = Slices.cut(spark.range(300), [], ["id"], size).accumulate(slices.rows_before("n"))
+    assert sorted(numbered.select("id", "n").collect()) == [(n, n) for n in range(300)]
