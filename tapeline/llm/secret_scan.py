@@ -34,17 +34,17 @@ class Span(NamedTuple):
 
 
 class KnownPattern(NamedTuple):
-    """A kind of secret: the last group of a match, or else all of it, if that is long enough."""
+    """A kind of secret. A match counts if its value (last group, or else all) is long enough."""
 
     kind: str
     regex: str
     min_length: int
 
-    def find(self, text: str) -> Iterator[Span]:
+    def find(self, text: str, values_only: bool = False) -> Iterator[Span]:
         for match in re.finditer(self.regex, text, re.ASCII):
-            start, end = match.span(match.re.groups)
-            if end - start >= self.min_length:
-                yield Span(self.kind, start, end)
+            value_group = match.re.groups
+            if len(match[value_group]) >= self.min_length:
+                yield Span(self.kind, *match.span(value_group if values_only else 0))
 
 
 KNOWN_PATTERNS = (
@@ -95,7 +95,8 @@ class SecretScanner:
     def spans(self, text: Column | str) -> Column:
         """All findings as ``SPANS_TYPE``, by start and then in the order of the patterns.
 
-        Spans of different kinds may overlap. Null and empty texts have none.
+        A span is a whole match, so that of an assignment starts at its name. Spans of different
+        kinds may overlap. Null and empty texts have none.
         """
 
         @F.arrow_udf(SPANS_TYPE)
@@ -106,19 +107,22 @@ class SecretScanner:
         return secret_spans(text)
 
     def redacted(self, text: Column | str, mask: str = "[SECRET]") -> Column:
-        """The text with one ``mask`` for each stretch of findings. Null stays null."""
+        """The text with one ``mask`` for each stretch of findings. Null stays null.
+
+        An assignment keeps its name, which is no secret.
+        """
 
         @F.arrow_udf("string")
         def changed_texts(texts: pa.Array) -> pa.Array:
-            found = zip(texts, self._scan(texts))
+            found = zip(texts, self._scan(texts, values_only=True))
             masked = [_masked(text_of(t), spans, mask) if spans else None for t, spans in found]
             return pa.array(masked, pa.string())
 
         return F.coalesce(changed_texts(text), text)
 
-    def find(self, text: str) -> list[Span]:
-        """The findings in one text."""
-        known = [span for pattern in KNOWN_PATTERNS for span in pattern.find(text)]
+    def find(self, text: str, values_only: bool = False) -> list[Span]:
+        """The findings in one text; with ``values_only``, without the names of assignments."""
+        known = [span for pattern in KNOWN_PATTERNS for span in pattern.find(text, values_only)]
         found, covered_to = [], 0
         for span in sorted([*known, *self._random_strings(text)], key=lambda span: span.start):
             if span.kind != RANDOM or span.end > covered_to:
@@ -137,11 +141,12 @@ class SecretScanner:
             if len(match[0]) < self.chars_per_token * self.vocabulary.count(match[0]):
                 yield Span(RANDOM, *match.span())
 
-    def _scan(self, texts: pa.Array) -> list[list[Span]]:
+    def _scan(self, texts: pa.Array, values_only: bool = False) -> list[list[Span]]:
         """Arrow tells which texts hold any match at all. Only those become Python strings."""
         regexes = [self._candidate, *(pattern.regex for pattern in KNOWN_PATTERNS)]
         suspect = pc.match_substring_regex(texts, "|".join(f"(?:{r})" for r in regexes))
-        return [self.find(text_of(t)) if hit else [] for t, hit in zip(texts, suspect.to_pylist())]
+        hits = zip(texts, suspect.to_pylist())
+        return [self.find(text_of(t), values_only) if hit else [] for t, hit in hits]
 
 
 def _masked(text: str, spans: list[Span], mask: str) -> str:

@@ -13,7 +13,7 @@ import pytest
 
 from tapeline.llm import queries, queries_sql
 from tapeline.storage import Location
-from tests.llm.corpora import recall_of, words_of
+from tests.llm.corpora import documents, recall_of, words_of
 from tests.support.comparing import assert_same_rows, sql_rows
 
 STATED = {
@@ -52,7 +52,7 @@ def test_secret_findings(beside_documents):
     totals = Counter()
     for doc, row in beside_documents(queries.secret_findings):
         spans = sorted(
-            (match.start(1), number, kind, match.end(1))
+            (match.start(), number, kind, match.end())
             for number, (kind, regex, least) in enumerate(kinds)
             for match in re.finditer(regex, doc["text"], re.ASCII)
             if len(match[1]) >= least
@@ -65,6 +65,18 @@ def test_secret_findings(beside_documents):
     assert totals["assign"] and totals["hex"]
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = ["😀 Token = 'AKIA" + "MADEUP0FORTEST00'", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
+    listed = "assign:2:31,access:11:31"
+    assert [row[1:6] for row in rows] == [
+        (1, 1, 0, hashlib.sha256(listed.encode()).hexdigest(), listed),
+        (0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+    ]
+
+
 def test_length_bucket_batches(spark, sample_dir, vocabulary):
     rows = queries.length_bucket_batches(spark, sample_dir).collect()
     texts = pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()
