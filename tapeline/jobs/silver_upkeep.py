@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from tapeline.functions.times import on_dates, parse_iso, utc_date
 from tapeline.operators import arrivals
 from tapeline.operators.rules import FUTURE_TRADE, Rules, flatten
+from tapeline.scaling import ordering
 from tapeline.scaling.scratch import materialize, materialize_measured, scratch_scope
 from tapeline.scaling.sizing import broadcast_if_small
 from tapeline.schemas.layers import ARRIVAL_ORDER, EVENT_ORDER, POSITION, SILVER, STRING, columns
@@ -69,16 +70,22 @@ def write_compactly(
     """Make these trades the content of some dates, or of the table.
 
     Each date gets as many files as its rows call for, and each file its own task, so a busy day
-    is written by many.
+    is written by many. Files with more rows than one task should sort are sorted by several.
     """
     day = dated.partitioning.value.alias("day")
-    sized = trades.groupBy(day).agg(F.ceil(F.count("*") / rows_per_file).alias("files"))
+    counted = trades.groupBy(day).agg(F.count("*").alias("_rows"))
+    sized = counted.withColumn("files", F.ceil(F.col("_rows") / rows_per_file))
     numbered = sized.withColumn("end", F.sum("files").over(Window.orderBy("day")))
-    plan, (files,) = materialize_measured(numbered, [F.max("end")])
+    measures = [F.max("end"), F.sum("_rows"), F.max(F.col("_rows") / F.col("files"))]
+    plan, (files, row_count, longest_file) = materialize_measured(numbered, measures)
     file = F.col("end") - 1 - F.pmod(F.xxhash64("trade_id"), F.col("files"))
-    placed = trades.select("*", day).join(broadcast_if_small(plan), "day")
-    by_file = placed.repartitionById(files or 1, file.cast("int"))
-    dated.replace(by_file, dates, sorted_by=EVENT_ORDER)
+    planned = trades.select("*", day).join(broadcast_if_small(plan), "day")
+    placed = planned.select(*dated.schema.names, file.cast("int").alias("_file"))
+    if (longest_file or 0) > ordering.SORT_ROWS:
+        by_file = ordering.gathered_in_order(placed, row_count, files, "_file", EVENT_ORDER)
+    else:
+        by_file = placed.repartitionById(files or 1, "_file").sortWithinPartitions(*EVENT_ORDER)
+    dated.replace(by_file, dates, in_order=True)
 
 
 def append_unknown(

@@ -18,6 +18,9 @@ WRITE_DEFAULTS = SMALL_ARROW_BATCHES | {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# For a partitioned write: a task with rows for only a few folders writes them without a sort.
+UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 SESSION_SETTINGS = WRITE_DEFAULTS | {
     "spark.sql.session.timeZone": "UTC",
     # Noting the Python line of every column expression slows the planning of each micro-batch.

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tapeline.functions.times import HOUR, period_number, utc_date
 from tapeline.scaling.evaluation import cached
+from tapeline.session import UNSORTED_WRITE, applied_defaults
 from tapeline.sources.tables import Commit, no_rows
 from tapeline.storage import Location, OwnFolder
 
@@ -94,21 +95,27 @@ class VersionedTable:
         *,
         kept: DataFrame | None = None,
         sorted_by: Sequence[str] = (),
+        in_order: bool = False,
     ) -> None:
         """Make ``rows`` and ``kept`` the content of the given partitions, by default of the table.
 
         ``rows`` are shuffled for files of even size. With ``sorted_by``, they instead stay in
-        their tasks and are sorted there. ``kept`` is for rows from the table itself, which are
-        laid out well already and so are never shuffled.
+        their tasks and are sorted there; if they are ``in_order``, they are written as they come.
+        ``kept`` is for rows from the table itself, which are laid out well already and so are
+        never shuffled.
         """
         versions = self.location.names()
         name = self.partitioning.name
-        rows = rows.select(*self.schema.names) if sorted_by else self._gathered(rows)
+        rows = rows.select(*self.schema.names) if sorted_by or in_order else self._gathered(rows)
         if kept is not None:
             rows = rows.union(kept.select(*self.schema.names))
         placed = rows.withColumn(name, self.partitioning.value)
         staged = OwnFolder.create(self.location, "_staged")
-        staged.write(placed.sortWithinPartitions(name, *sorted_by), partitionBy=name)
+        if in_order:
+            with applied_defaults(rows.sparkSession, UNSORTED_WRITE):
+                staged.write(placed, partitionBy=name)
+        else:
+            staged.write(placed.sortWithinPartitions(name, *sorted_by), partitionBy=name)
         for value in self._newest(versions) if partitions is None else partitions:
             # An empty folder hides the older rows of a partition that has none left.
             (staged / self._folder_name(value)).make_folder()

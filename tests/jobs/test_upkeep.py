@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tapeline.jobs import daily_close, gold_upkeep, histories, silver_upkeep
 from tapeline.operators import arrivals
 from tapeline.operators.metrics import trader_windows
+from tapeline.scaling import ordering
 from tapeline.schemas import layers
+from tapeline.session import applied_defaults
 from tapeline.sources.capture import Capture
 from tapeline.sources.tables import Table
+from tapeline.storage import Location
 from tests.support.comparing import assert_same_rows, spark_rows
 from tests.support.odd_capture import write_odd_capture
 from tests.support.rows import at, bronze_row, deliver, frame, silver_row
@@ -102,6 +107,33 @@ def test_compaction_keeps_the_rows_and_follows_the_file_size(folder, capture):
     assert max(files_per_date(streamed.location.size() // 12)) > 2
 
 
+def test_long_files_come_out_the_same_though_no_task_sorts_one(
+    spark, folder, capture, monkeypatch, capsys
+):
+    def compacted_files(name: str) -> list[list[dict]]:
+        dated = silver_upkeep.dated_silver_table(folder / name)
+        silver_upkeep.compact(capture.silver, dated, capture.silver.location.size() // 6)
+        files = Path(dated.location.path).rglob("*.parquet")
+        return sorted((pq.ParquetFile(file).read().to_pylist() for file in files), key=repr)
+
+    def explained_write(location, rows, **options):
+        if options:
+            rows.explain()
+            open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(location, rows, **options)
+
+    expected, write, open_files = compacted_files("whole"), Location.write, []
+    assert max(map(len, expected)) > 20
+    monkeypatch.setattr(ordering, "SORT_ROWS", 20)
+    monkeypatch.setattr(Location, "write", explained_write)
+    with applied_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert compacted_files("in-ranges") == expected
+    writing_task = capsys.readouterr().out.partition("Exchange")[0]
+    assert re.findall(r"Sort \[(\w+)", writing_task) == ["place"]
+    # Otherwise the writer would add a sort of its own.
+    assert min(open_files) > 1
+
+
 def test_compacting_one_date_leaves_the_others_as_they_are(folder, lake):
     dated = silver_upkeep.dated_silver_table(folder / "dated")
     silver_upkeep.compact(deliver(lake.silver, silver_row("A"), silver_row("B", day=1)), dated)
