@@ -16,12 +16,17 @@ from tapeline.jobs import gold_upkeep, silver_upkeep
 from tapeline.operators.arrivals import amended
 from tapeline.operators.days import latest_time
 from tapeline.operators.rules import FUTURE_TRADE, Rules, flatten
+from tapeline.scaling import ordering
 from tapeline.scaling.scratch import scratch_scope
 from tapeline.schemas.layers import DATE, SILVER, columns, gold_of
+from tapeline.session import applied_defaults
 from tapeline.sources.tables import Table
 from tapeline.sources.versioned import VersionedTable
 from tapeline.storage import Location
 
+# The new rows lie together in Bronze. With one split for each core, a few would get them all.
+_SPLITS_PER_CORE = 4
+
 
 def settled_gold_table(location: Location, silver: StructType = SILVER) -> VersionedTable:
     """Dated Gold with ``changed_on``: the date of the last close that added or changed a row."""
@@ -49,11 +54,15 @@ def close_day(
         early = early.where(F.col("ingestion_time") < since).select(*delivered.columns)
         delivered = delivered.where(F.col("ingestion_time") >= since).union(early)
     clock = latest_time(delivered, "ingestion_time")
-    changes = silver_upkeep.find_amendments(rules.as_of(clock).valid(delivered), settled.read())
+    eligible = rules.as_of(clock).valid(delivered)
+    splits = _SPLITS_PER_CORE * bronze.spark.sparkContext.defaultParallelism
+    with applied_defaults(bronze.spark, {"spark.sql.files.minPartitionNum": str(splits)}):
+        changes = silver_upkeep.find_amendments(eligible, settled.read(), ids=delivered)
     if not (dates := silver_upkeep.touched_dates(changes)):
         return
     trades = amended(settled.read(dates), changes)
     # Gold goes first: until Silver has the changes, a close that failed will find them again.
     gold_upkeep.restate(trades, gold, dates, stamps=[utc_date(clock).alias("changed_on")])
     rows_per_file = silver_upkeep.TARGET_FILE_BYTES / silver_upkeep.row_bytes(bronze)
-    silver_upkeep.write_compactly(trades, settled, dates, rows_per_file)
+    # A close rewrites only a few dates, so longer files would leave it waiting for a few writers.
+    silver_upkeep.write_compactly(trades, settled, dates, min(rows_per_file, ordering.SORT_ROWS))

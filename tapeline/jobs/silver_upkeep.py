@@ -127,9 +127,11 @@ def merge_amendments(
     return changes
 
 
-def find_amendments(valid_trades: DataFrame, stored: DataFrame) -> DataFrame:
+def find_amendments(
+    valid_trades: DataFrame, stored: DataFrame, ids: DataFrame | None = None
+) -> DataFrame:
     """The new rows that insert a trade or beat its stored row, computed once for several uses."""
-    return materialize(arrivals.amendments(valid_trades, stored))
+    return materialize(arrivals.amendments(valid_trades, stored, ids))
 
 
 def touched_dates(changes: DataFrame) -> set[str]:

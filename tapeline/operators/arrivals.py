@@ -59,12 +59,14 @@ def unknown_first_arrivals(
     return unmarked_first_arrivals(with_markers(news, known), order)
 
 
-def amendments(news: DataFrame, stored: DataFrame) -> DataFrame:
+def amendments(news: DataFrame, stored: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Each trade's last new row, if it arrived after the stored one or if none is stored.
 
     The rows gain the stored row's event time as ``replaced_timestamp``, null for a new trade.
+    ``ids`` are rows with at least the trade ids of ``news``, which is then computed only once.
     """
-    held = narrowed_to(stored.select("trade_id", "trade_timestamp", *ARRIVAL_ORDER), news)
+    held = stored.select("trade_id", "trade_timestamp", *ARRIVAL_ORDER)
+    held = narrowed_to(held, news if ids is None else ids)
     ranking = _ranking([F.desc(_IS_MARKER), *map(F.desc, ARRIVAL_ORDER)])
     is_marker, arrival = F.col(_IS_MARKER), F.struct(*ARRIVAL_ORDER)
     compared = _top_ranks(with_markers(news, held), ranking, places=2).withColumns(

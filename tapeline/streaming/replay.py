@@ -13,10 +13,14 @@ from pyspark.sql.types import StructType
 
 from tapeline.operators.lateness import delivery_date
 from tapeline.scaling.scratch import new_scratch, scratch_scope
+from tapeline.session import UNSORTED_WRITE, applied_defaults
 from tapeline.sources.tables import Table
 from tapeline.storage import Location, OwnFolder
 from tapeline.streaming.runner import Runner
 
+# One task reads a row group whole, so large ones would leave a delivery to a few of the cores.
+ROW_GROUP_BYTES = 4 << 20
+
 
 class Deliveries:
     """Rows that wait in a hidden folder of a table, to appear in it one label at a time.
@@ -28,7 +32,9 @@ class Deliveries:
         self._landing = landing.location
         self._waiting = OwnFolder.create(landing.location, "_waiting")
         labelled = rows.select(*landing.schema.names, label.alias("label"))
-        self._waiting.write(labelled, partitionBy="label")
+        splittable = {"parquet.block.size": ROW_GROUP_BYTES}
+        with applied_defaults(rows.sparkSession, UNSORTED_WRITE):
+            self._waiting.write(labelled, partitionBy="label", **splittable)
         self.labels = [name.removeprefix("label=") for name in self._waiting.names()]
 
     def release(self, label: str) -> None:

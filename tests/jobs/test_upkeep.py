@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tapeline.jobs import daily_close, gold_upkeep, histories, silver_upkeep
 from tapeline.operators import arrivals
 from tapeline.operators.metrics import trader_windows
+from tapeline.operators.rules import Rule, Rules
 from tapeline.scaling import ordering
 from tapeline.schemas import layers
 from tapeline.session import applied_defaults
@@ -175,6 +176,32 @@ def test_a_close_survives_a_failure_and_a_repeat_changes_nothing(folder, lake, m
     assert days == {11: 6, 12: 7, 23: 7}
 
 
+def test_a_close_validates_each_row_once_and_invalid_ones_amend_nothing(spark, folder, lake):
+    settled = silver_upkeep.dated_silver_table(folder / "settled")
+    gold = daily_close.settled_gold_table(folder / "settled-gold")
+    settled.replace(frame(spark, [silver_row("A"), silver_row("B")], layers.SILVER))
+    news = [("A", 2), ("B", 0), ("C", 3), ("D", 0), (None, 4)]
+    deliver(lake.bronze, *(bronze_row(name, quantity=n) for name, n in news))
+    checked = spark.sparkContext.accumulator(0)
+    passes = F.udf(lambda _: checked.add(1) or True, "boolean").asNondeterministic()
+    counting = Rules().plus(
+        Rule("counted_ok", "_counted", "not_counted"),
+        lookup=lambda rows: rows.withColumn("_counted", passes("offset")),
+    )
+    daily_close.close_day(lake.bronze, lake.dead_letters, settled, gold, rules=counting)
+    assert quantities(settled) == {"A": 2, "B": 10, "C": 3}
+    assert checked.value == len(news)
+
+
+def test_a_close_shares_a_busy_date_among_writers(folder, lake, monkeypatch):
+    monkeypatch.setattr(ordering, "SORT_ROWS", 20)
+    settled = silver_upkeep.dated_silver_table(folder / "settled")
+    gold = daily_close.settled_gold_table(folder / "settled-gold")
+    deliver(lake.bronze, *(bronze_row(f"A{n}") for n in range(60)))
+    daily_close.close_day(lake.bronze, lake.dead_letters, settled, gold)
+    assert (len(quantities(settled)), len(settled.read().inputFiles())) == (60, 3)
+
+
 def test_trade_history_in_overlapping_loads_equals_one_load(folder, capture):
     bronze = capture.bronze.read()
     in_parts, at_once = (histories.trade_history_table(folder / name) for name in "ab")
